@@ -5,6 +5,7 @@ Each rule comes twice: in Python for the names in a schema, and as an expression
 
 import re
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -19,6 +20,9 @@ LAST_FOLDABLE = 0x212B
 
 
 def _fold(character: str) -> str:
+    """A character in lower case and without its accents; nothing if it is itself an accent."""
+    if character.isascii():
+        return character.lower()
     parts = unicodedata.normalize("NFD", character)
     return "".join(part.lower() for part in parts if unicodedata.category(part) != "Mn")
 
@@ -57,6 +61,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for an array of literal texts, which may be empty."""
+    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'" for text in texts)
+    return f"CAST(array({', '.join(literals)}) AS array<string>)"
+
+
 def checked_table_name(name: str) -> str:
     """The name itself, if it is safe to use unquoted in SQL and as a folder name."""
     if not re.fullmatch(TABLE_NAME, name):

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StringType
 
+from fieldstrata.functions.names import quoted
+
 ID = r"[0-9]{1,18}"
 NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 WHOLE_NUMBER = r"-?[0-9]+(?:\.0+)?"
@@ -45,7 +47,7 @@ def non_blank(text: Column) -> Column:
 
 def answer_of(table: DataFrame, variable: str) -> Column:
     """A column of ``table`` in its own type, with NaN and blank text turned into null."""
-    kind, value = table.schema[variable].dataType, F.col(variable)
+    kind, value = table.schema[variable].dataType, F.col(quoted(variable))
     if isinstance(kind, FractionalType):
         return F.nanvl(value, F.lit(None).cast(kind))
     return non_blank(value) if isinstance(kind, StringType) else value
@@ -59,7 +61,7 @@ def number_of(table: DataFrame, variable: str) -> Column:
     """An answer as a double, whether it is stored as a number or as text."""
     if is_numeric(table, variable):
         return answer_of(table, variable).cast("double")
-    return as_number(F.col(variable).cast("string"))
+    return as_number(F.col(quoted(variable)).cast("string"))
 
 
 def level_of(table: DataFrame, variable: str) -> Column:

@@ -8,7 +8,7 @@ from fieldstrata.jobs.sync import REJECTED, ROWS
 from fieldstrata.operators import exports
 from fieldstrata.session import run_together
 from fieldstrata.sources.csv_export import export_csv
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.store import TableStore, set_down
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def sync_exports(files: DataFrame, form_fields: DataFrame, target: TableStore, c
     the order in which they were fetched; how they are divided between runs does not matter.
     """
     stored = target.read(ROWS) if ROWS in target else None
-    cleaned = target.replace("last_cleaned", exports.clean(files, form_fields))
+    cleaned, _ = set_down(exports.clean(files, form_fields))
     rows, _ = run_together(
         target.spark,
         lambda: target.replace(ROWS, exports.apply_records(stored, exports.accepted_records(cleaned))),

@@ -20,8 +20,7 @@ class Removal(NamedTuple):
 
 def quarantine(log: DataFrame, store: TableStore) -> None:
     """Publish each delivery once: typed in ``accepted``, or unchanged and with its faults in ``rejected``."""
-    accepted, rejected = cleaning.accepted(log).distinct(), cleaning.rejected(log).distinct()
-    run_together(store.spark, lambda: store.replace("accepted", accepted), lambda: store.replace(REJECTED, rejected))
+    store.replace_all({"accepted": cleaning.accepted(log).distinct(), REJECTED: cleaning.rejected(log).distinct()})
     store.publish()
     logger.info("accepted %d rows and quarantined %d", store.n_rows("accepted"), store.n_rows(REJECTED))
 
@@ -37,8 +36,9 @@ def upsert_rows(batch: DataFrame, store: TableStore) -> DataFrame:
 
     Returns the new table with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
     """
-    upserted = store.replace("last_upsert", keyed.upsert(store.read(ROWS), batch, changes.SUBMISSION, ["seq"]))
-    load_rows(upserted.drop("action"), store)
+    upserted = store.replace(ROWS, keyed.upsert(store.read(ROWS), batch, changes.SUBMISSION, ["seq"]))
+    store.drop_column(ROWS, "action")
+    store.publish()
     return upserted
 
 

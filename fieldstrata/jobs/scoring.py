@@ -13,9 +13,8 @@ from fieldstrata.operators.forest import Forest
 from fieldstrata.operators.questionnaire import FormSettings
 from fieldstrata.operators.routing import is_low_confidence, route
 from fieldstrata.operators.versions import VERSION
-from fieldstrata.session import run_together
-from fieldstrata.sources.runs import Output, RunArchive, version_folder
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.runs import RunArchive, version_folder
+from fieldstrata.sources.store import Output, TableStore
 from fieldstrata.variables import LOCATION
 
 RESULTS = ("tree", "node_id", "status", "segment", "confidence", "low_confidence")
@@ -85,11 +84,7 @@ def write_typed_submissions(log: DataFrame, forest: Forest, store: TableStore, t
     routed = route(changes.live_states(log), forest, LOCATION)
     typed = routed.withColumn("low_confidence", is_low_confidence(threshold))
     typed = typed.select(*changes.SUBMISSION, "updated_at", "form_version", *RESULTS).hint("rebalance", "form_id")
-    run_together(
-        store.spark,
-        lambda: store.replace("typed", typed, partition_by=["form_id"]),
-        lambda: store.replace(REJECTED, cleaning.rejected(log)),
-    )
+    store.replace_all({"typed": Output(typed, partition_by=["form_id"]), REJECTED: cleaning.rejected(log)})
     store.publish(threshold=threshold)
 
 

@@ -2,18 +2,16 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.names import checked_table_name
 from fieldstrata.operators import changes, cleaning
 from fieldstrata.operators.keyed import apply_states
-from fieldstrata.operators.sizing import hold_if_few
-from fieldstrata.session import run_together
 from fieldstrata.sources.csv_export import export_csv
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.store import TableStore, set_down
 from fieldstrata.variables import FIELD_VARIABLES
 
 logger = logging.getLogger(__name__)
@@ -74,54 +72,40 @@ def stage_sync(
     """Write the next state of the target without publishing it. Stopping here leaves the old one."""
     in_scope = F.lit(True) if forms is None else F.col("form_id").isin(list(forms))
     log = log.where(in_scope)
-    valid = cleaning.accepted(log, variables)
-
-    def replace_scope(name: str, rows: DataFrame) -> DataFrame:
-        if forms is not None and name in target:
-            rows = rows.unionByName(target.read(name).where(~in_scope), allowMissingColumns=True)
-        return target.replace(name, rows)
-
-    def set_aside() -> DataFrame:
-        return replace_scope(REJECTED, cleaning.rejected(log))
-
-    is_full = force or ROWS not in target
-    if is_full:
-        live = changes.states(valid).where("NOT is_deleted").drop("is_deleted")
-        rows, _ = run_together(target.spark, lambda: replace_scope(ROWS, live), set_aside)
-        cursors = changes.cursors(rows).limit(0)
-        counts = hold_if_few(changes.change_counts(rows.where(in_scope).withColumn("is_deleted", F.lit(False))))
+
+    def with_other_forms(name: str, rows: DataFrame) -> DataFrame:
+        if forms is None or name not in target:
+            return rows
+        return rows.unionByName(target.read(name).where(~in_scope), allowMissingColumns=True)
+
+    def write(table: DataFrame) -> DataFrame:
+        invalid = with_other_forms(REJECTED, cleaning.rejected(log))
+        return target.replace_all({ROWS: table, REJECTED: invalid})[ROWS]
+
+    if force or ROWS not in target:
+        mode, cursors = "full", log.selectExpr("form_id", "CAST(NULL AS timestamp_ntz) AS cursor_at").limit(0)
+        rows = write(with_other_forms(ROWS, changes.live_states(log, variables).drop("is_deleted")))
+        fetched = rows.where(in_scope).withColumn("is_deleted", F.lit(False))
     else:
         stored = target.read(ROWS)
-        cursors = hold_if_few(changes.cursors(stored.where(in_scope)))
-        recent = changes.changed_since(valid, cursors)
-        if recent.isEmpty():
+        mode, cursors = "incremental", changes.cursors(stored.where(in_scope), log)
+        fetched, n_fetched = set_down(changes.states(cleaning.accepted(changes.changed_since(log, cursors), variables)))
+        if not n_fetched:
             return SyncReport("unchanged", 0, 0, target.n_rows(REJECTED), target.n_rows(ROWS))
-        fetched, _ = run_together(target.spark, lambda: target.replace("fetched", changes.states(recent)), set_aside)
-        rows, counts = run_together(
-            target.spark,
-            lambda: target.replace(ROWS, apply_states(stored, fetched, changes.SUBMISSION)),
-            lambda: hold_if_few(changes.change_counts(fetched)),
-        )
-
-    sizes = changes.cursors(rows.where(in_scope)).drop("cursor_at")
-    entries = _log_entries(cursors.drop("n_rows"), counts, sizes)
+        rows = write(apply_states(stored, fetched, changes.SUBMISSION))
+
+    totals = Observation()
+    entries = changes.run_counts(cursors, fetched, rows.where(in_scope))
+    entries = entries.observe(totals, *(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_upserted", "n_deleted")))
     target.append(RUN_LOG, entries.withColumn("run_no", F.lit(target.edition + 1 if run_no is None else run_no)))
-    n_upserted, n_deleted = counts.selectExpr("nvl(sum(n_upserted), 0)", "nvl(sum(n_deleted), 0)").first()
-    mode = "full" if is_full else "incremental"
-    return SyncReport(mode, n_upserted, n_deleted, target.n_rows(REJECTED), target.n_rows(ROWS))
+    return SyncReport(mode, **totals.get, n_rejected=target.n_rows(REJECTED), n_rows=target.n_rows(ROWS))
 
 
 def publish_sync(target: TableStore, staged: SyncReport, csv_path: str | None = None) -> SyncReport:
     """Export and publish a staged sync. The table goes last, so that a restart repeats a lost export."""
     if staged.mode != "unchanged":
         if csv_path:
-            staged = SyncReport(**vars(staged) | {"n_exported": export_csv(target.read(ROWS), csv_path).n_rows})
-        target.publish(**vars(staged))
+            staged = replace(staged, n_exported=export_csv(target.read(ROWS), csv_path).n_rows)
+        target.publish(**asdict(staged))
     logger.info("synced %s: %s", target.root, staged)
     return staged
-
-
-def _log_entries(cursors: DataFrame, counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    facts = cursors.unionByName(counts, allowMissingColumns=True).unionByName(sizes, allowMissingColumns=True)
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_upserted", "n_deleted", "n_rows"))
-    return facts.groupBy("form_id").agg(F.max("cursor_at").alias("cursor_at"), *totals)

@@ -8,9 +8,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldstrata.functions.evaluation_order import once
+from fieldstrata.functions.names import text_array
 from fieldstrata.functions.values import level_of, number_of
 from fieldstrata.variables import CATEGORICAL, NUMERIC
 
+# A set of bins is held in the bits of a bigint.
+MAX_SPLIT_BINS = 63
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -64,11 +69,11 @@ class Binning:
             outputCols=buckets,
         )
         places = [
-            F.nullif(F.array_position(F.lit(levels).cast("array<string>"), level_of(people, name)), F.lit(0)) - 1
+            F.expr(f"nullif(array_position({text_array(levels)}, string({name})), 0) - 1")
             for name, levels in self.levels.items()
         ]
         bins = F.array(*buckets, *places).cast("array<int>")
-        return bucketizer.transform(people.withColumns(numbers)).select(*people.columns, bins.alias("bins"))
+        return bucketizer.transform(people.withColumns(numbers)).select(*people.columns, once(bins).alias("bins"))
 
 
 def candidate_splits(histogram: DataFrame, group: Sequence[str], n_classes: int, binning: Binning) -> DataFrame:
@@ -76,27 +81,26 @@ def candidate_splits(histogram: DataFrame, group: Sequence[str], n_classes: int,
 
     ``histogram`` has one row per group, ``slot`` and ``bin``, with an array of class ``counts``. Numeric
     bins are divided in their own order. Levels are divided in the order of their share of each class in
-    turn, which for two classes is known to include the best division. Each candidate has its ``left_bins``,
-    all ``seen_bins``, and the class counts ``left`` and ``right``.
+    turn, which for two classes is known to include the best division. Each candidate has the class counts
+    ``left`` and ``right``, and as bit masks its ``left_bins`` and all ``seen_bins``.
     """
-    classes = range(n_classes)
-    size = " + ".join(f"counts[{k}]" for k in classes)
-    shares = ", ".join(f"counts[{k}] / ({size})" for k in classes)
-    ranks = f"IF(slot < {len(binning.cuts)}, array(double(bin)), array({shares}))"
-    in_order = Window.partitionBy(*group, "slot", "ordering").orderBy("rank", "bin")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = [F.expr(f"sum(counts[{k}])") for k in classes]
+    if any(binning.n_bins(variable) > MAX_SPLIT_BINS for variable in binning.variables):
+        raise ValueError(f"splits can be searched among at most {MAX_SPLIT_BINS} bins")
+    counts = [f"counts[{k}]" for k in range(n_classes)]
+    is_numeric = f"slot < {len(binning.cuts)}"
+    in_order = f"PARTITION BY {', '.join(group)}, slot, ordering ORDER BY rank, bin ROWS BETWEEN UNBOUNDED PRECEDING"
+    so_far, overall = f"OVER ({in_order} AND CURRENT ROW)", f"OVER ({in_order} AND UNBOUNDED FOLLOWING)"
     return (
         histogram.repartition(*group)
-        .selectExpr("*", f"posexplode({ranks}) AS (ordering, rank)")
-        .select(
+        .selectExpr("*", f"explode(sequence(0, IF({is_numeric} OR {n_classes} = 2, 0, {n_classes - 1}))) ordering")
+        .selectExpr("*", f"IF({is_numeric}, bin, counts[ordering] / ({' + '.join(counts)})) AS rank")
+        .selectExpr(
             *group,
             "slot",
-            F.collect_list("bin").over(so_far).alias("left_bins"),
-            F.collect_list("bin").over(overall).alias("seen_bins"),
-            F.array(*(total.over(so_far) for total in sums)).alias("left"),
-            F.array(*(total.over(overall) - total.over(so_far) for total in sums)).alias("right"),
+            f"bit_or(shiftleft(1L, bin)) {so_far} AS left_bins",
+            f"bit_or(shiftleft(1L, bin)) {overall} AS seen_bins",
+            f"array({', '.join(f'sum({n}) {so_far}' for n in counts)}) AS `left`",
+            f"array({', '.join(f'sum({n}) {overall} - sum({n}) {so_far}' for n in counts)}) AS `right`",
         )
-        .where("size(left_bins) < size(seen_bins)")
+        .where("left_bins != seen_bins")
     )

@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldstrata.functions.evaluation_order import once
+from fieldstrata.functions.names import text_array
 from fieldstrata.functions.values import selected_codes
 from fieldstrata.learning.binning import Binning
 from fieldstrata.learning.growing import MAX_CLASSES
@@ -22,7 +24,10 @@ from fieldstrata.sources import files
 from fieldstrata.variables import CATEGORICAL
 
 N_BINS = 16
-N_FEATURES = 2**13
+N_FEATURES = 2**11
+
+# Smoothing is added for every hashed feature, used or not. A whole count each would drown small segments.
+SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,8 @@ class SegmentClassifier:
         if not classes:
             return cls(binning, classes, None)
         label = F.array_position(F.lit(classes), F.col("known_segment")) - 1.0
-        return cls(binning, classes, NaiveBayes().fit(_with_features(labelled, binning).withColumn("label", label)))
+        examples = _with_features(labelled, binning).withColumn("label", label)
+        return cls(binning, classes, NaiveBayes(smoothing=SMOOTHING).fit(examples))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder. The description goes last, so half a model cannot be loaded."""
@@ -62,16 +68,17 @@ class SegmentClassifier:
         """Add the ``predicted`` segment and its ``probability``."""
         if self.model is None:
             return people.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
-        return self.model.transform(_with_features(people, self.binning)).select(
-            *people.columns,
-            F.get(F.lit(self.classes), F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
+        scored = self.model.transform(_with_features(people, self.binning))
+        return scored.select(*people.columns, once(vector_to_array(F.col("probability"))).alias("chances")).selectExpr(
+            "* EXCEPT (chances)",
+            f"element_at({text_array(self.classes)}, int(array_position(chances, array_max(chances)))) AS predicted",
+            "array_max(chances) AS probability",
         )
 
 
 def _with_features(people: DataFrame, binning: Binning) -> DataFrame:
     """One term for the bin of each answer and one for each asset owned."""
-    answers = ", ".join(f"'{name}=' || bins[{slot}]" for slot, name in enumerate(binning.variables))
-    terms = selected_codes(F.expr(f"concat_ws(' ', {answers}, assets)"))
-    with_terms = binning.with_bins(people).withColumn("terms", terms)
+    answers = ", ".join(f"{slot * N_BINS} + bins[{slot}]" for slot in range(len(binning.variables)))
+    terms = selected_codes(F.expr(f"concat_ws(' ', CAST(array({answers}) AS array<string>), assets)"))
+    with_terms = binning.with_bins(people).withColumn("terms", once(terms))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES).transform(with_terms)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fieldstrata.functions.evaluation_order import once
 from fieldstrata.learning.binning import Binning, candidate_splits
 from fieldstrata.operators.keyed import latest
 from fieldstrata.operators.sizing import distinct_names, lookup, on_all_cores
@@ -128,8 +129,8 @@ class TrainingData:
         variable = self.binning.variables[best.slot]
         bins = range(self.binning.n_bins(variable))
         if variable in self.binning.cuts:
-            return [int(number > max(best.left_bins)) for number in bins]
-        return [int(number not in best.left_bins) if number in best.seen_bins else None for number in bins]
+            return [int(number >= best.left_bins.bit_length()) for number in bins]
+        return [1 - (best.left_bins >> number & 1) if best.seen_bins >> number & 1 else None for number in bins]
 
     def _walk(self, trees: Sequence[Tree], steps: int) -> DataFrame:
         """Each row once per tree that takes its part, with the ``node`` that it reaches."""
@@ -146,7 +147,7 @@ class TrainingData:
             table += [{"tree_no": tree_no, "part": part, **shape} for part in tree.parts]
         table = self.rows.sparkSession.createDataFrame(pa.Table.from_pylist(table, _TREE_ROWS))
         walking = lookup(self.rows, table, "part", "inner").withColumn("node", F.lit(1))
-        step = F.expr("explode(array(nvl(2 * node + get(get(sides_at, node), get(bins, get(slot_at, node))), node)))")
+        step = once(F.expr("coalesce(2 * node + get(get(sides_at, node), get(bins, get(slot_at, node))), node)"))
         for _ in range(steps):
             walking = walking.withColumn("node", step)
         return walking

@@ -8,10 +8,12 @@ from fieldstrata.learning.binning import Binning
 from fieldstrata.operators.forest import NODE, TREE, Forest
 from fieldstrata.operators.routing import route
 from fieldstrata.operators.segments import along_paths
+from fieldstrata.operators.sizing import TASK_BYTES, source_bytes
+from fieldstrata.sources.store import set_down
 from fieldstrata.variables import NUMERIC
 
-# Each variable's values are scanned in this many ranges of about equal size.
-VALUE_RANGES = 512
+# Each variable's values are scanned in up to this many ranges of about equal size.
+MAX_VALUE_RANGES = 4_096
 
 
 def _labels_by_node(people: DataFrame, forest: Forest) -> DataFrame:
@@ -95,7 +97,7 @@ def pruned_nodes(forest: Forest, fates: DataFrame) -> DataFrame:
     return kept.withColumns({name: F.when(F.col("fate") == "split", F.col(name)) for name in rule})
 
 
-def best_next_splits(people: DataFrame, forest: Forest, n_ranges: int = VALUE_RANGES) -> DataFrame:
+def best_next_splits(people: DataFrame, forest: Forest) -> DataFrame:
     """Per leaf and numeric variable: the exact cut that makes the labels purest.
 
     Every distinct value is tried, which needs running class counts in the order of the values. So that a
@@ -103,13 +105,14 @@ def best_next_splits(people: DataFrame, forest: Forest, n_ranges: int = VALUE_RA
     its starting counts, and the ranges are then scanned side by side.
     """
     labelled = people.where("known_segment IS NOT NULL")
+    n_ranges = min(2 + source_bytes(people) // TASK_BYTES, MAX_VALUE_RANGES)
     ranges = Binning.fit(labelled, n_ranges, NUMERIC, categorical=())
     cells = (
         F.struct(F.lit(name).alias("variable"), number_of(people, name).alias("cut"), F.col("bins")[slot].alias("span"))
         for slot, name in enumerate(ranges.variables)
     )
     question = [*NODE, "variable"]
-    counts = (
+    counts, _ = set_down(
         ranges.with_bins(route(labelled, forest).where("status = 'leaf'"))
         .select(*NODE, "known_segment", F.inline(F.array(*cells)))
         .dropna()

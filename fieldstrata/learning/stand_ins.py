@@ -1,11 +1,12 @@
 """Stand-in questions, known in CART as surrogate splits, for people whom a split cannot place."""
 
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.node_ids import parent_of, side_of
+from fieldstrata.functions.values import level_of, number_of
 from fieldstrata.learning.binning import Binning, candidate_splits
 from fieldstrata.operators import routing
 from fieldstrata.operators.forest import NODE, TREE, Forest
@@ -53,11 +54,12 @@ def learn_stand_ins(people: DataFrame, forest: Forest) -> DataFrame:
     )
     cuts = F.get(F.lit(list(binning.cuts.values())), "slot")
     levels = F.get(F.lit(list(binning.levels.values())).cast("array<array<string>>"), F.col("slot") - len(binning.cuts))
-    sides = "transform(seen_bins, bin -> struct(levels[bin], int(array_contains(left_bins, bin) != below_left)))"
+    sides = """transform(levels, (level, bin) ->
+        struct(level, IF(getbit(seen_bins, bin) = 1, getbit(left_bins, bin) ^ int(below_left), NULL)))"""
     rules = latest(candidates, [*NODE, "slot"], ["agreement", "left_bins"]).withColumns(
         {
             "variable": F.get(F.lit(binning.variables), "slot"),
-            "cut": F.get(cuts, F.array_max("left_bins")),
+            "cut": F.get(cuts, F.length(F.bin("left_bins")) - 1),
             "below_left": F.col("n_same") >= F.col("n_opposite"),
             "levels": levels,
         }
@@ -90,26 +92,32 @@ def route_with_stand_ins(people: DataFrame, forest: Forest, stand_ins: DataFrame
         .groupBy(*TREE)
         .agg(F.expr("map_from_entries(collect_list(struct(node_id, rules))) AS stand_ins"))
     )
-    usable = f"get(filter(stand_ins[trip.at.node_id], rule -> {routing.side_at('rule')} IS NOT NULL), 0)"
+    side = """IF(rule.cut IS NULL,
+        rule.sides[levels[rule.variable]], int((numbers[rule.variable] < rule.cut) != rule.below_left))"""
+    verdicts = f"transform(stand_ins[trip.at.node_id], rule -> struct(rule.variable, {side} AS side))"
     larger_side = "int(nodes[trip.at.first_child + 1].n_train > nodes[trip.at.first_child].n_train)"
-    own_side = routing.side_at("trip.at")
+    verdict = f"""coalesce(
+        get(filter({verdicts}, verdict -> verdict.side IS NOT NULL), 0),
+        struct('majority' AS variable, {larger_side} AS side))"""
+    chosen = routing.next_place("trip.at")
     step = f"""CASE
         WHEN trip.at.variable IS NULL THEN trip
-        WHEN {own_side} IS NOT NULL
-            THEN named_struct('at', nodes[trip.at.first_child + {own_side}], 'used', trip.used)
-        ELSE transform(array({usable}), best -> named_struct(
-            'at', nodes[trip.at.first_child + coalesce({routing.side_at("best")}, {larger_side})],
-            'used', array_append(trip.used, coalesce(best.variable, 'majority'))))[0]
+        WHEN {chosen} IS NOT NULL THEN named_struct('at', nodes[{chosen}], 'used', trip.used)
+        ELSE transform(array({verdict}), best -> named_struct(
+            'at', nodes[trip.at.first_child + best.side], 'used', array_append(trip.used, best.variable)))[0]
     END"""
     start = "named_struct('at', node, 'used', CAST(array() AS array<string>))"
-    steps = f"array_repeat(0, IF(node.variable IS NULL, 0, {forest.depth + 1} - length(bin(node.node_id))))"
-    any_variable = replace(
-        forest,
-        numeric=tuple(dict.fromkeys(forest.numeric + NUMERIC)),
-        categorical=tuple(dict.fromkeys(forest.categorical + CATEGORICAL)),
+    steps = f"array_repeat(0, IF(is_short, {forest.depth + 1} - length(bin(node.node_id)), 0))"
+
+    def answers(variables: Sequence[str], read: Callable[[DataFrame, str], Column]) -> Column:
+        return F.create_map(*(part for name in variables for part in (F.lit(name), read(people, name))))
+
+    # Only those who stopped short take their tree and its stand-ins along, as these dwarf their own row.
+    is_short = F.isnotnull("node.variable")
+    baggage = {"nodes": F.col("nodes"), "numbers": answers(NUMERIC, number_of), "levels": answers(CATEGORICAL, level_of)}
+    walked = routing.walk(people, forest, "strata").withColumns(
+        {"is_short": is_short, **{name: F.when(is_short, value) for name, value in baggage.items()}}
     )
-    # Only those who stopped short are given the stand-ins, which are far larger than a person's own row.
-    walked = routing.walk(people, any_variable, "strata").selectExpr("*", "node.variable IS NOT NULL AS is_short")
     return (
         lookup(walked, by_tree.withColumn("is_short", F.lit(True)), [*TREE, "is_short"])
         .withColumn("arrival", F.expr(f"aggregate({steps}, {start}, (trip, level) -> {step})"))

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldstrata.learning.growing import Score, TrainingData, Tree, training_data
 from fieldstrata.sources import files
@@ -42,6 +44,11 @@ def _by_stratum_and_fold(respondents: DataFrame, n_folds: int):
     return training_data(labelled, stratum_no * n_folds + _fold(n_folds))
 
 
+def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), columns.names), columns)
+
+
 def _parts(stratum: str, folds: Sequence[int], n_folds: int) -> list[int]:
     return [STRATA.index(stratum) * n_folds + fold for fold in folds]
 
@@ -71,7 +78,7 @@ def cross_validate_depths(respondents: DataFrame, depths: Sequence[int], n_folds
         for (stratum, fold, depth, tree), score in zip(trials, scores)
     ]
     schema = "strata string, max_depth int, fold int, n_train bigint, n_test bigint, n_correct bigint"
-    report = respondents.sparkSession.createDataFrame(rows, schema)
+    report = _report(respondents.sparkSession, rows, schema)
     return report.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
 
 
@@ -127,5 +134,5 @@ def select_questions(respondents: DataFrame, tolerance: float = 0.02, max_depth:
         for asked, trial in trials.items()
     ]
     schema = "questions string, n_questions int, accuracy double, accuracy_lost double, held_out_accuracy double"
-    report = respondents.sparkSession.createDataFrame(rows, schema)
+    report = _report(respondents.sparkSession, rows, schema)
     return report.withColumn("is_chosen", F.col("questions") == ",".join(chosen.questions))

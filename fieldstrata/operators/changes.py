@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldstrata.functions.names import quoted
 from fieldstrata.functions.values import clock_time
-from fieldstrata.operators.cleaning import GPS_COLUMNS, accepted
+from fieldstrata.operators.cleaning import GPS_COLUMNS, accepted, raw_name
 from fieldstrata.operators.keyed import latest
 from fieldstrata.operators.sizing import hold_if_few, lookup
 from fieldstrata.variables import FIELD_VARIABLES
@@ -59,24 +60,40 @@ def delivery_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SUBMISSION).agg(F.count_distinct("seq").alias("n_deliveries"))
 
 
-def cursors(table: DataFrame) -> DataFrame:
-    """Each form's ``cursor_at``, the latest change in a synced table, and its ``n_rows`` there."""
-    return table.groupBy("form_id").agg(F.max("updated_at").alias("cursor_at"), F.count("*").alias("n_rows"))
+def cursors(table: DataFrame, log: DataFrame) -> DataFrame:
+    """For each form of the log, ``cursor_at``: its latest change in a synced table, null if it has none."""
+    times = table.select("form_id", "updated_at").unionByName(log.select("form_id"), allowMissingColumns=True)
+    return hold_if_few(times.groupBy("form_id").agg(F.max("updated_at").alias("cursor_at")))
 
 
-def changed_since(changes: DataFrame, form_cursors: DataFrame) -> DataFrame:
-    """The changes from the start of their form's cursor day on; all of them if it has no cursor.
+def changed_since(log: DataFrame, form_cursors: DataFrame) -> DataFrame:
+    """The raw rows from the start of their form's cursor day on; all of them if its cursor is null.
 
     A state is its submission's latest change, so filtering before :func:`states` gives the same rows as
-    filtering after it, and only the recent part of the log is shuffled.
+    filtering after it, and only the recent part of the log is shuffled. Times sort as text, which lets the
+    earliest cursor be pushed into the scan.
     """
-    with_cursor = lookup(changes, form_cursors.select("form_id", "cursor_at"), "form_id")
-    return with_cursor.where("cursor_at IS NULL OR date(updated_at) >= date(cursor_at)").drop("cursor_at")
-
-
-def change_counts(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("form_id").agg(
-        F.expr("count_if(NOT is_deleted) AS n_upserted"), F.expr("count_if(is_deleted) AS n_deleted")
+    modified = F.col(quoted(raw_name(log, "date_de_modification")))
+    days = form_cursors.selectExpr("form_id", "string(date(cursor_at)) AS _since")
+    if form_cursors.isLocal():
+        since = dict(days.collect())
+        unbounded = [form_id for form_id, day in since.items() if day is None]
+        log = log.where((modified >= min(filter(None, since.values()), default="")) | F.col("form_id").isin(unbounded))
+    return lookup(log, days, "form_id").where(modified >= F.expr("coalesce(_since, '')")).drop("_since")
+
+
+def run_counts(form_cursors: DataFrame, fetched: DataFrame, table: DataFrame) -> DataFrame:
+    """Per form: the cursor of a sync, the live and deleted states that it fetched, and the rows after it."""
+    facts = (
+        fetched.select("form_id", "is_deleted")
+        .unionByName(table.selectExpr("form_id", "true AS is_stored"), allowMissingColumns=True)
+        .unionByName(form_cursors, allowMissingColumns=True)
+    )
+    return facts.groupBy("form_id").agg(
+        F.expr("max(cursor_at) AS cursor_at"),
+        F.expr("count_if(NOT is_deleted) AS n_upserted"),
+        F.expr("count_if(is_deleted) AS n_deleted"),
+        F.expr("count(is_stored) AS n_rows"),
     )
 
 

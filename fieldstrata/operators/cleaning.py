@@ -110,6 +110,14 @@ def require_standard_columns(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def raw_name(raw: DataFrame, standard_column: str) -> str:
+    """What a standard column is called before slugifying."""
+    names = {slug_of_name(name): name for name in raw.columns}
+    if standard_column not in names:
+        raise ValueError(f"standard columns are lacking: {[standard_column]}")
+    return names[standard_column]
+
+
 def normalise(raw: DataFrame, variables: Collection[str] = FIELD_VARIABLES) -> DataFrame:
     """Merge copies and drop notes by their raw names, then slugify. The cells are still text."""
     return require_standard_columns(slugify_columns(drop_notes(merge_copies(raw, variables))))
@@ -160,8 +168,7 @@ def accepted(raw: DataFrame, variables: Collection[str] = FIELD_VARIABLES) -> Da
 
 def rejected(raw: DataFrame) -> DataFrame:
     """The other rows, with their cells unchanged and their ``faults``."""
-    headers = {name: slug_of_name(name) for name in raw.columns if slug_of_name(name) in STANDARD_COLUMNS}
-    rows = require_standard_columns(raw.withColumnsRenamed(headers))
+    rows = raw.withColumnsRenamed({raw_name(raw, name): name for name in STANDARD_COLUMNS})
     return rows.where(~is_valid()).withColumn("faults", faults())
 
 

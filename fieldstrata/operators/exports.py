@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstrata.functions import csv_text
-from fieldstrata.functions.names import base, quoted, slug
+from fieldstrata.functions.evaluation_order import once
+from fieldstrata.functions.names import base, quoted, slug, text_array
 from fieldstrata.operators import cleaning
 from fieldstrata.operators.changes import SUBMISSION
-from fieldstrata.operators.sizing import distinct_names, lookup, spread
+from fieldstrata.operators.sizing import distinct_names, lookup, tasks_for
 from fieldstrata.sources.tables import STANDARD_COLUMNS
 
 BLOCK_RECORDS = 256
@@ -40,7 +41,8 @@ def _blocks(files: DataFrame) -> DataFrame:
     """One row per ``block`` of lines, with its file's ``header``. An empty file gets one row of nulls."""
     blocks = csv_text.split_blocks(csv_text.without_byte_order_mark("body"), BLOCK_RECORDS)
     cut = files.select("*", _header_line()).select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
-    return spread(cut.drop("body"), "file_id", "block_no").withColumn("header", _header()).drop("header_line")
+    dealt = cut.drop("body").repartition(tasks_for(files), "file_id", "block_no")
+    return dealt.withColumn("header", _header()).drop("header_line")
 
 
 def _lines(blocks: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def _lines(blocks: DataFrame) -> DataFrame:
     return (
         blocks.select("*", F.posexplode_outer(csv_text.split_records("block")).alias("place", "record"))
         .withColumn("record_no", F.expr(f"coalesce(block_no * {BLOCK_RECORDS} + place, 0)"))
-        .withColumn("cells", F.explode_outer(F.array(csv_text.split_cells(F.col("record")))))
+        .withColumn("cells", once(csv_text.split_cells(F.col("record"))))
         .selectExpr("* EXCEPT (block_no, block, place)", "size(cells) != size(header) AS is_ragged")
     )
 
@@ -105,7 +107,7 @@ def stack(files: DataFrame) -> DataFrame:
     places = F.transform(_names_array(names), lambda name: F.array_position("slugs", name).cast("int") - 1)
     blocks = (
         _blocks(files)
-        .withColumn("slugs", F.explode(F.array(F.transform("header", slug))))
+        .withColumn("slugs", once(F.transform("header", slug)))
         .where(usable)
         .withColumn("places", places)
     )
@@ -187,7 +189,7 @@ def clean(files: DataFrame, form_fields: DataFrame) -> DataFrame:
     )
     judged = (
         _lines(_with_cleaning_rules(_blocks(files), form_fields))
-        .withColumn("values", F.explode_outer(F.array(F.expr(values))))
+        .withColumn("values", once(F.expr(values)))
         .selectExpr("*", *(f"get(values, int(array_position(slugs, '{c}')) - 1) {c}" for c in STANDARD_COLUMNS))
         .withColumn("outcome", outcome)
     )
@@ -289,4 +291,4 @@ def answer_cells(table: DataFrame) -> DataFrame:
 
 
 def _names_array(names: Sequence[str]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
+    return F.expr(text_array(names))

@@ -9,6 +9,7 @@
 ``below_left``   whether values below the cut go left
 ``sides``        at a categorical split, each level's side: 0 left, 1 right, null if absent there
 ``first_child``  the place of the left child in ``nodes``
+``branches``     the place that each answer leads to: below and from the cut on, or each level
 ``counts``       training rows per class of ``ylevels``, with ``n_train`` their sum
 ``top_class``    the class with the largest count, ``top_count``; ties go to the first
 ===============  ==================================================================================
@@ -21,24 +22,30 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.node_ids import depth_of, path_to
 from fieldstrata.operators.sizing import hold_if_small
-from fieldstrata.operators.versions import dataset_versions, is_requested, models_of
+from fieldstrata.operators.versions import dataset_versions, models_of, requested_files
 
 TREE = ("form_id", "tree")
 NODE = (*TREE, "node_id")
 
 # In a model file, `ncat` is -1 or 1 at a numeric split, for "below the cut goes left" or right, and
 # `index` is the cut. At a categorical split `index` is a row of `csplit`: 1 left, 3 right, 2 absent.
-_NODES = """transform(sort_array(model.nodes), node -> named_struct(
+_SIDES = """transform(model.xlevels[node.var], (level, place) ->
+    CASE get(get(model.csplit, int(node.index) - 1), place) WHEN 1 THEN {left} WHEN 3 THEN {left} + 1 END)"""
+
+_FIRST_CHILDREN = "transform(node_ids, node_id -> int(array_position(node_ids, 2 * node_id)) - 1)"
+
+_NODES = f"""zip_with(sort_array(model.nodes), {_FIRST_CHILDREN}, (node, child) -> named_struct(
     'node_id', node.id,
     'variable', IF(node.var = '<leaf>', NULL, node.var),
     'cut', IF(abs(node.ncat) = 1, node.index, NULL),
     'below_left', IF(abs(node.ncat) = 1, node.ncat = -1, NULL),
-    'sides', IF(node.ncat > 1, map_from_arrays(
-        model.xlevels[node.var],
-        transform(model.xlevels[node.var], (level, place) ->
-            CASE get(get(model.csplit, int(node.index) - 1), place) WHEN 1 THEN 0 WHEN 3 THEN 1 END)
-    ), NULL),
-    'first_child', IF(node.var = '<leaf>', NULL, int(array_position(node_ids, 2 * node.id)) - 1),
+    'sides', IF(node.ncat > 1, map_from_arrays(model.xlevels[node.var], {_SIDES.format(left=0)}), NULL),
+    'first_child', IF(node.var = '<leaf>', NULL, child),
+    'branches', CASE node.ncat
+        WHEN -1 THEN array(child, child + 1)
+        WHEN 1 THEN array(child + 1, child)
+        ELSE {_SIDES.format(left="child")}
+    END,
     'counts', node.counts,
     'n_train', aggregate(node.counts, 0L, (total, n) -> total + n),
     'top_count', array_max(node.counts),
@@ -107,7 +114,7 @@ class Forest:
     @classmethod
     def of_dataset(cls, files: DataFrame, version_name: str | None = None) -> "Forest":
         """Each form's trees in the named version, by default the latest. There is no fallback."""
-        return cls.of_versions(dataset_versions(files).where(is_requested(version_name)))
+        return cls.of_versions(dataset_versions(requested_files(files, version_name)))
 
     def nodes(self) -> DataFrame:
         return node_table(self.trees)

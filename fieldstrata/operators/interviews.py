@@ -31,9 +31,10 @@ def interview_outcomes(standing: DataFrame, forest: Forest) -> DataFrame:
     ``n_nodes`` answered, ``n_off_path`` and ``last_answered_at``. Only answers at the splits of the tree
     are gathered and the rest are counted, so no interview's row can outgrow its tree.
     """
-    splits = forest.splits().selectExpr(*TREE, "node_id AS node_no", "true AS is_split")
-    answer = F.struct(as_number(F.col("answer")).alias("number"), non_blank(F.col("answer")).alias("level"))
-    at_splits = F.collect_list(F.when(F.col("is_split"), F.struct("node_no", answer)))
+    splits = forest.splits().selectExpr(*TREE, "node_id AS node_no", "variable", "map_keys(sides) AS levels")
+    level_no = F.array_position("levels", non_blank(F.col("answer"))) - 1
+    answer = F.when(F.isnull("levels"), as_number(F.col("answer"))).otherwise(level_no)
+    at_splits = F.collect_list(F.when(F.isnotnull("variable"), F.struct("node_no", answer)))
     interviews = (
         lookup(standing, splits, [*TREE, "node_no"])
         .groupBy(*INTERVIEW)
@@ -43,11 +44,10 @@ def interview_outcomes(standing: DataFrame, forest: Forest) -> DataFrame:
             F.max("answered_at").alias("last_answered_at"),
         )
     )
-    number, level = "given[{split}.node_id].number", "given[{split}.node_id].level"
     with_trees = lookup(interviews, forest.trees.select(*TREE, "nodes"), TREE)
-    walked = routing.descend(with_trees, forest.depth, routing.side_at("node", number, level))
+    walked = routing.descend(with_trees, forest.depth, answer="given[{split}.node_id]")
     on_path = F.array_size(F.array_intersect(F.map_keys("given"), path_to(F.col("node.node_id"))))
-    return walked.withColumns({"status": routing.status_at_final_node(level), "on_path": on_path}).selectExpr(
+    return walked.withColumn("on_path", on_path).selectExpr(
         *INTERVIEW,
         *routing.outcome_columns(),
         "IF(status = 'missing_answer', node.variable, NULL) AS next_variable",

@@ -23,6 +23,9 @@ GROUP_SETTING_PREFIX = "typing_group_"
 GROUP_NAME = "typing"
 GROUP_DEFAULT_LABEL = "Typing"
 
+# Added to the label of a low-confidence segment, in any language.
+UNSURE_MARK = " (?)"
+
 LEAF_VARIABLE = "segment_note"
 LOCATION_FIELD = f"{LOCATION}_m0"
 
@@ -198,7 +201,7 @@ def _node_rows(fields: DataFrame, config: Configuration) -> DataFrame:
     )
     stopped = _any_selected(_field_name("variable", "coalesce(same_as_node, node_id)"), "dead_end_choices")
     endings = lookup(fields.where("segment IS NOT NULL"), config.segments(), ["form_id", "segment"])
-    warning = F.when(F.col("is_unsure"), " (?)").otherwise("")
+    warning = F.when(F.col("is_unsure"), UNSURE_MARK).otherwise("")
     notes = endings.select(
         "form_id",
         F.concat("tree", order, F.lit(" note")).alias("order"),

@@ -3,13 +3,18 @@
 Each person is joined to the one row that holds their tree and then takes one projection per tree level.
 The whole walk compiles into the stage that scans them: no shuffle and no Python. The size of the plan
 depends on the depth of the trees, not on how many trees or nodes there are.
+
+During the walk every answer is a double: the number itself, or the place of a level in the tree's list of
+levels, -1 if it is not listed. A missing answer is null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldstrata.functions.evaluation_order import once
+from fieldstrata.functions.names import quoted, text_array
 from fieldstrata.functions.values import level_of, number_of
 from fieldstrata.operators.forest import Forest
 from fieldstrata.operators.sizing import lookup
@@ -21,69 +26,65 @@ UNASSIGNED = "unassigned"
 # The threshold, in percent, at which the standard reports call an assignment low-confidence.
 REPORT_THRESHOLD = 57
 
-# A person's answer at a split, from the columns that `with_trees` adds.
-NUMBER_AT = "get(_numbers, int(array_position(_numeric, {split}.variable)) - 1)"
-LEVEL_AT = "get(_levels, int(array_position(_categorical, {split}.variable)) - 1)"
+_OWN_ANSWER = "get(_answers, {split}.slot)"
+_OTHER_STRATUM = ""
+
+# More steps than this in one generated Java method would be too long for the JIT compiler.
+_STEPS_PER_METHOD = 4
 
-_ANY_OTHER_STRATUM = ""
 
+def next_place(split: str, answer: str = _OWN_ANSWER) -> str:
+    """SQL for the place in ``nodes`` that an answer leads to, null if it is missing or leads nowhere."""
+    answer = answer.format(split=split)
+    return f"get({split}.branches, coalesce(int({answer} >= {split}.cut), int({answer})))"
 
-def side_at(split: str, number: str = NUMBER_AT, level: str = LEVEL_AT) -> str:
-    """SQL for where an answer leads at ``split``: 0 left, 1 right, null if missing or leading nowhere."""
-    number, level = number.format(split=split), level.format(split=split)
-    numeric_side = f"int(({number} < {split}.cut) != {split}.below_left)"
-    return f"IF({split}.cut IS NULL, {split}.sides[{level}], {numeric_side})"
 
+def descend(rows: DataFrame, depth: int, answer: str = _OWN_ANSWER) -> DataFrame:
+    """Walk down each row's ``nodes``, adding the final ``node`` and the ``status`` there."""
+    step = F.expr(f"coalesce(get(nodes, {next_place('node', answer)}), node)")
+    rows = rows.withColumn("node", F.expr("nodes[0]"))
+    for steps_left in reversed(range(depth)):
+        rows = rows.withColumn("node", step if steps_left % _STEPS_PER_METHOD else once(step))
+    status = f"""CASE
+        WHEN node IS NULL THEN 'no_model'
+        WHEN node.variable IS NULL THEN 'leaf'
+        WHEN {answer.format(split="node")} IS NULL THEN 'missing_answer'
+        ELSE 'dead_end'
+    END"""
+    return rows.withColumn("status", F.expr(status))
 
-def with_trees(people: DataFrame, forest: Forest, stratum: str, match: Sequence[str] = FORM) -> DataFrame:
-    """Give each person their tree, and their answers in the form that :func:`side_at` reads.
+
+def walk(people: DataFrame, forest: Forest, stratum: str, match: Sequence[str] = FORM) -> DataFrame:
+    """People with their whole tree, final ``node`` and ``status``, for operators that go on from there.
 
     A single tree serves every stratum. A variable that ``people`` lacks counts as unanswered.
     """
-
-    def answers(variables: Sequence[str], read: Callable[[DataFrame, str], Column], kind: str) -> Column:
-        values = [read(people, name) if name in people.columns else F.lit(None) for name in variables]
-        return F.array(*values).cast(f"array<{kind}>")
-
-    own_stratum = F.col(stratum)
-    prepared = people.withColumns(
-        {
-            "_stratum": F.when(own_stratum.isin(*STRATA), own_stratum).otherwise(_ANY_OTHER_STRATUM),
-            "_numeric": F.lit(list(forest.numeric)).cast("array<string>"),
-            "_numbers": answers(forest.numeric, number_of, "double"),
-            "_categorical": F.lit(list(forest.categorical)).cast("array<string>"),
-            "_levels": answers(forest.categorical, level_of, "string"),
-        }
-    )
-    served = F.when(F.col("tree") == "single", F.lit([*STRATA, _ANY_OTHER_STRATUM]))
-    trees = forest.trees.select(
+    slot = f"int(array_position({text_array(forest.numeric + forest.categorical)}, node.variable)) - 1"
+    served = f"IF(tree = 'single', {text_array([*STRATA, _OTHER_STRATUM])}, array(tree))"
+    trees = forest.trees.selectExpr(
         *match,
-        F.explode(served.otherwise(F.array("tree"))).alias("_stratum"),
-        F.col("version_name").alias("model_version"),
+        f"explode({served}) AS _stratum",
+        "version_name AS model_version",
         "tree",
         "ylevels",
-        "nodes",
+        f"transform({text_array(forest.categorical)}, variable -> xlevels[variable]) AS _levels",
+        f"""transform(nodes, node -> struct(
+            node.node_id, node.variable, {slot} AS slot, node.cut, node.branches, node.first_child,
+            node.counts, node.n_train, node.top_count, node.top_class)) AS nodes""",
     )
-    return lookup(prepared, trees, [*match, "_stratum"])
 
+    def answer(variable: str) -> Column:
+        if variable not in people.columns:
+            return F.lit(None)
+        if variable in forest.numeric:
+            return number_of(people, variable)
+        levels = F.expr(f"_levels[{forest.categorical.index(variable)}]")
+        return F.array_position(levels, level_of(people, variable)) - 1
 
-def descend(rows: DataFrame, depth: int, side: str, start: str = "nodes[0]") -> DataFrame:
-    """Follow ``side``, an expression over ``node``, until it is null, leaving the final ``node``."""
-    step = F.expr(f"coalesce(get(nodes, node.first_child + {side}), node)")
-    rows = rows.withColumn("node", F.expr(start))
-    for _ in range(depth):
-        rows = rows.withColumn("node", step)
-    # A filter on the outcome must not be pushed through the steps: each would multiply its size.
-    return rows.withColumn("node", F.explode_outer(F.array("node")))
-
-
-def status_at_final_node(level: str = LEVEL_AT) -> Column:
-    return F.expr(f"""CASE
-        WHEN node IS NULL THEN 'no_model'
-        WHEN node.variable IS NULL THEN 'leaf'
-        WHEN node.cut IS NULL AND {level.format(split="node")} IS NOT NULL THEN 'dead_end'
-        ELSE 'missing_answer'
-    END""")
+    known_stratum = F.expr(f"IF({stratum} IN {STRATA}, {stratum}, '{_OTHER_STRATUM}')")
+    answers = F.array(*map(answer, forest.numeric + forest.categorical)).cast("array<double>")
+    with_trees = lookup(people.withColumn("_stratum", known_stratum), trees, [*match, "_stratum"])
+    return descend(with_trees.withColumn("_answers", answers), forest.depth)
 
 
 def outcome_columns(settle_dead_ends: bool = True) -> list[str]:
@@ -98,12 +99,6 @@ def outcome_columns(settle_dead_ends: bool = True) -> list[str]:
     ]
 
 
-def walk(people: DataFrame, forest: Forest, stratum: str, match: Sequence[str] = FORM) -> DataFrame:
-    """People with their tree, final ``node`` and ``status``, for operators that go on from there."""
-    walked = descend(with_trees(people, forest, stratum, match), forest.depth, side_at("node"))
-    return walked.withColumn("status", status_at_final_node())
-
-
 def route(
     people: DataFrame,
     forest: Forest,
@@ -123,12 +118,11 @@ def route(
     * ``missing_answer``: the answer is null, NaN or blank, or is no number at a numeric split.
     * ``no_model``: there is no tree for this form and stratum.
 
-    If the forest holds several versions of a form's trees, a person gets one row for each, unless
-    ``match`` also names ``version_name``.
+    ``match`` names the columns on which people and trees must agree. If the forest holds several versions
+    of a form's trees, a person gets one row for each, unless it includes ``version_name``.
     """
-    own_columns = [F.col(f"`{name}`") for name in people.columns]
-    results = map(F.expr, ["model_version", "tree", *outcome_columns(settle_dead_ends)])
-    return walk(people, forest, stratum, match).select(*own_columns, *results)
+    results = ["model_version", "tree", *outcome_columns(settle_dead_ends)]
+    return walk(people, forest, stratum, match).selectExpr(*map(quoted, people.columns), *results)
 
 
 def is_low_confidence(percent: Column | float) -> Column:
@@ -143,20 +137,21 @@ def segment_or_unassigned() -> Column:
     return F.coalesce("segment", F.lit(UNASSIGNED)).alias("segment")
 
 
+def answer_at_final_node(routed: DataFrame, forest: Forest) -> Column:
+    """A routed person's unchanged answer, as text, to the question at which they stopped."""
+    asked = [name for name in forest.numeric + forest.categorical if name in routed.columns]
+    answers = (F.when(F.col("node.variable") == name, F.col(quoted(name)).cast("string")) for name in asked)
+    return F.coalesce(*answers, F.expr("string(NULL)"))
+
+
 def dead_ends(people: DataFrame, forest: Forest, stratum: str = "strata") -> DataFrame:
     """The people whose answer leads nowhere, with that ``answer``, its ``cause`` and their segment."""
-    answer = LEVEL_AT.format(split="node")
+    cause = f"IF({_OWN_ANSWER.format(split='node')} < 0, 'unknown_level', 'absent_level') AS cause"
     return (
         walk(people, forest, stratum)
         .where("status = 'dead_end'")
-        .selectExpr(
-            *people.columns,
-            "tree",
-            *outcome_columns(),
-            "node.variable",
-            f"{answer} AS answer",
-            f"IF(map_contains_key(node.sides, {answer}), 'absent_level', 'unknown_level') AS cause",
-        )
+        .selectExpr(*map(quoted, people.columns), "tree", *outcome_columns(), "node.variable", cause)
+        .withColumn("answer", answer_at_final_node(people, forest))
     )
 
 
@@ -166,13 +161,11 @@ def spread_unfinished(people: DataFrame, forest: Forest, stratum: str = "strata"
     Where an answer is missing or leads nowhere, the person's weight divides between both children in
     proportion to their training rows. Further down, the answers that they did give count again.
     """
-    here = "nodes[part.place]"
-    child = f"{here}.first_child"
+    child, chosen = "nodes[part.place].first_child", next_place("nodes[part.place]")
     siblings_total = f"nodes[{child}].n_train + nodes[{child} + 1].n_train"
     next_parts = f"""CASE
         WHEN {child} IS NULL THEN array(part)
-        WHEN {side_at(here)} IS NOT NULL
-            THEN array(named_struct('place', {child} + {side_at(here)}, 'weight', part.weight))
+        WHEN {chosen} IS NOT NULL THEN array(named_struct('place', {chosen}, 'weight', part.weight))
         ELSE transform(array({child}, {child} + 1), place -> named_struct(
             'place', place, 'weight', part.weight * nodes[place].n_train / ({siblings_total})))
     END"""
@@ -186,7 +179,7 @@ def spread_unfinished(people: DataFrame, forest: Forest, stratum: str = "strata"
             total + leaf.weight * nodes[leaf.place].counts[class_no] / nodes[leaf.place].n_train)))"""
     return (
         walk(people, forest, stratum)
-        .where("status IN ('missing_answer', 'dead_end')")
+        .where("node.variable IS NOT NULL")
         .withColumn("leaves", F.expr(leaves))
-        .selectExpr(*people.columns, "tree", "bigint(size(leaves)) AS n_leaves", f"inline({classes})")
+        .selectExpr(*map(quoted, people.columns), "tree", "bigint(size(leaves)) n_leaves", f"inline({classes})")
     )

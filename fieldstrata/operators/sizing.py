@@ -59,12 +59,11 @@ def distinct_names(names: DataFrame, most: int, what: str) -> list[str]:
     return found
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out by ``key`` to every core, ahead of work that is heavy for their size."""
-    size = source_bytes(rows)
-    if size >= _UNKNOWN_BYTES:
-        return rows.repartition(*key)
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES), *key)
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the work on a table deserves, by the size of its sources: at least one per core."""
+    spark, size = rows.sparkSession, source_bytes(rows)
+    by_size = size // TASK_BYTES if size < _UNKNOWN_BYTES else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, by_size)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

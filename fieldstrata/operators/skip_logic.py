@@ -9,7 +9,7 @@ from fieldstrata.functions.values import answer_of, is_numeric, non_blank, selec
 from fieldstrata.operators.configuration import QUESTION, REQUIRED_TYPES, Configuration
 from fieldstrata.operators.forest import NODE, Forest
 from fieldstrata.operators.options import hide
-from fieldstrata.operators.routing import route
+from fieldstrata.operators.routing import answer_at_final_node, route
 from fieldstrata.operators.sizing import lookup
 from fieldstrata.variables import LOCATION
 
@@ -64,8 +64,7 @@ def unanswered_required(submissions: DataFrame, forest: Forest, config: Configur
     """The submissions that stop at a required question, with its ``problem``: ``null`` or ``blank``."""
     stopped = route(hide(submissions, config.config_options), forest, LOCATION).where("status = 'missing_answer'")
     required = config.questions().where(F.col("question_type").isin(*REQUIRED_TYPES))
-    variables = [name for name in forest.numeric + forest.categorical if name in submissions.columns]
-    answer = F.coalesce(*(F.when(F.col("variable") == name, F.col(name)) for name in variables), F.lit(None))
+    answer = answer_at_final_node(stopped, forest)
     problem = F.when(answer.isNull(), "null").when(non_blank(answer).isNull(), "blank")
     return (
         lookup(stopped.selectExpr("*", "node.variable"), required.select(*QUESTION, "question_type"), QUESTION, "inner")

@@ -22,10 +22,10 @@ _ROLE = """CASE
     WHEN endswith(file_name, 'cart.json') AND file_name NOT RLIKE 'urban|rural' THEN 'single'
 END"""
 
-# Spark's JSON reader stops after the first value. Inside brackets, trailing text becomes an error.
-_OBJECTS = f"IF(tree IS NULL, NULL, from_json(concat('[', body, ']'), 'array<{MODEL_SCHEMA}>'))"
+# Spark's JSON reader stops after the first value. Inside a longer list, trailing text becomes an error.
+_OBJECTS = f"IF(tree IS NULL, NULL, from_json(concat('[', body, ', null]'), 'array<{MODEL_SCHEMA}>'))"
 
-_ONLY_MODEL = """IF(size(objects) = 1, get(filter(objects, model ->
+_ONLY_MODEL = """IF(size(objects) = 2, get(filter(objects, model ->
     size(model.ylevels) > 0 AND model.xlevels IS NOT NULL AND model.csplit IS NOT NULL
     AND size(model.nodes) > 0
     AND forall(model.nodes, node -> node.id > 0 AND node.var IS NOT NULL AND size(node.counts) > 0)
@@ -61,7 +61,7 @@ def dataset_versions(files: DataFrame) -> DataFrame:
     """
     newest_of_role = "max_by(struct(file_id, tree, model), file_id) FILTER (WHERE tree = '{0}') AS {0}"
     versions = (
-        parse_model_files(files.repartition("form_id"))
+        parse_model_files(files)
         .groupBy(*VERSION)
         .agg(
             F.expr("max(struct(created_at, file_id)) AS version_order"),
@@ -85,6 +85,13 @@ def is_requested(version_name: str | None) -> Column:
     return F.col("version_name") == version_name if version_name else F.col("is_latest")
 
 
+def requested_files(files: DataFrame, version_name: str | None) -> DataFrame:
+    """The files of each form's named or latest version, chosen before any of them is parsed."""
+    last_name = F.expr("max_by(version_name, struct(created_at, file_id)) OVER (PARTITION BY form_id)")
+    marked = files.withColumn("is_latest", F.col("version_name") == last_name)
+    return marked.where(is_requested(version_name)).drop("is_latest")
+
+
 def newest_version(versions: DataFrame) -> DataFrame:
     """The last of the given versions of each form."""
     return latest(versions, ["form_id"], ["version_order"])

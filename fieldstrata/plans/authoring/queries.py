@@ -6,6 +6,7 @@ from fieldstrata.jobs import authoring
 from fieldstrata.operators import questionnaire
 from fieldstrata.operators.configuration import QUESTION, Configuration
 from fieldstrata.operators.forest import NODE
+from fieldstrata.operators.routing import REPORT_THRESHOLD
 from fieldstrata.plans.inputs import TOOL_VERSION, current_forest
 from fieldstrata.sources.files import work_folder
 from fieldstrata.sources.tables import read_table
@@ -27,8 +28,8 @@ def choice_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault in a form's questions, choices and options. A form without rows passes."""
-    files = read_table(spark, data_dir, "dataset_files")
-    return authoring.validate_configuration(Configuration.read(spark, data_dir), files).faults
+    files, config = read_table(spark, data_dir, "dataset_files"), Configuration.read(spark, data_dir)
+    return authoring.write_validation(config, files, work_folder(spark, "validation")).read("faults")
 
 
 def build_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,16 @@ def questionnaire_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each configured choice leads at each split, and whether earlier answers rule it out."""
     choices = questionnaire.node_choices(current_forest(spark, data_dir), Configuration.read(spark, data_dir))
     return choices.select(*NODE, "choice", "variable", "label", "next_node", "available")
+
+
+def build_form_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of each questionnaire's detailed diagram: labels, class shares and respondents per branch."""
+    run = authoring.write_form_diagrams(
+        read_table(spark, data_dir, "dataset_files"),
+        Configuration.read(spark, data_dir),
+        read_table(spark, data_dir, "respondents"),
+        work_folder(spark, "diagrams"),
+        TOOL_VERSION,
+        settings=questionnaire.FormSettings(low_confidence_threshold=REPORT_THRESHOLD),
+    )
+    return run.read("nodes")

@@ -10,18 +10,16 @@ from fieldstrata.jobs.export_sync import sync_exports
 from fieldstrata.jobs.sync import ROWS
 from fieldstrata.operators import exports
 from fieldstrata.sources.files import work_folder
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.store import TableStore, report
 from fieldstrata.sources.tables import read_table
 
 FIRST_SYNC_AT = datetime(2024, 4, 1)
 
 
 def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every filled cell with its own file's header. Ragged records are stored apart, as ``ragged``."""
+    """Every filled cell with its own file's header. Ragged records are set aside and reported."""
     records = exports.records(read_table(spark, data_dir, "export_files"))
-    store = TableStore(spark, work_folder(spark, "exports"))
-    store.replace("ragged", records.where("is_ragged").select("file_id", "record_no", "record"))
-    store.publish()
+    report("ragged_records", records.where("is_ragged").select("file_id", "record_no", "record"))
     return exports.filled_cells(records)
 
 

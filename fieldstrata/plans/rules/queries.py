@@ -1,7 +1,5 @@
 """Screening, options and skip logic, each applied by itself to the full surveys."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstrata.operators import options, screening, skip_logic
@@ -9,11 +7,10 @@ from fieldstrata.operators.configuration import Configuration
 from fieldstrata.operators.forest import NODE
 from fieldstrata.operators.routing import route
 from fieldstrata.plans.inputs import current_forest, routed_respondents
+from fieldstrata.sources.store import report
 from fieldstrata.sources.tables import read_table
 from fieldstrata.variables import AMOUNTS, CATEGORICAL, CODES, NUMERIC
 
-logger = logging.getLogger(__name__)
-
 RESPONDENT = ("respondent_id", "form_id")
 
 
@@ -37,10 +34,9 @@ def strata_from_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers after each form's calculate and recode options. Void options are logged as warnings."""
+    """The answers after each form's calculate and recode options. Void options are reported."""
     sheet = read_table(spark, data_dir, "config_options")
-    for option in options.void_options(sheet).toLocalIterator():
-        logger.warning("void option: %s", option.asDict())
+    report("void_options", options.void_options(sheet))
     derived = options.derive(read_table(spark, data_dir, "respondents"), sheet)
     return derived.select(*RESPONDENT, *AMOUNTS, *CODES, "n_applied")
 

@@ -1,6 +1,7 @@
 """The full surveys: reading a version, and describing the answers."""
 
-import logging
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,28 +10,29 @@ from fieldstrata.operators import profiling
 from fieldstrata.operators.sizing import hold_if_small
 from fieldstrata.operators.versions import ROLES, VERSION, dataset_versions, version_problems
 from fieldstrata.sources.files import work_folder
+from fieldstrata.sources.store import report
 from fieldstrata.sources.survey_store import read_survey_version, store_surveys
 from fieldstrata.sources.tables import read_table
 from fieldstrata.variables import SURVEY_VARIABLES
 
-logger = logging.getLogger(__name__)
+REQUESTS = {"latest": None, "named": "v9"}
 
-NAMED_VERSION = "v9"
+
+def _for_each_request(answer: Callable[[str | None], DataFrame]) -> DataFrame:
+    answers = (answer(version_name).withColumn("request", F.lit(name)) for name, version_name in REQUESTS.items())
+    return reduce(DataFrame.unionByName, answers)
 
 
 def scan_survey_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each form's latest survey and the one named ``v9``. Forms that lack one are logged as warnings."""
+    """Each form's latest survey and the one named ``v9``. Forms that lack one are reported."""
     root = work_folder(spark, "surveys")
     store_surveys(read_table(spark, data_dir, "respondents"), root)
     versions = hold_if_small(dataset_versions(read_table(spark, data_dir, "dataset_files")).drop(*ROLES))
-
-    def answer(request: str, version_name: str | None) -> DataFrame:
-        for form in version_problems(versions, version_name, trees=False, survey=True).toLocalIterator():
-            logger.warning("no %s survey for form %d: %s", request, form.form_id, form.problem)
-        columns = ("respondent_id", *VERSION, "strata", "age", "hh_size", "livelihood", "has_phone")
-        return read_survey_version(spark, root, versions, version_name).select(F.lit(request).alias("request"), *columns)
-
-    return answer("latest", None).unionByName(answer("named", NAMED_VERSION))
+    problems = partial(version_problems, versions, trees=False, survey=True)
+    report("forms_without_survey", _for_each_request(problems))
+    return _for_each_request(partial(read_survey_version, spark, root, versions)).select(
+        "request", "respondent_id", *VERSION, "strata", "age", "hh_size", "livelihood", "has_phone"
+    )
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from fieldstrata.sources.database import DatabaseTable, database_url
 from fieldstrata.sources.files import work_folder
 from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.tables import read_table
+from fieldstrata.variables import FIELD_VARIABLES
 
 FIRST_SYNC_AT = datetime(2024, 5, 1, 12)
 MONTHLY_SYNCS_AT = [datetime(2024, month, 1) for month in range(2, 7)]
@@ -36,7 +37,8 @@ def sync_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     log, folder = read_table(spark, data_dir, "submissions"), work_folder(spark, "sync")
     variables = cleaning.variables_to_merge(log, read_table(spark, data_dir, "form_fields"))
     sync_submissions(log, folder, csv_path=f"{folder}/export", variables=variables)
-    table = open_target(spark, folder).read(ROWS)
+    never_asked = {name: F.expr("string(NULL)") for name in FIELD_VARIABLES if name not in variables}
+    table = open_target(spark, folder).read(ROWS).withColumns(never_asked)
     return table.select(*SUBMISSION, *cleaning.CANONICAL_COLUMNS.values(), *CLEANED_COLUMNS)
 
 

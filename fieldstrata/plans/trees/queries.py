@@ -1,17 +1,14 @@
 """Dataset versions and their trees, without any respondents."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstrata.jobs.authoring import write_tree_diagrams
 from fieldstrata.operators import tree_views, versions
 from fieldstrata.operators.forest import node_table, tree_table
 from fieldstrata.sources.files import work_folder
+from fieldstrata.sources.store import report
 from fieldstrata.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 def _nodes_of_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return node_table(tree_table(versions.readable_models(read_table(spark, data_dir, "dataset_files"))))
@@ -31,9 +28,8 @@ def model_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per node of every readable tree file. The unreadable files are logged as warnings."""
-    for file in versions.unreadable_files(read_table(spark, data_dir, "dataset_files")).toLocalIterator():
-        logger.warning("unreadable model file: %s", file.asDict())
+    """One row per node of every readable tree file. The unreadable files are reported."""
+    report("unreadable_files", versions.unreadable_files(read_table(spark, data_dir, "dataset_files")))
     return tree_views.split_rules(_nodes_of_all_files(spark, data_dir))
 
 

@@ -1,14 +1,16 @@
 """A Spark data source for the collection server's CSV export.
 
 A request names a form, whether it wants the live or the deleted submissions, and optionally a day from
-which on they were modified. How requests reach the server is left to a :class:`Transport`. The one
-included reads a mirror of the server in files.
+which on they were modified. How requests reach the server is left to a :class:`Transport`: one
+fetches from a URL, and another reads a mirror of the server in files.
 """
 
+import io
 import json
 import pkgutil
 import sys
-from collections.abc import Iterator, Sequence
+import urllib.request
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import BinaryIO, Protocol
@@ -21,10 +23,14 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldstrata.functions import names
+
 MODIFIED = "date_de_modification"
 
 # The CSV reader works in blocks of this size, and a record must fit into one.
-BLOCK_BYTES = 32 * 1024**2
+BLOCK_BYTES = 16 * 1024**2
+
+TIMEOUT_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -35,9 +41,9 @@ class Request:
 
 
 class Transport(Protocol):
-    """Carries requests to a server. It is built from the ``location`` option, on every task."""
+    """Carries requests to a server. It is built from the source's options, in every task."""
 
-    def __init__(self, location: str): ...
+    def __init__(self, options: Mapping[str, str]): ...
 
     def pages(self, request: Request) -> Sequence[str]:
         """The addresses of the parts of the answer, which may be fetched independently and repeatedly."""
@@ -49,8 +55,8 @@ class Transport(Protocol):
 class MirrorTransport:
     """Answers from CSV files under ``<location>/form_id=<id>/is_deleted=<true or false>/``."""
 
-    def __init__(self, location: str):
-        self.file_system, self.root = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    def __init__(self, options: Mapping[str, str]):
+        self.file_system, self.root = fs.FileSystem.from_uri(options["location"].replace("s3a://", "s3://", 1))
 
     def pages(self, request: Request) -> list[str]:
         folder = f"{self.root}/form_id={request.form_id}/is_deleted={json.dumps(request.is_deleted)}"
@@ -61,18 +67,39 @@ class MirrorTransport:
         return self.file_system.open_input_stream(page)
 
 
+class UrlTransport:
+    """Fetches each answer from ``location``, a URL with ``{form_id}``, ``{is_deleted}`` and ``{since}`` in it."""
+
+    def __init__(self, options: Mapping[str, str]):
+        self.template = options["location"]
+        self.token = options.get("token")
+
+    def pages(self, request: Request) -> list[str]:
+        is_deleted, since = json.dumps(request.is_deleted), request.since or ""
+        return [self.template.format(form_id=request.form_id, is_deleted=is_deleted, since=since)]
+
+    def open(self, page: str) -> BinaryIO:
+        request = urllib.request.Request(page)
+        if self.token:
+            request.add_unredirected_header("Authorization", f"Bearer {self.token}")
+        return urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
+
+
+TRANSPORTS = {"mirror": MirrorTransport, "url": UrlTransport}
+
+
 class CollectionServerSource(DataSource):
     """``spark.read.format("collection_server")``, with these options:
 
-    * ``location``: passed to the transport.
+    * ``location``, and ``token`` if the server needs one: passed to the transport.
     * ``forms``: form ids, separated by commas.
     * ``deleted``: ``true`` for the deleted submissions instead of the live ones.
     * ``cursor``: a date or time; only its day counts.
-    * ``transport``: ``module:Class``, by default the mirror in files.
+    * ``transport``: ``mirror`` (the default), ``url``, or a class of your own as ``module:Class``.
     * ``connections``: how many tasks fetch pages at once.
 
     The schema must be declared. ``form_id`` and ``is_deleted`` come from the request, and the other
-    columns are matched to each page's header by name.
+    columns are matched to each page's header by their slugs, whatever their spelling and order there.
     """
 
     @classmethod
@@ -87,6 +114,7 @@ class _PageReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: pa.Schema):
         self.options = options
         self.schema = schema
+        self.declared = {names.slug_of_name(name): name for name in schema.names}
 
     def partitions(self) -> list[InputPartition]:
         cursor = self.options.get("cursor")
@@ -106,29 +134,40 @@ class _PageReader(DataSourceReader):
                     yield self._as_requested(batch, request)
 
     def _transport(self) -> Transport:
-        name = self.options.get("transport")
-        return (pkgutil.resolve_name(name) if name else MirrorTransport)(self.options["location"])
+        name = self.options.get("transport", "mirror")
+        return (TRANSPORTS.get(name) or pkgutil.resolve_name(name))(self.options)
 
     def _parse(self, answer: BinaryIO) -> Iterator[pa.RecordBatch]:
-        return csv.open_csv(
-            answer,
-            csv.ReadOptions(block_size=BLOCK_BYTES, use_threads=False),
-            csv.ParseOptions(newlines_in_values=True),
-            csv.ConvertOptions(
-                column_types=self.schema,
-                include_columns=self.schema.names,
-                include_missing_columns=True,
-                null_values=[""],
-                strings_can_be_null=True,
-            ),
-        )
+        """The records of a page, under the declared names and types. An error page is refused."""
+        answer = io.BufferedReader(answer)
+        header = answer.readline()
+        while header.count(b'"') % 2 and answer.peek():
+            header += answer.readline()
+        if not header.strip():
+            return
+        slugs = [names.slug_of_name(name) for name in csv.read_csv(io.BytesIO(header + b"\n")).column_names]
+        if MODIFIED not in slugs:
+            raise ValueError(f"the server's answer is no export: {header[:200]!r}")
+        if answer.peek():
+            columns = [self.declared.get(slug, slug) for slug in slugs]
+            yield from csv.open_csv(
+                answer,
+                csv.ReadOptions(column_names=columns, block_size=BLOCK_BYTES, use_threads=False),
+                csv.ParseOptions(newlines_in_values=True),
+                csv.ConvertOptions(
+                    column_types=self.schema,
+                    include_columns=self.schema.names,
+                    include_missing_columns=True,
+                    null_values=[""],
+                    strings_can_be_null=True,
+                ),
+            )
 
     def _as_requested(self, batch: pa.RecordBatch, request: Request) -> pa.RecordBatch:
         if request.since:
-            batch = batch.filter(compute.greater_equal(batch[MODIFIED], request.since.isoformat()))
-        given = {"form_id": request.form_id, "is_deleted": request.is_deleted}
-        columns = [pa.repeat(given[name], len(batch)) if name in given else batch[name] for name in self.schema.names]
-        return pa.RecordBatch.from_arrays(columns, schema=self.schema)
+            batch = batch.filter(compute.greater_equal(batch[self.declared[MODIFIED]], request.since.isoformat()))
+        given = {name: pa.repeat(getattr(request, name), len(batch)) for name in ("form_id", "is_deleted")}
+        return pa.record_batch([given.get(name, batch[name]) for name in self.schema.names], schema=self.schema)
 
 
 def fetch_submissions(
@@ -139,19 +178,20 @@ def fetch_submissions(
     *,
     deleted: bool = False,
     cursor: datetime | None = None,
-    transport: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """The raw rows of the forms' live or deleted submissions, from the cursor's day on."""
-    # Shipping this module with the tasks spares installing the package on the executors.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # Shipping these modules with the tasks spares installing the package on the executors.
+    for module in (sys.modules[__name__], names):
+        cloudpickle.register_pickle_by_value(module)
     spark.dataSource.register(CollectionServerSource)
     options = {
         "location": location,
         "forms": ",".join(map(str, forms)),
         "deleted": deleted,
         "cursor": cursor and cursor.isoformat(),
-        "transport": transport,
         "connections": spark.sparkContext.defaultParallelism,
+        **options,
     }
     reader = spark.read.format(CollectionServerSource.name()).schema(schema)
     return reader.options(**{name: value for name, value in options.items() if value is not None}).load()

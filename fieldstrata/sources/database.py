@@ -62,12 +62,16 @@ class DatabaseTable:
     def apply(self, states: DataFrame) -> None:
         """Upsert and delete in one transaction, given one row per key with an ``is_deleted`` flag.
 
-        Every column of ``states`` is overwritten, even with null. Unknown deleted keys do nothing.
+        Every column of ``states`` is overwritten, even with null, and new columns are added to the table.
+        Unknown deleted keys do nothing.
         """
         staging = self._stage(states)
+        stored = self._column_types(self.name).keys() | {"is_deleted"}
+        added = {name: kind for name, kind in self._column_types(staging).items() if name not in stored}
         columns = [f'"{name}"' for name in states.columns if name != "is_deleted"]
         updates = [f"{column} = s.{column}" for column in columns if column.strip('"') not in self.key]
         self._transact(
+            *(f'ALTER TABLE {self.name} ADD COLUMN "{name}" {kind}' for name, kind in added.items()),
             f"""MERGE INTO {self.name} t USING {staging} s ON {self._same_key("t", "s")}
                 WHEN MATCHED AND s."is_deleted" THEN DELETE
                 WHEN MATCHED THEN UPDATE SET {", ".join(updates)}
@@ -110,6 +114,12 @@ class DatabaseTable:
             )
         self._transact(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key})")
 
+    def _column_types(self, table: str) -> dict[str, str]:
+        with self._connect() as connection:
+            columns = connection.prepareStatement(f"SELECT * FROM {table}").getMetaData()
+            places = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(place): columns.getColumnTypeName(place) for place in places}
+
     def _same_key(self, left: str, right: str) -> str:
         return " AND ".join(f'{left}."{name}" = {right}."{name}"' for name in self.key)
 

@@ -10,20 +10,27 @@ Nothing is ever deleted, so a reader keeps the tables that it opened. A store ha
 """
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldstrata.functions.names import quoted
+from fieldstrata.session import run_together
 from fieldstrata.sources import files
 
+logger = logging.getLogger(__name__)
+
 # CSV with doubled quotes, in which every character of a text survives. Spark's defaults trim spaces,
-# escape with backslashes and drop microseconds.
+# escape with backslashes, and drop microseconds and any NUL character beside a quote.
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
@@ -40,6 +47,14 @@ WRITE_OPTIONS = {
 }
 
 
+class Output(NamedTuple):
+    """A table to write that is not plain, unpartitioned Parquet."""
+
+    rows: DataFrame
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
+
+
 class TableStore:
     """The tables under ``root`` as last published.
 
@@ -76,6 +91,12 @@ class TableStore:
         self._tables[name] = self._write(name, rows, file_format, partition_by)
         return self.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame | Output]) -> dict[str, DataFrame]:
+        """:meth:`replace` several tables side by side."""
+        outputs = {name: table if isinstance(table, Output) else Output(table) for name, table in tables.items()}
+        stored = run_together(self.spark, *(partial(self.replace, name, *output) for name, output in outputs.items()))
+        return dict(zip(tables, stored))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a Parquet table and return the added rows as stored."""
         added = self._write(name, rows, "parquet", ())
@@ -83,6 +104,10 @@ class TableStore:
         self._tables[name] = added | {part: before[part] + added[part] for part in ("writes", "n_rows")}
         return self._read(name, self.folders(name)[-1:])
 
+    def drop_column(self, name: str, column: str) -> None:
+        """Leave a column out of a Parquet table from now on, without writing the table again."""
+        self._tables[name] = self._entry(name) | {"schema": self.read(name).drop(column).schema.jsonValue()}
+
     def publish(self, **info) -> None:
         """Make all writes visible. Fails if someone else has published since this store was opened."""
         edition = self.edition + 1
@@ -107,3 +132,21 @@ class TableStore:
         writer.options(**WRITE_OPTIONS.get(file_format, {})).partitionBy(*partition_by)
         writer.save(f"{self.root}/{name}/{write}")
         return {"format": file_format, "schema": rows.schema.jsonValue(), "writes": [write], **written.get}
+
+
+def set_down(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write an intermediate result to the shared checkpoint folder; return it as stored, and its length.
+
+    Unlike a cache it outlives lost executors, and its readers get column pruning and its true size.
+    """
+    scratch = TableStore(rows.sparkSession, files.work_folder(rows.sparkSession, "intermediate"))
+    return scratch.replace("rows", rows), scratch.n_rows("rows")
+
+
+def report(name: str, problems: DataFrame) -> None:
+    """Store a table of problems in the shared checkpoint folder, and warn if it has any rows."""
+    store = TableStore(problems.sparkSession, files.work_folder(problems.sparkSession, "report"))
+    store.replace(name, problems)
+    store.publish()
+    if store.n_rows(name):
+        logger.warning("%s: %d, listed in %s", name, store.n_rows(name), *store.folders(name))

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldstrata.operators import exports
 from fieldstrata.session import run_together
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.store import TableStore, set_down
 from fieldstrata.streaming.batches import publish_batches
 
 
@@ -13,7 +13,7 @@ def start_intake(files: DataFrame, root: str, form_fields: DataFrame, interval:
     """Clean each file once, adding to the accepted ``records``, the ``rejected`` ones and the ``ledger``."""
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        cleaned = store.replace("last_cleaned", exports.clean(batch, form_fields))
+        cleaned, _ = set_down(exports.clean(batch, form_fields))
         run_together(
             store.spark,
             lambda: store.append("records", exports.accepted_records(cleaned)),

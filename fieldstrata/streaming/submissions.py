@@ -12,8 +12,8 @@ from fieldstrata.operators.changes import RECENCY, SUBMISSION, states
 from fieldstrata.operators.forest import Forest
 from fieldstrata.operators.keyed import delete_keys
 from fieldstrata.operators.routing import is_low_confidence, route, segment_or_unassigned
-from fieldstrata.session import run_together
-from fieldstrata.sources.store import TableStore
+from fieldstrata.session import default_settings, run_together
+from fieldstrata.sources.store import TableStore, set_down
 from fieldstrata.streaming.batches import MergedTable, publish_batches
 from fieldstrata.variables import LOCATION
 
@@ -22,6 +22,13 @@ STATES = MergedTable("states", states)
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_sync(log: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep the cleaned state of every submission, and add invalid rows to ``rejected``."""
@@ -107,9 +114,11 @@ def start_field_activity(log: DataFrame, root: str, interval: str | None = None)
     )
 
     def apply_batch(updated: DataFrame, store: TableStore) -> None:
-        days = store.replace("last_updated", updated)
+        days, _ = set_down(updated)
         if "daily" in store:
             days = days.unionByName(delete_keys(store.read("daily"), days.select("form_id", "day")))
         store.replace("daily", days.hint("rebalance"))
 
-    return publish_batches(daily, root, apply_batch, interval, output_mode="update")
+    # The facts are never forgotten, so they belong on disk and not on the executors' heap.
+    with default_settings(log.sparkSession, ON_DISK_STATE):
+        return publish_batches(daily, root, apply_batch, interval, output_mode="update")

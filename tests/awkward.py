@@ -21,7 +21,7 @@ LEVELS = {
 }
 STRATA = ["urban"] * 5 + ["rural"] * 5 + ["Urban", "single", "", " ", None]
 VERSIONS = ["v9", "v10", "01", "révision 2:b/3 %41"]
-ODD_TEXT = [None, " ", "Trade", "trade ", "privée", "\t"]
+ODD_TEXT = [None, " ", "Trade", "trade ", "prive\u0301e", "\t"]
 REMARKS = [None, 'said "no",\n\nleft', " padded ", "back\\slash\\", "\\N", "NaN", "#1", "a\r\nb\rc", '"', "🌧" * 20_000]
 
 
@@ -138,7 +138,7 @@ def _export_body(random: Random, n_records: int) -> str:
     standard = {
         "ID du formulaire": "id_du_formulaire",
         " Version du formulaire ": "version_du_formulaire",
-        "Date de création": "date_de_creation",
+        "Date de cre\u0301ation": "date_de_creation",
         "DATE - DE - MODIFICATION": "date_de_modification",
         "Créé par": "cree_par",
         "Latitude": "latitude",
@@ -161,12 +161,12 @@ def _export_body(random: Random, n_records: int) -> str:
         record = [fixed[standard[name]] if name in standard else cells[name] for name in header]
         writer.writerow(random.choice([record] * 15 + [record[:-1], [*record, None]]))
         text.write(random.choice(["", "", "", ending]))
-    return random.choice(["", "﻿"]) + text.getvalue().removesuffix(random.choice(["", ending]))
+    return random.choice(["", "\ufeff"]) + text.getvalue().removesuffix(random.choice(["", ending]))
 
 
 def _export_files(random: Random) -> list[dict]:
     bodies = [_export_body(random, n_records) for n_records in [0, 1, 255, 256, 600, *[6] * 60]]
-    bodies += [bodies[9], None, "", "﻿\r\n\n", "<html><body>Service busy</body></html>\n", 'only\n""\nx']
+    bodies += [bodies[9], None, "", "\ufeff\r\n\n", "<html><body>Service busy</body></html>\n", 'only\n""\nx']
     files = [
         {
             "form_id": random.choice([1, 1, 1, 2, 8]),

@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from fieldstrata.plans.statements import statements
 from fieldstrata.session import start_session
 from tests.awkward import awkward_tables
+from tests.plain import usable_versions
 from tests.support import write_tables
 
 
@@ -35,3 +37,33 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def versions(data_dir):
+    return usable_versions(data_dir, statements()["scan_model_versions"])
+
+
+@pytest.fixture
+def current_models(versions):
+    """The current models by form and role."""
+    latest = [version for version in versions if version["is_latest"]]
+    return {(version["form_id"], role): model for version in latest for role, model in version["models"].items()}
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -1,7 +1,9 @@
 """Building small input tables and comparing results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -34,7 +36,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 def write_tables(folder, **tables: list[dict]) -> str:
@@ -74,6 +76,12 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
