@@ -1,3 +1 @@
 """Survey syncing, questionnaire building and population segmentation on Apache Spark."""
-
-__version__ = "0.1.0"

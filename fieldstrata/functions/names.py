@@ -61,10 +61,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL literal. Spark would otherwise read ``${...}`` in it as a setting."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\u0024") + "'"
+
+
 def text_array(texts: Iterable[str]) -> str:
     """SQL for an array of literal texts, which may be empty."""
-    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'" for text in texts)
-    return f"CAST(array({', '.join(literals)}) AS array<string>)"
+    return f"CAST(array({', '.join(map(text_literal, texts))}) AS array<string>)"
 
 
 def checked_table_name(name: str) -> str:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from fieldstrata.jobs.sync import REJECTED, ROWS
 from fieldstrata.operators import exports
-from fieldstrata.session import run_together
+from fieldstrata.session import cached
 from fieldstrata.sources.csv_export import export_csv
-from fieldstrata.sources.store import TableStore, set_down
+from fieldstrata.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -20,12 +20,9 @@ def sync_exports(files: DataFrame, form_fields: DataFrame, target: TableStore, c
     the order in which they were fetched; how they are divided between runs does not matter.
     """
     stored = target.read(ROWS) if ROWS in target else None
-    cleaned, _ = set_down(exports.clean(files, form_fields))
-    rows, _ = run_together(
-        target.spark,
-        lambda: target.replace(ROWS, exports.apply_records(stored, exports.accepted_records(cleaned))),
-        lambda: target.append(REJECTED, exports.rejections(cleaned)),
-    )
+    with cached(exports.clean(files, form_fields)) as cleaned:
+        target.append(REJECTED, exports.rejections(cleaned))
+        rows = target.replace(ROWS, exports.apply_records(stored, exports.accepted_records(cleaned)))
     if csv_path:
         export_csv(rows, csv_path)
     target.publish()

@@ -89,7 +89,11 @@ def write_typed_submissions(log: DataFrame, forest: Forest, store: TableStore, t
 
 
 def write_versioned_scores(
-    respondents: DataFrame, all_versions: Forest, archive: RunArchive, threshold: float = 0, run_stamp: str | None = None
+    respondents: DataFrame,
+    all_versions: Forest,
+    archive: RunArchive,
+    threshold: float = 0,
+    run_stamp: str | None = None,
 ) -> TableStore:
     """Publish a run that scores each respondent with the trees of their own dataset version."""
     routed = route(respondents, all_versions, match=VERSION)

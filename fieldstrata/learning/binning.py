@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.evaluation_order import once
@@ -97,10 +97,12 @@ def candidate_splits(histogram: DataFrame, group: Sequence[str], n_classes: int,
         .selectExpr(
             *group,
             "slot",
+            "ordering",
             f"bit_or(shiftleft(1L, bin)) {so_far} AS left_bins",
             f"bit_or(shiftleft(1L, bin)) {overall} AS seen_bins",
             f"array({', '.join(f'sum({n}) {so_far}' for n in counts)}) AS `left`",
             f"array({', '.join(f'sum({n}) {overall} - sum({n}) {so_far}' for n in counts)}) AS `right`",
         )
-        .where("left_bins != seen_bins")
+        .where(f"left_bins != seen_bins AND ({is_numeric} OR `left`[ordering] + `right`[ordering] > 0)")
+        .drop("ordering")
     )

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.evaluation_order import once
+from fieldstrata.functions.names import text_array
 from fieldstrata.learning.binning import Binning, candidate_splits
 from fieldstrata.operators.keyed import latest
 from fieldstrata.operators.sizing import distinct_names, lookup, on_all_cores
-from fieldstrata.session import run_together
+from fieldstrata.session import cached, run_together
 
 MAX_CLASSES = 200
 MAX_DEPTH = 10
@@ -181,18 +182,18 @@ class TrainingData:
 
 
 @contextmanager
-def training_data(labelled: DataFrame, part: Column, label: str = "known_segment") -> Iterator[TrainingData]:
-    """Bin labelled people and keep them cached while trees are grown. ``part`` is a small whole number."""
+def training_data(people: DataFrame, part: Column, label: str = "known_segment") -> Iterator[TrainingData]:
+    """Bin the labelled people and keep them cached while trees are grown. ``part`` is a small whole number.
+
+    The bins come from the answers of all ``people``, so no label has a say in them.
+    """
     binning, classes = run_together(
-        labelled.sparkSession,
-        lambda: Binning.fit(labelled),
-        lambda: distinct_names(labelled.select(label), MAX_CLASSES, "different segments"),
+        people.sparkSession,
+        lambda: Binning.fit(people),
+        lambda: distinct_names(people.select(label), MAX_CLASSES, "different segments"),
     )
-    class_no = F.array_position(F.lit(classes).cast("array<string>"), F.col(label)).cast("int") - 1
-    rows = binning.with_bins(labelled).select(part.cast("int").alias("part"), class_no.alias("class_no"), "bins")
-    rows = on_all_cores(rows).persist()
-    try:
+    class_no = F.expr(f"int(array_position({text_array(classes)}, {label})) - 1 AS class_no")
+    binned = binning.with_bins(people.dropna(subset=label)).select(part.cast("int").alias("part"), class_no, "bins")
+    with cached(on_all_cores(binned)) as rows:
         sizes = {(part_no, k): n for part_no, k, n in rows.groupBy("part", "class_no").count().collect()}
         yield TrainingData(rows, binning, classes, Counter(sizes))
-    finally:
-        rows.unpersist()

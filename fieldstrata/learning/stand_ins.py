@@ -114,9 +114,13 @@ def route_with_stand_ins(people: DataFrame, forest: Forest, stand_ins: DataFrame
 
     # Only those who stopped short take their tree and its stand-ins along, as these dwarf their own row.
     is_short = F.isnotnull("node.variable")
-    baggage = {"nodes": F.col("nodes"), "numbers": answers(NUMERIC, number_of), "levels": answers(CATEGORICAL, level_of)}
     walked = routing.walk(people, forest, "strata").withColumns(
-        {"is_short": is_short, **{name: F.when(is_short, value) for name, value in baggage.items()}}
+        {
+            "is_short": is_short,
+            "nodes": F.when(is_short, F.col("nodes")),
+            "numbers": F.when(is_short, answers(NUMERIC, number_of)),
+            "levels": F.when(is_short, answers(CATEGORICAL, level_of)),
+        }
     )
     return (
         lookup(walked, by_tree.withColumn("is_short", F.lit(True)), [*TREE, "is_short"])

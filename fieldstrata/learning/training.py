@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from itertools import product
 from typing import NamedTuple
 
@@ -38,10 +39,9 @@ def _fold(n_folds: int) -> Column:
     return F.pmod("respondent_id", F.lit(n_folds))
 
 
-def _by_stratum_and_fold(respondents: DataFrame, n_folds: int):
-    labelled = in_known_stratum(respondents).where("known_segment IS NOT NULL")
+def _by_stratum_and_fold(respondents: DataFrame, n_folds: int) -> AbstractContextManager[TrainingData]:
     stratum_no = F.array_position(F.lit(list(STRATA)), F.col("strata")) - 1
-    return training_data(labelled, stratum_no * n_folds + _fold(n_folds))
+    return training_data(in_known_stratum(respondents), stratum_no * n_folds + _fold(n_folds))
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldstrata.functions.names import base, base_of_name, quoted, slug_of_name
+from fieldstrata.functions.names import base, base_of_name, quoted, slug_of_name, text_array, text_literal
 from fieldstrata.functions.values import as_id, as_number, as_time
 from fieldstrata.operators.sizing import lookup
 from fieldstrata.sources.tables import STANDARD_COLUMNS
@@ -46,6 +46,7 @@ CANONICAL_COLUMNS = {
 GPS_COLUMNS = ("latitude", "longitude", "altitude", "precision")
 
 _READERS = {"bigint": as_id, "timestamp_ntz": as_time, "double": as_number}
+_QUESTION_COPIES = "array<struct<variable: string, names: array<string>, cells: array<string>>>"
 
 
 def expected_variables(form_fields: DataFrame) -> DataFrame:
@@ -176,26 +177,26 @@ def merge_report(raw: DataFrame, form_fields: DataFrame) -> DataFrame:
     """Per delivery and variable that its own form expects: which copy wins, and whether copies disagree."""
     text_columns = [name for name, kind in raw.dtypes if kind == "string"]
     copies = copies_of(text_columns, variables_to_merge(raw, form_fields))
-    deliveries = raw.select("seq", "form_id", *(quoted(c) for names in copies.values() for c in names))
-
-    def summary(variable: str, names: list[str]) -> Column:
-        cells = f"{_listed(names)}, NULL"
-        return F.struct(
-            F.lit(variable),
-            F.expr(f"coalesce({cells})"),
-            F.coalesce(*(F.when(F.isnotnull(quoted(name)), name) for name in names)),
-            F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in names)),
-            F.expr(f"least({cells}) != greatest({cells})"),
-        )
-
-    summaries = F.array(*(summary(*entry) for entry in copies.items())).cast(
-        "array<struct<variable string, answer string, source_column string, n_filled int, disagrees boolean>>"
+    deliveries = raw.select("seq", "form_id", *(quoted(name) for names in copies.values() for name in names))
+    questions = ", ".join(
+        f"struct({text_literal(variable)}, {text_array(names)}, array({_listed(names)}))"
+        for variable, names in copies.items()
     )
+    cells = [f"get(cells, {place})" for place in range(max(map(len, copies.values()), default=1))]
     return (
         lookup(deliveries.distinct(), expected_variables(form_fields), "form_id", "inner")
-        .select("seq", "form_id", "expected", F.inline(summaries))
-        .where("n_filled > 0 AND array_contains(expected, variable)")
-        .select("seq", "variable", "form_id", "answer", "source_column", "n_filled", "disagrees")
+        .selectExpr("seq", "form_id", "expected", f"inline(CAST(array({questions}) AS {_QUESTION_COPIES}))")
+        .withColumn("answer", F.expr(f"coalesce({', '.join(cells)})"))
+        .where("answer IS NOT NULL AND array_contains(expected, variable)")
+        .selectExpr(
+            "seq",
+            "variable",
+            "form_id",
+            "answer",
+            "names[array_position(cells, answer) - 1] AS source_column",
+            " + ".join(f"int({cell} IS NOT NULL)" for cell in cells) + " AS n_filled",
+            "array_min(cells) != array_max(cells) AS disagrees",
+        )
     )
 
 

@@ -37,19 +37,30 @@ def void_options(options: DataFrame) -> DataFrame:
     return options.where(~_is_sound()).select("form_id", "row_id", "option_kind", "config.src_question")
 
 
+def _overall_recode(variable: str) -> Column:
+    """A map from each code that some recode lists to what all the variable's recodes make of it in turn."""
+    recodes = f"filter(recodes, recode -> recode.target = '{variable}')"
+    listed = f"array_distinct(array_compact(flatten({recodes}.pairs).old_code))"
+    place = "int(array_position(recode.pairs.old_code, code))"
+    step = f"(code, recode) -> IF({place} > 0, recode.pairs[{place} - 1].new_code, code)"
+    return F.expr(f"map_from_arrays({listed}, transform({listed}, old_code -> aggregate({recodes}, old_code, {step})))")
+
+
 def _rules_by_form(options: DataFrame) -> DataFrame:
-    def in_sheet_order(kind: str, rule: str) -> str:
+    def in_sheet_order(kind: str, rule: str) -> Column:
         entry = f"struct(row_id, config.src_question AS target, {rule})"
-        return f"sort_array(collect_list({entry}) FILTER (WHERE option_kind = '{kind}'))"
+        return F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE option_kind = '{kind}'))")
 
     return (
         options.where(_is_sound() & (F.col("option_kind") != "hide"))
         .groupBy("form_id")
         .agg(
-            F.expr(in_sheet_order("calculate", "split(config.formula, ' ') AS terms")).alias("_formulas"),
-            F.expr(in_sheet_order("recode", "reverse(config.recodes) AS pairs")).alias("_recodes"),
+            in_sheet_order("calculate", "split(config.formula, ' ') AS terms").alias("_formulas"),
+            in_sheet_order("recode", "reverse(config.recodes) AS pairs").alias("recodes"),
             F.count("*").cast("int").alias("n_applied"),
         )
+        .withColumn("_recodes", F.struct(*(_overall_recode(name).alias(name) for name in CODES)))
+        .drop("recodes")
     )
 
 
@@ -72,10 +83,7 @@ def _calculated_amounts() -> Column:
 
 
 def _recoded(variable: str) -> Column:
-    place = "int(array_position(recode.pairs.old_code, code))"
-    once = f"IF(recode.target = '{variable}' AND {place} > 0, recode.pairs[{place} - 1].new_code, code)"
-    recoded = f"aggregate(_recodes, {variable}, (code, recode) -> {once})"
-    return F.expr(f"IF(_recodes IS NULL, {variable}, {recoded})")
+    return F.expr(f"IF(map_contains_key(_recodes.{variable}, {variable}), _recodes.{variable}[{variable}], {variable})")
 
 
 def derive(people: DataFrame, options: DataFrame) -> DataFrame:

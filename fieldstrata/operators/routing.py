@@ -63,7 +63,6 @@ def walk(people: DataFrame, forest: Forest, stratum: str, match: Sequence[str] =
     served = f"IF(tree = 'single', {text_array([*STRATA, _OTHER_STRATUM])}, array(tree))"
     trees = forest.trees.selectExpr(
         *match,
-        f"explode({served}) AS _stratum",
         "version_name AS model_version",
         "tree",
         "ylevels",
@@ -71,7 +70,7 @@ def walk(people: DataFrame, forest: Forest, stratum: str, match: Sequence[str] =
         f"""transform(nodes, node -> struct(
             node.node_id, node.variable, {slot} AS slot, node.cut, node.branches, node.first_child,
             node.counts, node.n_train, node.top_count, node.top_class)) AS nodes""",
-    )
+    ).withColumn("_stratum", F.explode(F.expr(served)))
 
     def answer(variable: str) -> Column:
         if variable not in people.columns:

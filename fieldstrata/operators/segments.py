@@ -134,19 +134,24 @@ def weighted_prevalence(routed: DataFrame, domain: Sequence[str]) -> DataFrame:
 
 
 def answer_profiles(people: DataFrame, population: str, group: str, variables: Sequence[str]) -> DataFrame:
-    """How often each group gives each categorical answer, and its ``lift`` over the whole population."""
+    """How often each group gives each categorical answer, and its ``lift`` over the whole population.
+
+    Totals are joined back rather than taken from a window, since dirty answers may take many values.
+    """
+    key = [population, group, "variable"]
     counts = (
         long_answers(people, [population, group], variables)
         .where("value_text IS NOT NULL")
-        .groupBy(population, group, "variable", F.col("value_text").alias("answer"))
+        .groupBy(*key, F.col("value_text").alias("answer"))
         .agg(F.count("*").alias("n"))
     )
-    question = Window.partitionBy(population, "variable")
-    same_answer = Window.partitionBy(population, "variable", "answer")
-    return (
-        counts.withColumn("n_answered", F.sum("n").over(question))
-        .withColumn("share", share_within(population, "variable", group))
-        .withColumn("lift", F.col("share") / (F.sum("n").over(same_answer) / F.col("n_answered")))
-        .withColumn("is_mode", is_greatest_within(population, "variable", group, ties="answer"))
-        .drop("n_answered")
+    totals = (
+        counts.groupBy(*key)
+        .agg(F.sum("n").alias("n_in_group"), F.expr("min(struct(-n, answer)).answer AS mode"))
+        .withColumn("n_overall", F.sum("n_in_group").over(Window.partitionBy(population, "variable")))
+    )
+    overall_share = F.sum("n").over(Window.partitionBy(population, "variable", "answer")) / F.col("n_overall")
+    share = F.col("n") / F.col("n_in_group")
+    return counts.join(totals, key).select(
+        *counts.columns, share.alias("share"), (share / overall_share).alias("lift"), F.expr("answer = mode AS is_mode")
     )

@@ -24,7 +24,7 @@ def is_below(split: str, side: str) -> str:
 
 def cut_text(split: str) -> str:
     """SQL for a cut in plain digits. Spark prints large and small doubles with an exponent."""
-    return f"rtrim('.', rtrim('0', string(try_cast({split}.cut AS decimal(38, 18)))))"
+    return f"format_number({split}.cut, '0.{'#' * 20}')"
 
 
 def split_rules(nodes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ WITH walkers AS (
     FROM routed LEFT JOIN hidden_constants USING (form_id)
 )
 SELECT respondent_id, form_id, coalesce(array_to_string(hidden_list, ','), '') AS hidden,
-       node_id, status, segment, segment IS DISTINCT FROM segment_before AS segment_changed,
-       (count(DISTINCT via_variable) FILTER (NOT list_contains(hidden_list, via_variable)))::INTEGER n_asked
+       node_id, status, segment,
+       (count(DISTINCT via_variable) FILTER (NOT list_contains(hidden_list, via_variable)))::INTEGER AS n_asked,
+       segment IS DISTINCT FROM segment_before AS segment_changed
 FROM ({walk}) LEFT JOIN paths USING (file_id, node_id) GROUP BY ALL

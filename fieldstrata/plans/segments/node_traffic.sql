@@ -7,5 +7,6 @@ WITH counted AS (
         ON r.file_id = n.file_id AND via_id = n.node_id
     GROUP BY n.form_id, n.tree, n.file_id, n.node_id, n.variable
 )
-SELECT c.* EXCLUDE (file_id), p.node_id AS parent_id, c.n_reached / nullif(p.n_reached, 0) AS share_of_parent
+SELECT c.form_id, c.tree, c.node_id, p.node_id AS parent_id, c.variable, c.n_reached, c.n_dead_end,
+       c.n_missing_answer, c.n_reached / nullif(p.n_reached, 0) AS share_of_parent
 FROM counted c LEFT JOIN counted p ON p.file_id = c.file_id AND p.node_id = c.node_id // 2

@@ -1,4 +1,4 @@
-"""Starting a Spark session and running independent actions on it side by side."""
+"""Starting a Spark session, and running work on it side by side or from a cache."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +39,15 @@ def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several actions. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

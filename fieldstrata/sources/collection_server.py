@@ -23,7 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldstrata.functions import names
+from fieldstrata.functions.names import slug_of_name
 
 MODIFIED = "date_de_modification"
 
@@ -114,7 +114,7 @@ class _PageReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: pa.Schema):
         self.options = options
         self.schema = schema
-        self.declared = {names.slug_of_name(name): name for name in schema.names}
+        self.declared = {slug_of_name(name): name for name in schema.names}
 
     def partitions(self) -> list[InputPartition]:
         cursor = self.options.get("cursor")
@@ -145,7 +145,7 @@ class _PageReader(DataSourceReader):
             header += answer.readline()
         if not header.strip():
             return
-        slugs = [names.slug_of_name(name) for name in csv.read_csv(io.BytesIO(header + b"\n")).column_names]
+        slugs = [slug_of_name(name) for name in csv.read_csv(io.BytesIO(header + b"\n")).column_names]
         if MODIFIED not in slugs:
             raise ValueError(f"the server's answer is no export: {header[:200]!r}")
         if answer.peek():
@@ -182,8 +182,8 @@ def fetch_submissions(
 ) -> DataFrame:
     """The raw rows of the forms' live or deleted submissions, from the cursor's day on."""
     # Shipping these modules with the tasks spares installing the package on the executors.
-    for module in (sys.modules[__name__], names):
-        cloudpickle.register_pickle_by_value(module)
+    for module in (__name__, slug_of_name.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
     spark.dataSource.register(CollectionServerSource)
     options = {
         "location": location,

@@ -5,14 +5,14 @@ into the real table, so readers never see half a change. The SQL is standard ``M
 PostgreSQL 15 and later, and by Derby.
 """
 
-import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from fieldstrata.functions.names import checked_table_name
-from fieldstrata.sources.files import runs_on_one_machine, unique_name
+from fieldstrata.sources.files import runs_on_one_machine, unique_name, work_folder
 
 URL_SETTING = "spark.fieldstrata.databaseUrl"
 
@@ -26,9 +26,11 @@ def database_url(spark: SparkSession) -> str | None:
     url = spark.conf.get(URL_SETTING, None)
     if url or not runs_on_one_machine(spark):
         return url
-    folder = tempfile.mkdtemp(prefix="fieldstrata-database-")
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/database;create=true"
+    folder = urlsplit(work_folder(spark, "database"))
+    place = folder.path if folder.scheme in ("", "file") else f"memory:{unique_name()}"
+    # Derby would otherwise leave a log file in the working directory; its errors surface as exceptions.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:{place};create=true"
 
 
 class DatabaseTable:

@@ -75,9 +75,13 @@ class TableStore:
         return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table. Others beside them are superseded or were never published."""
         return [f"{self.root}/{name}/{write}" for write in self._entry(name)["writes"]]
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The table's superseded and abandoned folders, which can go once no job is reading or writing."""
+        found = files.all_matches(self.spark, f"{self.root}/{name}/*")
+        return [folder for folder in found if folder.rpartition("/")[2] not in self._entry(name)["writes"]]
+
     def n_rows(self, name: str) -> int:
         return self._entry(name)["n_rows"]
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldstrata.operators import exports
-from fieldstrata.session import run_together
-from fieldstrata.sources.store import TableStore, set_down
+from fieldstrata.session import cached, run_together
+from fieldstrata.sources.store import TableStore
 from fieldstrata.streaming.batches import publish_batches
 
 
@@ -13,12 +13,12 @@ def start_intake(files: DataFrame, root: str, form_fields: DataFrame, interval:
     """Clean each file once, adding to the accepted ``records``, the ``rejected`` ones and the ``ledger``."""
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        cleaned, _ = set_down(exports.clean(batch, form_fields))
-        run_together(
-            store.spark,
-            lambda: store.append("records", exports.accepted_records(cleaned)),
-            lambda: store.append("rejected", exports.rejections(cleaned)),
-            lambda: store.append("ledger", exports.ledger(cleaned)),
-        )
+        with cached(exports.clean(batch, form_fields)) as cleaned:
+            run_together(
+                store.spark,
+                lambda: store.append("records", exports.accepted_records(cleaned)),
+                lambda: store.append("rejected", exports.rejections(cleaned)),
+                lambda: store.append("ledger", exports.ledger(cleaned)),
+            )
 
     return publish_batches(files, root, apply_batch, interval)

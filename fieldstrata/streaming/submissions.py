@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldstrata.operators import cleaning
 from fieldstrata.operators.changes import RECENCY, SUBMISSION, states
 from fieldstrata.operators.forest import Forest
-from fieldstrata.operators.keyed import delete_keys
+from fieldstrata.operators.keyed import latest
 from fieldstrata.operators.routing import is_low_confidence, route, segment_or_unassigned
 from fieldstrata.session import default_settings, run_together
-from fieldstrata.sources.store import TableStore, set_down
+from fieldstrata.sources.store import TableStore
 from fieldstrata.streaming.batches import MergedTable, publish_batches
 from fieldstrata.variables import LOCATION
 
@@ -114,10 +114,10 @@ def start_field_activity(log: DataFrame, root: str, interval: str | None = None)
     )
 
     def apply_batch(updated: DataFrame, store: TableStore) -> None:
-        days, _ = set_down(updated)
+        days = updated.withColumn("is_new", F.lit(True))
         if "daily" in store:
-            days = days.unionByName(delete_keys(store.read("daily"), days.select("form_id", "day")))
-        store.replace("daily", days.hint("rebalance"))
+            days = days.unionByName(store.read("daily").withColumn("is_new", F.lit(False)))
+        store.replace("daily", latest(days, ["form_id", "day"], ["is_new"]).drop("is_new"))
 
     # The facts are never forgotten, so they belong on disk and not on the executors' heap.
     with default_settings(log.sparkSession, ON_DISK_STATE):

@@ -232,10 +232,10 @@ def test_every_form_gets_a_verdict(spark, awkward_dir, tmp_path):
     assert passed == dict.fromkeys(range(1, 7), False) | {7: True, 9: True}
 
 
-@pytest.mark.parametrize(("settings", "at_dead_end"), [(FormSettings(), "rich"), (FormSettings(settle_dead_ends=False), None)])
-def test_by_default_nobody_is_screened_out_or_flagged(spark, form_dir, inputs, tmp_path, settings, at_dead_end):
+@pytest.mark.parametrize(("flags", "at_dead_end"), [({}, "rich"), ({"settle_dead_ends": False}, None)])
+def test_by_default_nobody_is_screened_out_or_flagged(spark, form_dir, inputs, tmp_path, flags, at_dead_end):
     respondents = read_table(spark, form_dir, "respondents")
-    run = scoring.write_typed_respondents(respondents, *inputs, str(tmp_path), "2.0", settings=settings)
+    run = scoring.write_typed_respondents(respondents, *inputs, str(tmp_path), "2.0", settings=FormSettings(**flags))
     results = run.read("results").orderBy("respondent_id").select("status", "segment_label", "low_confidence")
     assert list(map(tuple, results.collect())) == [("leaf", "Struggling", False), ("dead_end", at_dead_end, False)]
     assert run.info["low_confidence_threshold"] == 0 and "config_settings" in run

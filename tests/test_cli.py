@@ -22,7 +22,7 @@ def test_sync_writes_the_named_table_and_its_export(spark, run, tmp_path):
 
 
 def test_score_archives_its_settings(spark, run, tmp_path):
-    run("score", "--tool-version", "3.1", "--version", "01", "--no-settle-dead-ends", "--low-confidence-threshold", "60")
+    run("score", "--tool-version=3.1", "--version=01", "--no-settle-dead-ends", "--low-confidence-threshold=60")
     info = RunArchive(spark, f"{tmp_path}/out").open("3.1").info
     assert (info["version_name"], info["settle_dead_ends"], info["low_confidence_threshold"]) == ("01", False, 60)
 

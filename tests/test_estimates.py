@@ -36,8 +36,9 @@ def test_distinct_answers_are_estimated_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    segments = grouped(rows_of(routed_respondents(spark, data_dir).fillna({"segment": "unassigned"})), "form_id", "segment")
-    found = grouped(rows_of(approx_answer_quantiles(spark, data_dir).orderBy("percent")), "form_id", "segment", "variable")
+    people = rows_of(routed_respondents(spark, data_dir).fillna({"segment": "unassigned"}))
+    estimates = rows_of(approx_answer_quantiles(spark, data_dir).orderBy("percent"))
+    segments, found = grouped(people, "form_id", "segment"), grouped(estimates, "form_id", "segment", "variable")
     assert found.keys() == {(*key, name) for key, rows in segments.items() for name in NUMERIC if answers(rows, name)}
     for (*key, variable), rows in found.items():
         given = answers(segments[tuple(key)], variable)
@@ -53,7 +54,8 @@ def test_frequent_answers_are_found_and_rare_ones_are_not(spark, data_dir):
     found = grouped(rows_of(approx_frequent_answers(spark, data_dir)), "form_id")
     for form, rows in grouped(live_submissions(data_dir), "form_id").items():
         counts = Counter(answers(rows, "occupation"))
-        assert {row["answer"] for row in found[form]} >= {text for text, n in counts.items() if 100 * n >= counts.total()}
+        frequent = {text for text, n in counts.items() if 100 * n >= counts.total()}
+        assert frequent <= {row["answer"] for row in found[form]}
         for row in found[form]:
             assert row["n_answered"] == counts.total() <= 200 * counts[row["answer"]]
             assert abs(row["approx_count"] - counts[row["answer"]]) <= 0.005 * counts.total()
@@ -74,7 +76,8 @@ def test_a_twentieth_of_each_enumerators_submissions_is_drawn(spark, data_dir):
     assert drawn.keys() == groups.keys()
     for key, rows in drawn.items():
         members = {(row["id"], row["updated_at"]) for row in groups[key]}
-        assert len(members & {(row["id"], row["updated_at"]) for row in rows}) == len(rows) == math.ceil(len(members) / 20)
+        chosen = {(row["id"], row["updated_at"]) for row in rows}
+        assert len(members & chosen) == len(rows) == math.ceil(len(members) / 20)
         assert {(row["n_group"], row["weight"]) for row in rows} == {(len(members), len(members) / len(rows))}
 
 

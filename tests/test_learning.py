@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.jobs import modelling
 from fieldstrata.learning import stand_ins, training
-from fieldstrata.operators.forest import Forest
+from fieldstrata.operators.forest import NODE, Forest
 from fieldstrata.plans.inputs import current_forest, routed_respondents
 from fieldstrata.plans.modelling import queries
 from fieldstrata.sources.store import TableStore
@@ -68,19 +68,19 @@ def test_revised_trees_can_be_read_like_any_others(spark, awkward_dir, tmp_path)
     store = TableStore(spark, str(tmp_path))
 
     def nodes(of: Forest) -> dict:
-        rows = rows_of(of.nodes().select("form_id", "tree", "node_id", "variable", "cut", "below_left", "sides", "counts"))
-        return {key: row for key, [row] in grouped(rows, "form_id", "tree", "node_id").items()}
+        rows = rows_of(of.nodes().select(*NODE, "variable", "cut", "below_left", "sides", "counts"))
+        return {key: row for key, [row] in grouped(rows, *NODE).items()}
 
     before = nodes(forest)
     modelling.prune_trees(people, forest, store)
-    fates = {key: row["fate"] for key, [row] in grouped(rows_of(store.read("fates")), "form_id", "tree", "node_id").items()}
+    fates = {key: row["fate"] for key, [row] in grouped(rows_of(store.read("fates")), *NODE).items()}
     no_split = dict.fromkeys(["variable", "cut", "below_left", "sides"])
     kept = {key: before[key] | (no_split if fate == "leaf" else {}) for key, fate in fates.items() if fate != "removed"}
     assert nodes(Forest.of_dataset(store.read("dataset_files"))) == kept
 
     modelling.refit_trees(people, forest, store)
     refitted = nodes(Forest.of_dataset(store.read("dataset_files")))
-    for key, classes in grouped(rows_of(store.read("counts")), "form_id", "tree", "node_id").items():
+    for key, classes in grouped(rows_of(store.read("counts")), *NODE).items():
         source = "new_count" if any(row["new_count"] for row in classes) else "old_count"
         pairs = sorted(zip(before[key].pop("counts"), refitted[key].pop("counts")))
         assert pairs == sorted((row["old_count"], row[source]) for row in classes)
@@ -92,10 +92,10 @@ def test_the_best_cut_of_each_leaf_equals_trying_them_all(spark, data_dir):
         return sum(n * n for n in labels.values()) / labels.total()
 
     at_leaves = rows_of(routed_respondents(spark, data_dir).where("status = 'leaf' AND known_segment IS NOT NULL"))
-    found = grouped(rows_of(queries.best_leaf_splits(spark, data_dir)), "form_id", "tree", "node_id", "variable")
-    for leaf, people in grouped(at_leaves, "form_id", "tree", "node_id").items():
+    found = grouped(rows_of(queries.best_leaf_splits(spark, data_dir)), *NODE, "variable")
+    for leaf, people in grouped(at_leaves, *NODE).items():
         for variable in NUMERIC:
-            given = [(person[variable], person["known_segment"]) for person in people if not is_missing(person[variable])]
+            given = [(row[variable], row["known_segment"]) for row in people if not is_missing(row[variable])]
             everyone, purities = Counter(label for _, label in given), {}
             for cut in sorted({value for value, _ in given})[1:]:
                 below = Counter(label for value, label in given if value < cut)
@@ -178,7 +178,8 @@ def test_discovered_classes_are_numbered_by_size_and_recover_known_segments(spar
         assert sizes == sorted(sizes, reverse=True) and sum(sizes) == len(members)
         assert all(row["class_size"] == len(rows) for rows in classes for row in rows)
         if len(members) >= 2_000:
-            labels = [Counter(filter(None, (people[row["respondent_id"]]["known_segment"] for row in c))) for c in classes]
+            known = [[people[row["respondent_id"]]["known_segment"] for row in rows] for rows in classes]
+            labels = [Counter(filter(None, segments)) for segments in known]
             assert sum(max(counts.values()) for counts in labels) >= 0.6 * sum(counts.total() for counts in labels)
             assert sizes[-1] >= 0.03 * len(members)
 

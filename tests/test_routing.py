@@ -68,8 +68,8 @@ def test_only_whole_models_are_readable(spark):
 def test_each_form_learns_what_its_requested_version_lacks(spark, awkward_dir):
     files = read_table(spark, awkward_dir, "dataset_files")
     problems = rows_of(version_problems(dataset_versions(files), "v9", survey=True))
-    unknown = dict.fromkeys([2, 5, 7], "unknown_version")
-    assert {row["form_id"]: row["problem"] for row in problems} == unknown | {4: "no_survey_file", 6: "incomplete_trees"}
+    expected = dict.fromkeys([2, 5, 7], "unknown_version") | {4: "no_survey_file", 6: "incomplete_trees"}
+    assert {row["form_id"]: row["problem"] for row in problems} == expected
     with pytest.raises(LookupError, match="v99"):
         require_version(files, "v99")
 

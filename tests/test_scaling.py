@@ -28,7 +28,7 @@ def test_results_are_the_same_when_nothing_is_small(spark, awkward_dir, settings
     assert_same_rows(rows_of(all_queries()[name](spark, awkward_dir)), run_sql(statements()[name], awkward_dir))
 
 
-@pytest.mark.parametrize("name", ["daily_change_counts", "hide_questions", "export_submissions_csv"])
+@pytest.mark.parametrize("name", ["daily_change_counts", "hide_questions", "sync_incremental"])
 def test_results_depend_on_neither_time_zone_nor_ansi_mode(spark, awkward_dir, settings, name):
     settings({"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": "false"})
     assert_same_rows(rows_of(all_queries()[name](spark, awkward_dir)), run_sql(statements()[name], awkward_dir))

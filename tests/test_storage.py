@@ -32,6 +32,7 @@ def test_writes_show_only_once_published_and_earlier_readers_keep_their_tables(s
     assert (reader.read("rows").count(), reader.info) == (3, {"note": "first"})
     latest = TableStore(spark, str(tmp_path))
     assert latest.read("rows").count() == latest.n_rows("rows") == 7
+    assert latest.unused_folders("rows") == [f"file:{folder}" for folder in reader.folders("rows")]
 
 
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):

@@ -88,8 +88,9 @@ def test_a_bad_table_name_is_refused(sync):
 
 def test_upserting_and_deleting_twice_changes_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    maintenance.load_rows(spark.sql("VALUES (1, 1, 1, 'a', 'x'), (1, 2, 2, 'b', 'y') t(form_id, id, seq, age, old)"), store)
-    batch = spark.sql("VALUES (1, 1, 4, NULL, 'n'), (1, 1, 3, 'c', 'm'), (1, 3, 5, 'd', 'o') t(form_id, id, seq, age, new)")
+    shared = "form_id, id, seq, age"
+    maintenance.load_rows(spark.sql(f"VALUES (1, 1, 1, 'a', 'x'), (1, 2, 2, 'b', 'y') t({shared}, old)"), store)
+    batch = spark.sql(f"VALUES (1, 1, 4, NULL, 'n'), (1, 1, 3, 'c', 'm'), (1, 3, 5, 'd', 'o') t({shared}, new)")
     keys = spark.sql("VALUES (1, 2), (1, 2), (1, NULL), (2, 1) t(form_id, id)")
     for removed in (1, 0):
         maintenance.upsert_rows(batch, store)
@@ -109,12 +110,13 @@ class TestDatabaseTable:
     @pytest.fixture
     def target(self, spark):
         target = DatabaseTable(spark, database_url(spark), "form_submissions", ["form_id", "id"])
-        target.replace(self.states(spark, (1, "a", False), (2, self.LONG_TEXT, False), (3, "c", False)).drop("is_deleted"))
+        rows = self.states(spark, (1, "a", False), (2, self.LONG_TEXT, False), (3, "c", False))
+        target.replace(rows.drop("is_deleted"))
         return target
 
     def test_changes_can_be_applied_twice(self, spark, target):
-        changes = [(1, self.LONG_TEXT, False), (2, None, False), (3, "", True), (4, self.LONG_TEXT, False), (5, "", True)]
-        states = self.states(spark, *changes)
+        saves = [(1, self.LONG_TEXT, False), (2, None, False), (4, self.LONG_TEXT, False)]
+        states = self.states(spark, *saves, (3, "", True), (5, "", True))
         for _ in range(2):
             target.apply(states)
             assert_same_rows(rows_of(target.read()), rows_of(states.where("NOT is_deleted").drop("is_deleted")))
@@ -157,8 +159,10 @@ class TestCollectionServer:
             3: "ID du formulaire,Date de modification",
             4: "",
         }
-        found = sorted(map(tuple, self.fetch(spark, tmp_path, answers).collect()))
-        assert found == [(1, True, "01", "2024-06-10 00:00:00", None), (2, True, "3", "2024-07-01 00:00:00", 'NULL,\n"a"')]
+        assert sorted(map(tuple, self.fetch(spark, tmp_path, answers).collect())) == [
+            (1, True, "01", "2024-06-10 00:00:00", None),
+            (2, True, "3", "2024-07-01 00:00:00", 'NULL,\n"a"'),
+        ]
 
     def test_an_error_page_is_not_taken_for_an_empty_answer(self, spark, tmp_path):
         with pytest.raises(Exception, match="is no export"):
