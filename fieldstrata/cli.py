@@ -8,20 +8,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldstrata.jobs import authoring, modelling, scoring, sync
+from fieldstrata.jobs import authoring, modelling, remote_sync, scoring, sync
+from fieldstrata.operators.changes import SUBMISSION
 from fieldstrata.operators.cleaning import variables_to_merge
 from fieldstrata.operators.configuration import Configuration
 from fieldstrata.operators.questionnaire import FormSettings
 from fieldstrata.plans.catalog import all_queries
 from fieldstrata.plans.inputs import current_forest
 from fieldstrata.session import start_session
+from fieldstrata.sources.database import URL_SETTING, DatabaseTable
 from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import DEFAULT_TABLE, SyncedTable
 from fieldstrata.sources.tables import read_table
 from fieldstrata.streaming import exports, interviews, submissions
 from fieldstrata.streaming.batches import read_inbox
 
 Arguments = argparse.Namespace
 
+TOKEN_SETTING = "spark.fieldstrata.serverToken"
+
 # The streaming jobs, and the input table whose rows arrive in each one's inbox.
 STREAM_INPUTS = {
     "sync": "submissions",
@@ -42,9 +47,24 @@ def _form_settings(given: Arguments) -> FormSettings:
 
 def _sync(spark: SparkSession, given: Arguments) -> object:
     """Bring the stored table of submissions up to date, and export it as CSV."""
-    log, form_fields = _read(spark, given, "submissions", "form_fields")
-    options = {"forms": given.forms, "table": given.table, "csv_path": given.csv, "force": given.force}
-    return sync.sync_submissions(log, given.output, variables=variables_to_merge(log, form_fields), **options)
+    if given.database:
+        target = DatabaseTable(spark, spark.conf.get(URL_SETTING, None), given.table, SUBMISSION)
+        synced = target.greatest("updated_at", per="form_id") if target.exists() else None
+        run = partial(remote_sync.sync_database, target=target)
+    else:
+        target = SyncedTable(spark, given.output, given.table)
+        synced = target.rows() if target.edition else None
+        run = partial(sync.sync_submissions, warehouse=given.output, forms=given.forms, table=given.table)
+
+    if not given.server:
+        log = sync.of_forms(read_table(spark, given.data, "submissions"), given.forms)
+    elif given.forms:
+        access = {"transport": "url", "token": spark.conf.get(TOKEN_SETTING, None)}
+        log = remote_sync.download_changes(spark, given.server, given.forms, None if given.force else synced, **access)
+    else:
+        raise SystemExit("--server needs --forms")
+    variables = variables_to_merge(log, read_table(spark, given.data, "form_fields"))
+    return run(log, csv_path=given.csv or f"{given.output}/{given.table}.csv", force=given.force, variables=variables)
 
 
 def _template(spark: SparkSession, given: Arguments) -> object:
@@ -128,8 +148,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(_sync)
     command.add_argument("--forms", type=int, nargs="+", help="form ids; by default all")
-    command.add_argument("--table", default=sync.DEFAULT_TABLE)
-    command.add_argument("--csv", help="the folder for the CSV export")
+    command.add_argument("--table", default=DEFAULT_TABLE)
+    command.add_argument("--csv", help="the folder for the CSV export; by default <output>/<table>.csv")
+    command.add_argument("--server", help="fetch from this URL, with {form_id}, {is_deleted} and {since} in it")
+    command.add_argument("--database", action="store_true", help=f"keep the table in the database at {URL_SETTING}")
     command.add_argument("--force", action="store_true", help="reload everything, ignoring the cursors")
 
     add(_template)

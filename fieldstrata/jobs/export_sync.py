@@ -4,25 +4,24 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from fieldstrata.jobs.sync import REJECTED, ROWS
 from fieldstrata.operators import exports
 from fieldstrata.session import cached
 from fieldstrata.sources.csv_export import export_csv
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import REJECTED, ROWS, SyncedTable
 
 logger = logging.getLogger(__name__)
 
 
-def sync_exports(files: DataFrame, form_fields: DataFrame, target: TableStore, csv_path: str | None = None) -> None:
+def sync_exports(files: DataFrame, form_fields: DataFrame, target: SyncedTable, csv_path: str | None = None) -> None:
     """Apply newly fetched export files to the target, widening it for columns that it has not seen.
 
     Rejected files and records are added to ``rejected`` with their reasons. Runs must see the files in
     the order in which they were fetched; how they are divided between runs does not matter.
     """
-    stored = target.read(ROWS) if ROWS in target else None
+    stored = target.rows() if ROWS in target else None
     with cached(exports.clean(files, form_fields)) as cleaned:
         target.append(REJECTED, exports.rejections(cleaned))
-        rows = target.replace(ROWS, exports.apply_records(stored, exports.accepted_records(cleaned)))
+        rows = target.load(exports.apply_records(stored, exports.accepted_records(cleaned)))
     if csv_path:
         export_csv(rows, csv_path)
     target.publish()

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fieldstrata.jobs.sync import REJECTED, ROWS
 from fieldstrata.operators import changes, cleaning, keyed
 from fieldstrata.session import run_together
 from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import REJECTED, ROWS, SyncedTable
 
 logger = logging.getLogger(__name__)
 
@@ -25,29 +25,29 @@ def quarantine(log: DataFrame, store: TableStore) -> None:
     logger.info("accepted %d rows and quarantined %d", store.n_rows("accepted"), store.n_rows(REJECTED))
 
 
-def load_rows(rows: DataFrame, store: TableStore) -> None:
+def load_rows(rows: DataFrame, target: SyncedTable) -> None:
     """Publish ``rows`` as the whole table."""
-    store.replace(ROWS, rows)
-    store.publish()
+    target.load(rows)
+    target.publish()
 
 
-def upsert_rows(batch: DataFrame, store: TableStore) -> DataFrame:
+def upsert_rows(batch: DataFrame, target: SyncedTable) -> DataFrame:
     """Publish the table with a batch upserted, the highest ``seq`` winning among rows of one submission.
 
     Returns the new table with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
     """
-    upserted = store.replace(ROWS, keyed.upsert(store.read(ROWS), batch, changes.SUBMISSION, ["seq"]))
-    store.drop_column(ROWS, "action")
-    store.publish()
+    upserted = target.load(keyed.upsert(target.rows(), batch, changes.SUBMISSION, ["seq"]))
+    target.drop_column(ROWS, "action")
+    target.publish()
     return upserted
 
 
-def delete_rows(keys: DataFrame, store: TableStore) -> Removal:
+def delete_rows(keys: DataFrame, target: SyncedTable) -> Removal:
     """Publish the table without the given submissions. Null, unknown and repeated keys do nothing."""
-    n_before = store.n_rows(ROWS)
-    remaining = keyed.delete_keys(store.read(ROWS), keys.select(*changes.SUBMISSION))
-    n_keys, _ = run_together(store.spark, keys.count, lambda: load_rows(remaining, store))
-    removal = Removal(n_keys, n_before - store.n_rows(ROWS))
+    before = target.rows()
+    remaining = keyed.delete_keys(before, keys.select(*changes.SUBMISSION))
+    n_keys, n_before, _ = run_together(target.spark, keys.count, before.count, lambda: load_rows(remaining, target))
+    removal = Removal(n_keys, n_before - target.n_rows(ROWS))
     logger.info("received %d keys and removed %d rows", *removal)
     return removal
 

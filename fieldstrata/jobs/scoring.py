@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldstrata.jobs.sync import REJECTED
 from fieldstrata.operators import changes, cleaning, options, screening, versions
 from fieldstrata.operators.configuration import Configuration, label_segments
 from fieldstrata.operators.forest import Forest
@@ -84,7 +83,7 @@ def write_typed_submissions(log: DataFrame, forest: Forest, store: TableStore, t
     routed = route(changes.live_states(log), forest, LOCATION)
     typed = routed.withColumn("low_confidence", is_low_confidence(threshold))
     typed = typed.select(*changes.SUBMISSION, "updated_at", "form_version", *RESULTS).hint("rebalance", "form_id")
-    store.replace_all({"typed": Output(typed, partition_by=["form_id"]), REJECTED: cleaning.rejected(log)})
+    store.replace_all({"typed": Output(typed, partition_by=["form_id"]), "rejected": cleaning.rejected(log)})
     store.publish(threshold=threshold)
 
 

@@ -4,40 +4,34 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fieldstrata.functions.names import checked_table_name
+from fieldstrata.functions.names import quoted
 from fieldstrata.operators import changes, cleaning
-from fieldstrata.operators.keyed import apply_states
+from fieldstrata.operators.keyed import delete_keys
+from fieldstrata.session import run_together
 from fieldstrata.sources.csv_export import export_csv
-from fieldstrata.sources.store import TableStore, set_down
+from fieldstrata.sources.store import set_down
+from fieldstrata.sources.synced_table import DEFAULT_TABLE, REJECTED, ROWS, RUN_LOG, SyncedTable
 from fieldstrata.variables import FIELD_VARIABLES
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_TABLE = "form_submissions"
-
-# The tables of a target: the submissions, the invalid rows with their faults, and the log of all runs.
-ROWS, REJECTED, RUN_LOG = "rows", "rejected", "run_log"
-
 
 @dataclass(frozen=True)
 class SyncReport:
-    """``mode`` is ``full``, ``incremental`` or ``unchanged``. Upserts and deletes count states fetched."""
+    """What a run did for its forms. ``mode`` is ``full``, ``incremental`` or ``unchanged``.
+
+    Upserts and deletes count the states fetched, whether or not they changed anything.
+    """
 
     mode: str
-    n_upserted: int
-    n_deleted: int
-    n_rejected: int
-    n_rows: int
+    n_upserted: int = 0
+    n_deleted: int = 0
     n_exported: int = 0
 
 
-def open_target(spark: SparkSession, warehouse: str, table: str = DEFAULT_TABLE) -> TableStore:
-    return TableStore(spark, f"{warehouse}/{checked_table_name(table)}")
-
-
 def sync_submissions(
     log: DataFrame,
     warehouse: str,
@@ -53,16 +47,17 @@ def sync_submissions(
 
     Without a table, or when forced, all live submissions of ``forms`` are loaded. Otherwise each form's
     changes are fetched from the day of its latest stored change on. That misses changes that arrive dated
-    before that day, which a forced run picks up. ``variables`` are those whose copies are merged.
+    before that day, which a forced run picks up. ``variables`` are those whose copies are merged, and
+    ``run_no`` names the run in the log; by default runs are counted.
     """
-    target = open_target(log.sparkSession, warehouse, table)
+    target = SyncedTable(log.sparkSession, warehouse, table)
     staged = stage_sync(log, target, forms=forms, force=force, variables=variables, run_no=run_no)
     return publish_sync(target, staged, csv_path)
 
 
 def stage_sync(
     log: DataFrame,
-    target: TableStore,
+    target: SyncedTable,
     *,
     forms: Sequence[int] | None = None,
     force: bool = False,
@@ -70,42 +65,53 @@ def stage_sync(
     run_no: int | None = None,
 ) -> SyncReport:
     """Write the next state of the target without publishing it. Stopping here leaves the old one."""
-    in_scope = F.lit(True) if forms is None else F.col("form_id").isin(list(forms))
-    log = log.where(in_scope)
-
-    def with_other_forms(name: str, rows: DataFrame) -> DataFrame:
-        if forms is None or name not in target:
-            return rows
-        return rows.unionByName(target.read(name).where(~in_scope), allowMissingColumns=True)
-
-    def write(table: DataFrame) -> DataFrame:
-        invalid = with_other_forms(REJECTED, cleaning.rejected(log))
-        return target.replace_all({ROWS: table, REJECTED: invalid})[ROWS]
-
+    log = of_forms(log, forms)
     if force or ROWS not in target:
-        mode, cursors = "full", log.selectExpr("form_id", "CAST(NULL AS timestamp_ntz) AS cursor_at").limit(0)
-        rows = write(with_other_forms(ROWS, changes.live_states(log, variables).drop("is_deleted")))
-        fetched = rows.where(in_scope).withColumn("is_deleted", F.lit(False))
+        _load_all(log, target, forms, variables)
+        mode, cursors = "full", None
+        fetched = of_forms(target.rows(), forms).withColumn("is_deleted", F.lit(False))
     else:
-        stored = target.read(ROWS)
-        mode, cursors = "incremental", changes.cursors(stored.where(in_scope), log)
-        fetched, n_fetched = set_down(changes.states(cleaning.accepted(changes.changed_since(log, cursors), variables)))
+        mode, cursors = "incremental", changes.cursors(of_forms(target.rows(), forms), log)
+        fetched, n_fetched = set_down(changes.states_since(log, cursors, variables))
         if not n_fetched:
-            return SyncReport("unchanged", 0, 0, target.n_rows(REJECTED), target.n_rows(ROWS))
-        rows = write(apply_states(stored, fetched, changes.SUBMISSION))
+            return SyncReport("unchanged")
+        run_together(target.spark, lambda: target.apply(fetched, n_fetched), lambda: _set_aside(log, cursors, target))
 
     totals = Observation()
-    entries = changes.run_counts(cursors, fetched, rows.where(in_scope))
-    entries = entries.observe(totals, *(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_upserted", "n_deleted")))
+    entries = changes.run_counts(cursors, fetched, of_forms(target.rows(), forms)).observe(
+        totals, F.expr("coalesce(sum(n_upserted), 0) AS n_upserted"), F.expr("coalesce(sum(n_deleted), 0) AS n_deleted")
+    )
     target.append(RUN_LOG, entries.withColumn("run_no", F.lit(target.edition + 1 if run_no is None else run_no)))
-    return SyncReport(mode, **totals.get, n_rejected=target.n_rows(REJECTED), n_rows=target.n_rows(ROWS))
+    return SyncReport(mode, **totals.get)
 
 
-def publish_sync(target: TableStore, staged: SyncReport, csv_path: str | None = None) -> SyncReport:
+def publish_sync(target: SyncedTable, staged: SyncReport, csv_path: str | None = None) -> SyncReport:
     """Export and publish a staged sync. The table goes last, so that a restart repeats a lost export."""
     if staged.mode != "unchanged":
         if csv_path:
-            staged = replace(staged, n_exported=export_csv(target.read(ROWS), csv_path).n_rows)
+            staged = replace(staged, n_exported=export_csv(target.rows(), csv_path).n_rows)
         target.publish(**asdict(staged))
-    logger.info("synced %s: %s", target.root, staged)
+    logger.info("synced %s: %s; %d invalid rows are set aside", target.root, staged, target.n_rows(REJECTED))
     return staged
+
+
+def of_forms(rows: DataFrame, forms: Sequence[int] | None) -> DataFrame:
+    """The rows of some forms, or with None of all."""
+    return rows if forms is None else rows.where(F.col("form_id").isin(list(forms)))
+
+
+def _load_all(log: DataFrame, target: SyncedTable, forms: Sequence[int] | None, variables: Collection[str]) -> None:
+    live, invalid = changes.live_states(log, variables).drop("is_deleted"), cleaning.rejected(log)
+    if forms is not None and ROWS in target:
+        is_other = ~F.col("form_id").isin(list(forms))
+        live = live.unionByName(target.rows().where(is_other), allowMissingColumns=True)
+        invalid = invalid.unionByName(target.read(REJECTED).where(is_other), allowMissingColumns=True)
+    run_together(target.spark, lambda: target.load(live), lambda: target.replace(REJECTED, invalid))
+
+
+def _set_aside(log: DataFrame, cursors: DataFrame, target: SyncedTable) -> None:
+    """Add the invalid rows that are new. Their own dates cannot be trusted, so arrival decides."""
+    invalid = cleaning.rejected(changes.arrived_since(log, cursors))
+    known = changes.arrived_since(target.read(REJECTED), cursors)
+    cells = F.struct(*(quoted(name) for name in invalid.columns if name in known.columns)).alias("_cells")
+    target.append(REJECTED, delete_keys(invalid.select("*", cells), known.select(cells)).drop("_cells"))

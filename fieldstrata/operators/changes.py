@@ -61,34 +61,49 @@ def delivery_counts(changes: DataFrame) -> DataFrame:
 
 
 def cursors(table: DataFrame, log: DataFrame) -> DataFrame:
-    """For each form of the log, ``cursor_at``: its latest change in a synced table, null if it has none."""
-    times = table.select("form_id", "updated_at").unionByName(log.select("form_id"), allowMissingColumns=True)
-    return hold_if_few(times.groupBy("form_id").agg(F.max("updated_at").alias("cursor_at")))
+    """Where a synced table stands with each form of the log, null if it has no row of it.
+
+    ``cursor_at`` is its latest change, and ``received_through`` the last arrival, if the log records that.
+    """
+    arrival = F.col("received_at") if "received_at" in table.columns else F.lit(None).cast("timestamp_ntz")
+    times = table.select("form_id", "updated_at", arrival.alias("received_at"))
+    forms = times.unionByName(log.select("form_id"), allowMissingColumns=True).groupBy("form_id")
+    return hold_if_few(forms.agg(F.expr("max(updated_at) cursor_at"), F.expr("max(received_at) received_through")))
 
 
-def changed_since(log: DataFrame, form_cursors: DataFrame) -> DataFrame:
-    """The raw rows from the start of their form's cursor day on; all of them if its cursor is null.
+def states_since(log: DataFrame, form_cursors: DataFrame, variables: Collection[str] = FIELD_VARIABLES) -> DataFrame:
+    """The cleaned states, live and deleted, modified from the start of their form's cursor day on.
 
     A state is its submission's latest change, so filtering before :func:`states` gives the same rows as
-    filtering after it, and only the recent part of the log is shuffled. Times sort as text, which lets the
-    earliest cursor be pushed into the scan.
+    filtering after it, and only the recent part of the log is shuffled. Times sort correctly as text.
     """
-    modified = F.col(quoted(raw_name(log, "date_de_modification")))
-    days = form_cursors.selectExpr("form_id", "string(date(cursor_at)) AS _since")
-    if form_cursors.isLocal():
-        since = dict(days.collect())
-        unbounded = [form_id for form_id, day in since.items() if day is None]
-        log = log.where((modified >= min(filter(None, since.values()), default="")) | F.col("form_id").isin(unbounded))
-    return lookup(log, days, "form_id").where(modified >= F.expr("coalesce(_since, '')")).drop("_since")
+    recent = _from_day_on(log, raw_name(log, "date_de_modification"), form_cursors, "cursor_at")
+    return states(accepted(recent, variables))
 
 
-def run_counts(form_cursors: DataFrame, fetched: DataFrame, table: DataFrame) -> DataFrame:
-    """Per form: the cursor of a sync, the live and deleted states that it fetched, and the rows after it."""
-    facts = (
-        fetched.select("form_id", "is_deleted")
-        .unionByName(table.selectExpr("form_id", "true AS is_stored"), allowMissingColumns=True)
-        .unionByName(form_cursors, allowMissingColumns=True)
-    )
+def arrived_since(log: DataFrame, form_cursors: DataFrame) -> DataFrame:
+    """The raw rows that the last sync of their form may not have seen."""
+    return _from_day_on(log, "received_at", form_cursors, "received_through") if "received_at" in log.columns else log
+
+
+def _from_day_on(log: DataFrame, column: str, form_cursors: DataFrame, mark: str) -> DataFrame:
+    """A form with a null mark keeps all its rows. The earliest day is also pushed into the scan."""
+    value, kind = F.col(quoted(column)), log.schema[column].dataType
+    days = form_cursors.selectExpr("form_id", f"string(date({mark})) AS _since")
+    if form_cursors.isLocal():
+        since = dict(days.collect())
+        earliest = F.lit(min(filter(None, since.values()), default=None)).cast(kind)
+        log = log.where((value >= earliest) | F.col("form_id").isin([form for form in since if not since[form]]))
+    is_due = F.isnull("_since") | (value >= F.col("_since").cast(kind))
+    return lookup(log, days, "form_id").where(is_due).selectExpr(*map(quoted, log.columns))
+
+
+def run_counts(form_cursors: DataFrame | None, fetched: DataFrame, table: DataFrame) -> DataFrame:
+    """Per form: the cursor of a sync, if any, the states that it fetched, and the rows after it."""
+    facts = fetched.selectExpr("form_id", "is_deleted", "CAST(NULL AS timestamp_ntz) AS cursor_at")
+    facts = facts.unionByName(table.selectExpr("form_id", "true AS is_stored"), allowMissingColumns=True)
+    if form_cursors is not None:
+        facts = facts.unionByName(form_cursors, allowMissingColumns=True)
     return facts.groupBy("form_id").agg(
         F.expr("max(cursor_at) AS cursor_at"),
         F.expr("count_if(NOT is_deleted) AS n_upserted"),

@@ -15,6 +15,7 @@ from fieldstrata.functions.evaluation_order import once
 from fieldstrata.functions.names import base, quoted, slug, text_array
 from fieldstrata.operators import cleaning
 from fieldstrata.operators.changes import SUBMISSION
+from fieldstrata.operators.keyed import delete_keys
 from fieldstrata.operators.sizing import distinct_names, lookup, tasks_for
 from fieldstrata.sources.tables import STANDARD_COLUMNS
 
@@ -121,7 +122,7 @@ def column_coverage(stacked: DataFrame) -> DataFrame:
     columns = [name for name in stacked.columns if name not in STACK_KEYS]
     slugs = _names_array([name.rstrip("_") for name in columns])
     counts = F.expr(f"CAST(array({', '.join(f'count({quoted(name)})' for name in columns)}) AS array<bigint>)")
-    layouts = stacked.groupBy("form_id", "supplied_columns").agg(
+    layouts = stacked.groupBy("form_id", F.sort_array("supplied_columns").alias("supplied_columns")).agg(
         F.count("*").alias("n"),
         F.map_from_arrays(slugs, counts).alias("filled"),
         F.min("fetched_at").alias("first_at"),
@@ -244,7 +245,8 @@ def apply_records(target: DataFrame | None, accepted: DataFrame) -> DataFrame:
 
     A save overwrites the columns that its file has, even with null, and new columns widen the table. A
     deletion removes the row, so a later save starts afresh. Rather than replaying the records one by one,
-    a single aggregation finds the last write to each column and keeps it if no deletion came after.
+    a single aggregation finds the last write to each column and keeps it if no deletion came after. The
+    stored rows that the records touch take part as the oldest writes, and the others pass it by.
     """
     supplied = accepted.where("NOT is_deleted").select(F.explode(F.map_keys("answers")))
     slugs = distinct_names(supplied, MAX_TABLE_COLUMNS, "different columns")
@@ -253,11 +255,12 @@ def apply_records(target: DataFrame | None, accepted: DataFrame) -> DataFrame:
     writes = accepted.selectExpr(
         *SUBMISSION, "is_deleted", f"{order} AS applied", f"struct({', '.join(fixed)}) AS fixed", "answers"
     )
+    touched = accepted.select(*SUBMISSION).distinct()
     if target is not None:
         stored = {name.rstrip("_"): name for name in target.columns if name not in (*SUBMISSION, *fixed)}
         slugs = [*stored, *(name for name in slugs if name not in stored)]
         cells = F.array(*map(quoted, stored.values())).cast("array<string>")
-        earlier = target.select(
+        earlier = target.join(touched, list(SUBMISSION), "left_semi").select(
             *SUBMISSION,
             F.lit(False).alias("is_deleted"),
             F.expr("struct(0 AS run) AS applied"),
@@ -279,7 +282,8 @@ def apply_records(target: DataFrame | None, accepted: DataFrame) -> DataFrame:
         *map(last_write, slugs),
     ]
     last_writes = writes.groupBy(*SUBMISSION).agg(*map(F.expr, aggregates))
-    return last_writes.where("NOT last.is_deleted").selectExpr(*SUBMISSION, "last.fixed.*", *map(surviving, slugs))
+    written = last_writes.where("NOT last.is_deleted").selectExpr(*SUBMISSION, "last.fixed.*", *map(surviving, slugs))
+    return written if target is None else written.unionByName(delete_keys(target, touched), allowMissingColumns=True)
 
 
 def answer_cells(table: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.values import clock_time
 from fieldstrata.jobs.export_sync import sync_exports
-from fieldstrata.jobs.sync import ROWS
 from fieldstrata.operators import exports
 from fieldstrata.sources.files import work_folder
 from fieldstrata.sources.store import TableStore, report
+from fieldstrata.sources.synced_table import SyncedTable
 from fieldstrata.sources.tables import read_table
 
 FIRST_SYNC_AT = datetime(2024, 4, 1)
@@ -56,6 +56,6 @@ def sync_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     files, form_fields = read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "form_fields")
     folder = work_folder(spark, "exports")
     is_early = F.col("fetched_at") < clock_time(FIRST_SYNC_AT)
-    sync_exports(files.where(is_early), form_fields, TableStore(spark, folder))
-    sync_exports(files.where(~is_early), form_fields, TableStore(spark, folder), csv_path=f"{folder}/export")
-    return exports.answer_cells(TableStore(spark, folder).read(ROWS))
+    sync_exports(files.where(is_early), form_fields, SyncedTable(spark, folder))
+    sync_exports(files.where(~is_early), form_fields, SyncedTable(spark, folder), csv_path=f"{folder}/export")
+    return exports.answer_cells(SyncedTable(spark, folder).rows())

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstrata.jobs import maintenance
-from fieldstrata.jobs.sync import REJECTED
 from fieldstrata.operators import changes, cleaning
 from fieldstrata.operators.changes import CLEANED_COLUMNS, SUBMISSION
 from fieldstrata.sources.files import work_folder
 from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import REJECTED
 from fieldstrata.sources.tables import read_table
 
 

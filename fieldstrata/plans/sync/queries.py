@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.values import as_id
 from fieldstrata.jobs import maintenance
-from fieldstrata.jobs.sync import ROWS, RUN_LOG, open_target, stage_sync, sync_submissions
+from fieldstrata.jobs.sync import stage_sync, sync_submissions
 from fieldstrata.operators import cleaning, keyed
 from fieldstrata.operators.changes import (
     CLEANED_COLUMNS,
@@ -23,6 +23,7 @@ from fieldstrata.sources.csv_export import export_csv, read_export
 from fieldstrata.sources.database import DatabaseTable, database_url
 from fieldstrata.sources.files import work_folder
 from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import RUN_LOG, SyncedTable
 from fieldstrata.sources.tables import read_table
 from fieldstrata.variables import FIELD_VARIABLES
 
@@ -38,7 +39,7 @@ def sync_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     variables = cleaning.variables_to_merge(log, read_table(spark, data_dir, "form_fields"))
     sync_submissions(log, folder, csv_path=f"{folder}/export", variables=variables)
     never_asked = {name: F.expr("string(NULL)") for name in FIELD_VARIABLES if name not in variables}
-    table = open_target(spark, folder).read(ROWS).withColumns(never_asked)
+    table = SyncedTable(spark, folder).rows().withColumns(never_asked)
     return table.select(*SUBMISSION, *cleaning.CANONICAL_COLUMNS.values(), *CLEANED_COLUMNS)
 
 
@@ -47,7 +48,7 @@ def sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     log, folder = read_table(spark, data_dir, "submissions"), work_folder(spark, "sync")
     sync_submissions(received_before(log, FIRST_SYNC_AT), folder)
     sync_submissions(log, folder, csv_path=f"{folder}/export")
-    return open_target(spark, folder).read(ROWS).select(*SUBMISSION, "seq", *CLEANED_COLUMNS)
+    return SyncedTable(spark, folder).rows().select(*SUBMISSION, "seq", *CLEANED_COLUMNS)
 
 
 def sync_forced_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,9 @@ def sync_forced_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     log, folder = read_table(spark, data_dir, "submissions"), work_folder(spark, "sync")
     sync_submissions(received_before(log, FIRST_SYNC_AT), folder)
     sync_submissions(log, folder)
-    old = open_target(spark, folder).read(ROWS)
+    old = SyncedTable(spark, folder).rows()
     sync_submissions(log, folder, csv_path=f"{folder}/export", force=True)
-    new = open_target(spark, folder).read(ROWS)
+    new = SyncedTable(spark, folder).rows()
     return keyed.differences(old, new, SUBMISSION, CLEANED_COLUMNS).selectExpr(
         *SUBMISSION, "change AS repair", "old.updated_at AS old_updated_at", "new.updated_at AS new_updated_at"
     )
@@ -69,11 +70,11 @@ def sync_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = [*(received_before(log, moment) for moment in MONTHLY_SYNCS_AT), log]
     for run_no, source in enumerate(sources, start=1):
         if run_no == INTERRUPTED_RUN:
-            stage_sync(source, open_target(spark, folder), run_no=run_no)
+            stage_sync(source, SyncedTable(spark, folder), run_no=run_no)
         sync_submissions(source, folder, run_no=run_no)
     runs = F.explode(F.sequence(F.lit(1), F.lit(len(sources))))
     every_form = log.select("form_id").distinct().withColumn("run_no", runs)
-    return every_form.join(open_target(spark, folder).read(RUN_LOG), ["run_no", "form_id"], "left").fillna(0)
+    return every_form.join(SyncedTable(spark, folder).read(RUN_LOG), ["run_no", "form_id"], "left").fillna(0)
 
 
 def sync_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,18 +110,18 @@ def export_submissions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table after upserting later saves that bring ``occupation`` and lack ``remarks``."""
-    log, store = read_table(spark, data_dir, "submissions"), TableStore(spark, work_folder(spark, "upsert"))
+    log, target = read_table(spark, data_dir, "submissions"), SyncedTable(spark, work_folder(spark, "upsert"))
     shared = [*SUBMISSION, "seq", "updated_at", "age", "livelihood"]
-    maintenance.load_rows(live_states(received_before(log, FIRST_SYNC_AT)).select(*shared, "remarks"), store)
+    maintenance.load_rows(live_states(received_before(log, FIRST_SYNC_AT)).select(*shared, "remarks"), target)
     saves = cleaning.accepted(received_since(log, FIRST_SYNC_AT).where("NOT is_deleted"))
-    return maintenance.upsert_rows(saves.select(*shared, "occupation"), store)
+    return maintenance.upsert_rows(saves.select(*shared, "occupation"), target)
 
 
 def delete_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table after removing every submission for which a deletion arrived later."""
-    log, store = read_table(spark, data_dir, "submissions"), TableStore(spark, work_folder(spark, "delete"))
+    log, target = read_table(spark, data_dir, "submissions"), SyncedTable(spark, work_folder(spark, "delete"))
     first_load = live_states(received_before(log, FIRST_SYNC_AT))
-    maintenance.load_rows(first_load.select(*SUBMISSION, "seq", "updated_at", "created_by"), store)
+    maintenance.load_rows(first_load.select(*SUBMISSION, "seq", "updated_at", "created_by"), target)
     deletions = received_since(log, FIRST_SYNC_AT).where("is_deleted")
-    maintenance.delete_rows(deletions.select("form_id", as_id(F.col("id_du_formulaire")).alias("id")), store)
-    return store.read(ROWS)
+    maintenance.delete_rows(deletions.select("form_id", as_id(F.col("id_du_formulaire")).alias("id")), target)
+    return target.rows()

@@ -89,6 +89,11 @@ class DatabaseTable:
         ranges = {"partitionColumn": column, "lowerBound": low or 0, "upperBound": high or 0}
         return self._reader(dbtable=self.name, numPartitions=self.connections, fetchsize=10_000, **ranges).load()
 
+    def greatest(self, column: str, per: str) -> DataFrame:
+        """The greatest value of a column for each value of another, computed by the database."""
+        query = f'SELECT "{per}", max("{column}") AS "{column}" FROM {self.name} GROUP BY "{per}"'
+        return self._reader(query=query).load()
+
     def exists(self) -> bool:
         """Whether the table is in the connection's own schema."""
         with self._connect() as connection:

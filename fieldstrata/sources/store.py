@@ -108,6 +108,10 @@ class TableStore:
         self._tables[name] = added | {part: before[part] + added[part] for part in ("writes", "n_rows")}
         return self._read(name, self.folders(name)[-1:])
 
+    def forget(self, name: str) -> None:
+        """Leave a table out from now on. Its files stay."""
+        self._tables.pop(name, None)
+
     def drop_column(self, name: str, column: str) -> None:
         """Leave a column out of a Parquet table from now on, without writing the table again."""
         self._tables[name] = self._entry(name) | {"schema": self.read(name).drop(column).schema.jsonValue()}
@@ -138,13 +142,18 @@ class TableStore:
         return {"format": file_format, "schema": rows.schema.jsonValue(), "writes": [write], **written.get}
 
 
-def set_down(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write an intermediate result to the shared checkpoint folder; return it as stored, and its length.
+class Intermediate(NamedTuple):
+    rows: DataFrame
+    n_rows: int
+
+
+def set_down(rows: DataFrame) -> Intermediate:
+    """Write an intermediate result to the shared checkpoint folder and return it as stored.
 
     Unlike a cache it outlives lost executors, and its readers get column pruning and its true size.
     """
     scratch = TableStore(rows.sparkSession, files.work_folder(rows.sparkSession, "intermediate"))
-    return scratch.replace("rows", rows), scratch.n_rows("rows")
+    return Intermediate(scratch.replace("rows", rows), scratch.n_rows("rows"))
 
 
 def report(name: str, problems: DataFrame) -> None:

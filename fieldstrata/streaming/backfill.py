@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldstrata.operators.sizing import tasks_for
+from fieldstrata.session import default_settings
 from fieldstrata.sources import files
 from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.tables import read_table
@@ -34,5 +36,8 @@ def backfill(
         if not files.exists(spark, pending):
             rows.limit(0).write.parquet(pending)
         files.move(spark, pending, f"{folder}/inbox/{number}")
-        start(read_inbox(spark, f"{folder}/inbox", table), f"{folder}/store").awaitTermination()
+        # Adaptive execution cannot size a stream's state, so the history does unless the session has.
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(tasks_for(rows))}):
+            query = start(read_inbox(spark, f"{folder}/inbox", table), f"{folder}/store")
+        query.awaitTermination()
     return TableStore(spark, f"{folder}/store")

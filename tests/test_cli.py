@@ -3,10 +3,12 @@ import shutil
 import pytest
 
 from fieldstrata.cli import main
-from fieldstrata.jobs.sync import open_target
 from fieldstrata.sources.csv_export import read_export
+from fieldstrata.sources.database import URL_SETTING, database_url
 from fieldstrata.sources.runs import RunArchive
 from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import SyncedTable
+from fieldstrata.sources.tables import STANDARD_COLUMNS
 
 
 @pytest.fixture
@@ -16,11 +18,29 @@ def run(spark, awkward_dir, tmp_path):
 
 def test_sync_writes_the_named_table_and_its_export(spark, run, tmp_path):
     run("sync", "--forms", "2", "3", "--table", "visits", "--csv", f"{tmp_path}/csv")
-    rows = open_target(spark, f"{tmp_path}/out", "visits").read("rows")
+    rows = SyncedTable(spark, f"{tmp_path}/out", "visits").rows()
     assert {row.form_id for row in rows.select("form_id").collect()} == {2, 3}
     assert read_export(spark, f"{tmp_path}/csv").count() == rows.count()
 
 
+@pytest.mark.parametrize("target", [[], ["--database"]])
+def test_sync_asks_the_server_from_its_cursor_on(spark, run, tmp_path, settings, target):
+    def answer(request: str, *records: tuple) -> None:
+        lines = [f"{key},,,2024-03-{day} 10:00:00,,,,,,{age}" for key, day, age in records]
+        (tmp_path / f"1-{request}").write_text("\n".join([f"{','.join(STANDARD_COLUMNS)},age_c4m8", *lines]))
+
+    def synced_ages() -> dict:
+        run("sync", "--forms=1", f"--server={tmp_path.as_uri()}/{{form_id}}-{{is_deleted}}-{{since}}", *target)
+        return dict(read_export(spark, f"{tmp_path}/out/form_submissions.csv").select("id", "age").collect())
+
+    settings({URL_SETTING: database_url(spark)})
+    answer("false-", (1, 10, 20), (2, 11, 30), (3, 12, 40))
+    assert synced_ages() == {1: "20", 2: "30", 3: "40"}
+    answer("false-2024-03-12", (3, 12, 40), (1, 13, ""), (4, 14, 50))
+    answer("true-2024-03-12", (2, 15, 30))
+    assert synced_ages() == {1: None, 3: "40", 4: "50"}
+
+
 def test_score_archives_its_settings(spark, run, tmp_path):
     run("score", "--tool-version=3.1", "--version=01", "--no-settle-dead-ends", "--low-confidence-threshold=60")
     info = RunArchive(spark, f"{tmp_path}/out").open("3.1").info

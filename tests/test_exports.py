@@ -7,7 +7,7 @@ from fieldstrata.jobs.export_sync import sync_exports
 from fieldstrata.plans.exports import queries
 from fieldstrata.plans.streams.queries import stream_csv_exports
 from fieldstrata.sources.csv_export import read_export
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import SyncedTable
 from fieldstrata.sources.tables import STANDARD_COLUMNS
 from tests import plain
 from tests.support import assert_same_rows, read_rows, rows_of, table
@@ -103,13 +103,13 @@ def test_the_streams_ledger_accounts_for_every_file_and_record(spark, data_dir):
 
 
 def test_a_new_question_widens_the_table_and_rejections_keep_their_reasons(spark, tmp_path):
-    def sync(file_id: int, question: str, *answers: tuple) -> TableStore:
+    def sync(file_id: int, question: str, *answers: tuple) -> SyncedTable:
         lines = [f"{','.join(STANDARD_COLUMNS)},{question}"]
         lines += [f"{submission},,,2024-01-01 00:00:00,,,,,,{answer}" for submission, answer in answers]
         file = {"file_id": file_id, "form_id": 1, "fetched_at": datetime(2024, 1, file_id), "is_deleted": False}
         files = table(spark, "export_files", [file | {"body": "\n".join(lines)}])
-        sync_exports(files, table(spark, "form_fields", []), TableStore(spark, f"{tmp_path}/table"), f"{tmp_path}/csv")
-        return TableStore(spark, f"{tmp_path}/table")
+        sync_exports(files, table(spark, "form_fields", []), SyncedTable(spark, str(tmp_path)), f"{tmp_path}/csv")
+        return SyncedTable(spark, str(tmp_path))
 
     assert "roof" not in sync(1, "Wall", (1, "mud"), (2, "brick"), ("x", "wood"), (3, "a,b")).read("rows").columns
     sync(2, "%", (1, "lost"))

@@ -46,7 +46,7 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
 def test_the_cursor_reaches_the_scan(spark, sample_dir):
     log = read_table(spark, sample_dir, "submissions")
     cursors = changes.cursors(log.selectExpr("form_id", "TIMESTAMP_NTZ '2024-06-10 15:30:00' AS updated_at"), log)
-    assert "GreaterThanOrEqual(date_de_modification,2024-06-10)" in plan_of(changes.changed_since(log, cursors))
+    assert "GreaterThanOrEqual(date_de_modification,2024-06-10)" in plan_of(changes.states_since(log, cursors))
 
 
 def test_one_large_export_is_parsed_by_several_tasks(spark, monkeypatch):

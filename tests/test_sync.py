@@ -7,11 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from fieldstrata.jobs import maintenance
-from fieldstrata.jobs.sync import SyncReport, open_target, stage_sync, sync_submissions
+from fieldstrata.jobs.sync import SyncReport, stage_sync, sync_submissions
+from fieldstrata.sources import synced_table
 from fieldstrata.sources.collection_server import fetch_submissions
 from fieldstrata.sources.csv_export import read_export
 from fieldstrata.sources.database import DatabaseTable, database_url
-from fieldstrata.sources.store import TableStore
+from fieldstrata.sources.synced_table import SyncedTable
 from tests.support import assert_same_rows, change, rows_of, table
 
 EARLY = [
@@ -46,26 +47,56 @@ def sync(spark, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name="rows": open_target(spark, str(tmp_path)).read(name)
+    return lambda: SyncedTable(spark, str(tmp_path))
 
 
 def test_a_change_behind_the_cursor_waits_for_a_forced_run(spark, tmp_path, sync, stored):
-    assert sync(EARLY) == SyncReport("full", n_upserted=4, n_deleted=0, n_rejected=1, n_rows=4, n_exported=4)
-    assert sync(EARLY + LATE) == SyncReport("incremental", 2, 2, 1, 3, 3)
-    assert ages(stored()) == ages(read_export(spark, f"{tmp_path}/csv")) == AFTER_INCREMENTAL
+    assert sync(EARLY) == SyncReport("full", n_upserted=4, n_deleted=0, n_exported=4)
+    assert sync(EARLY + LATE) == SyncReport("incremental", n_upserted=2, n_deleted=2, n_exported=3)
+    assert ages(stored().rows()) == ages(read_export(spark, f"{tmp_path}/csv")) == AFTER_INCREMENTAL
     sync(EARLY + LATE)
-    assert ages(stored()) == AFTER_INCREMENTAL
+    assert ages(stored().rows()) == AFTER_INCREMENTAL
     assert sync(EARLY + LATE, force=True).mode == "full"
-    assert ages(stored()) == AFTER_INCREMENTAL | {(1, 3): "41"}
+    assert ages(stored().rows()) == AFTER_INCREMENTAL | {(1, 3): "41"}
 
 
-def test_a_stop_before_publishing_leaves_the_old_table_and_no_log_entry(spark, tmp_path, sync, stored):
+def test_a_stop_before_publishing_leaves_the_old_table_and_no_log_entry(spark, sync, stored):
     sync(EARLY)
-    stage_sync(table(spark, "submissions", EARLY + LATE), open_target(spark, str(tmp_path)))
-    assert ages(stored()) == FIRST_LOAD
+    stage_sync(table(spark, "submissions", EARLY + LATE), stored())
+    assert ages(stored().rows()) == FIRST_LOAD
     sync(EARLY + LATE)
-    assert ages(stored()) == AFTER_INCREMENTAL
-    assert sorted(row["run_no"] for row in rows_of(stored("run_log"))) == [1, 1, 2, 2]
+    assert ages(stored().rows()) == AFTER_INCREMENTAL
+    assert sorted(row["run_no"] for row in rows_of(stored().read("run_log"))) == [1, 1, 2, 2]
+
+
+def test_few_changes_are_kept_beside_the_rows_until_they_add_up(sync, stored, monkeypatch):
+    monkeypatch.setattr(synced_table, "MAX_RECENT_SHARE", 2)
+    sync(EARLY)
+    first_folders = stored().folders("rows")
+    log = EARLY + LATE
+    sync(log)
+    assert ages(stored().rows()) == AFTER_INCREMENTAL
+    log += [change(11, 2, "2024-03-07 10:00:00", age_q7d1="31")]
+    sync(log)
+    assert ages(stored().rows()) == AFTER_INCREMENTAL | {(1, 2): "31"}
+    assert stored().folders("rows") == first_folders
+    sync(log + [change(seq, seq, "2024-03-08 10:00:00", is_deleted=True) for seq in range(12, 20)])
+    assert ages(stored().read("rows")) == AFTER_INCREMENTAL | {(1, 2): "31"} and "recent" not in stored()
+
+
+def test_a_dropped_question_keeps_its_answers_and_a_new_one_is_added(spark, tmp_path, stored):
+    log = table(spark, "submissions", [change(1, 1, "2024-03-01 10:00:00", remarks="old", consent="yes")])
+    sync_submissions(log, str(tmp_path))
+    sync_submissions(log.withColumnRenamed("remarks", "roof").replace({"old": "new", "yes": None}), str(tmp_path))
+    assert tuple(stored().rows().select("remarks", "roof", "consent").first()) == ("old", "new", None)
+
+
+def test_each_invalid_row_is_set_aside_once_whatever_its_date(sync, stored):
+    arrival = {"received_at": datetime(2024, 2, 1)}
+    log = [*EARLY, change(20, "x", "2020-01-01 00:00:00", **arrival), change(21, 5, None, **arrival)]
+    for rows in (EARLY, log, log):
+        sync(rows)
+    assert sorted(row["seq"] for row in rows_of(stored().read("rejected"))) == [4, 20, 21]
 
 
 def test_nothing_is_written_when_nothing_is_fetched(tmp_path, sync):
@@ -77,8 +108,9 @@ def test_nothing_is_written_when_nothing_is_fetched(tmp_path, sync):
 
 def test_forms_outside_a_run_are_left_alone(sync, stored):
     sync(EARLY)
-    assert sync(EARLY + LATE, forms=[2], force=True).n_rejected == 1
-    assert ages(stored()) == FIRST_LOAD | {(2, 1): "51"}
+    assert sync(EARLY + LATE, forms=[2], force=True) == SyncReport("full", n_upserted=1, n_exported=4)
+    assert stored().n_rows("rejected") == 1
+    assert ages(stored().rows()) == FIRST_LOAD | {(2, 1): "51"}
 
 
 def test_a_bad_table_name_is_refused(sync):
@@ -87,7 +119,7 @@ def test_a_bad_table_name_is_refused(sync):
 
 
 def test_upserting_and_deleting_twice_changes_nothing(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+    store = SyncedTable(spark, str(tmp_path))
     shared = "form_id, id, seq, age"
     maintenance.load_rows(spark.sql(f"VALUES (1, 1, 1, 'a', 'x'), (1, 2, 2, 'b', 'y') t({shared}, old)"), store)
     batch = spark.sql(f"VALUES (1, 1, 4, NULL, 'n'), (1, 1, 3, 'c', 'm'), (1, 3, 5, 'd', 'o') t({shared}, new)")
@@ -95,7 +127,7 @@ def test_upserting_and_deleting_twice_changes_nothing(spark, tmp_path):
     for removed in (1, 0):
         maintenance.upsert_rows(batch, store)
         assert maintenance.delete_rows(keys, store) == (4, removed)
-        rows = TableStore(spark, str(tmp_path)).read("rows").orderBy("id").collect()
+        rows = SyncedTable(spark, str(tmp_path)).rows().orderBy("id").collect()
         assert list(map(tuple, rows)) == [(1, 1, 4, None, "x", "n"), (1, 3, 5, "d", None, "o")]
 
 
