@@ -61,6 +61,7 @@ class Binning:
 
     def with_bins(self, people: DataFrame) -> DataFrame:
         """Add ``bins``, an array with one slot per variable."""
+        # Adding zero turns -0.0 into 0.0; the bucketizer would otherwise put it below a cut at zero.
         numbers = {f"_number_{name}": number_of(people, name) + 0.0 for name in self.cuts}
         buckets = [f"_bucket_{name}" for name in self.cuts]
         bucketizer = Bucketizer(
@@ -82,7 +83,7 @@ def candidate_splits(histogram: DataFrame, group: Sequence[str], n_classes: int,
     ``histogram`` has one row per group, ``slot`` and ``bin``, with an array of class ``counts``. Numeric
     bins are divided in their own order. Levels are divided in the order of their share of each class in
     turn, which for two classes is known to include the best division. Each candidate has the class counts
-    ``left`` and ``right``, and as bit masks its ``left_bins`` and all ``seen_bins``.
+    ``n_left`` and ``n_right``, and as bit masks its ``left_bins`` and all ``seen_bins``.
     """
     if any(binning.n_bins(variable) > MAX_SPLIT_BINS for variable in binning.variables):
         raise ValueError(f"splits can be searched among at most {MAX_SPLIT_BINS} bins")
@@ -100,9 +101,9 @@ def candidate_splits(histogram: DataFrame, group: Sequence[str], n_classes: int,
             "ordering",
             f"bit_or(shiftleft(1L, bin)) {so_far} AS left_bins",
             f"bit_or(shiftleft(1L, bin)) {overall} AS seen_bins",
-            f"array({', '.join(f'sum({n}) {so_far}' for n in counts)}) AS `left`",
-            f"array({', '.join(f'sum({n}) {overall} - sum({n}) {so_far}' for n in counts)}) AS `right`",
+            f"array({', '.join(f'sum({n}) {so_far}' for n in counts)}) AS n_left",
+            f"array({', '.join(f'sum({n}) {overall} - sum({n}) {so_far}' for n in counts)}) AS n_right",
         )
-        .where(f"left_bins != seen_bins AND ({is_numeric} OR `left`[ordering] + `right`[ordering] > 0)")
+        .where(f"left_bins != seen_bins AND ({is_numeric} OR n_left[ordering] + n_right[ordering] > 0)")
         .drop("ordering")
     )

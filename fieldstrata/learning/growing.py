@@ -57,7 +57,10 @@ class Score(NamedTuple):
 
 @dataclass(frozen=True)
 class Tree:
-    """A tree that learns from some ``parts`` of the data and may ask about ``variables``, by default all."""
+    """A tree that learns from some ``parts`` of the data and may ask about ``variables``, by default all.
+
+    ``counts`` holds the class counts of every node, and ``splits`` the rule of every inner one, by number.
+    """
 
     parts: Collection[int]
     variables: Collection[str] | None = None
@@ -68,8 +71,8 @@ class Tree:
         """The tree that growing would have given with a smaller limit on its depth."""
         return replace(
             self,
-            counts={node: counts for node, counts in self.counts.items() if node < 2 << depth},
-            splits={node: split for node, split in self.splits.items() if node < 1 << depth},
+            counts={node: counts for node, counts in self.counts.items() if node < 2 ** (depth + 1)},
+            splits={node: split for node, split in self.splits.items() if node < 2**depth},
         )
 
 
@@ -88,12 +91,12 @@ class TrainingData:
             raise ValueError(f"the depth must be from 0 to {MAX_DEPTH}")
         trees = [replace(seed, counts=self._root(seed), splits={}) for seed in seeds]
         for level in range(max_depth):
-            if not any(node >= 1 << level for tree in trees for node in tree.counts):
+            if not any(node >= 2**level for tree in trees for node in tree.counts):
                 break
             for best in self._best_splits(trees, level, max_depth - 1):
                 tree = trees[best.tree_no]
                 tree.splits[best.node] = Split(best.slot, self._sides(best), best.gain)
-                tree.counts.update({2 * best.node: best.left, 2 * best.node + 1: best.right})
+                tree.counts.update({2 * best.node: best.n_left, 2 * best.node + 1: best.n_right})
         return trees
 
     def score(self, trials: Sequence[tuple[Tree, Collection[int]]]) -> list[Score]:
@@ -131,7 +134,7 @@ class TrainingData:
         bins = range(self.binning.n_bins(variable))
         if variable in self.binning.cuts:
             return [int(number >= best.left_bins.bit_length()) for number in bins]
-        return [1 - (best.left_bins >> number & 1) if best.seen_bins >> number & 1 else None for number in bins]
+        return [int(not best.left_bins & 2**number) if best.seen_bins & 2**number else None for number in bins]
 
     def _walk(self, trees: Sequence[Tree], steps: int) -> DataFrame:
         """Each row once per tree that takes its part, with the ``node`` that it reaches."""
@@ -158,29 +161,28 @@ class TrainingData:
         classes = range(len(self.classes))
         histogram = (
             self._walk(trees, steps)
-            .where(F.col("node") >= 1 << level)
+            .where(F.col("node") >= 2**level)
             .selectExpr("tree_no", "node", "class_no", "bins", "explode(slots) AS slot")
             .groupBy("tree_no", "node", "slot", F.expr("bins[slot] AS bin"))
             .agg(F.expr(f"array({', '.join(f'count_if(class_no = {k})' for k in classes)}) AS counts"))
             .where("bin IS NOT NULL")
         )
-
-        def size(*sides: str) -> str:
-            return "(" + " + ".join(f"`{side}`[{k}]" for side in sides for k in classes) + ")"
-
-        def purity(*sides: str) -> str:
-            squares = (f"pow({' + '.join(f'`{side}`[{k}]' for side in sides)}, 2)" for k in classes)
-            return f"try_divide({' + '.join(squares)}, {size(*sides)})"
-
+        left, right = ([f"{side}[{k}]" for k in classes] for side in ("n_left", "n_right"))
+        both = [f"n_left[{k}] + n_right[{k}]" for k in classes]
         candidates = (
             candidate_splits(histogram, ["tree_no", "node"], len(classes), self.binning)
-            .where(f"least({size('left')}, {size('right')}) >= {MIN_LEAF_ROWS}")
-            .withColumn("gain", F.expr(f"{purity('left')} + {purity('right')} - {purity('left', 'right')}"))
+            .where(f"least({' + '.join(left)}, {' + '.join(right)}) >= {MIN_LEAF_ROWS}")
+            .withColumn("gain", _purity(left) + _purity(right) - _purity(both))
         )
         best = latest(candidates, ["tree_no", "node"], ["gain", "slot", "left_bins"])
         return best.where(F.col("gain") > MIN_GAIN).collect()
 
 
+def _purity(counts: Sequence[str]) -> Column:
+    """The size of a group times one minus its Gini impurity, from SQL for its class counts."""
+    return F.expr(f"try_divide({' + '.join(f'pow({n}, 2)' for n in counts)}, {' + '.join(counts)})")
+
+
 @contextmanager
 def training_data(people: DataFrame, part: Column, label: str = "known_segment") -> Iterator[TrainingData]:
     """Bin the labelled people and keep them cached while trees are grown. ``part`` is a small whole number.

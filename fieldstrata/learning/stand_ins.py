@@ -44,12 +44,12 @@ def learn_stand_ins(people: DataFrame, forest: Forest) -> DataFrame:
     )
     candidates = (
         candidate_splits(histogram, NODE, 2, binning)
-        .selectExpr("*", "`left`[0] + `right`[1] AS n_same", "`left`[1] + `right`[0] AS n_opposite")
+        .selectExpr("*", "n_left[0] + n_right[1] AS n_same", "n_left[1] + n_right[0] AS n_opposite")
         .selectExpr("*", "n_same + n_opposite AS n", "greatest(n_same, n_opposite) / n AS agreement")
         .where(f"n >= {MIN_PEOPLE}")
         .where(
             F.least("n_same", "n_opposite")
-            < F.expr("least(`left`[0] + `right`[0], `left`[1] + `right`[1])") * (1 - MIN_ERRORS_UNDONE)
+            < F.expr("least(n_left[0] + n_right[0], n_left[1] + n_right[1])") * (1 - MIN_ERRORS_UNDONE)
         )
     )
     cuts = F.get(F.lit(list(binning.cuts.values())), "slot")

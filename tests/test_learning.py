@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from itertools import combinations, filterfalse
 from pathlib import Path
 from random import Random
 from statistics import mean
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.jobs import modelling
 from fieldstrata.learning import stand_ins, training
+from fieldstrata.learning.growing import MIN_LEAF_ROWS, Tree, training_data
 from fieldstrata.operators.forest import NODE, Forest
 from fieldstrata.plans.inputs import current_forest, routed_respondents
 from fieldstrata.plans.modelling import queries
@@ -26,6 +28,10 @@ def accuracy(rows: list[dict]) -> float:
     return mean(row["predicted"] == row["known_segment"] for row in rows if row["held_out"] and row["known_segment"])
 
 
+def score(labels: Counter) -> float:
+    return sum(n * n for n in labels.values()) / labels.total()
+
+
 def in_strata(data_dir: str) -> dict[int, dict]:
     return {row["respondent_id"]: row for row in read_rows(data_dir, "respondents") if row["strata"] in STRATA}
 
@@ -88,9 +94,6 @@ def test_revised_trees_can_be_read_like_any_others(spark, awkward_dir, tmp_path)
 
 
 def test_the_best_cut_of_each_leaf_equals_trying_them_all(spark, data_dir):
-    def score(labels: Counter) -> float:
-        return sum(n * n for n in labels.values()) / labels.total()
-
     at_leaves = rows_of(routed_respondents(spark, data_dir).where("status = 'leaf' AND known_segment IS NOT NULL"))
     found = grouped(rows_of(queries.best_leaf_splits(spark, data_dir)), *NODE, "variable")
     for leaf, people in grouped(at_leaves, *NODE).items():
@@ -135,6 +138,35 @@ def test_a_simple_rule_is_learnt_exactly_whatever_the_held_out_labels(spark, tmp
         assert row["predicted"] == (truth[row["respondent_id"]] if row["strata"] == "rural" else None)
 
 
+def test_every_split_is_the_best_of_all_possible_ones(spark):
+    random = Random(5)
+    people = people_with_a_simple_rule(600)
+    for person in people:
+        chance = 0.1 + 0.1 * person["children"] + 0.1 * "dbac".index(person["livelihood"])
+        person |= {"known_segment": str(random.random() < chance), "spend": None}
+        person[random.choice(["children", "livelihood", *["age"] * 10])] = None
+    with training_data(table(spark, "respondents", people), F.lit(0)) as data:
+        model = Model(data.as_model(*data.grow([Tree(parts=[0])], max_depth=3)))
+
+    def gain(left: list[dict], right: list[dict]) -> float:
+        if min(len(left), len(right)) < MIN_LEAF_ROWS:
+            return 0
+        labels = [Counter(person["known_segment"] for person in side) for side in (left, right, left + right)]
+        return score(labels[0]) + score(labels[1]) - score(labels[2])
+
+    divisions = [(name, range(cut)) for name in ("children", "hh_size") for cut in range(11)]
+    divisions += [("livelihood", levels) for size in (1, 2) for levels in combinations("abcd", size)]
+    reaching = {node_id: [p for p in people if node_id in path_to(model.walk(p)[0])] for node_id in model.nodes}
+    assert len(reaching) > 7
+    for node_id in filterfalse(model.is_leaf, model.nodes):
+        here = reaching[node_id]
+        best = max(
+            gain([p for p in here if p[name] in left], [p for p in here if p[name] not in (None, *left)])
+            for name, left in divisions
+        )
+        assert gain(reaching[2 * node_id], reaching[2 * node_id + 1]) == pytest.approx(best)
+
+
 def test_deeper_trees_cross_validate_better(spark, sample_dir):
     found = rows_of(queries.cross_validate_tree_depth(spark, sample_dir))
     sizes = Counter((row["strata"], key % 3) for key, row in in_strata(sample_dir).items() if row["known_segment"])
