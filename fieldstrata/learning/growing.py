@@ -7,7 +7,7 @@ the winning split of each node leaves the executors.
 """
 
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -34,7 +34,7 @@ _TREE_ROWS = pa.schema(
     {
         "tree_no": pa.int32(),
         "part": pa.int32(),
-        "slots": pa.list_(pa.int32()),
+        "open_slots_at": pa.list_(pa.list_(pa.int32())),
         "slot_at": pa.list_(pa.int32()),
         "sides_at": pa.list_(pa.list_(pa.int32())),
         "class_at": pa.list_(pa.int32()),
@@ -136,14 +136,18 @@ class TrainingData:
             return [int(number >= best.left_bins.bit_length()) for number in bins]
         return [int(not best.left_bins & 2**number) if best.seen_bins & 2**number else None for number in bins]
 
-    def _walk(self, trees: Sequence[Tree], steps: int) -> DataFrame:
-        """Each row once per tree that takes its part, with the ``node`` that it reaches."""
+    def _walk(self, trees: Sequence[Tree], steps: int, open_nodes: Container[int] = ()) -> DataFrame:
+        """Each row once per tree that takes its part, with the ``node`` that it reaches.
+
+        The trees come as arrays by node number. ``open_slots_at`` lists what may still be asked at a node.
+        """
         table = []
         for tree_no, tree in enumerate(trees):
             nodes = range(max(tree.counts, default=0) + 1)
             allowed = self.binning.variables if tree.variables is None else tree.variables
+            slots = [self.binning.variables.index(variable) for variable in allowed]
             shape = {
-                "slots": [self.binning.variables.index(variable) for variable in allowed],
+                "open_slots_at": [slots if node in open_nodes else None for node in nodes],
                 "slot_at": [tree.splits[node].slot if node in tree.splits else None for node in nodes],
                 "sides_at": [tree.splits[node].sides if node in tree.splits else None for node in nodes],
                 "class_at": [counts.index(max(counts)) if counts else None for counts in map(tree.counts.get, nodes)],
@@ -157,12 +161,11 @@ class TrainingData:
         return walking
 
     def _best_splits(self, trees: Sequence[Tree], level: int, steps: int) -> list[Row]:
-        """Every level takes the same number of ``steps``, so that Spark can reuse its generated code."""
+        """All levels take the same ``steps`` and differ only in data, so Spark reuses its generated code."""
         classes = range(len(self.classes))
         histogram = (
-            self._walk(trees, steps)
-            .where(F.col("node") >= 2**level)
-            .selectExpr("tree_no", "node", "class_no", "bins", "explode(slots) AS slot")
+            self._walk(trees, steps, range(2**level, 2 ** (level + 1)))
+            .selectExpr("tree_no", "node", "class_no", "bins", "explode(open_slots_at[node]) AS slot")
             .groupBy("tree_no", "node", "slot", F.expr("bins[slot] AS bin"))
             .agg(F.expr(f"array({', '.join(f'count_if(class_no = {k})' for k in classes)}) AS counts"))
             .where("bin IS NOT NULL")

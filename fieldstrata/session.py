@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run the same stages many times over, and each restart of a stream would get a class loader of
+    # its own. With these two, generated code is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from fieldstrata.plans.catalog import all_queries
 from fieldstrata.plans.statements import statements
 from fieldstrata.session import start_session
 from tests.awkward import awkward_tables
@@ -13,6 +15,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -39,6 +42,26 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def query_runs(spark, request):
+    """Runs the queries that the selected tests check. Each keeps about one core busy, so they run together."""
+    cases = [test.callspec.params for test in request.session.items if "found" in test.fixturenames]
+    wanted = dict.fromkeys((case["query"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in cases)
+    queries = all_queries()
+
+    def run(query: str, folder: str):
+        return queries[query](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in wanted}
+
+
+@pytest.fixture
+def found(query_runs, query, data_dir):
+    """The rows of the query that a test names with ``checks``."""
+    return query_runs[query, data_dir].result().to_pylist()
+
+
 @pytest.fixture
 def versions(data_dir):
     return usable_versions(data_dir, statements()["scan_model_versions"])

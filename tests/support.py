@@ -9,8 +9,10 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldstrata.operators.forest import Forest
 from fieldstrata.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -72,6 +74,27 @@ def model_file(file_id: int, file_name: str, model, form_id: int = 1, version: s
     }
 
 
+def forest_of(spark: SparkSession, *models: dict) -> Forest:
+    """One single tree for each of the forms 1, 2 and so on."""
+    files = [model_file(form_id, "cart.json", model, form_id) for form_id, model in enumerate(models, start=1)]
+    return Forest.of_dataset(table(spark, "dataset_files", files))
+
+
+def staircase(depth: int, variable: str = "age") -> dict:
+    """A tree in which a value of n leaves to the left at depth n."""
+    nodes = [{"id": 2 ** (depth + 1) - 1, "var": "<leaf>", "counts": [57, 43]}]
+    for level in range(depth):
+        node_id = 2 ** (level + 1) - 1
+        nodes.append({"id": node_id, "var": variable, "ncat": -1, "index": level + 1, "counts": [1, 1]})
+        nodes.append({"id": 2 * node_id, "var": "<leaf>", "counts": [44, 56]})
+    return {"ylevels": ["a", "b"], "xlevels": {}, "csplit": [], "nodes": nodes}
+
+
+def checks(*queries: str):
+    """Run a test for each of these ready-made queries, whose rows it gets as ``found``."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -9,12 +9,11 @@ from fieldstrata.jobs import authoring, scoring
 from fieldstrata.operators.configuration import Configuration
 from fieldstrata.operators.options import hidden_questions
 from fieldstrata.operators.questionnaire import FormSettings
-from fieldstrata.plans.authoring.queries import build_form_diagram, build_questionnaire
+from fieldstrata.plans.authoring.queries import build_form_diagram
 from fieldstrata.plans.statements import statements
-from fieldstrata.plans.trees.queries import build_tree_diagram
 from fieldstrata.sources.tables import read_table
 from tests import plain
-from tests.support import assert_same_rows, model_file, numbered, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, checks, model_file, numbered, read_rows, rows_of, run_sql, write_tables
 
 ENGLISH, FRENCH = "label::English (en)", "label::French (fr)"
 
@@ -91,7 +90,8 @@ def in_order(run, name: str) -> list[dict]:
     return rows_of(run.read(name).orderBy("position"))
 
 
-def test_merged_trees_are_numbered_in_preorder(spark, data_dir, versions):
+@checks("build_tree_diagram")
+def test_merged_trees_are_numbered_in_preorder(versions, found):
     expected = []
     for version in versions:
         models = version["models"]
@@ -105,7 +105,6 @@ def test_merged_trees_are_numbered_in_preorder(spark, data_dir, versions):
                 | {"parent_position": order.index(parent) + 1 if position > 1 else None}
                 | {"depth": node_id.bit_length() + len(models) - 2}
             )
-    found = rows_of(build_tree_diagram(spark, data_dir))
     for row in found:
         label = row.pop("edge_label")
         assert (label is None) == (row["position"] == 1)
@@ -138,7 +137,8 @@ def test_the_form_diagram_counts_everyone_on_every_edge(spark, awkward_dir):
         assert node["node_id"] == 1 or drawn["edge_label"].endswith(f"({node['n_reached']})")
 
 
-def test_every_node_gets_its_field(spark, data_dir, current_models):
+@checks("build_questionnaire")
+def test_every_node_gets_its_field(spark, data_dir, current_models, found):
     def last_rows(name: str, *key: str) -> dict:
         rows = sorted(read_rows(data_dir, name), key=lambda row: row["row_id"])
         rows = [row for row in rows if row.get("sheet", "main") == "main" and None not in map(row.get, key)]
@@ -165,7 +165,6 @@ def test_every_node_gets_its_field(spark, data_dir, current_models):
                 | {"label": code if plain.is_missing(row.get("label_en")) else row["label_en"]}
                 | {"required": field_type in ("integer", "decimal", "select_one", "text")}
             )
-    found = rows_of(build_questionnaire(spark, data_dir))
     assert len({(row["form_id"], row["field_name"]) for row in found}) == len(found)
     for row in found:
         assert row.pop("field_name").rpartition("_")[0] == row["variable"]

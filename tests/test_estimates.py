@@ -6,14 +6,11 @@ from statistics import median
 
 from fieldstrata.operators import profiling
 from fieldstrata.operators.fieldwork import draw_one_in
-from fieldstrata.plans.fieldwork.queries import approx_frequent_answers, backcheck_sample
 from fieldstrata.plans.inputs import routed_respondents
-from fieldstrata.plans.segments.queries import approx_answer_quantiles
 from fieldstrata.plans.statements import statements
-from fieldstrata.plans.surveys.queries import approx_variable_cardinality
 from fieldstrata.variables import NUMERIC, SURVEY_VARIABLES
 from tests.plain import grouped, is_missing
-from tests.support import read_rows, rows_of, run_sql
+from tests.support import checks, read_rows, rows_of, run_sql
 
 
 def answers(rows: list[dict], variable: str) -> list:
@@ -24,23 +21,26 @@ def live_submissions(data_dir: str) -> list[dict]:
     return run_sql(statements()["stream_sync_submissions"], data_dir)
 
 
-def test_distinct_answers_are_estimated_within_five_percent(spark, data_dir):
+@checks("approx_variable_cardinality")
+def test_distinct_answers_are_estimated_within_five_percent(data_dir, found):
     people = read_rows(data_dir, "respondents")
     forms = grouped(people, "form_id") | {(None,): people}
-    found = grouped(rows_of(approx_variable_cardinality(spark, data_dir)), "form_id", "variable")
-    assert found.keys() == {(*form, variable) for form in forms for variable in SURVEY_VARIABLES}
-    for (form_id, variable), [row] in found.items():
+    reported = grouped(found, "form_id", "variable")
+    assert reported.keys() == {(*form, variable) for form in forms for variable in SURVEY_VARIABLES}
+    for (form_id, variable), [row] in reported.items():
         given = answers(forms[form_id,], variable)
         assert row["n_answered"] == len(given)
         assert abs(row["approx_distinct"] - len(set(given))) <= (max(2, 0.05 * len(set(given))) if given else 0)
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
+@checks("approx_answer_quantiles")
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, found):
     people = rows_of(routed_respondents(spark, data_dir).fillna({"segment": "unassigned"}))
-    estimates = rows_of(approx_answer_quantiles(spark, data_dir).orderBy("percent"))
-    segments, found = grouped(people, "form_id", "segment"), grouped(estimates, "form_id", "segment", "variable")
-    assert found.keys() == {(*key, name) for key, rows in segments.items() for name in NUMERIC if answers(rows, name)}
-    for (*key, variable), rows in found.items():
+    estimates = sorted(found, key=lambda row: row["percent"])
+    segments, reported = grouped(people, "form_id", "segment"), grouped(estimates, "form_id", "segment", "variable")
+    answered = {(*key, name) for key, rows in segments.items() for name in NUMERIC if answers(rows, name)}
+    assert reported.keys() == answered
+    for (*key, variable), rows in reported.items():
         given = answers(segments[tuple(key)], variable)
         assert [row["percent"] for row in rows] == [1, 25, 50, 75, 99]
         assert [row["estimate"] for row in rows] == sorted(row["estimate"] for row in rows)
@@ -50,13 +50,14 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
             assert sum(value <= row["estimate"] for value in given) >= (row["percent"] / 100 - 0.005) * len(given) - 1
 
 
-def test_frequent_answers_are_found_and_rare_ones_are_not(spark, data_dir):
-    found = grouped(rows_of(approx_frequent_answers(spark, data_dir)), "form_id")
+@checks("approx_frequent_answers")
+def test_frequent_answers_are_found_and_rare_ones_are_not(data_dir, found):
+    reported = grouped(found, "form_id")
     for form, rows in grouped(live_submissions(data_dir), "form_id").items():
         counts = Counter(answers(rows, "occupation"))
         frequent = {text for text, n in counts.items() if 100 * n >= counts.total()}
-        assert frequent <= {row["answer"] for row in found[form]}
-        for row in found[form]:
+        assert frequent <= {row["answer"] for row in reported[form]}
+        for row in reported[form]:
             assert row["n_answered"] == counts.total() <= 200 * counts[row["answer"]]
             assert abs(row["approx_count"] - counts[row["answer"]]) <= 0.005 * counts.total()
 
@@ -70,9 +71,10 @@ def test_sketches_hold_their_bounds_on_a_tail_far_longer_than_they_are(spark):
         assert math.isclose(row["approx_distinct"], 295_802, rel_tol=0.05)
 
 
-def test_a_twentieth_of_each_enumerators_submissions_is_drawn(spark, data_dir):
+@checks("backcheck_sample")
+def test_a_twentieth_of_each_enumerators_submissions_is_drawn(data_dir, found):
     groups = grouped(live_submissions(data_dir), "form_id", "created_by")
-    drawn = grouped(rows_of(backcheck_sample(spark, data_dir)), "form_id", "created_by")
+    drawn = grouped(found, "form_id", "created_by")
     assert drawn.keys() == groups.keys()
     for key, rows in drawn.items():
         members = {(row["id"], row["updated_at"]) for row in groups[key]}

@@ -4,13 +4,11 @@ from collections import Counter
 from datetime import datetime
 
 from fieldstrata.jobs.export_sync import sync_exports
-from fieldstrata.plans.exports import queries
-from fieldstrata.plans.streams.queries import stream_csv_exports
 from fieldstrata.sources.csv_export import read_export
 from fieldstrata.sources.synced_table import SyncedTable
 from fieldstrata.sources.tables import STANDARD_COLUMNS
 from tests import plain
-from tests.support import assert_same_rows, read_rows, rows_of, table
+from tests.support import assert_same_rows, checks, read_rows, rows_of, table
 
 
 def parsed_files(data_dir):
@@ -19,7 +17,8 @@ def parsed_files(data_dir):
             yield file, lines[0], lines[1:]
 
 
-def test_cells_keep_their_own_files_header(spark, data_dir):
+@checks("scan_csv_exports")
+def test_cells_keep_their_own_files_header(data_dir, found):
     expected = [
         {name: file[name] for name in ("file_id", "form_id")}
         | {"record_no": record_no, "column_no": column_no, "header": header[column_no - 1], "cell": cell}
@@ -28,10 +27,11 @@ def test_cells_keep_their_own_files_header(spark, data_dir):
         for column_no, cell in enumerate(record, start=1)
         if cell and len(record) == len(header)
     ]
-    assert_same_rows(rows_of(queries.scan_csv_exports(spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
-def test_headers_are_slugified_and_clashes_counted(spark, data_dir):
+@checks("slugify_headers")
+def test_headers_are_slugified_and_clashes_counted(data_dir, found):
     files, clashes = Counter(), Counter()
     for _, header, _ in parsed_files(data_dir):
         uses = Counter(map(plain.slug, header))
@@ -40,10 +40,11 @@ def test_headers_are_slugified_and_clashes_counted(spark, data_dir):
     expected = [
         {"header": name, "slug": plain.slug(name), "n_files": files[name], "n_clashes": clashes[name]} for name in files
     ]
-    assert_same_rows(rows_of(queries.slugify_headers(spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
-def test_layouts_are_stacked_by_name(spark, data_dir):
+@checks("stack_export_layouts")
+def test_layouts_are_stacked_by_name(data_dir, found):
     stacked = []
     for file, header, records in parsed_files(data_dir):
         slugs = list(map(plain.slug, header))
@@ -59,10 +60,11 @@ def test_layouts_are_stacked_by_name(spark, data_dir):
                 | {"n_filled": sum(bool(record["cells"][name]) for record in supplying)}
                 | {"first_fetched_at": min(times), "last_fetched_at": max(times)}
             )
-    assert_same_rows(rows_of(queries.stack_export_layouts(spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
-def test_records_are_cleaned_by_their_forms_definition(spark, data_dir):
+@checks("clean_csv_exports")
+def test_records_are_cleaned_by_their_forms_definition(data_dir, found):
     expected = [
         {"file_id": file["file_id"], "form_id": file["form_id"], "record_no": record["record_no"], "id": record["id"]}
         | {"updated_at": record["at"], "column_name": name, "cell": cell}
@@ -71,10 +73,11 @@ def test_records_are_cleaned_by_their_forms_definition(spark, data_dir):
         for name, cell in record["answers"].items()
         if cell
     ]
-    assert_same_rows(rows_of(queries.clean_csv_exports(spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
-def test_syncing_equals_applying_the_records_one_by_one(spark, data_dir):
+@checks("sync_csv_exports")
+def test_syncing_equals_applying_the_records_one_by_one(data_dir, found):
     answers, times = {}, {}
     for file in sorted(plain.cleaned_exports(data_dir), key=lambda file: (file["fetched_at"], file["file_id"])):
         for record in file["accepted"]:
@@ -87,10 +90,11 @@ def test_syncing_equals_applying_the_records_one_by_one(spark, data_dir):
         for name, cell in cells.items()
         if cell
     ]
-    assert_same_rows(rows_of(queries.sync_csv_exports(spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
-def test_the_streams_ledger_accounts_for_every_file_and_record(spark, data_dir):
+@checks("stream_csv_exports")
+def test_the_streams_ledger_accounts_for_every_file_and_record(data_dir, found):
     expected = []
     for file in plain.cleaned_exports(data_dir):
         n_judged = file["n_records"] - file["n_ragged"] if file["outcome"] == "accepted" else 0
@@ -99,7 +103,7 @@ def test_the_streams_ledger_accounts_for_every_file_and_record(spark, data_dir):
             | {"n_accepted": len(file["accepted"]), "n_invalid": n_judged - len(file["accepted"])}
             | {"max_updated_at": max((record["at"] for record in file["accepted"]), default=None)}
         )
-    assert_same_rows(rows_of(stream_csv_exports(spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
 def test_a_new_question_widens_the_table_and_rejections_keep_their_reasons(spark, tmp_path):

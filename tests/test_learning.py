@@ -21,7 +21,10 @@ from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.tables import read_table
 from fieldstrata.variables import NUMERIC, STRATA
 from tests.plain import Model, grouped, is_missing, path_to
-from tests.support import assert_same_rows, model_file, numbered, read_rows, rows_of, table, write_tables
+from tests.support import assert_same_rows, checks, model_file, numbered, read_rows, rows_of, table, write_tables
+
+# The awkward tables' labels are random, so there is nothing to learn from them.
+on_the_sample = pytest.mark.parametrize("data_dir", ["sample"], indirect=True)
 
 
 def accuracy(rows: list[dict]) -> float:
@@ -47,7 +50,8 @@ def people_with_a_simple_rule(n: int = 1_500) -> list[dict]:
     return numbered("respondent_id", people)
 
 
-def test_pruning_finds_the_fewest_errors(spark, data_dir, current_models):
+@checks("prune_trees")
+def test_pruning_finds_the_fewest_errors(spark, data_dir, current_models, found):
     labelled = rows_of(routed_respondents(spark, data_dir).where("known_segment IS NOT NULL"))
     expected = []
 
@@ -66,7 +70,7 @@ def test_pruning_finds_the_fewest_errors(spark, data_dir, current_models):
     by_tree = grouped(labelled, "form_id", "tree")
     for (form_id, role), model in current_models.items():
         expected += visit(model, {"form_id": form_id, "tree": role}, 1, by_tree[form_id, role])
-    assert_same_rows(rows_of(queries.prune_trees(spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
 def test_revised_trees_can_be_read_like_any_others(spark, awkward_dir, tmp_path):
@@ -93,9 +97,10 @@ def test_revised_trees_can_be_read_like_any_others(spark, awkward_dir, tmp_path)
     assert refitted == before
 
 
-def test_the_best_cut_of_each_leaf_equals_trying_them_all(spark, data_dir):
+@checks("best_leaf_splits")
+def test_the_best_cut_of_each_leaf_equals_trying_them_all(spark, data_dir, found):
     at_leaves = rows_of(routed_respondents(spark, data_dir).where("status = 'leaf' AND known_segment IS NOT NULL"))
-    found = grouped(rows_of(queries.best_leaf_splits(spark, data_dir)), *NODE, "variable")
+    reported = grouped(found, *NODE, "variable")
     for leaf, people in grouped(at_leaves, *NODE).items():
         for variable in NUMERIC:
             given = [(row[variable], row["known_segment"]) for row in people if not is_missing(row[variable])]
@@ -104,10 +109,10 @@ def test_the_best_cut_of_each_leaf_equals_trying_them_all(spark, data_dir):
                 below = Counter(label for value, label in given if value < cut)
                 purities[cut] = (score(below) + score(everyone - below)) / len(given)
             if purities:
-                [row] = found.pop((*leaf, variable))
+                [row] = reported.pop((*leaf, variable))
                 assert row["n"] == len(given) and math.isclose(row["purity_before"], score(everyone) / len(given))
                 assert row["purity_after"] == pytest.approx(max(purities.values())) == purities[row["cut"]]
-    assert not found
+    assert not reported
 
 
 def test_trained_trees_are_accurate_on_held_out_people_and_score_as_written(spark, sample_dir, tmp_path):
@@ -167,8 +172,9 @@ def test_every_split_is_the_best_of_all_possible_ones(spark):
         assert gain(reaching[2 * node_id], reaching[2 * node_id + 1]) == pytest.approx(best)
 
 
-def test_deeper_trees_cross_validate_better(spark, sample_dir):
-    found = rows_of(queries.cross_validate_tree_depth(spark, sample_dir))
+@on_the_sample
+@checks("cross_validate_tree_depth")
+def test_deeper_trees_cross_validate_better(sample_dir, found):
     sizes = Counter((row["strata"], key % 3) for key, row in in_strata(sample_dir).items() if row["known_segment"])
     assert len(found) == 18
     for row in found:
@@ -187,22 +193,34 @@ def test_the_short_questionnaire_keeps_just_the_questions_that_matter(spark):
     assert (chosen["accuracy_lost"], chosen["held_out_accuracy"]) == (0, 1)
 
 
-def test_the_full_classifier_is_accurate_on_held_out_people(spark, sample_dir):
-    found = rows_of(queries.benchmark_full_classifier(spark, sample_dir))
+@on_the_sample
+@checks("select_short_questionnaire")
+def test_the_short_questionnaire_holds_up_on_held_out_people(found):
+    [chosen] = [trial for trial in found if trial["is_chosen"]]
+    full = max(found, key=lambda trial: trial["n_questions"])
+    assert chosen["n_questions"] < full["n_questions"] == 10 and chosen["accuracy_lost"] <= 0.02
+    assert all(trial["accuracy_lost"] > 0.02 for trial in found if trial["n_questions"] < chosen["n_questions"])
+    assert chosen["held_out_accuracy"] >= full["held_out_accuracy"] - 0.04
+
+
+@on_the_sample
+@checks("benchmark_full_classifier")
+def test_the_full_classifier_is_accurate_on_held_out_people(spark, sample_dir, found):
     by_trees = dict(routed_respondents(spark, sample_dir).select("respondent_id", "segment").collect())
     assert all(row["tree_segment"] == by_trees[row["respondent_id"]] for row in found)
     assert all(accuracy(rows) >= 0.9 for rows in grouped(found, "strata").values())
 
 
-def test_the_full_classifier_has_an_answer_for_everyone(spark, awkward_dir):
-    found = rows_of(queries.benchmark_full_classifier(spark, awkward_dir))
+@checks("benchmark_full_classifier")
+def test_the_full_classifier_has_an_answer_for_everyone(data_dir, found):
     seen = {row["known_segment"] for row in found if not row["held_out"]} - {None}
-    assert sorted(row["respondent_id"] for row in found) == sorted(in_strata(awkward_dir))
+    assert sorted(row["respondent_id"] for row in found) == sorted(in_strata(data_dir))
     assert all(row["predicted"] in seen and 0 < row["probability"] <= 1 for row in found)
 
 
-def test_discovered_classes_are_numbered_by_size_and_recover_known_segments(spark, data_dir):
-    people, found = in_strata(data_dir), rows_of(queries.discover_segments(spark, data_dir))
+@checks("discover_segments")
+def test_discovered_classes_are_numbered_by_size_and_recover_known_segments(data_dir, found):
+    people = in_strata(data_dir)
     assert sorted(row["respondent_id"] for row in found) == sorted(people)
     for members in grouped(found, "strata").values():
         classes = [[row for row in members if row["class_no"] == number] for number in range(1, 5)]
@@ -216,9 +234,9 @@ def test_discovered_classes_are_numbered_by_size_and_recover_known_segments(spar
             assert sizes[-1] >= 0.03 * len(members)
 
 
-def test_stand_ins_bring_everyone_with_a_tree_to_a_leaf_below_their_stop(spark, data_dir, current_models):
+@checks("surrogate_split_typing")
+def test_stand_ins_bring_everyone_with_a_tree_to_a_leaf_below_their_stop(spark, data_dir, current_models, found):
     plain = {row["respondent_id"]: row for row in rows_of(routed_respondents(spark, data_dir))}
-    found = rows_of(queries.surrogate_split_typing(spark, data_dir))
     assert sorted(row["respondent_id"] for row in found) == sorted(plain)
     for row in found:
         stop = plain[row["respondent_id"]]

@@ -12,22 +12,7 @@ from fieldstrata.operators.versions import dataset_versions, require_version, un
 from fieldstrata.sources.tables import read_table
 from tests.awkward import random_respondent, random_tree
 from tests.plain import Model
-from tests.support import model_file, numbered, plan_of, rows_of, table
-
-
-def forest_of(spark, *models: dict) -> Forest:
-    files = [model_file(form_id, "cart.json", model, form_id) for form_id, model in enumerate(models, start=1)]
-    return Forest.of_dataset(table(spark, "dataset_files", files))
-
-
-def staircase(depth: int, variable: str = "age") -> dict:
-    """A tree in which a value of n leaves to the left at depth n."""
-    nodes = [{"id": 2 ** (depth + 1) - 1, "var": "<leaf>", "counts": [57, 43]}]
-    for level in range(depth):
-        node_id = 2 ** (level + 1) - 1
-        nodes.append({"id": node_id, "var": variable, "ncat": -1, "index": level + 1, "counts": [1, 1]})
-        nodes.append({"id": 2 * node_id, "var": "<leaf>", "counts": [44, 56]})
-    return {"ylevels": ["a", "b"], "xlevels": {}, "csplit": [], "nodes": nodes}
+from tests.support import forest_of, model_file, numbered, plan_of, rows_of, staircase, table
 
 
 def test_random_trees_route_like_a_plain_walk(spark):

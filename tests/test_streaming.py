@@ -11,8 +11,7 @@ from fieldstrata.operators.keyed import latest
 from fieldstrata.sources.store import TableStore
 from fieldstrata.streaming import submissions
 from fieldstrata.streaming.batches import MergedTable, read_inbox
-from tests.support import arrow_table, change, rows_of
-from tests.test_routing import forest_of, staircase
+from tests.support import arrow_table, change, forest_of, rows_of, staircase
 
 
 @pytest.fixture
