@@ -26,6 +26,7 @@ GROUP_DEFAULT_LABEL = "Typing"
 # Added to the label of a low-confidence segment, in any language.
 UNSURE_MARK = " (?)"
 
+ANSWERED_TYPES = (*REQUIRED_TYPES, "select_multiple")
 LEAF_VARIABLE = "segment_note"
 LOCATION_FIELD = f"{LOCATION}_m0"
 
@@ -48,14 +49,17 @@ def _labels(fallback: Column | str) -> Column:
 
 
 def _field_name(variable: str, node_id: str) -> str:
+    """SQL for the name of a variable's copy at a node, such as ``age_r12`` in the rural tree."""
     return f"concat({variable}, '_', left(tree, 1), {node_id})"
 
 
 def _first_asked(variable: str) -> str:
+    """SQL for the shallowest node on the path that splits on a variable."""
     return f"get(filter(path, earlier -> earlier.variable = {variable}), 0).node_id"
 
 
 def _any_selected(field: str, levels: str) -> str:
+    """SQL for the XLSForm condition that a field holds one of some levels."""
     literal = """IF(contains(level, "'"), concat('"', level, '"'), concat("'", level, "'"))"""
     tests = f"transform({levels}, level -> concat('selected($', '{{', {field}, '}}, ', {literal}, ')'))"
     return f"IF(size({levels}) = 0, 'false()', concat('(', array_join({tests}, ' or '), ')'))"
@@ -111,6 +115,7 @@ def node_fields(forest: Forest, config: Configuration, settings: FormSettings =
         _relevance(settings.merge_duplicate_questions).alias("relevant"),
         _labels("subject"),
         "is_leaf",
+        "cut",
         "constant",
         "dead_end_choices",
         (F.expr("100 * top_count") < F.col("n_train") * settings.low_confidence_threshold).alias("is_unsure"),
@@ -145,9 +150,10 @@ def form_overview(forest: Forest, config: Configuration) -> DataFrame:
     return forms.withColumn("settings", F.expr("coalesce(settings, map())"))
 
 
-def _row_type(field_type: str, list_name: str) -> str:
-    """Select questions name their choice list. A question without a configured type is asked as text."""
-    return f"IF(startswith({field_type}, 'select'), concat({field_type}, ' ', {list_name}), nvl({field_type}, 'text'))"
+def _row_type(field_type: str, list_name: str, fallback: str = "'text'") -> str:
+    """SQL for how a question is asked. ``fallback`` serves where its configured type takes no answer."""
+    asked_as = f"IF({field_type} IN {ANSWERED_TYPES}, {field_type}, {fallback})"
+    return f"IF(startswith({asked_as}, 'select'), concat({asked_as}, ' ', {list_name}), {asked_as})"
 
 
 def _screened_location(settings: FormSettings) -> Column:
@@ -189,10 +195,11 @@ def _location_rows(forms: DataFrame, config: Configuration, settings: FormSettin
 def _node_rows(fields: DataFrame, config: Configuration) -> DataFrame:
     """The question asked at each node, and the note shown where the interview ends there."""
     order = preorder_key("node_id")
+    asked_as = _row_type("field_type", "field_name", fallback="IF(cut IS NULL, 'select_one', 'decimal')")
     questions = fields.where("NOT is_leaf AND same_as_node IS NULL").select(
         "form_id",
         F.concat("tree", order).alias("order"),
-        F.expr(_row_type("field_type", "field_name")).alias("type"),
+        F.expr(f"IF(constant IS NULL, {asked_as}, 'calculate') AS type"),
         F.col("field_name").alias("name"),
         "labels",
         "required",

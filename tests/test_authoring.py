@@ -172,6 +172,28 @@ def test_every_node_gets_its_field(spark, data_dir, current_models, found):
     assert_same_rows(found, expected)
 
 
+@checks("build_questionnaire")
+def test_the_fields_shown_to_a_person_are_those_on_their_path(data_dir, current_models, found):
+    def holds(test: str, person: dict) -> bool:
+        if comparison := re.fullmatch(r"\$\{(\w+)_\w+\} (<|>=) (\S+)", test):
+            answer = person[comparison[1]]
+            return not plain.is_missing(answer) and (answer < float(comparison[3])) == (comparison[2] == "<")
+        options = re.findall(r"""selected\(\$\{(\w+)_\w+\}, (['"])(.*?)\2\)""", test)
+        return any(person[name] == level for name, _, level in options)
+
+    fields = plain.grouped(found, "form_id")
+    for person in read_rows(data_dir, "respondents"):
+        person |= {"location": person["strata"], "has_phone": {True: "true", False: "false"}.get(person["has_phone"])}
+        shown = {
+            (field["tree"], field["node_id"])
+            for field in fields[person["form_id"],]
+            if not field["relevant"] or all(holds(test, person) for test in field["relevant"].split(" and "))
+        }
+        models = {role: current_models.get((person["form_id"], role)) for role in ("single", person["strata"])}
+        paths = {role: plain.path_to(model.walk(person)[0]) for role, model in models.items() if model}
+        assert shown == {(role, node_id) for role in paths for node_id in paths[role]}
+
+
 def test_the_default_questionnaire(inputs, tmp_path):
     run = authoring.write_questionnaire(*inputs, str(tmp_path), "2.0")
     assert re.fullmatch(r".*/2\.0/\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d", run.root)
