@@ -19,7 +19,7 @@ from fieldstrata.session import start_session
 from fieldstrata.sources.database import URL_SETTING, DatabaseTable
 from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.synced_table import DEFAULT_TABLE, SyncedTable
-from fieldstrata.sources.tables import read_table
+from fieldstrata.sources.tables import STANDARD_COLUMNS, read_table
 from fieldstrata.streaming import exports, interviews, submissions
 from fieldstrata.streaming.batches import read_inbox
 
@@ -57,7 +57,7 @@ def _sync(spark: SparkSession, given: Arguments) -> object:
         run = partial(sync.sync_submissions, warehouse=given.output, forms=given.forms, table=given.table)
 
     if not given.server:
-        log = sync.of_forms(read_table(spark, given.data, "submissions"), given.forms)
+        log = sync.of_forms(read_table(spark, given.data, "submissions", required=STANDARD_COLUMNS), given.forms)
     elif given.forms:
         access = {"transport": "url", "token": spark.conf.get(TOKEN_SETTING, None)}
         log = remote_sync.download_changes(spark, given.server, given.forms, None if given.force else synced, **access)

@@ -8,7 +8,7 @@ from fieldstrata.operators.changes import CLEANED_COLUMNS, SUBMISSION
 from fieldstrata.sources.files import work_folder
 from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.synced_table import REJECTED
-from fieldstrata.sources.tables import read_table
+from fieldstrata.sources.tables import STANDARD_COLUMNS, read_table
 
 
 def _valid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field at fault, after storing accepted and quarantined rows apart."""
     store = TableStore(spark, work_folder(spark, "quarantine"))
-    maintenance.quarantine(read_table(spark, data_dir, "submissions"), store)
+    maintenance.quarantine(read_table(spark, data_dir, "submissions", required=STANDARD_COLUMNS), store)
     faults = store.read(REJECTED).selectExpr("seq", "form_id", "inline(faults)")
     return faults.select("seq", "column_name", "form_id", "reason", "raw_value")
 

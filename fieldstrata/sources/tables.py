@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The columns that the collection server puts in every export, as slugs.
@@ -58,6 +60,12 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema.
+
+    A declared column that the files lack reads as null, unless it is ``required``.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if required and (lacking := sorted(set(required) - set(spark.read.parquet(path).columns))):
+        raise ValueError(f"{path} lacks the columns {lacking}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

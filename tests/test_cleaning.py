@@ -5,6 +5,7 @@ import pytest
 
 from fieldstrata.operators import changes, cleaning
 from fieldstrata.plans.statements import statements
+from fieldstrata.plans.submissions.queries import quarantine_submissions
 from fieldstrata.sources.tables import read_table
 from tests.support import assert_same_rows, change, rows_of, run_sql, table
 
@@ -50,6 +51,12 @@ def test_a_lacking_standard_column_is_refused(spark, step):
         step(one_row(spark, EXPORTED_ROW).drop("Altitude"))
 
 
+def test_a_standard_column_that_the_files_lack_is_not_taken_for_nulls(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "submissions").drop("altitude").write.parquet(f"{tmp_path}/submissions.parquet")
+    with pytest.raises(ValueError, match="altitude"):
+        quarantine_submissions(spark, str(tmp_path))
+
+
 def test_rejected_rows_name_every_fault(spark):
     [row] = rows_of(cleaning.rejected(one_row(spark, EXPORTED_ROW | {"ID du formulaire": None, "Latitude": "1,5"})))
     assert [tuple(fault.values()) for fault in row["faults"]] == [
