@@ -12,7 +12,7 @@ from fieldstrata.operators.versions import readable_models
 from fieldstrata.sources.files import unique_name
 from fieldstrata.sources.model_files import as_dataset_files, read_model_folder
 from fieldstrata.sources.store import TableStore
-from fieldstrata.variables import CATEGORICAL, NUMERIC
+from fieldstrata.variables import SURVEY_VARIABLES
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def train_classifier(respondents: DataFrame, forest: Forest, store: TableStore)
 
 def discover_segments(respondents: DataFrame, store: TableStore, n_classes: int = 4) -> None:
     """Publish each respondent's newly found class as ``members``, and the classes' ``profiles``."""
-    answers = respondents.select("respondent_id", "strata", *NUMERIC, *CATEGORICAL)
+    answers = respondents.select("respondent_id", "strata", *SURVEY_VARIABLES)
     members = store.replace("members", discovery.discover_classes(answers, n_classes))
     store.replace("profiles", discovery.class_profiles(members))
     store.publish(n_classes=n_classes)

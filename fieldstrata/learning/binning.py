@@ -1,32 +1,28 @@
-"""Reducing answers to a few numbered bins, so that learning needs only counts of bounded size."""
+"""Reducing numbers to a few bins, and finding the best way to divide a variable's bins or levels in two."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.evaluation_order import once
-from fieldstrata.functions.names import text_array
-from fieldstrata.functions.values import level_of, number_of
-from fieldstrata.variables import CATEGORICAL, NUMERIC
-
-# A set of bins is held in the bits of a bigint.
-MAX_SPLIT_BINS = 63
+from fieldstrata.functions.values import level_of, number_of, selected_codes
+from fieldstrata.variables import CATEGORICAL, MULTIPLE_CHOICE, NUMERIC
 
 
 @dataclass(frozen=True)
 class Binning:
-    """Quantile ``cuts`` per numeric variable and the most frequent ``levels`` per categorical one.
+    """Quantile ``cuts`` per numeric variable. The ``categorical`` variables keep every one of their levels.
 
     Bin b of a numeric variable holds ``cuts[b - 1] <= x < cuts[b]``. Quantiles make the bins indifferent to
-    outliers and to codes such as 999. Missing answers and levels too rare to be listed have no bin.
+    outliers and to codes such as 999. Only missing answers have neither a bin nor a level.
     """
 
     cuts: dict[str, list[float]]
-    levels: dict[str, list[str]]
+    categorical: list[str]
 
     @classmethod
     def fit(
@@ -36,31 +32,21 @@ class Binning:
         numeric: Sequence[str] = NUMERIC,
         categorical: Sequence[str] = CATEGORICAL,
     ) -> "Binning":
-        """Find the bins of all variables in one pass, with one sketch for each."""
-        answers = people.select(
-            *(number_of(people, name).alias(name) for name in numeric),
-            *(level_of(people, name).alias(name) for name in categorical),
-        )
+        """Find the bins of all numeric variables in one pass, with one sketch for each."""
+        answers = people.select(*(number_of(people, name).alias(name) for name in numeric))
         shares = ", ".join(f"{step / n_bins}D" for step in range(1, n_bins))
-        sketches = answers.selectExpr(
-            *(f"percentile_approx({name}, array({shares}), {20 * n_bins}) AS {name}" for name in numeric),
-            *(f"approx_top_k({name}, {n_bins}).item AS {name}" for name in categorical),
-        ).first()
-        return cls(
-            {name: sorted(set(filter(math.isfinite, sketches[name] or []))) or [0.0] for name in numeric},
-            {name: sorted(level for level in sketches[name] if level is not None) for name in categorical},
-        )
+        quantiles = (f"percentile_approx({name}, array({shares}), {20 * n_bins}) AS {name}" for name in numeric)
+        sketches = answers.selectExpr(*quantiles).first()
+        cuts = {name: sorted(set(filter(math.isfinite, sketches[name] or []))) or [0.0] for name in numeric}
+        return cls(cuts, list(categorical))
 
     @property
     def variables(self) -> list[str]:
         """The variables in the order of their slots: numeric first."""
-        return [*self.cuts, *self.levels]
-
-    def n_bins(self, variable: str) -> int:
-        return len(self.cuts[variable]) + 1 if variable in self.cuts else len(self.levels[variable])
+        return [*self.cuts, *self.categorical]
 
     def with_bins(self, people: DataFrame) -> DataFrame:
-        """Add ``bins``, an array with one slot per variable."""
+        """Add the arrays ``bins`` of the numeric answers and ``levels`` of the categorical ones."""
         # Adding zero turns -0.0 into 0.0; the bucketizer would otherwise put it below a cut at zero.
         numbers = {f"_number_{name}": number_of(people, name) + 0.0 for name in self.cuts}
         buckets = [f"_bucket_{name}" for name in self.cuts]
@@ -69,41 +55,78 @@ class Binning:
             inputCols=list(numbers),
             outputCols=buckets,
         )
-        places = [
-            F.expr(f"nullif(array_position({text_array(levels)}, string({name})), 0) - 1")
-            for name, levels in self.levels.items()
-        ]
-        bins = F.array(*buckets, *places).cast("array<int>")
-        return bucketizer.transform(people.withColumns(numbers)).select(*people.columns, once(bins).alias("bins"))
+        bins = once(F.array(*buckets).cast("array<int>")).alias("bins")
+        levels = F.array(*(level_of(people, name) for name in self.categorical)).cast("array<string>").alias("levels")
+        return bucketizer.transform(people.withColumns(numbers)).select(*people.columns, bins, levels)
+
+    def answer_in(self, slot: str) -> tuple[str, str]:
+        """SQL for the bin and for the level in a slot. At least one of them is null."""
+        return f"get(bins, {slot})", f"get(levels, {slot} - {len(self.cuts)})"
+
+    def level_terms(self) -> Column:
+        """``variable=level`` for every categorical answer, and for each code of a multiple-choice one."""
 
+        def terms(place: int, name: str) -> Column:
+            level = F.col("levels")[place]
+            if name not in MULTIPLE_CHOICE:
+                return F.array(F.concat(F.lit(f"{name}="), level))
+            codes = selected_codes(F.coalesce(level, F.lit("")))
+            return F.transform(codes, lambda code: F.concat(F.lit(f"{name}="), code))
 
-def candidate_splits(histogram: DataFrame, group: Sequence[str], n_classes: int, binning: Binning) -> DataFrame:
-    """Every way to divide a variable's bins in two that is worth trying.
+        return F.array_compact(F.concat(*(terms(*variable) for variable in enumerate(self.categorical))))
 
-    ``histogram`` has one row per group, ``slot`` and ``bin``, with an array of class ``counts``. Numeric
-    bins are divided in their own order. Levels are divided in the order of their share of each class in
-    turn, which for two classes is known to include the best division. Each candidate has the class counts
-    ``n_left`` and ``n_right``, and as bit masks its ``left_bins`` and all ``seen_bins``.
+
+def total(counts: str, term: str = "n") -> str:
+    """SQL for the sum of a ``term`` in n over an array of counts."""
+    return f"aggregate({counts}, 0D, (sum, n) -> sum + {term})"
+
+
+def best_divisions(
+    tally: DataFrame, group: Sequence[str], n_classes: int, merit: Callable[[str, str], str]
+) -> DataFrame:
+    """The best division of each variable's answers in two, for each order that is worth trying.
+
+    ``tally`` has one count ``n`` per group, ``slot``, ``bin`` or ``level``, and ``class_no``. Bins are divided in
+    their own order. Levels are divided in the order of their share of each class in turn (the ``ordering``),
+    which for two classes is known to include the best division. ``merit`` gives SQL for the worth of a division
+    from its arrays of class counts, null if it is not allowed. The result has that ``merit``, ``n_left`` and
+    ``n_right``, and either the ``last_bin`` on the left or the ``left_levels`` and ``right_levels``.
     """
-    if any(binning.n_bins(variable) > MAX_SPLIT_BINS for variable in binning.variables):
-        raise ValueError(f"splits can be searched among at most {MAX_SPLIT_BINS} bins")
-    counts = [f"counts[{k}]" for k in range(n_classes)]
-    is_numeric = f"slot < {len(binning.cuts)}"
-    in_order = f"PARTITION BY {', '.join(group)}, slot, ordering ORDER BY rank, bin ROWS BETWEEN UNBOUNDED PRECEDING"
-    so_far, overall = f"OVER ({in_order} AND CURRENT ROW)", f"OVER ({in_order} AND UNBOUNDED FOLLOWING)"
+    zeros = f"array_repeat(0L, {n_classes})"
+
+    def combined(left: str, sign: str, right: str) -> str:
+        return f"zip_with({left}, {right}, (a, b) -> a {sign} b)"
+
+    present = f"filter(sequence(0, {n_classes - 1}), k -> whole[k] > 0)"
+    orderings = f"slice({present}, 1, IF(unsorted[0].bin IS NULL AND size({present}) > 2, {n_classes}, 1))"
+    rank = f"nvl(cell.bin, cell.counts[ordering] / {total('cell.counts')})"
+    so_far = f"""named_struct(
+        'merit', double({merit("at.n_left", combined("whole", "-", "at.n_left"))}),
+        'n_cells', at.n_cells, 'n_left', at.n_left)"""
+    best = f"""aggregate(
+        slice(cells, 2, size(cells)),
+        named_struct('n_cells', 1, 'n_left', cells[0].counts,
+            'best', CAST(NULL AS struct<merit: double, n_cells: int, n_left: array<bigint>>)),
+        (at, cell) -> named_struct('n_cells', at.n_cells + 1, 'n_left', {combined("at.n_left", "+", "cell.counts")},
+            'best', greatest(at.best, {so_far})),
+        at -> at.best)"""
     return (
-        histogram.repartition(*group)
-        .selectExpr("*", f"explode(sequence(0, IF({is_numeric} OR {n_classes} = 2, 0, {n_classes - 1}))) ordering")
-        .selectExpr("*", f"IF({is_numeric}, bin, counts[ordering] / ({' + '.join(counts)})) AS rank")
+        tally.repartition(*group)
+        .groupBy(*group, "slot", "bin", "level")
+        .agg(F.expr("map_from_entries(collect_list(struct(class_no, n))) AS by_class"))
+        .selectExpr("*", f"transform({zeros}, (zero, k) -> nvl(by_class[k], zero)) AS counts")
+        .groupBy(*group, "slot")
+        .agg(F.expr("collect_list(struct(bin, level, counts)) AS unsorted"))
+        .withColumn("whole", F.expr(f"aggregate(unsorted.counts, {zeros}, (x, y) -> {combined('x', '+', 'y')})"))
+        .withColumn("ordering", F.explode(F.expr(orderings)))
+        .withColumn("cells", F.expr(f"sort_array(transform(unsorted, cell -> struct({rank} AS rank, cell))).cell"))
+        .select("*", F.inline_outer(F.array(F.expr(best))))
         .selectExpr(
-            *group,
-            "slot",
-            "ordering",
-            f"bit_or(shiftleft(1L, bin)) {so_far} AS left_bins",
-            f"bit_or(shiftleft(1L, bin)) {overall} AS seen_bins",
-            f"array({', '.join(f'sum({n}) {so_far}' for n in counts)}) AS n_left",
-            f"array({', '.join(f'sum({n}) {overall} - sum({n}) {so_far}' for n in counts)}) AS n_right",
+            *(*group, "slot", "ordering", "merit", "n_left"),
+            f"{combined('whole', '-', 'n_left')} AS n_right",
+            "cells[n_cells - 1].bin AS last_bin",
+            "array_compact(slice(cells.level, 1, n_cells)) AS left_levels",
+            "array_compact(slice(cells.level, n_cells + 1, size(cells))) AS right_levels",
         )
-        .where(f"left_bins != seen_bins AND ({is_numeric} OR n_left[ordering] + n_right[ordering] > 0)")
-        .drop("ordering")
+        .where("merit IS NOT NULL")
     )

@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.evaluation_order import once
 from fieldstrata.functions.names import text_array
-from fieldstrata.functions.values import selected_codes
 from fieldstrata.learning.binning import Binning
-from fieldstrata.learning.growing import MAX_CLASSES
 from fieldstrata.operators.sizing import distinct_names
 from fieldstrata.session import run_together
 from fieldstrata.sources import files
-from fieldstrata.variables import CATEGORICAL
+from fieldstrata.variables import CATEGORICAL, FREE_ENTRY
 
 N_BINS = 16
-N_FEATURES = 2**11
+N_FEATURES = 2**13
 
 # Smoothing is added for every hashed feature, used or not. A whole count each would drown small segments.
 SMOOTHING = 0.05
@@ -42,8 +40,8 @@ class SegmentClassifier:
     def fit(cls, labelled: DataFrame) -> "SegmentClassifier":
         binning, classes = run_together(
             labelled.sparkSession,
-            lambda: Binning.fit(labelled, N_BINS, categorical=("strata", *CATEGORICAL, "occupation")),
-            lambda: distinct_names(labelled.select("known_segment"), MAX_CLASSES, "different segments"),
+            lambda: Binning.fit(labelled, N_BINS, categorical=("strata", *CATEGORICAL, *FREE_ENTRY)),
+            lambda: distinct_names(labelled.select("known_segment")),
         )
         if not classes:
             return cls(binning, classes, None)
@@ -77,8 +75,8 @@ class SegmentClassifier:
 
 
 def _with_features(people: DataFrame, binning: Binning) -> DataFrame:
-    """One term for the bin of each answer and one for each asset owned."""
-    answers = ", ".join(f"{slot * N_BINS} + bins[{slot}]" for slot in range(len(binning.variables)))
-    terms = selected_codes(F.expr(f"concat_ws(' ', CAST(array({answers}) AS array<string>), assets)"))
+    """One term for the bin of each number, and one for every level and asset, however rare."""
+    bins = (F.concat(F.lit(f"{name}="), F.col("bins")[slot].cast("string")) for slot, name in enumerate(binning.cuts))
+    terms = F.concat(F.array_compact(F.array(*bins)), binning.level_terms())
     with_terms = binning.with_bins(people).withColumn("terms", once(terms))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES).transform(with_terms)

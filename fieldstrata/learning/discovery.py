@@ -4,25 +4,26 @@ import math
 from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldstrata.learning.binning import Binning
 from fieldstrata.operators.profiling import approximate_quantiles
 from fieldstrata.operators.segments import answer_profiles
 from fieldstrata.session import run_together
-from fieldstrata.variables import CATEGORICAL, NUMERIC, STRATA
+from fieldstrata.variables import CATEGORICAL, FREE_ENTRY, NUMERIC, STRATA
 
 # Ranks are spread evenly over an interval of length one; this factor gives them a variance of one.
 RANK_SCALE = math.sqrt(12)
+LEVEL_DIMENSIONS = 2**12
 
 
 def discover_classes(people: DataFrame, n_classes: int = 4, seed: int = 0) -> DataFrame:
     """Cluster each stratum with k-means, adding ``class_no`` (1 is the largest) and ``class_size``.
 
     Numbers enter by their rank, so outliers do not get clusters of their own, and a missing one counts as
-    the median. Each level of a categorical variable is a dimension.
+    the median. Every level, asset and occupation is hashed to a dimension.
     """
     strata = (people.where(F.col("strata") == stratum) for stratum in STRATA)
     clustered = run_together(people.sparkSession, *(partial(_cluster, rows, n_classes, seed) for rows in strata))
@@ -33,26 +34,24 @@ def class_profiles(classified: DataFrame) -> DataFrame:
     """Each class's typical answers: the ``median`` of a number, the most frequent ``answer`` otherwise."""
     keys = ["strata", "class_no"]
     medians = approximate_quantiles(classified, keys, NUMERIC, [50]).selectExpr(*keys, "variable", "estimate median")
-    modes = answer_profiles(classified, *keys, CATEGORICAL).where("is_mode").drop("n", "is_mode")
+    modes = answer_profiles(classified, *keys, CATEGORICAL + FREE_ENTRY).where("is_mode").drop("n", "is_mode")
     return medians.unionByName(modes, allowMissingColumns=True)
 
 
-def _coordinates(binning: Binning) -> Column:
-    coordinates = []
-    for slot, name in enumerate(binning.variables):
-        n_bins = binning.n_bins(name)
-        if name in binning.cuts:
-            coordinates.append(f"nvl((bins[{slot}] + 0.5D) / {n_bins} - 0.5D, 0D) * {RANK_SCALE}D")
-        else:
-            coordinates += [f"double(bins[{slot}] <=> {number})" for number in range(n_bins)]
-    return array_to_vector(F.expr(f"array({', '.join(coordinates)})"))
+def _with_features(people: DataFrame, binning: Binning) -> DataFrame:
+    ranks = {
+        f"_rank_{name}": F.expr(f"nvl((bins[{slot}] + 0.5D) / {len(cuts) + 1} - 0.5D, 0D) * {RANK_SCALE}D")
+        for slot, (name, cuts) in enumerate(binning.cuts.items())
+    }
+    described = binning.with_bins(people).withColumns({**ranks, "terms": binning.level_terms()})
+    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=LEVEL_DIMENSIONS).transform(described)
+    return VectorAssembler(inputCols=[*ranks, "hashed"], outputCol="features").transform(hashed)
 
 
 def _cluster(people: DataFrame, n_classes: int, seed: int) -> DataFrame:
     if people.isEmpty():
         return people.selectExpr("*", "int(NULL) AS class_no", "bigint(NULL) AS class_size")
-    binning = Binning.fit(people)
-    points = binning.with_bins(people).withColumn("features", _coordinates(binning))
+    points = _with_features(people, Binning.fit(people, categorical=CATEGORICAL + FREE_ENTRY))
     model = KMeans(k=n_classes, seed=seed, tol=0.01).fit(points)
     sizes = model.summary.clusterSizes
     largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])

@@ -1,12 +1,12 @@
 """Growing many classification trees at once, with one pass over the data per level.
 
 MLlib grows one tree per fit and needs every answer filled in. Here a pass counts the classes per open node
-and bin for all trees together, so cross-validation or a search over sets of questions takes as many passes
-as a single tree. People without an answer stop at the split, just as they do when they are routed. Only
-the winning split of each node leaves the executors.
+and bin or level for all trees together, so cross-validation or a search over sets of questions takes as many
+passes as a single tree. People without an answer stop at the split, just as they do when they are routed.
+Only the winning split of each node leaves the executors.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -18,35 +18,40 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.evaluation_order import once
 from fieldstrata.functions.names import text_array
-from fieldstrata.learning.binning import Binning, candidate_splits
+from fieldstrata.learning.binning import Binning, best_divisions, total
 from fieldstrata.operators.keyed import latest
 from fieldstrata.operators.sizing import distinct_names, lookup, on_all_cores
 from fieldstrata.session import cached, run_together
 
-MAX_CLASSES = 200
-MAX_DEPTH = 10
+# The deepest tree that a model file may hold.
+MAX_DEPTH = 30
 MIN_LEAF_ROWS = 7
 
 # Gains below this are rounding noise.
 MIN_GAIN = 1e-6
 
-_TREE_ROWS = pa.schema(
+_NODE = pa.struct(
     {
-        "tree_no": pa.int32(),
-        "part": pa.int32(),
-        "open_slots_at": pa.list_(pa.list_(pa.int32())),
-        "slot_at": pa.list_(pa.int32()),
-        "sides_at": pa.list_(pa.list_(pa.int32())),
-        "class_at": pa.list_(pa.int32()),
+        "node_id": pa.int64(),
+        "top_class": pa.int32(),
+        "open_slots": pa.list_(pa.int32()),
+        "first_child": pa.int32(),
+        "slot": pa.int32(),
+        "last_bin": pa.int32(),
+        "left_levels": pa.list_(pa.string()),
+        "right_levels": pa.list_(pa.string()),
     }
 )
+_TREE_ROWS = pa.schema({"tree_no": pa.int32(), "part": pa.int32(), "nodes": pa.list_(_NODE)})
 
 
 class Split(NamedTuple):
-    """``sides`` gives each bin's side: 0 left, 1 right, or None for a level that was not seen there."""
+    """Bins up to ``last_bin`` go left. A level that was not seen at the node is on neither side."""
 
     slot: int
-    sides: list[int | None]
+    last_bin: int | None
+    left_levels: list[str]
+    right_levels: list[str]
     gain: float
 
 
@@ -78,7 +83,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Labelled people reduced to ``part``, ``class_no`` and ``bins``."""
+    """Labelled people reduced to ``part``, ``class_no``, ``bins`` and ``levels``."""
 
     rows: DataFrame
     binning: Binning
@@ -95,8 +100,8 @@ class TrainingData:
                 break
             for best in self._best_splits(trees, level, max_depth - 1):
                 tree = trees[best.tree_no]
-                tree.splits[best.node] = Split(best.slot, self._sides(best), best.gain)
-                tree.counts.update({2 * best.node: best.n_left, 2 * best.node + 1: best.n_right})
+                tree.splits[best.node_id] = Split(*(best[name] for name in Split._fields))
+                tree.counts.update({2 * best.node_id: best.n_left, 2 * best.node_id + 1: best.n_right})
         return trees
 
     def score(self, trials: Sequence[tuple[Tree, Collection[int]]]) -> list[Score]:
@@ -104,24 +109,27 @@ class TrainingData:
         trees = [replace(tree, parts=parts) for tree, parts in trials]
         depth = max((node.bit_length() for tree in trees for node in tree.splits), default=0)
         scores = self._walk(trees, depth).groupBy("tree_no")
-        scores = scores.agg(F.count("*"), F.expr("count_if(get(class_at, node) = class_no)"))
+        scores = scores.agg(F.count("*"), F.expr("count_if(get(nodes, place).top_class = class_no)"))
         found = {tree_no: Score(*counts) for tree_no, *counts in scores.collect()}
         return [found.get(tree_no, Score()) for tree_no in range(len(trees))]
 
     def as_model(self, tree: Tree) -> dict:
         """The tree as the content of a model file."""
-        seen = [k for k, n in enumerate(tree.counts[1]) if n]
-        model = {"ylevels": [self.classes[k] for k in seen], "xlevels": {}, "csplit": [], "nodes": []}
+        seen, levels = [k for k, n in enumerate(tree.counts[1]) if n], defaultdict(set)
+        for split in tree.splits.values():
+            levels[self.binning.variables[split.slot]].update(split.left_levels, split.right_levels)
+        xlevels = {variable: sorted(names) for variable, names in levels.items() if names}
+        model = {"ylevels": [self.classes[k] for k in seen], "xlevels": xlevels, "csplit": [], "nodes": []}
         for node_id, counts in sorted(tree.counts.items()):
             node = {"id": node_id, "var": "<leaf>", "counts": [counts[k] for k in seen]}
             if split := tree.splits.get(node_id):
                 node["var"] = variable = self.binning.variables[split.slot]
                 if variable in self.binning.cuts:
-                    node |= {"ncat": -1, "index": self.binning.cuts[variable][split.sides.index(1) - 1]}
+                    node |= {"ncat": -1, "index": self.binning.cuts[variable][split.last_bin]}
                 else:
-                    model["xlevels"][variable] = self.binning.levels[variable]
-                    model["csplit"].append([{0: 1, None: 2, 1: 3}[side] for side in split.sides])
-                    node |= {"ncat": len(split.sides), "index": len(model["csplit"])}
+                    codes = dict.fromkeys(split.left_levels, 1) | dict.fromkeys(split.right_levels, 3)
+                    model["csplit"].append([codes.get(level, 2) for level in xlevels[variable]])
+                    node |= {"ncat": len(xlevels[variable]), "index": len(model["csplit"])}
             model["nodes"].append(node)
         return model
 
@@ -129,61 +137,60 @@ class TrainingData:
         counts = [sum(self.sizes[part, k] for part in tree.parts) for k in range(len(self.classes))]
         return {1: counts} if any(counts) else {}
 
-    def _sides(self, best: Row) -> list[int | None]:
-        variable = self.binning.variables[best.slot]
-        bins = range(self.binning.n_bins(variable))
-        if variable in self.binning.cuts:
-            return [int(number >= best.left_bins.bit_length()) for number in bins]
-        return [int(not best.left_bins & 2**number) if best.seen_bins & 2**number else None for number in bins]
-
     def _walk(self, trees: Sequence[Tree], steps: int, open_nodes: Container[int] = ()) -> DataFrame:
-        """Each row once per tree that takes its part, with the ``node`` that it reaches.
+        """Each row once per tree that takes its part, with the ``place`` in ``nodes`` that it reaches.
 
-        The trees come as arrays by node number. ``open_slots_at`` lists what may still be asked at a node.
+        A node's ``open_slots`` list what may still be asked there.
         """
         table = []
         for tree_no, tree in enumerate(trees):
-            nodes = range(max(tree.counts, default=0) + 1)
+            places = {node_id: place for place, node_id in enumerate(sorted(tree.counts))}
             allowed = self.binning.variables if tree.variables is None else tree.variables
             slots = [self.binning.variables.index(variable) for variable in allowed]
-            shape = {
-                "open_slots_at": [slots if node in open_nodes else None for node in nodes],
-                "slot_at": [tree.splits[node].slot if node in tree.splits else None for node in nodes],
-                "sides_at": [tree.splits[node].sides if node in tree.splits else None for node in nodes],
-                "class_at": [counts.index(max(counts)) if counts else None for counts in map(tree.counts.get, nodes)],
-            }
-            table += [{"tree_no": tree_no, "part": part, **shape} for part in tree.parts]
+            nodes = [
+                {"node_id": node_id, "top_class": counts.index(max(counts)), "first_child": places.get(2 * node_id)}
+                | {"open_slots": slots if node_id in open_nodes else None}
+                | (tree.splits[node_id]._asdict() if node_id in tree.splits else {})
+                for node_id, counts in sorted(tree.counts.items())
+            ]
+            table += [{"tree_no": tree_no, "part": part, "nodes": nodes} for part in tree.parts]
         table = self.rows.sparkSession.createDataFrame(pa.Table.from_pylist(table, _TREE_ROWS))
-        walking = lookup(self.rows, table, "part", "inner").withColumn("node", F.lit(1))
-        step = once(F.expr("coalesce(2 * node + get(get(sides_at, node), get(bins, get(slot_at, node))), node)"))
+        walking = lookup(self.rows, table, "part", "inner").withColumn("place", F.lit(0))
+
+        node = "get(nodes, place)"
+        number, level = self.binning.answer_in(f"{node}.slot")
+        side = f"""CASE
+            WHEN {node}.last_bin IS NOT NULL THEN int({number} > {node}.last_bin)
+            WHEN array_contains({node}.left_levels, {level}) THEN 0
+            WHEN array_contains({node}.right_levels, {level}) THEN 1
+        END"""
+        step = once(F.expr(f"coalesce({node}.first_child + {side}, place)"))
         for _ in range(steps):
-            walking = walking.withColumn("node", step)
+            walking = walking.withColumn("place", step)
         return walking
 
-    def _best_splits(self, trees: Sequence[Tree], level: int, steps: int) -> list[Row]:
-        """All levels take the same ``steps`` and differ only in data, so Spark reuses its generated code."""
-        classes = range(len(self.classes))
-        histogram = (
-            self._walk(trees, steps, range(2**level, 2 ** (level + 1)))
-            .selectExpr("tree_no", "node", "class_no", "bins", "explode(open_slots_at[node]) AS slot")
-            .groupBy("tree_no", "node", "slot", F.expr("bins[slot] AS bin"))
-            .agg(F.expr(f"array({', '.join(f'count_if(class_no = {k})' for k in classes)}) AS counts"))
-            .where("bin IS NOT NULL")
-        )
-        left, right = ([f"{side}[{k}]" for k in classes] for side in ("n_left", "n_right"))
-        both = [f"n_left[{k}] + n_right[{k}]" for k in classes]
-        candidates = (
-            candidate_splits(histogram, ["tree_no", "node"], len(classes), self.binning)
-            .where(f"least({' + '.join(left)}, {' + '.join(right)}) >= {MIN_LEAF_ROWS}")
-            .withColumn("gain", _purity(left) + _purity(right) - _purity(both))
+    def _best_splits(self, trees: Sequence[Tree], depth: int, steps: int) -> list[Row]:
+        """All depths take the same ``steps`` and differ only in data, so Spark reuses its generated code."""
+        node, (number, level) = ["tree_no", "node_id"], self.binning.answer_in("slot")
+        reached = "get(nodes, place).node_id AS node_id", "explode(get(nodes, place).open_slots) AS slot"
+        tally = (
+            self._walk(trees, steps, range(2**depth, 2 ** (depth + 1)))
+            .selectExpr("tree_no", "class_no", "bins", "levels", *reached)
+            .groupBy(*node, "slot", "class_no", F.expr(f"{number} AS bin"), F.expr(f"{level} AS level"))
+            .agg(F.count("*").alias("n"))
+            .dropna("all", subset=["bin", "level"])
         )
-        best = latest(candidates, ["tree_no", "node"], ["gain", "slot", "left_bins"])
-        return best.where(F.col("gain") > MIN_GAIN).collect()
+        divisions = best_divisions(tally, node, len(self.classes), _gain).withColumnRenamed("merit", "gain")
+        return latest(divisions, node, ["gain", "slot", "ordering"]).where(F.col("gain") > MIN_GAIN).collect()
+
+
+def _purity(counts: str) -> str:
+    """SQL for the size of a group times one minus its Gini impurity, null if it is too small for a leaf."""
+    return f"IF({total(counts)} >= {MIN_LEAF_ROWS}, {total(counts, 'pow(n, 2)')} / {total(counts)}, NULL)"
 
 
-def _purity(counts: Sequence[str]) -> Column:
-    """The size of a group times one minus its Gini impurity, from SQL for its class counts."""
-    return F.expr(f"try_divide({' + '.join(f'pow({n}, 2)' for n in counts)}, {' + '.join(counts)})")
+def _gain(left: str, right: str) -> str:
+    return f"{_purity(left)} + {_purity(right)} - {_purity(f'zip_with({left}, {right}, (x, y) -> x + y)')}"
 
 
 @contextmanager
@@ -193,12 +200,10 @@ def training_data(people: DataFrame, part: Column, label: str = "known_segment")
     The bins come from the answers of all ``people``, so no label has a say in them.
     """
     binning, classes = run_together(
-        people.sparkSession,
-        lambda: Binning.fit(people),
-        lambda: distinct_names(people.select(label), MAX_CLASSES, "different segments"),
+        people.sparkSession, lambda: Binning.fit(people), lambda: distinct_names(people.select(label))
     )
     class_no = F.expr(f"int(array_position({text_array(classes)}, {label})) - 1 AS class_no")
-    binned = binning.with_bins(people.dropna(subset=label)).select(part.cast("int").alias("part"), class_no, "bins")
-    with cached(on_all_cores(binned)) as rows:
+    binned = binning.with_bins(people.dropna(subset=label))
+    with cached(on_all_cores(binned.select(part.cast("int").alias("part"), class_no, "bins", "levels"))) as rows:
         sizes = {(part_no, k): n for part_no, k, n in rows.groupBy("part", "class_no").count().collect()}
         yield TrainingData(rows, binning, classes, Counter(sizes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.node_ids import parent_of, side_of
 from fieldstrata.functions.values import level_of, number_of
-from fieldstrata.learning.binning import Binning, candidate_splits
+from fieldstrata.learning.binning import Binning, best_divisions
 from fieldstrata.operators import routing
 from fieldstrata.operators.forest import NODE, TREE, Forest
 from fieldstrata.operators.keyed import latest
@@ -28,42 +28,34 @@ def learn_stand_ins(people: DataFrame, forest: Forest) -> DataFrame:
     ``agreement`` with the real split, and its ``rank`` by that.
     """
     binning = Binning.fit(people)
+    answer, (number, level) = ["slot", "bin", "level"], binning.answer_in("slot")
     by_final_node = (
         binning.with_bins(routing.route(people, forest))
-        .select(*NODE, F.posexplode("bins").alias("slot", "bin"))
-        .groupBy(*NODE, "slot", "bin")
+        .withColumn("slot", F.explode(F.lit(list(range(len(binning.variables))))))
+        .groupBy(*NODE, "slot", F.expr(f"{number} AS bin"), F.expr(f"{level} AS level"))
         .agg(F.count("*").alias("n"))
+        .dropna("all", subset=["bin", "level"])
     )
     child = F.col("node_id")
-    histogram = (
-        along_paths(by_final_node.dropna())
+    tally = (
+        along_paths(by_final_node)
         .where(child > 1)
-        .withColumns({"side": side_of(child), "node_id": parent_of(child)})
-        .groupBy(*NODE, "slot", "bin")
-        .agg(F.expr("array(sum(n * (1 - side)), sum(n * side)) AS counts"))
+        .withColumns({"class_no": side_of(child), "node_id": parent_of(child)})
+        .groupBy(*NODE, *answer, "class_no")
+        .agg(F.sum("n").alias("n"))
     )
-    candidates = (
-        candidate_splits(histogram, NODE, 2, binning)
+    cuts = F.get(F.lit(list(binning.cuts.values())), "slot")
+    rules = (
+        best_divisions(tally, NODE, 2, lambda left, right: f"greatest({left}[0] + {right}[1], {left}[1] + {right}[0])")
         .selectExpr("*", "n_left[0] + n_right[1] AS n_same", "n_left[1] + n_right[0] AS n_opposite")
-        .selectExpr("*", "n_same + n_opposite AS n", "greatest(n_same, n_opposite) / n AS agreement")
+        .selectExpr("*", "n_same + n_opposite AS n", "merit / n AS agreement", "n_same >= n_opposite AS below_left")
         .where(f"n >= {MIN_PEOPLE}")
-        .where(
-            F.least("n_same", "n_opposite")
-            < F.expr("least(n_left[0] + n_right[0], n_left[1] + n_right[1])") * (1 - MIN_ERRORS_UNDONE)
-        )
-    )
-    cuts = F.get(F.lit(list(binning.cuts.values())), "slot")
-    levels = F.get(F.lit(list(binning.levels.values())).cast("array<array<string>>"), F.col("slot") - len(binning.cuts))
-    sides = """transform(levels, (level, bin) ->
-        struct(level, IF(getbit(seen_bins, bin) = 1, getbit(left_bins, bin) ^ int(below_left), NULL)))"""
-    rules = latest(candidates, [*NODE, "slot"], ["agreement", "left_bins"]).withColumns(
-        {
-            "variable": F.get(F.lit(binning.variables), "slot"),
-            "cut": F.get(cuts, F.length(F.bin("left_bins")) - 1),
-            "below_left": F.col("n_same") >= F.col("n_opposite"),
-            "levels": levels,
-        }
+        .where(f"n - merit < least(n_left[0] + n_right[0], n_left[1] + n_right[1]) * {1 - MIN_ERRORS_UNDONE}D")
+        .withColumns({"variable": F.get(F.lit(binning.variables), "slot"), "cut": F.get(cuts, "last_bin")})
     )
+    sides = """concat(
+        transform(left_levels, level -> struct(level, int(NOT below_left) AS side)),
+        transform(right_levels, level -> struct(level, int(below_left) AS side)))"""
     rank = F.row_number().over(Window.partitionBy(*NODE).orderBy(F.desc("agreement"), "variable"))
     return lookup(rules, forest.splits(), [*NODE, "variable"], "left_anti").select(
         *NODE,

@@ -20,7 +20,6 @@ from fieldstrata.operators.sizing import distinct_names, lookup, tasks_for
 from fieldstrata.sources.tables import STANDARD_COLUMNS
 
 BLOCK_RECORDS = 256
-MAX_TABLE_COLUMNS = 5_000
 
 FIXED_COLUMNS = (*STANDARD_COLUMNS, *cleaning.CANONICAL_COLUMNS)
 STACK_KEYS = ("file_id", "record_no", "form_id", "fetched_at", "supplied_columns")
@@ -104,7 +103,7 @@ def stack(files: DataFrame) -> DataFrame:
     """
     usable = f"NOT array_contains(slugs, '') AND NOT {_repeats('slugs')}"
     found = _layouts(files).selectExpr(f"explode(IF({usable}, slugs, NULL))")
-    names = distinct_names(found, MAX_TABLE_COLUMNS, "different columns")
+    names = distinct_names(found)
     places = F.transform(_names_array(names), lambda name: F.array_position("slugs", name).cast("int") - 1)
     blocks = (
         _blocks(files)
@@ -249,7 +248,7 @@ def apply_records(target: DataFrame | None, accepted: DataFrame) -> DataFrame:
     stored rows that the records touch take part as the oldest writes, and the others pass it by.
     """
     supplied = accepted.where("NOT is_deleted").select(F.explode(F.map_keys("answers")))
-    slugs = distinct_names(supplied, MAX_TABLE_COLUMNS, "different columns")
+    slugs = distinct_names(supplied)
     fixed = [name for name in FIXED_COLUMNS if name not in SUBMISSION]
     order = "struct(1 AS run, fetched_at, file_id, record_no)"
     writes = accepted.selectExpr(

@@ -9,23 +9,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALL_TABLE_SETTING = "spark.fieldstrata.smallTableBytes"
-SMALL_TABLE_BYTES = 8 * 1024**2
+SMALL_TABLE_BYTES = 64 * 1024**2
 FEW_ROWS = 50_000
 TASK_BYTES = 32 * 1024**2
 
+# Files are taken to grow by this factor when they are read into memory.
+FILE_EXPANSION = 24
+
 # What Spark reports for a source whose size it does not know.
 _UNKNOWN_BYTES = 2**63 - 1
 
 
+def _sources(table: DataFrame) -> list:
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
+
+
+def _stored_bytes(source) -> int:
+    return int(str(source.computeStats().sizeInBytes()))
+
+
 def source_bytes(table: DataFrame) -> int:
     """The stored size of everything that a table is computed from, found without running a job."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    return sum(map(_stored_bytes, _sources(table)))
+
+
+def memory_bytes(table: DataFrame) -> int:
+    """The size in memory of what a table is computed from: measured for held results, estimated for files."""
+    measure = table.sparkSession._jvm.org.apache.spark.util.SizeEstimator.estimate
+    return sum(
+        measure(source.data()) if source.nodeName() == "LocalRelation" else FILE_EXPANSION * _stored_bytes(source)
+        for source in _sources(table)
+    )
 
 
 def is_small(table: DataFrame) -> bool:
     limit = table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES))
-    return source_bytes(table) <= int(limit)
+    return memory_bytes(table) <= int(limit)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -38,9 +58,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(F.broadcast(table) if is_small(table) else table, keys, how)
 
 
+def hold(table: DataFrame) -> DataFrame:
+    """Compute a table with a row per form or tree once, so that the plans that use it do not repeat the work."""
+    return table.sparkSession.createDataFrame(table.toArrow(), table.schema)
+
+
 def hold_if_small(table: DataFrame) -> DataFrame:
-    """Compute a table with small sources once, so that the plans that use it do not repeat the work."""
-    return table.sparkSession.createDataFrame(table.toArrow(), table.schema) if is_small(table) else table
+    return hold(table) if is_small(table) else table
 
 
 def hold_if_few(summary: DataFrame) -> DataFrame:
@@ -51,12 +75,9 @@ def hold_if_few(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(first_rows, summary.schema)
 
 
-def distinct_names(names: DataFrame, most: int, what: str) -> list[str]:
+def distinct_names(names: DataFrame) -> list[str]:
     """The sorted distinct values of a one-column table, for use as column or class names."""
-    found = sorted(row[0] for row in names.dropna().distinct().limit(most + 1).collect())
-    if len(found) > most:
-        raise ValueError(f"found more than {most} {what}")
-    return found
+    return sorted(row[0] for row in names.dropna().distinct().collect())
 
 
 def tasks_for(rows: DataFrame) -> int:

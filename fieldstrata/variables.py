@@ -1,10 +1,17 @@
 """The questions that the surveys and the field forms ask, by kind of answer."""
 
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StringType
+
+# The standard survey, on which the ready-made reports are built.
 COUNTS = ("age", "hh_size", "children")
 AMOUNTS = ("spend", "savings", "clinic_km")
 CODES = ("livelihood", "education", "water_source")
 FLAGS = ("has_phone",)
-FREE_ENTRY = ("assets", "occupation")
+MULTIPLE_CHOICE = ("assets",)
+FREE_ENTRY = (*MULTIPLE_CHOICE, "occupation")
 
 NUMERIC = COUNTS + AMOUNTS
 CATEGORICAL = CODES + FLAGS
@@ -16,3 +23,22 @@ LOCATION = "location"
 FIELD_VARIABLES = (LOCATION, *SURVEY_VARIABLES)
 
 STRATA = ("rural", "urban")
+
+# The columns of a survey that are not answers.
+FRAME = ("respondent_id", "form_id", "version_name", "strata", "district", "cluster_id", "weight", "known_segment")
+
+
+class Variables(NamedTuple):
+    """The variables that options may calculate, recode or hide. By default, those of the standard survey."""
+
+    counts: tuple[str, ...] = COUNTS
+    amounts: tuple[str, ...] = AMOUNTS
+    codes: tuple[str, ...] = CODES
+    flags: tuple[str, ...] = FLAGS
+
+    @classmethod
+    def of(cls, survey: DataFrame) -> "Variables":
+        """Those of any survey, by the types of its columns."""
+        answers = [field for field in survey.schema if field.name not in FRAME + FREE_ENTRY]
+        kinds = IntegralType, FractionalType, StringType, BooleanType
+        return cls(*(tuple(field.name for field in answers if isinstance(field.dataType, kind)) for kind in kinds))

@@ -21,7 +21,18 @@ from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.tables import read_table
 from fieldstrata.variables import NUMERIC, STRATA
 from tests.plain import Model, grouped, is_missing, path_to
-from tests.support import assert_same_rows, checks, model_file, numbered, read_rows, rows_of, table, write_tables
+from tests.support import (
+    assert_same_rows,
+    checks,
+    forest_of,
+    model_file,
+    numbered,
+    read_rows,
+    rows_of,
+    staircase,
+    table,
+    write_tables,
+)
 
 # The awkward tables' labels are random, so there is nothing to learn from them.
 on_the_sample = pytest.mark.parametrize("data_dir", ["sample"], indirect=True)
@@ -265,3 +276,47 @@ def test_stand_ins_recover_withheld_answers_in_order_of_merit(spark):
     assert outcomes("children") == {(n, "few" if n < 2 else "many", "hh_size") for n in range(6)}
     assert outcomes("children", "hh_size") == {(n, "few" if n < 3 else "many", "has_phone") for n in range(6)}
     assert outcomes("children", "hh_size", "has_phone") == {(n, "many", "majority") for n in range(6)}
+
+
+def people_with_many_levels(variable: str, n_levels: int = 100, n: int = 6_000) -> list[dict]:
+    """One answer with many equally common levels decides their segment."""
+    random = Random(4)
+    levels = [random.randrange(n_levels) for _ in range(n)]
+    rows = [{variable: f"level {level}", "known_segment": "abc"[level % 3], "children": level % 3} for level in levels]
+    return numbered("respondent_id", [row | {"form_id": 1, "strata": "rural"} for row in rows])
+
+
+@pytest.mark.parametrize(
+    ("learn", "variable"),
+    [(queries.train_segment_trees, "livelihood"), (queries.benchmark_full_classifier, "occupation")],
+)
+def test_every_one_of_a_hundred_levels_is_learnt(spark, tmp_path, learn, variable):
+    people = [person | {"children": None} for person in people_with_many_levels(variable)]
+    found = rows_of(learn(spark, write_tables(tmp_path, respondents=people)))
+    assert accuracy(found) >= 0.95 and all(row.get("node_id") != 1 for row in found)
+
+
+def test_a_stand_in_knows_every_level(spark):
+    people = table(spark, "respondents", people_with_many_levels("livelihood"))
+    [rule] = rows_of(stand_ins.learn_stand_ins(people, forest_of(spark, staircase(1, "children"))))
+    assert dict(rule["sides"]) == {f"level {level}": int(level % 3 > 0) for level in range(100)}
+
+
+def test_classes_are_found_in_assets_and_occupations_alone(spark, tmp_path):
+    kinds = [{"assets": assets, "occupation": work} for assets in ("tv radio", "boat") for work in ("cook", "smith")]
+    people = numbered("respondent_id", [kind | {"strata": "urban"} for kind in kinds * 25])
+    found = rows_of(queries.discover_segments(spark, write_tables(tmp_path, respondents=people)))
+    assert len({(row["respondent_id"] % 4, row["class_no"]) for row in found}) == 4
+    assert {row["class_size"] for row in found} == {25}
+
+
+def test_trees_may_have_hundreds_of_classes_and_more_than_ten_levels(spark):
+    people = [{"livelihood": f"level {n}", "known_segment": f"class {n}"} for n in range(210)] * MIN_LEAF_ROWS
+    with training_data(table(spark, "respondents", people), F.lit(0)) as data:
+        [wide] = data.grow([Tree(parts=[0])], max_depth=1)
+    assert len(wide.counts[2]) == 210 and sum(wide.counts[2] + wide.counts[3]) == len(people)
+
+    people = [{"age": n, "known_segment": "ab"[n % 2]} for n in range(13)] * MIN_LEAF_ROWS
+    with training_data(table(spark, "respondents", people), F.lit(0)) as data:
+        [deep] = data.grow([Tree(parts=[0])], max_depth=12)
+        assert max(deep.counts) >= 2**12 and data.score([(deep, [0])]) == [(len(people), len(people))]
