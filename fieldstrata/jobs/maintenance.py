@@ -59,6 +59,6 @@ def write_mirror(log: DataFrame, store: TableStore) -> str:
     )
     folders = ("form_id", "is_deleted")
     current = changes.states(identified).drop("id", "updated_at", "received_at").hint("rebalance", *folders)
-    store.replace("mirror", current, "csv", folders)
+    store.replace("mirror", current, "csv", folders, emptyValue='""')
     store.publish()
     return store.folders("mirror")[0]

@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
-from fieldstrata.jobs.sync import SyncReport
-from fieldstrata.operators import changes
-from fieldstrata.sources.collection_server import fetch_submissions
+from fieldstrata.jobs.sync import SyncReport, forms_to_sync, of_forms
+from fieldstrata.operators import changes, cleaning
+from fieldstrata.sources.collection_server import OTHER_CELLS, fetch_submissions
 from fieldstrata.sources.csv_export import export_csv
 from fieldstrata.sources.database import DatabaseTable
 from fieldstrata.sources.store import set_down
@@ -22,41 +22,50 @@ logger = logging.getLogger(__name__)
 
 
 def download_changes(
-    spark: SparkSession, location: str, forms: Sequence[int], synced: DataFrame | None, **options: str
+    spark: SparkSession,
+    location: str,
+    forms: Sequence[int],
+    synced: DataFrame | None,
+    form_fields: DataFrame,
+    **options: str,
 ) -> DataFrame:
-    """The raw rows that a sync of ``synced`` needs, or with None a full load, as a log to sync from.
+    """The rows that a sync of ``synced`` needs, or with None a full load, as a log to sync from.
 
-    The server is asked once, from the earliest of the forms' cursors on, and its answers are stored, so
-    that all steps of the sync see the same rows.
+    Each form is asked for from its own cursor on, and the answers are stored, so that all steps of the sync see
+    the same rows. They have every column that some page has. As each page has its own order, the copies of
+    questions are already merged here.
     """
-    schema = StructType([field for field in StructType.fromDDL(SCHEMAS["submissions"]) if field.name != "received_at"])
-    fetch = partial(fetch_submissions, spark, location, schema, forms, **options)
-    if synced is None:
-        return set_down(fetch()).rows
-    cursors = synced.where(F.col("form_id").isin(list(forms))).groupBy("form_id").agg(F.max("updated_at").alias("at"))
-    n_forms, earliest = cursors.select(F.count("at"), F.min("at")).first()
-    cursor = earliest if n_forms == len(set(forms)) else None
-    return set_down(fetch(cursor=cursor).unionByName(fetch(cursor=cursor, deleted=True))).rows
+    declared = [field for field in StructType.fromDDL(SCHEMAS["submissions"]) if field.name != "received_at"]
+    schema = StructType(declared).add(OTHER_CELLS, MapType(StringType(), StringType()))
+    days = {}
+    if synced is not None:
+        days = dict(of_forms(synced, forms).groupBy("form_id").agg(F.to_date(F.max("updated_at"))).collect())
+    fetch = partial(fetch_submissions, spark, location, schema, cursor=days, **options)
+    pages = set_down(fetch(forms).unionByName(fetch(list(days), deleted=True))).rows
+    return cleaning.merge_cells(pages, OTHER_CELLS, form_fields)
 
 
 def sync_database(
     log: DataFrame,
     target: DatabaseTable,
     *,
+    forms: Sequence[int] | None = None,
     csv_path: str | None = None,
     force: bool = False,
     variables: Collection[str] = FIELD_VARIABLES,
 ) -> SyncReport:
-    """Sync a database table by the same rules as :func:`fieldstrata.jobs.sync.sync_submissions`.
-
-    A full load replaces the whole table, so ``log`` must cover all the forms that it is to hold.
-    """
-    if force or not target.exists():
+    """Sync a database table by the same rules as :func:`fieldstrata.jobs.sync.sync_submissions`."""
+    log, exists = of_forms(log, forms), target.exists()
+    if force or not exists:
         live = set_down(changes.live_states(log, variables).drop("is_deleted"))
-        target.replace(live.rows)
+        if exists and forms is not None:
+            target.replace_some(live.rows, "form_id", forms)
+        else:
+            target.replace(live.rows)
         report = SyncReport("full", n_upserted=live.n_rows)
     else:
-        cursors = changes.cursors(target.greatest("updated_at", per="form_id"), log)
+        synced = of_forms(target.greatest("updated_at", per="form_id"), forms)
+        cursors = changes.cursors(synced, forms_to_sync(log, forms))
         fetched = set_down(changes.states_since(log, cursors, variables))
         if not fetched.n_rows:
             return SyncReport("unchanged")

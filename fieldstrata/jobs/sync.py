@@ -68,17 +68,17 @@ def stage_sync(
     log = of_forms(log, forms)
     if force or ROWS not in target:
         _load_all(log, target, forms, variables)
-        mode, cursors = "full", None
-        fetched = of_forms(target.rows(), forms).withColumn("is_deleted", F.lit(False))
+        mode, counts = "full", changes.load_counts(of_forms(target.marks(), forms))
     else:
-        mode, cursors = "incremental", changes.cursors(of_forms(target.rows(), forms), log)
+        cursors = changes.cursors(of_forms(target.marks(), forms), forms_to_sync(log, forms))
         fetched, n_fetched = set_down(changes.states_since(log, cursors, variables))
         if not n_fetched:
             return SyncReport("unchanged")
-        run_together(target.spark, lambda: target.apply(fetched, n_fetched), lambda: _set_aside(log, cursors, target))
+        run_together(target.spark, lambda: target.apply(fetched), lambda: _set_aside(log, cursors, target))
+        mode, counts = "incremental", changes.run_counts(cursors, fetched, of_forms(target.marks(), forms))
 
     totals = Observation()
-    entries = changes.run_counts(cursors, fetched, of_forms(target.rows(), forms)).observe(
+    entries = counts.observe(
         totals, F.expr("coalesce(sum(n_upserted), 0) AS n_upserted"), F.expr("coalesce(sum(n_deleted), 0) AS n_deleted")
     )
     target.append(RUN_LOG, entries.withColumn("run_no", F.lit(target.edition + 1 if run_no is None else run_no)))
@@ -100,13 +100,19 @@ def of_forms(rows: DataFrame, forms: Sequence[int] | None) -> DataFrame:
     return rows if forms is None else rows.where(F.col("form_id").isin(list(forms)))
 
 
+def forms_to_sync(log: DataFrame, forms: Sequence[int] | None) -> DataFrame:
+    """The named forms. Without names, only a scan of that one column of the log can reveal a new form."""
+    if forms is None:
+        return log.select("form_id")
+    return log.sparkSession.range(1).select(F.explode(F.lit(list(forms)).cast("array<bigint>")).alias("form_id"))
+
+
 def _load_all(log: DataFrame, target: SyncedTable, forms: Sequence[int] | None, variables: Collection[str]) -> None:
     live, invalid = changes.live_states(log, variables).drop("is_deleted"), cleaning.rejected(log)
     if forms is not None and ROWS in target:
-        is_other = ~F.col("form_id").isin(list(forms))
-        live = live.unionByName(target.rows().where(is_other), allowMissingColumns=True)
-        invalid = invalid.unionByName(target.read(REJECTED).where(is_other), allowMissingColumns=True)
-    run_together(target.spark, lambda: target.load(live), lambda: target.replace(REJECTED, invalid))
+        of_others = target.read(REJECTED).where(~F.col("form_id").isin(list(forms)))
+        invalid = invalid.unionByName(of_others, allowMissingColumns=True)
+    run_together(target.spark, lambda: target.load(live, forms), lambda: target.replace(REJECTED, invalid))
 
 
 def _set_aside(log: DataFrame, cursors: DataFrame, target: SyncedTable) -> None:

@@ -4,6 +4,7 @@
 order, so a submission's state is decided by the rows themselves and never by their arrival.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
@@ -14,7 +15,7 @@ from fieldstrata.functions.names import quoted
 from fieldstrata.functions.values import clock_time
 from fieldstrata.operators.cleaning import GPS_COLUMNS, accepted, raw_name
 from fieldstrata.operators.keyed import latest
-from fieldstrata.operators.sizing import hold_if_few, lookup
+from fieldstrata.operators.sizing import hold, hold_if_few, lookup
 from fieldstrata.variables import FIELD_VARIABLES
 
 SUBMISSION = ("form_id", "id")
@@ -60,15 +61,15 @@ def delivery_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SUBMISSION).agg(F.count_distinct("seq").alias("n_deliveries"))
 
 
-def cursors(table: DataFrame, log: DataFrame) -> DataFrame:
-    """Where a synced table stands with each form of the log, null if it has no row of it.
+def cursors(table: DataFrame, forms: DataFrame) -> DataFrame:
+    """Where a synced table, or a summary of it, stands with each ``form_id`` of ``forms``; null without a row.
 
     ``cursor_at`` is its latest change, and ``received_through`` the last arrival, if the log records that.
     """
     arrival = F.col("received_at") if "received_at" in table.columns else F.lit(None).cast("timestamp_ntz")
     times = table.select("form_id", "updated_at", arrival.alias("received_at"))
-    forms = times.unionByName(log.select("form_id"), allowMissingColumns=True).groupBy("form_id")
-    return hold_if_few(forms.agg(F.expr("max(updated_at) cursor_at"), F.expr("max(received_at) received_through")))
+    by_form = times.unionByName(forms.select("form_id"), allowMissingColumns=True).groupBy("form_id")
+    return hold(by_form.agg(F.expr("max(updated_at) cursor_at"), F.expr("max(received_at) received_through")))
 
 
 def states_since(log: DataFrame, form_cursors: DataFrame, variables: Collection[str] = FIELD_VARIABLES) -> DataFrame:
@@ -87,31 +88,42 @@ def arrived_since(log: DataFrame, form_cursors: DataFrame) -> DataFrame:
 
 
 def _from_day_on(log: DataFrame, column: str, form_cursors: DataFrame, mark: str) -> DataFrame:
-    """A form with a null mark keeps all its rows. The earliest day is also pushed into the scan."""
+    """A form with a null mark keeps all its rows.
+
+    The scan gets a bound for each group of forms whose marks are about equally old, so that a dormant form does
+    not cause the history of all others to be read.
+    """
     value, kind = F.col(quoted(column)), log.schema[column].dataType
-    days = form_cursors.selectExpr("form_id", f"string(date({mark})) AS _since")
-    if form_cursors.isLocal():
-        since = dict(days.collect())
-        earliest = F.lit(min(filter(None, since.values()), default=None)).cast(kind)
-        log = log.where((value >= earliest) | F.col("form_id").isin([form for form in since if not since[form]]))
+    days = form_cursors.selectExpr("form_id", f"date({mark}) AS _since")
+    since, by_age = dict(days.collect()), defaultdict(dict)
+    newest = max(filter(None, since.values()), default=None)
+    for form, day in since.items():
+        by_age[day and (newest - day).days.bit_length()][form] = day
+    may_be_due = F.col("form_id").isin(list(by_age.pop(None, ())))
+    for forms in by_age.values():
+        may_be_due |= F.col("form_id").isin(list(forms)) & (value >= F.lit(min(forms.values()).isoformat()).cast(kind))
     is_due = F.isnull("_since") | (value >= F.col("_since").cast(kind))
-    return lookup(log, days, "form_id").where(is_due).selectExpr(*map(quoted, log.columns))
+    return lookup(log.where(may_be_due), days, "form_id").where(is_due).selectExpr(*map(quoted, log.columns))
 
 
-def run_counts(form_cursors: DataFrame | None, fetched: DataFrame, table: DataFrame) -> DataFrame:
-    """Per form: the cursor of a sync, if any, the states that it fetched, and the rows after it."""
-    facts = fetched.selectExpr("form_id", "is_deleted", "CAST(NULL AS timestamp_ntz) AS cursor_at")
-    facts = facts.unionByName(table.selectExpr("form_id", "true AS is_stored"), allowMissingColumns=True)
-    if form_cursors is not None:
-        facts = facts.unionByName(form_cursors, allowMissingColumns=True)
+def run_counts(form_cursors: DataFrame, fetched: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per form: the cursor of a sync, the states that it fetched, and the sum of ``n_rows`` in ``sizes``."""
+    facts = fetched.select("form_id", "is_deleted").unionByName(form_cursors, allowMissingColumns=True)
+    facts = facts.unionByName(sizes.select("form_id", "n_rows"), allowMissingColumns=True)
     return facts.groupBy("form_id").agg(
         F.expr("max(cursor_at) AS cursor_at"),
         F.expr("count_if(NOT is_deleted) AS n_upserted"),
         F.expr("count_if(is_deleted) AS n_deleted"),
-        F.expr("count(is_stored) AS n_rows"),
+        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
     )
 
 
+def load_counts(sizes: DataFrame) -> DataFrame:
+    """:func:`run_counts` of a full load, which has no cursor and upserts every row."""
+    forms, no_cursor = sizes.groupBy("form_id").agg(F.sum("n_rows").alias("n_rows")), "CAST(NULL AS timestamp_ntz)"
+    return forms.selectExpr("form_id", f"{no_cursor} AS cursor_at", "n_rows AS n_upserted", "0L AS n_deleted", "n_rows")
+
+
 def revisions(changes: DataFrame, carry: Sequence[str], busy_rows: int = BUSY_SUBMISSION_ROWS) -> DataFrame:
     """One row per submission and ``updated_at``, linked to its neighbours.
 

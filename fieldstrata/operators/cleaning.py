@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.names import base, base_of_name, quoted, slug_of_name, text_array, text_literal
 from fieldstrata.functions.values import as_id, as_number, as_time
-from fieldstrata.operators.sizing import lookup
+from fieldstrata.operators.sizing import distinct_names, lookup
 from fieldstrata.sources.tables import STANDARD_COLUMNS
 from fieldstrata.variables import FIELD_VARIABLES
 
@@ -63,9 +63,12 @@ def expected_variables(form_fields: DataFrame) -> DataFrame:
 
 def variables_to_merge(raw: DataFrame, form_fields: DataFrame) -> list[str]:
     """The variables that some form expects and that ``raw`` has copies of."""
+    return _expected_among(raw.columns, form_fields)
+
+
+def _expected_among(columns: Iterable[str], form_fields: DataFrame) -> list[str]:
     variables = expected_variables(form_fields).select(F.explode("expected").alias("variable"))
-    present = variables.where(F.col("variable").isin(*map(base_of_name, raw.columns))).distinct()
-    return sorted(row.variable for row in present.collect())
+    return distinct_names(variables.where(F.col("variable").isin(list(map(base_of_name, columns)))))
 
 
 def copies_of(columns: Iterable[str], variables: Collection[str]) -> dict[str, list[str]]:
@@ -84,6 +87,36 @@ def merge_copies(raw: DataFrame, variables: Collection[str]) -> DataFrame:
     return raw.selectExpr(*others, *merged)
 
 
+def merge_own_copies(raw: DataFrame, form_fields: DataFrame) -> DataFrame:
+    """:func:`merge_copies` by each row's own form. Copies of a variable that it does not expect keep their cells."""
+    copies = copies_of(raw.columns, variables_to_merge(raw, form_fields))
+
+    def if_expected(variable: str, value: str, otherwise: str) -> str:
+        is_expected = f"array_contains(_expected, {text_literal(variable)})"
+        return f"IF({is_expected}, {value}, {otherwise})" if variable in copies else otherwise
+
+    def cell(name: str) -> str:
+        own = if_expected(base_of_name(name), "NULL", quoted(name)) if name in raw.columns else "NULL"
+        return f"{if_expected(name, f'coalesce({_listed(copies.get(name, ()))})', own)} AS {quoted(name)}"
+
+    expected = expected_variables(form_fields).withColumnRenamed("expected", "_expected")
+    return lookup(raw, expected, "form_id").selectExpr(*map(cell, dict.fromkeys([*raw.columns, *copies])))
+
+
+def merge_cells(raw: DataFrame, cells: str, form_fields: DataFrame) -> DataFrame:
+    """Turn a map of cells into columns, merging the copies of expected variables in each row's own order."""
+    names = distinct_names(raw.select(F.explode(F.map_keys(cells))))
+    copies = copies_of(names, _expected_among(names, form_fields))
+    others = {name: [name] for name in names if not {name, base_of_name(name)} & copies.keys()}
+
+    def first_filled(sources: list[str]) -> Column:
+        filled = F.map_filter(cells, lambda name, cell: name.isin(sources) & cell.isNotNull())
+        return F.get(F.map_values(filled), 0) if sources[1:] else F.col(cells)[sources[0]]
+
+    merged = (first_filled(sources).alias(name) for name, sources in (others | copies).items())
+    return raw.select(*(quoted(name) for name in raw.columns if name != cells), *merged)
+
+
 def copies_disagree(raw: DataFrame, variables: Collection[str] = FIELD_VARIABLES) -> Column:
     """Whether two non-null copies of one variable differ."""
     lists = [_listed(names) for names in copies_of(raw.columns, variables).values() if len(names) > 1]

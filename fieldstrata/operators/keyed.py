@@ -1,6 +1,7 @@
 """Tables with a key: the winning row per key, upserts, deletes and differences."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from fieldstrata.functions.names import quoted
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables whose columns differ, with null where one lacks a column."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key.
 

@@ -9,7 +9,7 @@ from fieldstrata.functions.values import clock_time
 from fieldstrata.jobs.export_sync import sync_exports
 from fieldstrata.operators import exports
 from fieldstrata.sources.files import work_folder
-from fieldstrata.sources.store import TableStore, report
+from fieldstrata.sources.store import TableStore, report, set_down
 from fieldstrata.sources.synced_table import SyncedTable
 from fieldstrata.sources.tables import read_table
 
@@ -18,7 +18,8 @@ FIRST_SYNC_AT = datetime(2024, 4, 1)
 
 def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell with its own file's header. Ragged records are set aside and reported."""
-    records = exports.records(read_table(spark, data_dir, "export_files"))
+    parsed = exports.records(read_table(spark, data_dir, "export_files"))
+    records = set_down(parsed.withColumn("record", F.when(F.col("is_ragged"), F.col("record")))).rows
     report("ragged_records", records.where("is_ragged").select("file_id", "record_no", "record"))
     return exports.filled_cells(records)
 

@@ -43,6 +43,6 @@ def stream_interview_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interview's progress and segment, assembled from single answers."""
     start = partial(interviews.start_outcomes, forest=current_forest(spark, data_dir))
     store = backfill(spark, data_dir, "node_answers", start, work_folder(spark, "stream"))
-    return interviews.OUTCOMES.read(store).select(
+    return store.read(interviews.OUTCOMES.name).select(
         *INTERVIEW, "node_id", "status", "segment", "next_variable", "n_nodes", "last_answered_at"
     )

@@ -17,7 +17,6 @@ from fieldstrata.operators.changes import (
     received_since,
     states,
 )
-from fieldstrata.operators.sizing import FEW_ROWS, distinct_names
 from fieldstrata.sources.collection_server import fetch_submissions
 from fieldstrata.sources.csv_export import export_csv, read_export
 from fieldstrata.sources.database import DatabaseTable, database_url
@@ -92,10 +91,9 @@ def fetch_changed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent live submissions and all deleted ones, fetched as CSV from a mirror of the collection server."""
     log = read_table(spark, data_dir, "submissions")
     location = maintenance.write_mirror(log, TableStore(spark, work_folder(spark, "mirror")))
-    forms = distinct_names(log.select("form_id"), FEW_ROWS, "forms")
     schema = log.drop("received_at").schema
-    live = fetch_submissions(spark, location, schema, forms, cursor=FETCH_CURSOR)
-    deleted = fetch_submissions(spark, location, schema, forms, deleted=True)
+    live = fetch_submissions(spark, location, schema, cursor=FETCH_CURSOR)
+    deleted = fetch_submissions(spark, location, schema, deleted=True)
     return cleaning.accepted(live.unionByName(deleted)).select(
         *SUBMISSION, "is_deleted", "seq", "form_version", "updated_at", "created_by", "location", "age", "remarks"
     )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import BinaryIO, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import compute, csv, fs
 from pyspark import cloudpickle
@@ -27,7 +28,10 @@ from fieldstrata.functions.names import slug_of_name
 
 MODIFIED = "date_de_modification"
 
-# The CSV reader works in blocks of this size, and a record must fit into one.
+# A schema may declare this map, to get the cells of all undeclared columns by header, in the page's order.
+OTHER_CELLS = "other_cells"
+
+# A page is parsed in blocks of this size, each extended to the end of its last record.
 BLOCK_BYTES = 16 * 1024**2
 
 TIMEOUT_SECONDS = 600
@@ -43,8 +47,14 @@ class Request:
 class Transport(Protocol):
     """Carries requests to a server. It is built from the source's options, in every task."""
 
+    # Whether a quoted empty cell is an empty text. Otherwise every empty cell is null.
+    quotes_empty_text: bool
+
     def __init__(self, options: Mapping[str, str]): ...
 
+    def forms(self) -> Sequence[int]:
+        """All forms that the server has."""
+
     def pages(self, request: Request) -> Sequence[str]:
         """The addresses of the parts of the answer, which may be fetched independently and repeatedly."""
 
@@ -55,9 +65,15 @@ class Transport(Protocol):
 class MirrorTransport:
     """Answers from CSV files under ``<location>/form_id=<id>/is_deleted=<true or false>/``."""
 
+    quotes_empty_text = True
+
     def __init__(self, options: Mapping[str, str]):
         self.file_system, self.root = fs.FileSystem.from_uri(options["location"].replace("s3a://", "s3://", 1))
 
+    def forms(self) -> list[int]:
+        names = [entry.base_name for entry in self.file_system.get_file_info(fs.FileSelector(self.root))]
+        return sorted(int(name.removeprefix("form_id=")) for name in names if name.startswith("form_id="))
+
     def pages(self, request: Request) -> list[str]:
         folder = f"{self.root}/form_id={request.form_id}/is_deleted={json.dumps(request.is_deleted)}"
         found = self.file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
@@ -70,10 +86,15 @@ class MirrorTransport:
 class UrlTransport:
     """Fetches each answer from ``location``, a URL with ``{form_id}``, ``{is_deleted}`` and ``{since}`` in it."""
 
+    quotes_empty_text = False
+
     def __init__(self, options: Mapping[str, str]):
         self.template = options["location"]
         self.token = options.get("token")
 
+    def forms(self) -> list[int]:
+        raise ValueError("the forms to fetch from a URL must be named")
+
     def pages(self, request: Request) -> list[str]:
         is_deleted, since = json.dumps(request.is_deleted), request.since or ""
         return [self.template.format(form_id=request.form_id, is_deleted=is_deleted, since=since)]
@@ -92,14 +113,16 @@ class CollectionServerSource(DataSource):
     """``spark.read.format("collection_server")``, with these options:
 
     * ``location``, and ``token`` if the server needs one: passed to the transport.
-    * ``forms``: form ids, separated by commas.
+    * ``forms``: form ids, separated by commas; by default all that the transport lists.
     * ``deleted``: ``true`` for the deleted submissions instead of the live ones.
     * ``cursor``: a date or time; only its day counts.
+    * ``cursors``: a JSON object that gives single forms a cursor of their own.
     * ``transport``: ``mirror`` (the default), ``url``, or a class of your own as ``module:Class``.
     * ``connections``: how many tasks fetch pages at once.
 
     The schema must be declared. ``form_id`` and ``is_deleted`` come from the request, and the other
     columns are matched to each page's header by their slugs, whatever their spelling and order there.
+    Whatever else a page holds goes into the map ``other_cells``, if that is declared.
     """
 
     @classmethod
@@ -114,14 +137,15 @@ class _PageReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: pa.Schema):
         self.options = options
         self.schema = schema
-        self.declared = {slug_of_name(name): name for name in schema.names}
+        self.declared = {slug_of_name(name): name for name in schema.names if name != OTHER_CELLS}
 
     def partitions(self) -> list[InputPartition]:
-        cursor = self.options.get("cursor")
-        since = datetime.fromisoformat(cursor).date() if cursor else None
+        transport, named = self._transport(), self.options.get("forms")
+        forms = transport.forms() if named is None else [int(form) for form in named.split(",") if form]
+        own = json.loads(self.options.get("cursors", "{}"))
+        cursors = {form: own.get(str(form), self.options.get("cursor")) for form in forms}
         deleted = self.options.get("deleted", "false").lower() == "true"
-        requests = [Request(int(form), deleted, since) for form in self.options["forms"].split(",") if form]
-        transport = self._transport()
+        requests = [Request(form, deleted, at and datetime.fromisoformat(at).date()) for form, at in cursors.items()]
         pages = [(request, page) for request in requests for page in transport.pages(request)]
         n_tasks = max(min(len(pages), int(self.options.get("connections", len(pages)))), 1)
         return [InputPartition(pages[task::n_tasks]) for task in range(n_tasks)]
@@ -130,66 +154,84 @@ class _PageReader(DataSourceReader):
         transport = self._transport()
         for request, page in partition.value:
             with transport.open(page) as answer:
-                for batch in self._parse(answer):
+                for batch in self._parse(answer, transport.quotes_empty_text):
                     yield self._as_requested(batch, request)
 
     def _transport(self) -> Transport:
         name = self.options.get("transport", "mirror")
         return (TRANSPORTS.get(name) or pkgutil.resolve_name(name))(self.options)
 
-    def _parse(self, answer: BinaryIO) -> Iterator[pa.RecordBatch]:
-        """The records of a page, under the declared names and types. An error page is refused."""
+    def _parse(self, answer: BinaryIO, quotes_empty_text: bool) -> Iterator[pa.RecordBatch]:
+        """The records of a page, under the declared names and types or else as text. An error page is refused."""
         answer = io.BufferedReader(answer)
-        header = answer.readline()
-        while header.count(b'"') % 2 and answer.peek():
-            header += answer.readline()
+        header = _whole_records(answer, 0)
         if not header.strip():
             return
-        slugs = [slug_of_name(name) for name in csv.read_csv(io.BytesIO(header + b"\n")).column_names]
-        if MODIFIED not in slugs:
+        names = csv.read_csv(io.BytesIO(header + b"\n")).column_names
+        columns = [self.declared.get(slug_of_name(name), name) for name in names]
+        if MODIFIED not in map(slug_of_name, names) or len(set(columns)) < len(columns):
             raise ValueError(f"the server's answer is no export: {header[:200]!r}")
-        if answer.peek():
-            columns = [self.declared.get(slug, slug) for slug in slugs]
-            yield from csv.open_csv(
-                answer,
-                csv.ReadOptions(column_names=columns, block_size=BLOCK_BYTES, use_threads=False),
+        types = dict.fromkeys(columns, pa.string()) | {c: self.schema.field(c).type for c in self.declared.values()}
+        nulls = {"null_values": [""], "strings_can_be_null": True, "quoted_strings_can_be_null": not quotes_empty_text}
+        while block := _whole_records(answer, BLOCK_BYTES):
+            yield from csv.read_csv(
+                pa.BufferReader(block),
+                csv.ReadOptions(column_names=columns, block_size=len(block) + 1, use_threads=False),
                 csv.ParseOptions(newlines_in_values=True),
-                csv.ConvertOptions(
-                    column_types=self.schema,
-                    include_columns=self.schema.names,
-                    include_missing_columns=True,
-                    null_values=[""],
-                    strings_can_be_null=True,
-                ),
-            )
+                csv.ConvertOptions(column_types=types, **nulls),
+            ).to_batches()
 
     def _as_requested(self, batch: pa.RecordBatch, request: Request) -> pa.RecordBatch:
         if request.since:
             batch = batch.filter(compute.greater_equal(batch[self.declared[MODIFIED]], request.since.isoformat()))
-        given = {name: pa.repeat(getattr(request, name), len(batch)) for name in ("form_id", "is_deleted")}
-        return pa.record_batch([given.get(name, batch[name]) for name in self.schema.names], schema=self.schema)
+        cells = dict(zip(batch.column_names, batch.columns))
+        others = {name: column for name, column in cells.items() if name not in self.declared.values()}
+        cells |= {name: pa.repeat(getattr(request, name), len(batch)) for name in ("form_id", "is_deleted")}
+        if others and OTHER_CELLS in self.schema.names:
+            cells[OTHER_CELLS] = _as_maps(others, len(batch))
+        columns = [cells.get(field.name, pa.nulls(len(batch), field.type)) for field in self.schema]
+        return pa.record_batch(columns, schema=self.schema)
+
+
+def _whole_records(answer: io.BufferedReader, least_bytes: int) -> bytes:
+    """Read on to the first line break outside quotes."""
+    pieces = [answer.read(least_bytes) + answer.readline()]
+    n_quotes = pieces[0].count(b'"')
+    while n_quotes % 2 and answer.peek():
+        pieces.append(answer.readline())
+        n_quotes += pieces[-1].count(b'"')
+    return b"".join(pieces)
+
+
+def _as_maps(columns: Mapping[str, pa.Array], n_rows: int) -> pa.MapArray:
+    row, column = np.divmod(np.arange(n_rows * len(columns)), len(columns))
+    names, cells = pa.array(list(columns)), pa.concat_arrays(list(columns.values()))
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * len(columns)
+    return pa.MapArray.from_arrays(offsets, names.take(column), cells.take(column * n_rows + row))
 
 
 def fetch_submissions(
     spark: SparkSession,
     location: str,
     schema: StructType | str,
-    forms: Sequence[int],
+    forms: Sequence[int] | None = None,
     *,
     deleted: bool = False,
-    cursor: datetime | None = None,
+    cursor: date | Mapping[int, date] | None = None,
     **options: str,
 ) -> DataFrame:
-    """The raw rows of the forms' live or deleted submissions, from the cursor's day on."""
+    """The raw rows of the forms' live or deleted submissions, from the day of one cursor or of each form's on."""
     # Shipping these modules with the tasks spares installing the package on the executors.
     for module in (__name__, slug_of_name.__module__):
         cloudpickle.register_pickle_by_value(sys.modules[module])
     spark.dataSource.register(CollectionServerSource)
+    by_form = isinstance(cursor, Mapping)
     options = {
         "location": location,
-        "forms": ",".join(map(str, forms)),
+        "forms": None if forms is None else ",".join(map(str, forms)),
         "deleted": deleted,
-        "cursor": cursor and cursor.isoformat(),
+        "cursor": None if by_form else cursor and cursor.isoformat(),
+        "cursors": json.dumps({form: day.isoformat() for form, day in cursor.items()}) if by_form else None,
         "connections": spark.sparkContext.defaultParallelism,
         **options,
     }

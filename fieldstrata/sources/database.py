@@ -61,6 +61,17 @@ class DatabaseTable:
         drop = [f"DROP TABLE {self.name}"] if self.exists() else []
         self._transact(*drop, rename.format(staging, self.name))
 
+    def replace_some(self, rows: DataFrame, column: str, numbers: Sequence[int]) -> None:
+        """In one transaction, put ``rows`` in place of those whose ``column`` is one of some numbers."""
+        staging, columns = self._stage(rows), ", ".join(f'"{name}"' for name in rows.columns)
+        is_replaced = f'"{column}" IN ({", ".join(str(int(number)) for number in numbers)})' if numbers else "1 = 0"
+        self._transact(
+            *self._widening(staging),
+            f"DELETE FROM {self.name} WHERE {is_replaced}",
+            f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}",
+            f"DROP TABLE {staging}",
+        )
+
     def apply(self, states: DataFrame) -> None:
         """Upsert and delete in one transaction, given one row per key with an ``is_deleted`` flag.
 
@@ -68,12 +79,10 @@ class DatabaseTable:
         Unknown deleted keys do nothing.
         """
         staging = self._stage(states)
-        stored = self._column_types(self.name).keys() | {"is_deleted"}
-        added = {name: kind for name, kind in self._column_types(staging).items() if name not in stored}
         columns = [f'"{name}"' for name in states.columns if name != "is_deleted"]
         updates = [f"{column} = s.{column}" for column in columns if column.strip('"') not in self.key]
         self._transact(
-            *(f'ALTER TABLE {self.name} ADD COLUMN "{name}" {kind}' for name, kind in added.items()),
+            *self._widening(staging),
             f"""MERGE INTO {self.name} t USING {staging} s ON {self._same_key("t", "s")}
                 WHEN MATCHED AND s."is_deleted" THEN DELETE
                 WHEN MATCHED THEN UPDATE SET {", ".join(updates)}
@@ -104,11 +113,17 @@ class DatabaseTable:
 
     def _stage(self, rows: DataFrame) -> str:
         staging = f"staging_{unique_name()}"
-        writer = rows.write.format("jdbc").options(**self._options)
-        writer.options(dbtable=staging, numPartitions=self.connections, batchsize=5_000).save()
+        # The writer's own limit on connections would squeeze the work that makes the rows into as few tasks.
+        writer = rows.repartition(self.connections, *self.key).write.format("jdbc").options(**self._options)
+        writer.options(dbtable=staging, batchsize=5_000).save()
         self._make_unique(staging)
         return staging
 
+    def _widening(self, staging: str) -> list[str]:
+        stored = self._column_types(self.name).keys() | {"is_deleted"}
+        added = {name: kind for name, kind in self._column_types(staging).items() if name not in stored}
+        return [f'ALTER TABLE {self.name} ADD COLUMN "{name}" {kind}' for name, kind in added.items()]
+
     def _make_unique(self, staging: str) -> None:
         """Index the key. A task that was run again after committing has left its rows twice."""
         key = ", ".join(f'"{name}"' for name in reversed(self.key))

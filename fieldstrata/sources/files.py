@@ -51,6 +51,16 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """A Parquet file's columns in order, as text, from its footer alone."""
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings))
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -4,6 +4,7 @@ Spark cannot overwrite a folder that it is reading, and a stop in the middle of
 table. So every write goes to a new folder, and a small numbered file then names the folders that count::
 
     <root>/<table>/<write>/part-*
+    <root>/<table>/<write>/part_=<name>/part-*
     <root>/_published/0000000007.json
 
 Nothing is ever deleted, so a reader keeps the tables that it opened. A store has one writer at a time.
@@ -11,11 +12,11 @@ Nothing is ever deleted, so a reader keeps the tables that it opened. A store ha
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,9 @@ WRITE_OPTIONS = {
     }
 }
 
+# The column by which a table is written in parts. No slug ends in "_", so no answer can have this name.
+PART = "part_"
+
 
 class Output(NamedTuple):
     """A table to write that is not plain, unpartitioned Parquet."""
@@ -74,27 +78,54 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def folders(self, name: str) -> list[str]:
         return [f"{self.root}/{name}/{write}" for write in self._entry(name)["writes"]]
 
     def unused_folders(self, name: str) -> list[str]:
         """The table's superseded and abandoned folders, which can go once no job is reading or writing."""
         found = files.all_matches(self.spark, f"{self.root}/{name}/*")
-        return [folder for folder in found if folder.rpartition("/")[2] not in self._entry(name)["writes"]]
+        used = {write.partition("/")[0] for write in self._entry(name)["writes"]}
+        return [folder for folder in found if folder.rpartition("/")[2] not in used]
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table that :meth:`replace_parts` wrote."""
+        return {_part_of(folder): folder for folder in self.folders(name)}
 
     def n_rows(self, name: str) -> int:
-        return self._entry(name)["n_rows"]
+        recorded = self._entry(name)["n_rows"]
+        return self.read(name).count() if recorded is None else recorded
 
-    def read(self, name: str) -> DataFrame:
-        return self._read(name, self.folders(name))
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table, or only some of its parts."""
+        return self._read(name, [folder for folder in self.folders(name) if parts is None or _part_of(folder) in parts])
 
     def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
     ) -> DataFrame:
         """Write ``rows`` as the whole table and return them as stored."""
-        self._tables[name] = self._write(name, rows, file_format, partition_by)
+        self._tables[name] = self._write(name, rows, file_format, partition_by, **options)
         return self.read(name)
 
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Collection[str] | None) -> DataFrame:
+        """Write ``rows`` by their ``part`` in place of the given parts, or of all, and return them as stored.
+
+        The other parts keep their folders, and read as null in any column that only the new rows have.
+        """
+        written = self._write(name, rows.withColumn(PART, part).hint("rebalance", PART), "parquet", [PART])
+        [write] = written["writes"]
+        folders = files.all_matches(self.spark, f"{self.root}/{name}/{write}/{PART}=*")
+        before = self._entry(name)["writes"] if parts is not None and name in self else []
+        kept = [earlier for earlier in before if _part_of(earlier) not in parts]
+        self._tables[name] = written | {
+            "schema": self._widened(name, rows) if kept else rows.schema.jsonValue(),
+            "writes": [*kept, *(f"{write}/{PART}={_part_of(folder)}" for folder in folders)],
+            "n_rows": None if kept else written["n_rows"],
+        }
+        return self._read(name, folders)
+
     def replace_all(self, tables: Mapping[str, DataFrame | Output]) -> dict[str, DataFrame]:
         """:meth:`replace` several tables side by side."""
         outputs = {name: table if isinstance(table, Output) else Output(table) for name, table in tables.items()}
@@ -102,8 +133,8 @@ class TableStore:
         return dict(zip(tables, stored))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a Parquet table and return the added rows as stored."""
-        added = self._write(name, rows, "parquet", ())
+        """Add ``rows`` to a Parquet table, widening it if need be, and return the added rows as stored."""
+        added = self._write(name, rows, "parquet", ()) | {"schema": self._widened(name, rows)}
         before = self._tables.get(name, {"writes": [], "n_rows": 0})
         self._tables[name] = added | {part: before[part] + added[part] for part in ("writes", "n_rows")}
         return self._read(name, self.folders(name)[-1:])
@@ -128,20 +159,31 @@ class TableStore:
             raise FileNotFoundError(f"no table {name!r} has been published under {self.root}")
         return self._tables[name]
 
+    def _widened(self, name: str, rows: DataFrame) -> dict:
+        stored = StructType.fromJson(self._entry(name)["schema"]) if name in self else []
+        return StructType(list({field.name: field for field in [*stored, *rows.schema]}.values())).jsonValue()
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         entry = self._entry(name)
         schema, options = StructType.fromJson(entry["schema"]), READ_OPTIONS.get(entry["format"], {})
         rows = self.spark.read.load(folders, entry["format"], schema, **options)
         return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> dict:
+    def _write(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str], **options: str) -> dict:
         write, written = f"{self.edition + 1}-{files.unique_name()}", Observation()
         writer = rows.observe(written, F.count("*").alias("n_rows")).write.format(file_format)
-        writer.options(**WRITE_OPTIONS.get(file_format, {})).partitionBy(*partition_by)
+        writer.options(**WRITE_OPTIONS.get(file_format, {}) | options).partitionBy(*partition_by)
         writer.save(f"{self.root}/{name}/{write}")
         return {"format": file_format, "schema": rows.schema.jsonValue(), "writes": [write], **written.get}
 
 
+def _part_of(folder: str) -> str:
+    _, is_part, name = folder.rpartition(f"/{PART}=")
+    if not is_part:
+        raise ValueError(f"{folder} was not written in parts; load the table anew")
+    return name
+
+
 class Intermediate(NamedTuple):
     rows: DataFrame
     n_rows: int

@@ -1,20 +1,23 @@
-"""The stored table of submissions, which a few changes do not force to be written again."""
+"""The stored table of submissions, in which a sync reads and writes only the parts that its changes touch."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldstrata.functions.names import checked_table_name
 from fieldstrata.operators.changes import SUBMISSION
-from fieldstrata.operators.keyed import apply_states, delete_keys
-from fieldstrata.sources.store import TableStore
+from fieldstrata.operators.keyed import apply_states
+from fieldstrata.sources.keyed_table import KeyedTable, form_of
+from fieldstrata.sources.store import PART, TableStore
 
 DEFAULT_TABLE = "form_submissions"
 
-# The tables of a store: the submissions as last written whole, the states that have changed since, the
-# invalid rows with their faults, and the log of all runs.
-ROWS, RECENT, REJECTED, RUN_LOG = "rows", "recent", "rejected", "run_log"
+# The tables of a store: the live submissions, the size and latest times of each of their parts, the invalid
+# rows with their faults, and the log of all runs.
+ROWS, MARKS, REJECTED, RUN_LOG = "rows", "marks", "rejected", "run_log"
 
-# Changed states are kept beside the rows until they amount to this share of them.
-MAX_RECENT_SHARE = 0.1
+_LIVE = KeyedTable(ROWS)
 
 
 class SyncedTable(TableStore):
@@ -24,27 +27,31 @@ class SyncedTable(TableStore):
         super().__init__(spark, f"{warehouse}/{checked_table_name(name)}")
 
     def rows(self) -> DataFrame:
-        whole = self.read(ROWS)
-        return apply_states(whole, self.read(RECENT), SUBMISSION) if RECENT in self else whole
+        return self.read(ROWS)
+
+    def marks(self) -> DataFrame:
+        """Each part's form, ``n_rows`` and latest times, which spare a sync from scanning the rows."""
+        return self.read(MARKS) if MARKS in self else self.replace(MARKS, _marks_of(self.rows()))
 
-    def load(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` in place of all others, and return them as stored."""
-        stored = self.replace(ROWS, rows)
-        self.forget(RECENT)
-        return stored
+    def load(self, rows: DataFrame, forms: Collection[int] | None = None) -> DataFrame:
+        """Write ``rows`` in place of those of some forms, or of all, and return them as stored."""
+        is_whole = forms is None or ROWS not in self
+        self.forget(MARKS)
+        return _LIVE.rewrite(self, None if is_whole else {p for p in self.parts(ROWS) if form_of(p) in forms}, rows)
 
-    def apply(self, states: DataFrame, n_states: int) -> None:
+    def apply(self, states: DataFrame) -> None:
         """Upsert and delete, given one row per submission with an ``is_deleted`` flag.
 
         Every column of ``states`` is overwritten, even with null. Those that it lacks keep their values.
         """
-        if lacking := [name for name in self.rows().columns if name not in states.columns]:
-            states = states.join(self.rows().select(*SUBMISSION, *lacking), list(SUBMISSION), "left")
-        if RECENT in self:
-            still_recent = delete_keys(self.read(RECENT), states.select(*SUBMISSION))
-            states = states.unionByName(still_recent, allowMissingColumns=True)
-            n_states += self.n_rows(RECENT)
-        if n_states <= MAX_RECENT_SHARE * self.n_rows(ROWS):
-            self.replace(RECENT, states)
-        else:
-            self.load(apply_states(self.read(ROWS), states, SUBMISSION))
+        parts = _LIVE.parts_of(states)
+        touched, other_marks = self.read(ROWS, parts), self.marks().where(~F.col(PART).isin(parts))
+        if lacking := [name for name in touched.columns if name not in states.columns]:
+            states = states.join(touched.select(*SUBMISSION, *lacking), list(SUBMISSION), "left")
+        rewritten = _LIVE.rewrite(self, parts, apply_states(touched, states, SUBMISSION))
+        self.replace(MARKS, _marks_of(rewritten).unionByName(other_marks, allowMissingColumns=True))
+
+
+def _marks_of(rows: DataFrame) -> DataFrame:
+    times = (F.max(name).alias(name) for name in ("updated_at", "received_at") if name in rows.columns)
+    return rows.groupBy("form_id", _LIVE.part().alias(PART)).agg(F.count("*").alias("n_rows"), *times)

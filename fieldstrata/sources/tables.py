@@ -1,8 +1,11 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from fieldstrata.functions.names import quoted
+from fieldstrata.variables import FRAME
 
 # The columns that the collection server puts in every export, as slugs.
 STANDARD_COLUMNS = (
@@ -17,21 +20,12 @@ STANDARD_COLUMNS = (
     "precision",
 )
 
-# The form's own columns in export order, which decides between copies of one question.
-FORM_COLUMNS = """
-    location_w4k2 age_q7d1 livelihood_m2x8 hh_size_t5b3 spend_z9c4 education_x1k5 water_source_h1v7
-    has_phone_r8j5 children_y3p6 savings_u0g9 clinic_km_s2e4 spend_a6t2 age_c4m8 education_f6n0
-    livelihood_b7r3 hh_size_d9w1 water_source_e8z0 children_j5a9 has_phone_g3u7 clinic_km_n4q6
-    savings_k7h2 livelihood_p0f4 age_v2s5 spend_l8y3 livelihood_old age_old assets_i6o1 occupation_o9l7
-    segment_note_d4 notebook_e5 consent remarks
-""".split()
-
 _SHEET_ROW = "row_id bigint, form_id bigint"
 _LABELS = "label_en string, label_fr string"
 
 SCHEMAS = {
     "submissions": "seq bigint, form_id bigint, received_at timestamp_ntz, is_deleted boolean, "
-    + ", ".join(f"{name} string" for name in (*STANDARD_COLUMNS, *FORM_COLUMNS)),
+    + ", ".join(f"{name} string" for name in STANDARD_COLUMNS),
     "export_files": """
         file_id bigint, form_id bigint, fetched_at timestamp_ntz, is_deleted boolean, body string""",
     "respondents": """
@@ -60,12 +54,31 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema.
 
-    A declared column that the files lack reads as null, unless it is ``required``.
+    A declared column that the files lack reads as null. For submissions, see :func:`read_submissions`.
     """
     path = f"{data_dir}/{name}.parquet"
-    if required and (lacking := sorted(set(required) - set(spark.read.parquet(path).columns))):
-        raise ValueError(f"{path} lacks the columns {lacking}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_submissions(spark, path) if name == "submissions" else spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_submissions(spark: SparkSession, *paths: str) -> DataFrame:
+    """The declared columns, then as text all that the forms have added, in the order of the files.
+
+    That order decides between the copies of a question. The standard columns are required.
+    """
+    declared, found = StructType.fromDDL(SCHEMAS["submissions"]), spark.read.parquet(*paths, mergeSchema=True).schema
+    if lacking := [name for name in STANDARD_COLUMNS if name not in found.names]:
+        raise ValueError(f"{paths[0]} lacks the columns {lacking}")
+    answers = [field for field in found if field.name not in declared.names]
+    not_text = [field.name for field in answers if not isinstance(field.dataType, StringType)]
+    rows = spark.read.schema(StructType([*declared, *answers])).parquet(*paths)
+    return rows.withColumns({name: F.col(quoted(name)).cast("string") for name in not_text})
+
+
+def read_survey(spark: SparkSession, path: str) -> DataFrame:
+    """Any survey: its sampling frame as declared, and its variables with the names and types of the files."""
+    frame = [field for field in StructType.fromDDL(SCHEMAS["respondents"]) if field.name in FRAME]
+    variables = [field for field in spark.read.parquet(path, mergeSchema=True).schema if field.name not in FRAME]
+    return spark.read.schema(StructType(frame + variables)).parquet(path)

@@ -1,19 +1,26 @@
 """Reading arriving files, and publishing the effect of each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldstrata.operators.sizing import distinct_names
+from fieldstrata.sources.files import parquet_layout
 from fieldstrata.sources.store import TableStore
-from fieldstrata.sources.tables import SCHEMAS
+from fieldstrata.sources.tables import SCHEMAS, read_submissions
 
+FOOTERS_AT_ONCE = 16
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int = 1024**4) -> DataFrame:
+
+def read_inbox(spark: SparkSession, inbox: str, table: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, with the declared schema of an input table."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch).parquet(inbox)
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch).parquet(inbox)
 
 
 def publish_batches(
@@ -44,27 +51,21 @@ def publish_batches(
     return writer.foreachBatch(publish_once).trigger(**trigger).start()
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A large keyed table that a batch changes by appending, so that it writes only its own rows.
+def publish_deliveries(
+    inbox: DataFrame, root: str, apply_batch: Callable[[list[DataFrame], TableStore], None], interval: str | None = None
+) -> StreamingQuery:
+    """:func:`publish_batches` for an inbox of submissions, whose columns change whenever a form is revised.
 
-    ``merge`` reduces rows to one per key, whatever their order and however often it is applied. Readers
-    apply it to all stored parts, and once there are ``max_parts`` they are merged into one.
+    A stream's schema is fixed when it starts, so the stream only tells which files are new. ``apply_batch``
+    gets them as one table for each layout, with all its columns in its own order.
     """
 
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
-
-    def read(self, store: TableStore) -> DataFrame:
-        return self.merge(store.read(self.name))
-
-    def add(self, store: TableStore, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them merged among themselves."""
-        if self.name in store and len(store.folders(self.name)) >= self.max_parts:
-            store.replace(self.name, self.read(store))
-        return store.append(self.name, self.merge(rows))
+    def apply_layouts(batch: DataFrame, store: TableStore) -> None:
+        paths, by_layout = list(map(unquote, distinct_names(batch))), defaultdict(list)
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for path, layout in zip(paths, pool.map(partial(parquet_layout, store.spark), paths)):
+                by_layout[layout].append(path)
+        layouts = [read_submissions(store.spark, *alike) for alike in by_layout.values()]
+        apply_batch(layouts or [store.spark.createDataFrame([], inbox.schema)], store)
 
-    def matching(self, parts: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The merged rows for the keys of a batch. Filtering first keeps the other keys out of the merge."""
-        return self.merge(parts.join(batch.select(*key).distinct(), list(key), "left_semi"))
+    return publish_batches(inbox.select("_metadata.file_path"), root, apply_layouts, interval)

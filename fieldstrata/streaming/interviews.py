@@ -1,30 +1,31 @@
 """Assembling interviews from single answers as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldstrata.operators.forest import Forest
 from fieldstrata.operators.interviews import INTERVIEW, interview_outcomes, standing_answers
-from fieldstrata.operators.keyed import latest
+from fieldstrata.operators.keyed import delete_keys
+from fieldstrata.sources.keyed_table import KeyedTable
 from fieldstrata.sources.store import TableStore
-from fieldstrata.streaming.batches import MergedTable, publish_batches
-
-ANSWERS = MergedTable("answers", standing_answers)
+from fieldstrata.streaming.batches import publish_batches
 
-# Each batch adds the outcomes that it changed; `edition` tells which batch that was.
-OUTCOMES = MergedTable("outcomes", partial(latest, key=INTERVIEW, order=["edition"]))
+ANSWERS = KeyedTable("answers", "respondent_id")
+OUTCOMES = KeyedTable("outcomes", "respondent_id")
 
 
 def start_outcomes(answers: DataFrame, root: str, forest: Forest, interval: str | None = None) -> StreamingQuery:
-    """Keep each interview's progress and segment current. A batch routes only the interviews it touches."""
+    """Keep each interview's progress and segment current in ``outcomes``.
+
+    A batch routes only the interviews that it touches, and publishes those whose outcome differs as ``changed``.
+    """
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        added = ANSWERS.add(store, batch)
-        touched = ANSWERS.matching(store.read(ANSWERS.name), added, INTERVIEW)
+        parts, _, standing = ANSWERS.merge(store, batch, standing_answers)
+        touched = standing.join(batch.select(*INTERVIEW).distinct(), list(INTERVIEW), "left_semi")
         outcomes = interview_outcomes(touched, forest).drop("node")
-        OUTCOMES.add(store, outcomes.withColumn("edition", F.lit(store.edition + 1)))
+        known = store.read(OUTCOMES.name, parts) if OUTCOMES.name in store else outcomes.limit(0)
+        changed = store.replace("changed", outcomes.subtract(known))
+        OUTCOMES.rewrite(store, parts, delete_keys(known, changed.select(*INTERVIEW)).unionByName(changed))
 
     return publish_batches(answers, root, apply_batch, interval)

@@ -3,6 +3,8 @@
 None of these jobs has a watermark: edits arrive weeks late and must still count.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldstrata.operators import cleaning
 from fieldstrata.operators.changes import RECENCY, SUBMISSION, states
 from fieldstrata.operators.forest import Forest
-from fieldstrata.operators.keyed import latest
+from fieldstrata.operators.keyed import latest, stacked
 from fieldstrata.operators.routing import is_low_confidence, route, segment_or_unassigned
 from fieldstrata.session import default_settings, run_together
+from fieldstrata.sources.keyed_table import KeyedTable
 from fieldstrata.sources.store import TableStore
-from fieldstrata.streaming.batches import MergedTable, publish_batches
+from fieldstrata.streaming.batches import publish_batches, publish_deliveries
 from fieldstrata.variables import LOCATION
 
+logger = logging.getLogger(__name__)
+
 # Deletions stay in this table as tombstones, so that a late, older save cannot undo them.
-STATES = MergedTable("states", states)
+STATES = KeyedTable("states")
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -30,30 +35,45 @@ ON_DISK_STATE = {
 }
 
 
-def start_sync(log: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the cleaned state of every submission, and add invalid rows to ``rejected``."""
+def start_sync(
+    inbox: DataFrame, root: str, form_fields: DataFrame | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the cleaned state of every submission, and add invalid rows to ``rejected``.
+
+    Copies are merged by each form's own definition or, without ``form_fields``, into the standard variables. New
+    columns widen the table, are null for older rows, and are listed in ``added_columns``.
+    """
+
+    def cleaned(raw: DataFrame) -> DataFrame:
+        if form_fields is None:
+            return cleaning.accepted(raw)
+        return cleaning.accepted(cleaning.merge_own_copies(raw, form_fields), variables=())
 
-    def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        run_together(
+    def apply_batch(layouts: list[DataFrame], store: TableStore) -> None:
+        (_, before, after), _ = run_together(
             store.spark,
-            lambda: STATES.add(store, cleaning.accepted(batch)),
-            lambda: store.append("rejected", cleaning.rejected(batch)),
+            lambda: STATES.merge(store, stacked(map(cleaned, layouts)), states),
+            lambda: store.append("rejected", stacked(map(cleaning.rejected, layouts))),
         )
+        if added := [name for name in after.columns if name not in before.columns]:
+            logger.info("%s gains the columns %s", root, added)
+            names = F.explode(F.lit(added)).alias("column_name")
+            store.append("added_columns", store.spark.range(1).select(names, F.lit(store.edition + 1).alias("edition")))
 
-    return publish_batches(log, root, apply_batch, interval)
+    return publish_deliveries(inbox, root, apply_batch, interval)
 
 
 def live_rows(store: TableStore) -> DataFrame:
     """The submissions in a store kept by :func:`start_sync` that are not deleted."""
-    return STATES.read(store).where("NOT is_deleted")
+    return store.read(STATES.name).where("NOT is_deleted")
 
 
 def start_segment_counts(
-    log: DataFrame, root: str, forest: Forest, threshold: float = 0, interval: str | None = None
+    inbox: DataFrame, root: str, forest: Forest, threshold: float = 0, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the ``counts`` of live submissions per form and segment.
 
-    For the submissions in a batch, the states from before it are subtracted and those after it added.
+    For the parts that a batch touches, the states from before it are subtracted and those after it added.
     Older and repeated rows leave the state as it was, and so cancel out.
     """
     measures = {
@@ -62,26 +82,21 @@ def start_segment_counts(
         "n_low_confidence": is_low_confidence(threshold),
     }
 
-    def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        typed = route(cleaning.accepted(batch), forest, LOCATION).select(
+    def apply_batch(layouts: list[DataFrame], store: TableStore) -> None:
+        no_location = store.spark.range(0).selectExpr(f"string(NULL) AS {LOCATION}")
+        typed = route(stacked([*map(cleaning.accepted, layouts), no_location]), forest, LOCATION).select(
             *SUBMISSION,
             *RECENCY,
             segment_or_unassigned(),
             *((~F.col("is_deleted") & counts).cast("bigint").alias(name) for name, counts in measures.items()),
         )
-        earlier = store.read(STATES.name) if STATES.name in store else None
-        terms = STATES.add(store, typed)
-        if earlier is not None:
-            before = STATES.matching(earlier, terms, SUBMISSION)
-            terms = (
-                states(before.unionByName(terms))
-                .unionByName(before.withColumns({name: -F.col(name) for name in measures}))
-                .unionByName(store.read("counts"), allowMissingColumns=True)
-            )
+        _, before, after = STATES.merge(store, typed, states)
+        so_far = [store.read("counts")] if "counts" in store else []
+        terms = stacked([after, before.withColumns({name: -F.col(name) for name in measures}), *so_far])
         totals = terms.groupBy("form_id", "segment").agg(*(F.sum(name).alias(name) for name in measures))
         store.replace("counts", totals.where("n_submissions > 0"))
 
-    return publish_batches(log, root, apply_batch, interval)
+    return publish_deliveries(inbox, root, apply_batch, interval)
 
 
 def start_field_activity(log: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:

@@ -7,9 +7,8 @@ from datetime import datetime, timedelta
 from random import Random
 
 from fieldstrata.functions.names import base_of_name
-from fieldstrata.sources.tables import FORM_COLUMNS
 from fieldstrata.variables import AMOUNTS, CODES, COUNTS, FIELD_VARIABLES, NUMERIC
-from tests.support import model_file, numbered
+from tests.support import FORM_COLUMNS, model_file, numbered
 
 FORMS = range(1, 9)
 CLASSES = ["c", "a", "é b"]

@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables: about 7,000 respondents and 10,000 changes."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,7 @@ def data_dir(request):
 def query_runs(spark, request):
     """Runs the queries that the selected tests check. Each keeps about one core busy, so they run together."""
     cases = [test.callspec.params for test in request.session.items if "found" in test.fixturenames]
+    cases = [case for case in cases if case["data_dir"] != "sample" or os.environ.get("TEST_DATA_DIR")]
     wanted = dict.fromkeys((case["query"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in cases)
     queries = all_queries()
 

@@ -13,7 +13,18 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldstrata.operators.forest import Forest
-from fieldstrata.sources.tables import SCHEMAS
+from fieldstrata.sources import tables
+
+# The columns that the sample forms add to the declared ones, in the order of their exports.
+FORM_COLUMNS = """
+    location_w4k2 age_q7d1 livelihood_m2x8 hh_size_t5b3 spend_z9c4 education_x1k5 water_source_h1v7
+    has_phone_r8j5 children_y3p6 savings_u0g9 clinic_km_s2e4 spend_a6t2 age_c4m8 education_f6n0
+    livelihood_b7r3 hh_size_d9w1 water_source_e8z0 children_j5a9 has_phone_g3u7 clinic_km_n4q6
+    savings_k7h2 livelihood_p0f4 age_v2s5 spend_l8y3 livelihood_old age_old assets_i6o1 occupation_o9l7
+    segment_note_d4 notebook_e5 consent remarks
+""".split()
+SCHEMAS = dict(tables.SCHEMAS)
+SCHEMAS["submissions"] += "".join(f", {name} string" for name in FORM_COLUMNS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -41,10 +52,10 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
-def write_tables(folder, **tables: list[dict]) -> str:
+def write_tables(folder, **rows: list[dict]) -> str:
     """Write all input tables into a folder; those not given are empty."""
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(name, rows.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -63,6 +74,23 @@ def change(seq: int, submission_id, modified: str | None, **cells) -> dict:
     return envelope | {"id_du_formulaire": identity, "date_de_modification": modified} | cells
 
 
+def delivery(rows: list[dict]) -> pa.Table:
+    """Submissions with just the answer columns that the rows name, in that order."""
+    declared = arrow_table("submissions", []).drop_columns(FORM_COLUMNS).schema
+    answers = dict.fromkeys(name for row in rows for name in row if name not in declared.names)
+    return pa.Table.from_pylist(rows, pa.schema([*declared, *((name, pa.string()) for name in answers)]))
+
+
+def questions(form_id: int, *names: str) -> list[dict]:
+    """Rows of a form's definition."""
+    return [{"form_id": form_id, "form_version": "1", "field_type": "text", "field_name": name} for name in names]
+
+
+def sheet(columns: str, *rows: tuple) -> list[dict]:
+    """Numbered rows of form 1, from the first cells of each."""
+    return numbered("row_id", [{"form_id": 1} | dict(zip(columns.split(), row)) for row in rows])
+
+
 def model_file(file_id: int, file_name: str, model, form_id: int = 1, version: str = "v1", day: int = 1) -> dict:
     return {
         "file_id": file_id,

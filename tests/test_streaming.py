@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fieldstrata.operators.keyed import latest
+from fieldstrata.sources.keyed_table import RANGE_BITS
 from fieldstrata.sources.store import TableStore
-from fieldstrata.streaming import submissions
-from fieldstrata.streaming.batches import MergedTable, read_inbox
-from tests.support import arrow_table, change, forest_of, rows_of, staircase
+from fieldstrata.streaming import interviews, submissions
+from fieldstrata.streaming.batches import read_inbox
+from tests.support import arrow_table, change, delivery, forest_of, questions, rows_of, staircase, table
 
 
 @pytest.fixture
@@ -73,10 +73,49 @@ def test_a_change_stops_being_late_once_an_earlier_delivery_is_read(deliver, tmp
     assert day(change(1, 1, "2024-01-01 00:00:00", received_at=datetime(2024, 1, 2))) == (1, 1, 0)
 
 
-def test_merging_the_parts_of_a_table_keeps_its_rows(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    merged = MergedTable("rows", partial(latest, key=["id"], order=["batch"]), max_parts=2)
-    for batch in range(4):
-        merged.add(store, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"))
-    assert len(store.folders("rows")) == 2
-    assert dict(merged.read(store).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+def test_a_batch_rewrites_only_the_parts_that_it_touches(deliver):
+    keys = [(1, 1), (1, 1 << RANGE_BITS), (2, 1)]
+    first = deliver(submissions.start_sync, *(change(1, key, "2024-01-01 00:00:00", form_id=f) for f, key in keys))
+    second = deliver(submissions.start_sync, change(2, 1, "2024-01-02 00:00:00"))
+    before, after = first.parts("states"), second.parts("states")
+    assert {part for part in after if after[part] == before[part]} == {"1_1", "2_0"}
+    assert sorted(row["seq"] for row in rows_of(submissions.live_rows(second))) == [1, 1, 2]
+
+
+def test_each_delivery_is_merged_in_its_own_order_and_by_its_own_form(spark, tmp_path, deliver):
+    form_fields = table(spark, "form_fields", questions(1, "age_a", "roof_a") + questions(2, "roof_a"))
+    start = partial(submissions.start_sync, form_fields=form_fields)
+
+    def arrive(key: int, form_id: int, **cells: str) -> None:
+        rows = delivery([change(key, key, "2024-01-01 00:00:00", form_id=form_id, **cells)])
+        pq.write_table(rows, tmp_path / "inbox" / f"delivery {key}.parquet")
+
+    arrive(1, 1, age_a="10", age_b="11")
+    deliver(start)
+    arrive(2, 1, age_b="21", age_a="20", roof_a="metal")
+    arrive(3, 1, age_new="32", age_a="30", age_b="31")
+    arrive(4, 2, age_a="40", roof_b="thatch")
+    store = deliver(start)
+    assert sorted(map(tuple, submissions.live_rows(store).select("id", "age", "age_a", "roof").collect())) == [
+        (1, "10", None, None),
+        (2, "21", None, "metal"),
+        (3, "32", None, None),
+        (4, None, "40", "thatch"),
+    ]
+    assert {"column_name": "roof", "edition": 2} in rows_of(store.read("added_columns"))
+
+
+def test_only_outcomes_that_differ_are_published_as_changed(spark, tmp_path):
+    forest, inbox = forest_of(spark, staircase(2)), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def changed(*answers: tuple[int, int, str]) -> dict:
+        interview = {"form_id": 1, "tree": "single", "variable": "age"}
+        rows = [interview | {"answer_id": n, "respondent_id": who, "node_no": n, "answer": a} for who, n, a in answers]
+        pq.write_table(arrow_table("node_answers", rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        arriving = read_inbox(spark, str(inbox), "node_answers")
+        interviews.start_outcomes(arriving, f"{tmp_path}/store", forest).awaitTermination()
+        return dict(TableStore(spark, f"{tmp_path}/store").read("changed").select("respondent_id", "status").collect())
+
+    assert changed((1, 1, "5"), (2, 1, "5")) == {1: "missing_answer", 2: "missing_answer"}
+    assert changed((1, 1, "5"), (2, 3, "5")) == {2: "leaf"}

@@ -1,19 +1,25 @@
 """The sync job and its relatives. The odd texts are made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fieldstrata.jobs import maintenance
+from fieldstrata.jobs.remote_sync import sync_database
 from fieldstrata.jobs.sync import SyncReport, stage_sync, sync_submissions
-from fieldstrata.sources import synced_table
-from fieldstrata.sources.collection_server import fetch_submissions
+from fieldstrata.plans.sync import queries
+from fieldstrata.sources.collection_server import BLOCK_BYTES, fetch_submissions
 from fieldstrata.sources.csv_export import read_export
 from fieldstrata.sources.database import DatabaseTable, database_url
+from fieldstrata.sources.keyed_table import RANGE_BITS
 from fieldstrata.sources.synced_table import SyncedTable
-from tests.support import assert_same_rows, change, rows_of, table
+from tests.support import assert_same_rows, change, delivery, questions, rows_of, table, write_tables
 
 EARLY = [
     change(1, 1, "2024-03-01 10:00:00", age_q7d1="20"),
@@ -69,19 +75,40 @@ def test_a_stop_before_publishing_leaves_the_old_table_and_no_log_entry(spark, s
     assert sorted(row["run_no"] for row in rows_of(stored().read("run_log"))) == [1, 1, 2, 2]
 
 
-def test_few_changes_are_kept_beside_the_rows_until_they_add_up(sync, stored, monkeypatch):
-    monkeypatch.setattr(synced_table, "MAX_RECENT_SHARE", 2)
+def test_a_sync_neither_reads_nor_writes_the_parts_that_it_does_not_touch(spark, tmp_path, stored):
+    far_id = 5 << RANGE_BITS
+    old = [change(0, far_id, "2024-01-01 10:00:00", age_q7d1="70"), *EARLY]
+    sync_submissions(table(spark, "submissions", old), str(tmp_path))
+    before = stored().parts("rows")
+    untouched = {path: path.read_bytes() for path in Path(before["1_5"]).glob("*.parquet")}
+    for path in untouched:
+        path.write_text("not readable during the sync")
+    sync_submissions(table(spark, "submissions", old + LATE), str(tmp_path))
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert [part for part, folder in stored().parts("rows").items() if folder == before[part]] == ["1_5"]
+    assert ages(stored().rows()) == AFTER_INCREMENTAL | {(1, far_id): "70"} and stored().n_rows("rows") == 4
+
+
+def test_a_part_whose_last_row_is_deleted_goes(sync, stored):
     sync(EARLY)
-    first_folders = stored().folders("rows")
-    log = EARLY + LATE
-    sync(log)
-    assert ages(stored().rows()) == AFTER_INCREMENTAL
-    log += [change(11, 2, "2024-03-07 10:00:00", age_q7d1="31")]
-    sync(log)
-    assert ages(stored().rows()) == AFTER_INCREMENTAL | {(1, 2): "31"}
-    assert stored().folders("rows") == first_folders
-    sync(log + [change(seq, seq, "2024-03-08 10:00:00", is_deleted=True) for seq in range(12, 20)])
-    assert ages(stored().read("rows")) == AFTER_INCREMENTAL | {(1, 2): "31"} and "recent" not in stored()
+    sync([*EARLY, change(6, 1, "2024-01-02 10:00:00", form_id=2, is_deleted=True)])
+    assert list(stored().parts("rows")) == ["1_0"] and stored().marks().count() == 1
+
+
+def test_new_copies_merge_in_the_files_order_and_new_questions_become_columns(spark, tmp_path, monkeypatch, stored):
+    write_tables(tmp_path, form_fields=questions(1, "age_zz99", "roof_ab12"))
+    cells = {"age_zz99": "41", "age_q7d1": "20", "roof_ab12": "metal", "consent": None, "remarks": None}
+    pq.write_table(delivery([change(1, 1, "2024-03-01 10:00:00", **cells)]), tmp_path / "submissions.parquet")
+    monkeypatch.setattr(queries, "work_folder", lambda *_: str(tmp_path))
+    assert ages(queries.sync_full_load(spark, str(tmp_path))) == {(1, 1): "41"}
+    assert stored().rows().first().roof == read_export(spark, f"{tmp_path}/export").first().roof == "metal"
+
+
+def test_empty_text_survives_the_fetch(spark, tmp_path):
+    log = [change(1, 1, "2024-06-11 10:00:00", age_q7d1="", age_c4m8="33", remarks="")]
+    found = queries.fetch_changed_submissions(spark, write_tables(tmp_path, submissions=log))
+    assert tuple(found.select("age", "remarks", "location").first()) == ("", "", None)
 
 
 def test_a_dropped_question_keeps_its_answers_and_a_new_one_is_added(spark, tmp_path, stored):
@@ -168,6 +195,18 @@ class TestDatabaseTable:
         found = {row["id"]: (row["remarks"], row["roof"]) for row in rows_of(target.read())}
         assert (found[1], found[3]) == (("a", "metal"), ("c", None))
 
+    def test_a_forced_sync_of_one_form_keeps_the_others(self, spark):
+        target = DatabaseTable(spark, database_url(spark), "form_submissions", ["form_id", "id"])
+        sync_database(table(spark, "submissions", EARLY), target)
+        sync_database(table(spark, "submissions", EARLY + LATE), target, forms=[1], force=True)
+        assert ages(target.read()) == {(1, 1): None, (1, 3): "41", (2, 1): "50"}
+
+    def test_few_connections_do_not_narrow_the_work_before_the_write(self, spark):
+        target = DatabaseTable(spark, database_url(spark), "tasks", ["id"], connections=2)
+        task = F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint").asNondeterministic()
+        target.replace(spark.range(12, numPartitions=6).withColumn("task", task()))
+        assert target.read().select("task").distinct().count() == 6
+
     @pytest.mark.parametrize(("url", "name"), [(None, "fine"), ("jdbc:derby:unused", "Not fine")])
     def test_bad_settings_are_refused(self, spark, url, name):
         with pytest.raises(ValueError):
@@ -196,6 +235,12 @@ class TestCollectionServer:
             (2, True, "3", "2024-07-01 00:00:00", 'NULL,\n"a"'),
         ]
 
+    def test_a_record_may_be_longer_than_a_block(self, spark, tmp_path):
+        remarks = ("x" * 1023 + "\n") * (2 * BLOCK_BYTES // 1024 + 1)
+        page = f'ID du formulaire,Date de modification,remarks\n1,2024-07-01,"{remarks}"\n2,2024-07-01,ok\n'
+        found = self.fetch(spark, tmp_path, {1: page}).select("id_du_formulaire", F.length("remarks"))
+        assert dict(found.collect()) == {"1": len(remarks), "2": 2}
+
     def test_an_error_page_is_not_taken_for_an_empty_answer(self, spark, tmp_path):
         with pytest.raises(Exception, match="is no export"):
             self.fetch(spark, tmp_path, {1: "<html>Service busy</html>\n"}).collect()
