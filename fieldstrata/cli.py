@@ -8,20 +8,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldstrata.jobs import authoring, modelling, remote_sync, scoring, sync
+from fieldstrata.jobs import authoring, modelling, onboarding, remote_sync, scoring, sync
 from fieldstrata.operators.changes import SUBMISSION
 from fieldstrata.operators.cleaning import variables_to_merge
 from fieldstrata.operators.configuration import Configuration
 from fieldstrata.operators.questionnaire import FormSettings
+from fieldstrata.operators.versions import require_trees
 from fieldstrata.plans.catalog import all_queries
 from fieldstrata.plans.inputs import current_forest
 from fieldstrata.session import start_session
 from fieldstrata.sources.database import URL_SETTING, DatabaseTable
+from fieldstrata.sources.files import exists
+from fieldstrata.sources.model_files import LOOSE_VERSION, read_tree_files
 from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.synced_table import DEFAULT_TABLE, SyncedTable
-from fieldstrata.sources.tables import STANDARD_COLUMNS, read_table
+from fieldstrata.sources.tables import read_survey, read_table
 from fieldstrata.streaming import exports, interviews, submissions
 from fieldstrata.streaming.batches import read_inbox
+from fieldstrata.variables import STRATA, Variables
 
 Arguments = argparse.Namespace
 
@@ -41,6 +45,20 @@ def _read(spark: SparkSession, given: Arguments, *tables: str) -> list[DataFrame
     return [read_table(spark, given.data, name) for name in tables]
 
 
+def _survey_path(given: Arguments) -> str:
+    return given.survey or f"{given.data}/respondents.parquet"
+
+
+def _survey(spark: SparkSession, given: Arguments) -> DataFrame:
+    return read_survey(spark, _survey_path(given))
+
+
+def _tree_files(spark: SparkSession, given: Arguments) -> DataFrame:
+    if not (given.urban and given.rural):
+        raise SystemExit("give both --urban and --rural")
+    return read_tree_files(spark, {stratum: getattr(given, stratum) for stratum in STRATA}, given.form)
+
+
 def _form_settings(given: Arguments) -> FormSettings:
     return FormSettings(**{setting.name: getattr(given, setting.name) for setting in fields(FormSettings)})
 
@@ -53,49 +71,67 @@ def _sync(spark: SparkSession, given: Arguments) -> object:
         run = partial(remote_sync.sync_database, target=target)
     else:
         target = SyncedTable(spark, given.output, given.table)
-        synced = target.rows() if target.edition else None
-        run = partial(sync.sync_submissions, warehouse=given.output, forms=given.forms, table=given.table)
+        synced = target.marks() if target.edition else None
+        run = partial(sync.sync_submissions, warehouse=given.output, table=given.table)
 
+    form_fields = read_table(spark, given.data, "form_fields")
     if not given.server:
-        log = sync.of_forms(read_table(spark, given.data, "submissions", required=STANDARD_COLUMNS), given.forms)
+        log = read_table(spark, given.data, "submissions")
+        variables = variables_to_merge(log, form_fields)
     elif given.forms:
         access = {"transport": "url", "token": spark.conf.get(TOKEN_SETTING, None)}
-        log = remote_sync.download_changes(spark, given.server, given.forms, None if given.force else synced, **access)
+        known, variables = None if given.force else synced, ()
+        log = remote_sync.download_changes(spark, given.server, given.forms, known, form_fields, **access)
     else:
         raise SystemExit("--server needs --forms")
-    variables = variables_to_merge(log, read_table(spark, given.data, "form_fields"))
-    return run(log, csv_path=given.csv or f"{given.output}/{given.table}.csv", force=given.force, variables=variables)
+    csv_path = given.csv or f"{given.output}/{given.table}.csv"
+    return run(log, forms=given.forms, csv_path=csv_path, force=given.force, variables=variables)
 
 
 def _template(spark: SparkSession, given: Arguments) -> object:
     """Draft each form's configuration from its latest trees and survey."""
-    return authoring.write_config_template(*_read(spark, given, "dataset_files", "respondents"), given.output).root
+    files = read_table(spark, given.data, "dataset_files")
+    return authoring.write_config_template(files, _survey(spark, given), given.output).root
 
 
 def _validate(spark: SparkSession, given: Arguments) -> object:
-    """Check the configuration against the trees, and fail if any form has a fault."""
-    files, config = read_table(spark, given.data, "dataset_files"), Configuration.read(spark, given.data)
-    run = authoring.write_validation(config, files, given.output, given.version)
+    """Check the configuration against the dataset's trees or two tree files, and fail on any fault."""
+    config = Configuration.read(spark, given.data)
+    if given.urban or given.rural:
+        files = _tree_files(spark, given)
+        require_trees(files)
+        run = authoring.write_validation(config.of_forms(files), files, given.output, LOOSE_VERSION)
+    else:
+        run = authoring.write_validation(config, *_read(spark, given, "dataset_files"), given.output, given.version)
     if run.n_rows("faults"):
         raise SystemExit(f"{run.n_rows('faults')} faults; see {run.root}")
     return run.root
 
 
+def _onboard(spark: SparkSession, given: Arguments) -> object:
+    """Take on a survey with two tree files: template, validation, segments and a report on each question."""
+    config = Configuration.read(spark, given.data)
+    return onboarding.onboard_survey(_survey(spark, given), config, _tree_files(spark, given), given.output).root
+
+
 def _diagram(spark: SparkSession, given: Arguments) -> object:
     """Draw the trees of one dataset version, or of all."""
     return authoring.write_tree_diagrams(*_read(spark, given, "dataset_files"), given.output, given.version).root
 
 
 def _questionnaire(spark: SparkSession, given: Arguments) -> object:
-    """Compile trees and configuration into each form's questionnaire."""
+    """Compile trees and configuration into each form's questionnaire, and draw it."""
     files, config = read_table(spark, given.data, "dataset_files"), Configuration.read(spark, given.data)
-    settings = _form_settings(given)
-    return authoring.write_questionnaire(files, config, given.output, given.tool_version, given.version, settings).root
+    has_survey = given.survey or exists(spark, _survey_path(given))
+    variables = Variables.of(_survey(spark, given)) if has_survey else Variables()
+    return authoring.write_questionnaire(
+        files, config, given.output, given.tool_version, given.version, _form_settings(given), variables=variables
+    ).root
 
 
 def _score(spark: SparkSession, given: Arguments) -> object:
     """Apply the questionnaires to all respondents."""
-    respondents, files = _read(spark, given, "respondents", "dataset_files")
+    respondents, files = _survey(spark, given), read_table(spark, given.data, "dataset_files")
     screenings = read_table(spark, given.data, "screenings") if given.screening else None
     config, settings = Configuration.read(spark, given.data), _form_settings(given)
     return scoring.write_typed_respondents(
@@ -114,7 +150,7 @@ def _stream(spark: SparkSession, given: Arguments) -> object:
     """Keep tables current from the Parquet files that arrive in an inbox."""
     match given.job:
         case "sync":
-            start = submissions.start_sync
+            start = partial(submissions.start_sync, form_fields=read_table(spark, given.data, "form_fields"))
         case "segment-counts":
             forest = current_forest(spark, given.data)
             start = partial(submissions.start_segment_counts, forest=forest, threshold=given.low_confidence_threshold)
@@ -139,10 +175,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable[[SparkSession, Arguments], object]) -> argparse.ArgumentParser:
+    def add(run: Callable[[SparkSession, Arguments], object], survey: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         command.add_argument("--data", required=True, help="the folder of the input tables")
         command.add_argument("--output", required=True, help="the folder to write to")
+        if survey:
+            command.add_argument("--survey", help="a Parquet survey with any variables; by default the respondents")
         command.set_defaults(run=run)
         return command
 
@@ -154,11 +192,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--database", action="store_true", help=f"keep the table in the database at {URL_SETTING}")
     command.add_argument("--force", action="store_true", help="reload everything, ignoring the cursors")
 
-    add(_template)
-    add(_validate).add_argument("--version", help="the dataset version; by default the latest")
+    add(_template, survey=True)
+    validate = add(_validate)
+    validate.add_argument("--version", help="the dataset version; by default the latest")
+    for command in (validate, add(_onboard, survey=True)):
+        for stratum in STRATA:
+            command.add_argument(f"--{stratum}", help=f"the {stratum} tree file, or with {{form_id}} one per form")
+        command.add_argument("--form", type=int, help="the form that the tree files belong to")
     add(_diagram).add_argument("--version", help="the dataset version; by default all")
 
-    for command in (add(_questionnaire), add(_score)):
+    for command in (add(_questionnaire, survey=True), add(_score, survey=True)):
         command.add_argument("--tool-version", required=True, help="the version under which the run is kept")
         command.add_argument("--version", help="the dataset version; by default the latest")
         for setting in fields(FormSettings):

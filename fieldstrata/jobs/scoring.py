@@ -1,9 +1,8 @@
 """Putting whole surveys and field submissions into segments, and publishing the results."""
 
 from dataclasses import asdict
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstrata.operators import changes, cleaning, options, screening, versions
@@ -12,9 +11,9 @@ from fieldstrata.operators.forest import Forest
 from fieldstrata.operators.questionnaire import FormSettings
 from fieldstrata.operators.routing import is_low_confidence, route
 from fieldstrata.operators.versions import VERSION
-from fieldstrata.sources.runs import RunArchive, version_folder
+from fieldstrata.sources.runs import RunArchive, new_run_stamp, version_folder
 from fieldstrata.sources.store import Output, TableStore
-from fieldstrata.variables import LOCATION
+from fieldstrata.variables import LOCATION, Variables
 
 RESULTS = ("tree", "node_id", "status", "segment", "confidence", "low_confidence")
 
@@ -43,7 +42,8 @@ def apply_questionnaire(
         people = screening.with_screening(respondents, screenings)
         people = screening.locate(screening.admit(people, config), config)
 
-    people = options.hide(options.derive(people, config.config_options), config.config_options)
+    variables = Variables.of(respondents)
+    people = options.hide(options.derive(people, config.config_options, variables), config.config_options, variables)
     routed = route(people, forest, "strata_used", settle_dead_ends=settings.settle_dead_ends)
     results = ("strata_used", "tree", "node_id", "segment", "confidence")
     admitted = routed.withColumns(
@@ -71,7 +71,7 @@ def write_typed_respondents(
     outputs = {
         "results": apply_questionnaire(respondents, forest, config, settings, screenings),
         "skipped_forms": versions.version_problems(versions.dataset_versions(files), version_name),
-        "void_options": options.void_options(config.config_options),
+        "void_options": options.void_options(config.config_options, Variables.of(respondents)),
         **config.sheets(),
     }
     parameters = {"version_name": version_name, **asdict(settings)}
@@ -94,27 +94,24 @@ def write_versioned_scores(
     threshold: float = 0,
     run_stamp: str | None = None,
 ) -> TableStore:
-    """Publish a run that scores each respondent with the trees of their own dataset version."""
-    routed = route(respondents, all_versions, match=VERSION)
+    """Publish a run that scores each respondent with the trees of their own dataset version.
+
+    Its table ``versions`` lists the dataset versions that it covers, with their counts.
+    """
+    run_stamp, routed = run_stamp or new_run_stamp(), route(respondents, all_versions, match=VERSION)
     scores = routed.withColumn("low_confidence", is_low_confidence(threshold))
-    scores = scores.select("respondent_id", *VERSION, *RESULTS, version_folder())
+    scores = scores.select("respondent_id", *VERSION, *RESULTS, version_folder()).hint("rebalance", "version")
+
+    def covered(run: TableStore) -> dict[str, DataFrame]:
+        by_version = run.read("scores").groupBy(*VERSION, F.lit(run_stamp).alias("run_stamp"))
+        counts = "count(*) AS n_rows", "count(segment) AS n_typed", "count_if(low_confidence) AS n_low_confidence"
+        return {"versions": by_version.agg(*map(F.expr, counts))}
+
     outputs = {"scores": Output(scores, partition_by=["version"])}
-    return archive.publish(OWN_VERSIONS, run_stamp, outputs, {"threshold": threshold})
+    return archive.publish(OWN_VERSIONS, run_stamp, outputs, {"threshold": threshold}, covered)
 
 
 def versioned_score_counts(archive: RunArchive) -> DataFrame:
-    """Per dataset version and finished scoring run: its rows, those typed and those low-confidence."""
-
-    def counts(run_stamp: str, is_current: bool) -> DataFrame:
-        scores = archive.open(OWN_VERSIONS, run_stamp).read("scores")
-        return scores.groupBy(*VERSION, F.lit(run_stamp).alias("run_stamp")).agg(
-            F.count("*").alias("n_rows"),
-            F.count("segment").alias("n_typed"),
-            F.count_if("low_confidence").alias("n_low_confidence"),
-            F.lit(is_current).alias("is_current"),
-        )
-
-    runs = archive.manifest().where(F.col("version") == OWN_VERSIONS).collect()
-    if not runs:
-        raise FileNotFoundError(f"no scoring run has finished under {archive.root}")
-    return reduce(DataFrame.unionByName, (counts(run.run_stamp, run.is_current) for run in runs))
+    """Per dataset version and finished scoring run: its counts, and whether it is that version's current run."""
+    last = F.max("run_stamp").over(Window.partitionBy(*VERSION))
+    return archive.read_all(OWN_VERSIONS, "versions").withColumn("is_current", F.col("run_stamp") == last)

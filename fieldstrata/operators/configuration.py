@@ -35,6 +35,11 @@ class Configuration:
         """The unchanged sheets by name, for storing beside the output of a run."""
         return {sheet.name: getattr(self, sheet.name) for sheet in fields(self)}
 
+    def of_forms(self, forms: DataFrame) -> "Configuration":
+        """The rows of the forms that a table has."""
+        ids = forms.select("form_id").distinct()
+        return Configuration(*(lookup(sheet, ids, "form_id", "left_semi") for sheet in self.sheets().values()))
+
     def questions(self, sheet: str = "main") -> DataFrame:
         return _counting_rows(self.config_questions.where(F.col("sheet") == sheet), ["variable"])
 

@@ -51,7 +51,7 @@ def confusion_matrix(routed: DataFrame) -> DataFrame:
 
 
 def backtest(people: DataFrame, all_versions: Forest) -> DataFrame:
-    """Coverage, accuracy and interview length of every version of the trees, from one scan of the people."""
+    """Coverage, accuracy and interview length of every version of the trees, all routed in one pass."""
     version_node = ["version_name", *NODE]
     lengths = all_versions.nodes().selectExpr(
         *version_node, "size(array_distinct(array_compact(path.variable))) AS n_questions"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.operators import cleaning
 from fieldstrata.operators.changes import states
-from fieldstrata.operators.forest import Forest
+from fieldstrata.operators.forest import TREE, Forest
 from fieldstrata.operators.routing import is_low_confidence, route
 from fieldstrata.operators.segments import is_greatest_within, share_within
 from fieldstrata.variables import LOCATION
@@ -17,6 +17,9 @@ ENUMERATOR = ("form_id", "created_by")
 # A group is drawn from in 2^12 slices, so no task sorts more than a small part of it.
 SLICE_BITS = 12
 
+# A corrected share below this is one that is dying away, and is reported as zero.
+NEGLIGIBLE_SHARE = 1e-9
+
 
 def enumerator_scorecard(log: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """Per form and enumerator: live and deleted submissions, and the weaknesses of the live ones."""
@@ -81,6 +84,51 @@ def monthly_drift(field: DataFrame, survey: DataFrame) -> DataFrame:
     )
 
 
+def corrected_prevalence(field: DataFrame, survey: DataFrame, iterations: int = 100) -> DataFrame:
+    """Each true segment's share of the routed submissions, allowing for the short form's known mistakes.
+
+    The labelled survey tells how each true segment gets typed. Expectation maximisation then finds the mix of
+    true segments that would be typed as the field was. Submissions in a segment that no respondent got say
+    nothing, and are counted as ``n_unmatched``. Both inputs are counted once; the iterations run on one row per tree.
+    """
+    confusion = survey.dropna(subset=["segment", "known_segment"]).groupBy(*TREE, "known_segment", "segment").count()
+    typed_as = (
+        confusion.repartition(*TREE)
+        .withColumn("share", share_within(*TREE, "known_segment", count="count"))
+        .groupBy(*TREE, "known_segment")
+        .agg(F.expr("map_from_entries(collect_list(struct(segment, share))) AS typed_as"))
+        .groupBy(*TREE)
+        .agg(F.expr("collect_list(struct(known_segment, typed_as)) AS truths"))
+    )
+    counts = field.dropna(subset="segment").groupBy(*TREE, "segment").count()
+    seen = counts.groupBy(*TREE).agg(F.expr("map_from_entries(collect_list(struct(segment, count))) AS seen"))
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0L, (sum, n) -> sum + n)"
+
+    # Each observed segment's submissions are shared out among the true segments that could have led to it.
+    joint = "zip_with(shares, truths, (share, truth) -> share * nvl(truth.typed_as[found.key], 0))"
+    shared_out = f"""aggregate({joint}, 0D, (sum, part) -> sum + part,
+        sum -> zip_with(next, {joint}, (so_far, part) -> so_far + found.value / n_field * part / sum))"""
+    corrected = f"""aggregate(array_repeat(0, {iterations}), transform(truths, truth -> 1 / size(truths)),
+        (shares, step) -> aggregate(map_entries(matched), transform(truths, t -> 0D), (next, found) -> {shared_out}))"""
+    matched = "map_filter(seen, (name, n) -> exists(truths, truth -> map_contains_key(truth.typed_as, name)))"
+    return (
+        typed_as.join(seen, list(TREE))
+        .withColumn("matched", F.expr(matched))
+        .withColumn("n_field", F.expr(total("map_values(matched)")))
+        .where("n_field > 0")
+        .select("*", F.posexplode(F.expr(corrected)).alias("place", "estimate"))
+        .withColumn("segment", F.expr("truths[place].known_segment"))
+        .selectExpr(
+            *(*TREE, "segment", "n_field"),
+            f"{total('map_values(seen)')} - n_field AS n_unmatched",
+            "nvl(matched[segment], 0) / n_field AS raw_share",
+            f"IF(estimate < {NEGLIGIBLE_SHARE}, 0D, estimate) AS corrected_share",
+        )
+    )
+
+
 def draw_one_in(rows: DataFrame, every: int, group: Sequence[str], key: Sequence[str], seed: int = 0) -> DataFrame:
     """Draw exactly ``ceil(n / every)`` of each group's n rows, adding ``n_group`` and a ``weight``.
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldstrata.operators import questionnaire, tree_views
-from fieldstrata.operators.configuration import Configuration
+from fieldstrata.operators import tree_views
 from fieldstrata.operators.forest import NODE, TREE, Forest
-from fieldstrata.operators.questionnaire import UNSURE_MARK, FormSettings
+from fieldstrata.operators.questionnaire import UNSURE_MARK
 from fieldstrata.operators.sizing import lookup
 
 _CLASS_SHARES = """array_join(
@@ -14,24 +13,16 @@ _CLASS_SHARES = """array_join(
 
 
 def form_diagram(
-    forest: Forest,
-    config: Configuration,
-    settings: FormSettings = FormSettings(),
-    *,
-    detailed: bool = False,
-    traffic: DataFrame | None = None,
+    forest: Forest, fields: DataFrame, choices: DataFrame, *, detailed: bool = False, traffic: DataFrame | None = None
 ) -> DataFrame:
-    """Each form's merged tree, captioned with the labels of its questions, choices and segments.
+    """Each form's merged tree, captioned with the labels of its nodes' ``fields`` and ``choices``.
 
     Low-confidence leaves are marked. The ``detailed`` view adds every class's share to each leaf. Given the
     ``traffic`` per node, each edge also tells how many people passed along it.
     """
-    labels = questionnaire.node_fields(forest, config, settings).select(*NODE, "label", "is_unsure")
-    answers = (
-        questionnaire.node_choices(forest, config)
-        .groupBy(*TREE, F.col("next_node").alias("node_id"))
-        .agg(F.expr("array_join(sort_array(collect_list(struct(row_id, label))).label, ', ') AS answers"))
-    )
+    labels = fields.select(*NODE, "label", "is_unsure")
+    in_order = F.expr("array_join(sort_array(collect_list(struct(row_id, label))).label, ', ') AS answers")
+    answers = choices.groupBy(*TREE, F.col("next_node").alias("node_id")).agg(in_order)
     nodes = lookup(lookup(forest.nodes(), labels, NODE), answers, NODE)
     edge = F.coalesce("answers", tree_views.edge_label())
     if traffic is not None:

@@ -1,13 +1,14 @@
 """Interviews recorded one answer per tree node, in any order and perhaps more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.node_ids import path_to
-from fieldstrata.functions.values import as_number, non_blank
+from fieldstrata.functions.values import as_number, level_of, non_blank, number_of
 from fieldstrata.operators import routing
 from fieldstrata.operators.forest import NODE, TREE, Forest
 from fieldstrata.operators.sizing import lookup
+from fieldstrata.variables import CATEGORICAL, NUMERIC
 
 INTERVIEW = ("respondent_id", "form_id", "tree")
 
@@ -87,3 +88,57 @@ def shallowest_answers(answers: DataFrame) -> DataFrame:
             (F.min("answer") != F.max("answer")).alias("disagrees"),
         )
     )
+
+
+def answer_reliability(answers: DataFrame, people: DataFrame, forest: Forest) -> DataFrame:
+    """Per form and variable: how well second interviews repeat the survey's answers, and what that does.
+
+    Of ``n`` pairs of answers ``n_agree`` are equal, and ``kappa`` is Cohen's agreement beyond chance. For
+    ``n_segment_changed`` of them, putting the second answer in place of the first gives another segment. Counts
+    are kept per distinct value, so neither a large form nor a common answer gathers in one task.
+    """
+    variable, names = F.col("variable"), NUMERIC + CATEGORICAL
+    given = {name: (number_of if name in NUMERIC else level_of)(people, name) for name in names}
+    surveyed = people.withColumns(given).select("respondent_id", "form_id", "strata", *names)
+
+    def value(number: Column, level: Column) -> Column:
+        return F.struct(number.alias("number"), level.alias("level"))
+
+    def own_answer(among: tuple[str, ...]) -> Column:
+        return F.coalesce(*(F.when(variable == name, F.col(name)) for name in among))
+
+    number = F.when(variable.isin(*NUMERIC), as_number(F.col("answer")))
+    second = value(number, F.when(variable.isin(*CATEGORICAL), non_blank(F.col("answer"))))
+    pairs = (
+        shallowest_answers(answers)
+        .select("respondent_id", "form_id", "variable", second.alias("second"))
+        .join(surveyed, ["respondent_id", "form_id"])
+        .withColumn("first", value(own_answer(NUMERIC), own_answer(CATEGORICAL)))
+        .withColumn("agrees", F.expr("coalesce(first.number = second.number, first.level = second.level)"))
+        .where("agrees IS NOT NULL")
+    )
+    as_surveyed = routing.route(pairs, forest).selectExpr(*pairs.columns, "segment AS first_segment")
+    swapped = {
+        name: F.expr(f"IF(variable = '{name}', second.{'number' if name in NUMERIC else 'level'}, {name})")
+        for name in names
+    }
+    by_value = (
+        routing.route(as_surveyed.withColumns(swapped), forest)
+        .selectExpr("*", "segment IS DISTINCT FROM first_segment AS moves")
+        .selectExpr("*", "stack(2, true, first, false, second) AS (is_first, value)")
+        .groupBy("form_id", "variable", "value")
+        .agg(
+            F.expr("count_if(is_first) AS n_first"),
+            F.expr("count_if(NOT is_first) AS n_second"),
+            F.expr("count_if(is_first AND agrees) AS n_agree"),
+            F.expr("count_if(is_first AND moves) AS n_moved"),
+        )
+    )
+    # The products outgrow a bigint from three billion pairs on.
+    n, by_chance = "CAST(sum(n_first) AS decimal(18))", "sum(CAST(n_first AS decimal(18)) * n_second)"
+    return by_value.groupBy("form_id", "variable").agg(
+        F.sum("n_first").alias("n"),
+        F.sum("n_agree").alias("n_agree"),
+        F.expr(f"try_divide(double({n} * sum(n_agree) - {by_chance}), double({n} * {n} - {by_chance})) AS kappa"),
+        F.sum("n_moved").alias("n_segment_changed"),
+    )

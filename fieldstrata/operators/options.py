@@ -7,67 +7,70 @@ same for any number of forms, and nothing that is typed into a sheet is ever run
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldstrata.functions.names import quoted, text_literal
 from fieldstrata.functions.values import ID, NUMBER, matches, non_blank, number_of
 from fieldstrata.operators.configuration import QUESTION
 from fieldstrata.operators.sizing import lookup
-from fieldstrata.variables import AMOUNTS, CATEGORICAL, CODES, COUNTS, FLAGS, NUMERIC
+from fieldstrata.variables import Variables
 
-_OPERAND = f"(?:{'|'.join(NUMERIC)}|{NUMBER})"
-FORMULA = f"{_OPERAND} [-+*/] {_OPERAND}"
 
-
-def _is_sound() -> Column:
+def _is_sound(variables: Variables) -> Column:
     kind, target, constant = F.col("option_kind"), F.col("config.src_question"), F.col("config.constant")
+    operand = "|".join([NUMBER, *(rf"\Q{name}\E" for name in variables.counts + variables.amounts if " " not in name)])
+    is_formula = matches("config.formula", f"(?:{operand}) [-+*/] (?:{operand})")
     constant_fits = (
-        F.when(target.isin(*COUNTS), matches(constant, ID))
-        .when(target.isin(*AMOUNTS), matches(constant, NUMBER))
-        .when(target.isin(*FLAGS), constant.isin("true", "false"))
-        .when(target.isin(*CODES), non_blank(constant).isNotNull())
+        F.when(target.isin(*variables.counts), matches(constant, ID))
+        .when(target.isin(*variables.amounts), matches(constant, NUMBER))
+        .when(target.isin(*variables.flags), constant.isin("true", "false"))
+        .when(target.isin(*variables.codes), non_blank(constant).isNotNull())
     )
     fits = (
-        F.when(kind == "calculate", target.isin(*AMOUNTS) & matches("config.formula", FORMULA))
-        .when(kind == "recode", target.isin(*CODES) & F.col("config.recodes").isNotNull())
+        F.when(kind == "calculate", target.isin(*variables.amounts) & is_formula)
+        .when(kind == "recode", target.isin(*variables.codes) & F.col("config.recodes").isNotNull())
         .when(kind == "hide", constant_fits)
     )
     return fits.eqNullSafe(True)
 
 
-def void_options(options: DataFrame) -> DataFrame:
+def void_options(options: DataFrame, variables: Variables = Variables()) -> DataFrame:
     """The options that do nothing, because their kind, question, formula or constant does not fit."""
-    return options.where(~_is_sound()).select("form_id", "row_id", "option_kind", "config.src_question")
+    return options.where(~_is_sound(variables)).select("form_id", "row_id", "option_kind", "config.src_question")
 
 
 def _overall_recode(variable: str) -> Column:
     """A map from each code that some recode lists to what all the variable's recodes make of it in turn."""
-    recodes = f"filter(recodes, recode -> recode.target = '{variable}')"
+    recodes = f"filter(recodes, recode -> recode.target = {text_literal(variable)})"
     listed = f"array_distinct(array_compact(flatten({recodes}.pairs).old_code))"
     place = "int(array_position(recode.pairs.old_code, code))"
     step = f"(code, recode) -> IF({place} > 0, recode.pairs[{place} - 1].new_code, code)"
     return F.expr(f"map_from_arrays({listed}, transform({listed}, old_code -> aggregate({recodes}, old_code, {step})))")
 
 
-def _rules_by_form(options: DataFrame) -> DataFrame:
+def rules_by_form(options: DataFrame, variables: Variables) -> DataFrame:
+    """Per form: its ``_formulas`` in order, the ``_recoded`` variables, and every code's overall ``_recodes``."""
+
     def in_sheet_order(kind: str, rule: str) -> Column:
         entry = f"struct(row_id, config.src_question AS target, {rule})"
         return F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE option_kind = '{kind}'))")
 
     return (
-        options.where(_is_sound() & (F.col("option_kind") != "hide"))
+        options.where(_is_sound(variables) & (F.col("option_kind") != "hide"))
         .groupBy("form_id")
         .agg(
             in_sheet_order("calculate", "split(config.formula, ' ') AS terms").alias("_formulas"),
             in_sheet_order("recode", "reverse(config.recodes) AS pairs").alias("recodes"),
             F.count("*").cast("int").alias("n_applied"),
         )
-        .withColumn("_recodes", F.struct(*(_overall_recode(name).alias(name) for name in CODES)))
+        .withColumn("_recodes", F.array(*map(_overall_recode, variables.codes)).cast("array<map<string, string>>"))
+        .withColumn("_recoded", F.array_distinct("recodes.target"))
         .drop("recodes")
     )
 
 
-def _calculated_amounts() -> Column:
+def _calculated_amounts(variables: Variables) -> Column:
     def operand(term: str) -> str:
-        named = [f"WHEN '{name}' THEN double({name})" for name in COUNTS]
-        named += [f"WHEN '{name}' THEN amounts.{name}" for name in AMOUNTS]
+        named = [f"WHEN {text_literal(name)} THEN double({quoted(name)})" for name in variables.counts]
+        named += [f"WHEN {text_literal(name)} THEN amounts.{quoted(name)}" for name in variables.amounts]
         return f"CASE {term} {' '.join(named)} ELSE double({term}) END"
 
     left, right = operand("formula.terms[0]"), operand("formula.terms[2]")
@@ -77,52 +80,57 @@ def _calculated_amounts() -> Column:
         WHEN '*' THEN {left} * {right}
         ELSE try_divide({left}, {right})
     END, double(NULL))"""
-    after = ", ".join(f"IF(formula.target = '{name}', {result}, amounts.{name}) {name}" for name in AMOUNTS)
+    after = ", ".join(
+        f"IF(formula.target = {text_literal(name)}, {result}, amounts.{quoted(name)}) AS {quoted(name)}"
+        for name in variables.amounts
+    )
     calculated = f"aggregate(_formulas, _amounts, (amounts, formula) -> struct({after}))"
-    return F.expr(f"coalesce({calculated}, _amounts)")
+    return F.expr(f"coalesce({calculated}, _amounts)" if variables.amounts else "_amounts")
 
 
-def _recoded(variable: str) -> Column:
-    return F.expr(f"IF(map_contains_key(_recodes.{variable}, {variable}), _recodes.{variable}[{variable}], {variable})")
+def _recoded(place: int, variable: str) -> Column:
+    code = quoted(variable)
+    return F.expr(f"IF(map_contains_key(_recodes[{place}], {code}), _recodes[{place}][{code}], {code})")
 
 
-def derive(people: DataFrame, options: DataFrame) -> DataFrame:
+def derive(people: DataFrame, options: DataFrame, variables: Variables = Variables()) -> DataFrame:
     """Apply each form's ``calculate`` and ``recode`` options in sheet order; ``n_applied`` counts them.
 
     Each option sees the results of those before it. A missing operand or a division by zero gives null.
     Within one recode the last pair for a code counts, and pairs do not chain.
     """
-    amounts = F.struct(*(number_of(people, name).alias(name) for name in AMOUNTS))
-    results = {name: F.col(f"_amounts.{name}") for name in AMOUNTS} | {name: _recoded(name) for name in CODES}
+    amounts = F.struct(*(number_of(people, name).alias(name) for name in variables.amounts))
+    results = {name: F.col("_amounts")[name] for name in variables.amounts}
+    results |= {name: _recoded(place, name) for place, name in enumerate(variables.codes)}
     return (
-        lookup(people.withColumn("_amounts", amounts), _rules_by_form(options), "form_id")
-        .withColumn("_amounts", _calculated_amounts())
+        lookup(people.withColumn("_amounts", amounts), rules_by_form(options, variables), "form_id")
+        .withColumn("_amounts", _calculated_amounts(variables))
         .withColumns({**results, "n_applied": F.coalesce("n_applied", F.lit(0))})
-        .drop("_amounts", "_formulas", "_recodes")
+        .drop("_amounts", "_formulas", "_recodes", "_recoded")
     )
 
 
-def hidden_questions(options: DataFrame) -> DataFrame:
+def hidden_questions(options: DataFrame, variables: Variables = Variables()) -> DataFrame:
     """The ``constant`` of each hidden question. Of several sound options for one question the last counts."""
     return (
-        options.where(_is_sound() & (F.col("option_kind") == "hide"))
+        options.where(_is_sound(variables) & (F.col("option_kind") == "hide"))
         .withColumn("variable", F.col("config.src_question"))
         .groupBy(*QUESTION)
         .agg(F.max_by("config.constant", "row_id").alias("constant"))
     )
 
 
-def hide(people: DataFrame, options: DataFrame) -> DataFrame:
+def hide(people: DataFrame, options: DataFrame, variables: Variables = Variables()) -> DataFrame:
     """Replace the answers to hidden questions by their constants; ``hidden`` lists those questions."""
-    constants = hidden_questions(options).groupBy("form_id")
+    constants = hidden_questions(options, variables).groupBy("form_id")
     constants = constants.agg(
         F.expr("map_from_entries(collect_list(struct(variable, constant))) AS _constants"),
         F.expr("sort_array(collect_list(variable)) AS hidden"),
     )
     answers = {
-        name: F.expr(f"coalesce(CAST(_constants['{name}'] AS {kind}), {name})")
+        name: F.coalesce(F.col("_constants")[name].try_cast(kind), F.col(quoted(name)))
         for name, kind in people.dtypes
-        if name in NUMERIC + CATEGORICAL
+        if any(name in names for names in variables)
     }
     answers["hidden"] = F.expr("coalesce(hidden, array())")
     return lookup(people, constants, "form_id").withColumns(answers).drop("_constants")

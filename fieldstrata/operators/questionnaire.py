@@ -1,19 +1,20 @@
 """Compiling trees and configuration into the survey, choices and settings sheets of an XLSForm."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.node_ids import preorder_key
 from fieldstrata.functions.values import matches, non_blank
-from fieldstrata.operators import screening, tree_views
+from fieldstrata.operators import form_options, screening, tree_views
 from fieldstrata.operators.configuration import QUESTION, REQUIRED_TYPES, Configuration, label_in
 from fieldstrata.operators.forest import NODE, Forest
+from fieldstrata.operators.form_options import literal, reference
+from fieldstrata.operators.keyed import stacked
 from fieldstrata.operators.options import hidden_questions
 from fieldstrata.operators.sizing import lookup
-from fieldstrata.variables import LOCATION, STRATA
+from fieldstrata.variables import LOCATION, STRATA, Variables
 
 # The label columns of the sheets, by language code.
 LABEL_COLUMNS = {"en": "label::English (en)", "fr": "label::French (fr)"}
@@ -30,6 +31,9 @@ ANSWERED_TYPES = (*REQUIRED_TYPES, "select_multiple")
 LEAF_VARIABLE = "segment_note"
 LOCATION_FIELD = f"{LOCATION}_m0"
 
+# Sets a derived field's name apart, so that a sync does not take it for a copy of the question.
+DERIVED_MARK = "_derived"
+
 
 @dataclass(frozen=True)
 class FormSettings:
@@ -58,10 +62,14 @@ def _first_asked(variable: str) -> str:
     return f"get(filter(path, earlier -> earlier.variable = {variable}), 0).node_id"
 
 
+def _tested_field(variable: str, node_id: str, is_derived: str) -> str:
+    """SQL for the name of the field that a split looks at: the answer, or what options make of it."""
+    return _field_name(f"concat({variable}, IF({is_derived}, '{DERIVED_MARK}', ''))", node_id)
+
+
 def _any_selected(field: str, levels: str) -> str:
     """SQL for the XLSForm condition that a field holds one of some levels."""
-    literal = """IF(contains(level, "'"), concat('"', level, '"'), concat("'", level, "'"))"""
-    tests = f"transform({levels}, level -> concat('selected($', '{{', {field}, '}}, ', {literal}, ')'))"
+    tests = f"transform({levels}, level -> concat('selected(', {reference(field)}, ', ', {literal('level')}, ')'))"
     return f"IF(size({levels}) = 0, 'false()', concat('(', array_join({tests}, ' or '), ')'))"
 
 
@@ -69,21 +77,23 @@ def _relevance(merge_duplicates: bool) -> Column:
     """All the answers that lead to a node, as an XLSForm condition."""
     split, side = "turn.split", "turn.side"
     asked_at = _first_asked(f"{split}.variable") if merge_duplicates else f"{split}.node_id"
-    field = _field_name(f"{split}.variable", asked_at)
+    field = _tested_field(f"{split}.variable", asked_at, f"map_contains_key(derivations, {split}.variable)")
     operator = f"IF({tree_views.is_below(split, side)}, ' < ', ' >= ')"
-    by_cut = f"concat('$', '{{', {field}, '}}', {operator}, {tree_views.cut_text(split)})"
+    by_cut = f"concat({reference(field)}, {operator}, {tree_views.cut_text(split)})"
     by_level = _any_selected(field, tree_views.levels_towards(split, side))
     tests = f"transform(turns, turn -> IF({split}.cut IS NULL, {by_level}, {by_cut}))"
-    stratum = f"IF(tree = 'single', NULL, {_any_selected(repr(LOCATION_FIELD), 'array(tree)')})"
+    stratum = f"IF(tree = 'single', NULL, {_any_selected('location_field', 'array(tree)')})"
     return F.expr(f"IF(tree = 'single' AND depth = 0, NULL, concat_ws(' and ', {stratum}, {tests}))")
 
 
-def node_fields(forest: Forest, config: Configuration, settings: FormSettings = FormSettings()) -> DataFrame:
+def node_fields(
+    forest: Forest, config: Configuration, settings: FormSettings = FormSettings(), variables: Variables = Variables()
+) -> DataFrame:
     """One field per tree node: a question at a split and a note at a leaf.
 
-    A hidden question becomes a ``calculate`` field. ``same_as_node`` is the ancestor whose answer a
-    repeated question reuses. ``segment`` is set wherever an interview can end with one: at leaves, and at
-    splits with ``dead_end_choices``.
+    A hidden question becomes a ``calculate`` field, and one that other options change has a ``derivation``.
+    ``same_as_node`` is the ancestor whose answer a repeated question reuses. ``segment`` is set wherever an
+    interview can end with one: at leaves, and at splits where a configured choice leads nowhere.
     """
     # A leaf looks up its class and a split its variable, so one set of label columns serves both.
     questions = config.questions().selectExpr(
@@ -92,12 +102,18 @@ def node_fields(forest: Forest, config: Configuration, settings: FormSettings =
     classes = config.segments().selectExpr("form_id", "true is_leaf", "segment subject", "label_en", "label_fr")
     nodes = forest.nodes().selectExpr("*", "variable IS NULL is_leaf", "coalesce(variable, top_class) subject")
     nodes = lookup(nodes, questions.unionByName(classes, True), ["form_id", "is_leaf", "subject"])
-    nodes = lookup(nodes, hidden_questions(config.config_options), QUESTION)
+    nodes = lookup(nodes, hidden_questions(config.config_options, variables), QUESTION)
+    nodes = lookup(nodes, form_options.derivations(config.config_options, variables), "form_id")
+    location_field = F.lit(LOCATION_FIELD)
+    if settings.screening:
+        nodes = lookup(nodes, config.setting(screening.LOCATION_SETTING), "form_id")
+        location_field = F.coalesce(_location_question(F.col(screening.LOCATION_SETTING)), location_field)
     nodes = lookup(nodes, config.choice_lists(), QUESTION).withColumns(
         {
             "field_type": F.expr("IF(is_leaf, 'note', IF(constant IS NULL, question_type, 'calculate'))"),
+            "location_field": location_field,
             "first_asked": F.expr(_first_asked("variable")),
-            "dead_end_choices": F.expr("sort_array(filter(choices, code -> cut IS NULL AND sides[code] IS NULL))"),
+            "dead_end_choices": F.expr("filter(choices, code -> cut IS NULL AND sides[code] IS NULL)"),
         }
     )
     is_repeat = F.lit(settings.merge_duplicate_questions) & (F.col("first_asked") != F.col("node_id"))
@@ -117,7 +133,8 @@ def node_fields(forest: Forest, config: Configuration, settings: FormSettings =
         "is_leaf",
         "cut",
         "constant",
-        "dead_end_choices",
+        F.expr("derivations[variable] AS derivation"),
+        F.expr("map_keys(map_filter(sides, (level, side) -> side IS NOT NULL)) AS onward_levels"),
         (F.expr("100 * top_count") < F.col("n_train") * settings.low_confidence_threshold).alias("is_unsure"),
     )
 
@@ -144,7 +161,7 @@ def node_choices(forest: Forest, config: Configuration) -> DataFrame:
 def form_overview(forest: Forest, config: Configuration) -> DataFrame:
     """One row per form with trees: its dataset version, whether it is ``stratified``, and its ``settings``."""
     forms = forest.trees.selectExpr("form_id", "version_name", "tree != 'single' AS stratified").distinct()
-    filled = config.settings().where(non_blank(F.col("setting_value")).isNotNull())
+    filled = config.settings().where("setting_value != ''")
     entries = F.map_from_entries(F.collect_list(F.struct("setting", "setting_value")))
     forms = lookup(forms, filled.groupBy("form_id").agg(entries.alias("settings")), "form_id")
     return forms.withColumn("settings", F.expr("coalesce(settings, map())"))
@@ -156,9 +173,31 @@ def _row_type(field_type: str, list_name: str, fallback: str = "'text'") -> str:
     return f"IF(startswith({asked_as}, 'select'), concat({asked_as}, ' ', {list_name}), {asked_as})"
 
 
-def _screened_location(settings: FormSettings) -> Column:
-    question = F.col("settings")[screening.LOCATION_SETTING]
-    return F.when(F.lit(settings.screening) & question.isin(*screening.LOCATION_QUESTIONS), question)
+def _location_question(setting: Column) -> Column:
+    return F.when(setting.isin(*screening.LOCATION_QUESTIONS), setting)
+
+
+def _asks_location(settings: FormSettings) -> Column:
+    """Whether a form has two trees, and no screening question that tells which of them applies."""
+    is_screened = _location_question(F.col("settings")[screening.LOCATION_SETTING]).isNotNull()
+    return F.col("stratified") & ~(F.lit(settings.screening) & is_screened)
+
+
+def _question(kind: str, field_name: str, field_type: str, row_type: str) -> list[Column]:
+    """The cells of a row about ``variable``, beside the labels of its configuration. All but the kind are SQL."""
+    return [
+        F.lit(kind).alias("kind"),
+        F.col("variable"),
+        F.expr(field_name).alias("field_name"),
+        F.expr(field_type).alias("field_type"),
+        F.expr(row_type).alias("type"),
+        F.coalesce(label_in("en"), "variable").alias("label"),
+        _labels("variable"),
+    ]
+
+
+def _group_row(kind: str) -> list[Column]:
+    return [F.lit(kind).alias(name) for name in ("kind", "field_type", "type")]
 
 
 def _group_start(forms: DataFrame, settings: FormSettings) -> DataFrame:
@@ -167,65 +206,96 @@ def _group_start(forms: DataFrame, settings: FormSettings) -> DataFrame:
         (key, value) -> substring(key, {len(GROUP_SETTING_PREFIX) + 1}))"""
     english = LABEL_COLUMNS["en"]
     default = f"IF(map_contains_key({named}, '{english}'), map(), map('{english}', '{GROUP_DEFAULT_LABEL}'))"
-    rule = F.col("settings")[screening.RULE_SETTING]
-    condition = F.regexp_replace(rule, r"(^| and )([a-z]+)", r"$1\${$2}")
+    rule = non_blank(F.col("settings")[screening.RULE_SETTING])
+    # On a form an unanswered question differs from everything, but here it must fail the test.
+    answered = F.regexp_replace(rule, r"([a-z]+) != ", "$1 != '' and $1 != ")
+    condition = F.regexp_replace(answered, r"(^| and )([a-z]+)", r"$1\${$2}")
     relevant = F.when(matches(rule, screening.CONDITION), condition).when(rule.isNotNull(), "false()")
     return forms.select(
         "form_id",
-        F.lit("begin_group").alias("type"),
-        F.lit(GROUP_NAME).alias("name"),
+        *_group_row("begin_group"),
+        F.lit(GROUP_NAME).alias("field_name"),
+        F.coalesce(F.col("settings")[GROUP_SETTING_PREFIX + english], F.lit(GROUP_DEFAULT_LABEL)).alias("label"),
         F.expr(f"map_concat({default}, {named}) AS labels"),
         F.when(F.lit(settings.screening), relevant).alias("relevant"),
     )
 
 
 def _location_rows(forms: DataFrame, config: Configuration, settings: FormSettings) -> DataFrame:
-    stratified = forms.where("stratified").withColumn("variable", F.lit(LOCATION))
-    given_at = _screened_location(settings)
-    return lookup(stratified, config.questions(), QUESTION).select(
-        "form_id",
-        F.when(given_at.isNull(), f"select_one {LOCATION_FIELD}").otherwise("calculate").alias("type"),
-        F.lit(LOCATION_FIELD).alias("name"),
-        _labels("variable"),
-        given_at.isNull().alias("required"),
-        F.concat(F.lit("${"), given_at, F.lit("}")).alias("calculation"),
-    )
+    asking = forms.where(_asks_location(settings)).withColumn("variable", F.lit(LOCATION))
+    cells = _question("location", repr(LOCATION_FIELD), "'select_one'", repr(f"select_one {LOCATION_FIELD}"))
+    return lookup(asking, config.questions(), QUESTION).select("form_id", *cells)
+
+
+def _at_node(step: str) -> list[Column]:
+    """A row's node, and its order: by tree, in preorder, and then by the SQL ``step``."""
+    return [*map(F.col, NODE), F.concat_ws(" ", "tree", preorder_key("node_id"), F.expr(step)).alias("order")]
 
 
-def _node_rows(fields: DataFrame, config: Configuration) -> DataFrame:
-    """The question asked at each node, and the note shown where the interview ends there."""
-    order = preorder_key("node_id")
+def _with_warning(labels: Column) -> Column:
+    warning = F.when(F.col("is_unsure"), UNSURE_MARK).otherwise("")
+    return F.transform_values(labels, lambda _, text: F.concat(text, warning))
+
+
+def _node_rows(fields: DataFrame) -> DataFrame:
+    """Each node's question or note. A hidden or repeated question is filled in instead of being asked."""
     asked_as = _row_type("field_type", "field_name", fallback="IF(cut IS NULL, 'select_one', 'decimal')")
-    questions = fields.where("NOT is_leaf AND same_as_node IS NULL").select(
-        "form_id",
-        F.concat("tree", order).alias("order"),
-        F.expr(f"IF(constant IS NULL, {asked_as}, 'calculate') AS type"),
-        F.col("field_name").alias("name"),
-        "labels",
-        "required",
+    filled_in = f"coalesce({literal('constant')}, {reference(_field_name('variable', 'same_as_node'))})"
+    return fields.select(
+        *_at_node("'1'"),
+        F.lit("node").alias("kind"),
+        *("variable", "field_name", "field_type", "label", "relevant"),
+        F.expr(f"CASE WHEN is_leaf THEN 'note' WHEN {filled_in} IS NULL THEN {asked_as} ELSE 'calculate' END AS type"),
+        F.when(F.col("is_leaf"), _with_warning(F.col("labels"))).otherwise(F.col("labels")).alias("labels"),
+        F.expr(filled_in).alias("calculation"),
+    )
+
+
+def _option_rows(fields: DataFrame, config: Configuration) -> DataFrame:
+    """After a question that options change: the other answers that they need, and then the derived value."""
+    needed = "array_append(nvl(array_remove(derivation.operands, target), array()), target)"
+    rows = fields.where("derivation IS NOT NULL").withColumnRenamed("variable", "target")
+    rows = lookup(rows.withColumn("variable", F.explode(F.expr(needed))), config.questions(), QUESTION)
+
+    own_name, first_name = (_field_name("variable", node_id) for node_id in ("node_id", "same_as_node"))
+    asked_as = f"""IF(same_as_node IS NULL, {_row_type("question_type", own_name, "'decimal'")}, 'calculate')"""
+    operands = rows.where("variable != target").select(
+        *_at_node("concat('2', variable)"),
+        *_question("operand", own_name, "question_type", asked_as),
         "relevant",
-        F.expr("""IF(contains(constant, "'"), '"' || constant || '"', "'" || constant || "'") AS calculation"""),
+        F.expr(reference(first_name)).alias("calculation"),
     )
-    stopped = _any_selected(_field_name("variable", "coalesce(same_as_node, node_id)"), "dead_end_choices")
-    endings = lookup(fields.where("segment IS NOT NULL"), config.segments(), ["form_id", "segment"])
-    warning = F.when(F.col("is_unsure"), UNSURE_MARK).otherwise("")
-    notes = endings.select(
-        "form_id",
-        F.concat("tree", order, F.lit(" note")).alias("order"),
-        F.lit("note").alias("type"),
-        F.expr(_field_name(repr(LEAF_VARIABLE), "node_id")).alias("name"),
-        F.transform_values(_labels("segment"), lambda _, text: F.concat(text, warning)).alias("labels"),
-        F.expr(f"IF(is_leaf, relevant, concat_ws(' and ', relevant, {stopped})) AS relevant"),
+    derived = rows.where("variable = target").select(
+        *_at_node("'3'"),
+        *_question("derived", _tested_field("variable", "node_id", "true"), "'calculate'", "'calculate'"),
+        "relevant",
+        form_options.calculation("derivation", "variable", _field_name("''", "node_id")).alias("calculation"),
+    )
+    return operands.unionByName(derived)
+
+
+def _dead_end_rows(fields: DataFrame, config: Configuration) -> DataFrame:
+    """The note shown at a split whose question was answered with a level that leads nowhere."""
+    tested = _tested_field("variable", "coalesce(same_as_node, node_id)", "derivation IS NOT NULL")
+    stopped = f"""concat({reference(tested)}, " != '' and not(", {_any_selected(tested, "onward_levels")}, ')')"""
+    endings = lookup(fields.where("NOT is_leaf AND segment IS NOT NULL"), config.segments(), ["form_id", "segment"])
+    return endings.select(
+        *_at_node("'4'"),
+        F.lit("dead_end").alias("kind"),
+        F.lit(LEAF_VARIABLE).alias("variable"),
+        F.expr(_field_name(repr(LEAF_VARIABLE), "node_id")).alias("field_name"),
+        *(F.lit("note").alias(name) for name in ("field_type", "type")),
+        F.coalesce(label_in("en"), "segment").alias("label"),
+        _with_warning(_labels("segment")).alias("labels"),
+        F.expr(f"concat_ws(' and ', relevant, {stopped}) AS relevant"),
     )
-    return questions.unionByName(notes, allowMissingColumns=True)
 
 
 def _sheet(*sections: DataFrame) -> DataFrame:
     """Stack sections with differing columns and number each form's rows, by section and then ``order``."""
     numbered = (section.withColumn("section", F.lit(number)) for number, section in enumerate(sections))
-    rows = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), numbered)
     position = F.row_number().over(Window.partitionBy("form_id").orderBy("section", "order"))
-    return rows.withColumn("position", position).drop("section", "order")
+    return stacked(numbered).withColumn("position", position).drop("section", "order")
 
 
 def _sheet_order() -> Column:
@@ -233,25 +303,26 @@ def _sheet_order() -> Column:
 
 
 def survey_sheet(fields: DataFrame, forms: DataFrame, config: Configuration, settings: FormSettings) -> DataFrame:
-    """Every form's rows in order: screening questions, then a group with the location and the nodes."""
+    """Every form's rows in order: screening questions, then a group with the location and the nodes.
+
+    ``kind`` tells what a row is for. ``field_type`` and ``label`` are as configured, whereas ``type`` and
+    ``labels`` are the cells of the XLSForm, with choice lists, fallbacks and all languages.
+    """
     sections = [
         _group_start(forms, settings),
         _location_rows(forms, config, settings),
-        _node_rows(fields, config),
-        forms.selectExpr("form_id", "'end_group' AS type", f"'{GROUP_NAME}' AS name"),
+        stacked([_node_rows(fields), _option_rows(fields, config), _dead_end_rows(fields, config)]),
+        forms.select("form_id", *_group_row("end_group")),
     ]
     if settings.screening:
-        questions = lookup(config.questions("screening"), forms, "form_id", "left_semi").select(
-            "form_id",
-            _sheet_order().alias("order"),
-            F.expr(_row_type("question_type", "variable")).alias("type"),
-            F.col("variable").alias("name"),
-            _labels("variable"),
-            F.col("question_type").isin(*REQUIRED_TYPES).alias("required"),
-        )
-        sections.insert(0, questions)
-    rows = _sheet(*sections).fillna({"required": False})
-    return rows.select("form_id", "position", "type", "name", "labels", "required", "relevant", "calculation")
+        questions = lookup(config.questions("screening"), forms, "form_id", "left_semi")
+        cells = _question("screening", "variable", "question_type", _row_type("question_type", "variable"))
+        sections.insert(0, questions.select("form_id", _sheet_order().alias("order"), *cells))
+    return _sheet(*sections).select(
+        *("form_id", "position", "kind", "tree", "node_id", "variable", "field_name", "field_type", "label"),
+        F.col("field_type").isin(*REQUIRED_TYPES).eqNullSafe(True).alias("required"),
+        *("relevant", "calculation", "type", "labels"),
+    )
 
 
 def choices_sheet(choices: DataFrame, forms: DataFrame, config: Configuration, settings: FormSettings) -> DataFrame:
@@ -261,7 +332,7 @@ def choices_sheet(choices: DataFrame, forms: DataFrame, config: Configuration, s
         name = F.col("choice").alias("name")
         return rows.select("form_id", order.alias("order"), list_name.alias("list_name"), name, "labels")
 
-    strata = forms.where(F.col("stratified") & _screened_location(settings).isNull()).select(
+    strata = forms.where(_asks_location(settings)).select(
         "form_id", F.lit(LOCATION).alias("variable"), F.explode(F.lit(list(STRATA))).alias("choice")
     )
     strata = lookup(strata, config.choices(), [*QUESTION, "choice"]).select("*", _labels("choice"))

@@ -9,6 +9,7 @@ levels, -1 if it is not listed. A missing answer is null.
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,10 @@ def walk(people: DataFrame, forest: Forest, stratum: str, match: Sequence[str] =
 
     A single tree serves every stratum. A variable that ``people`` lacks counts as unanswered.
     """
-    slot = f"int(array_position({text_array(forest.numeric + forest.categorical)}, node.variable)) - 1"
+    # A variable has a slot for each way in which it is split, as one tree may cut what another lists.
+    numeric = f"array_position({text_array(forest.numeric)}, node.variable)"
+    categorical = f"array_position({text_array(forest.categorical)}, node.variable)"
+    slot = f"int(IF(node.cut IS NULL, {len(forest.numeric)} + {categorical}, {numeric})) - 1"
     served = f"IF(tree = 'single', {text_array([*STRATA, _OTHER_STRATUM])}, array(tree))"
     trees = forest.trees.selectExpr(
         *match,
@@ -72,16 +76,16 @@ def walk(people: DataFrame, forest: Forest, stratum: str, match: Sequence[str] =
             node.counts, node.n_train, node.top_count, node.top_class)) AS nodes""",
     ).withColumn("_stratum", F.explode(F.expr(served)))
 
-    def answer(variable: str) -> Column:
+    def answer(slot: int, variable: str) -> Column:
         if variable not in people.columns:
             return F.lit(None)
-        if variable in forest.numeric:
+        if slot < len(forest.numeric):
             return number_of(people, variable)
-        levels = F.expr(f"_levels[{forest.categorical.index(variable)}]")
+        levels = F.expr(f"_levels[{slot - len(forest.numeric)}]")
         return F.array_position(levels, level_of(people, variable)) - 1
 
     known_stratum = F.expr(f"IF({stratum} IN {STRATA}, {stratum}, '{_OTHER_STRATUM}')")
-    answers = F.array(*map(answer, forest.numeric + forest.categorical)).cast("array<double>")
+    answers = F.array(*starmap(answer, enumerate(forest.numeric + forest.categorical))).cast("array<double>")
     with_trees = lookup(people.withColumn("_stratum", known_stratum), trees, [*match, "_stratum"])
     return descend(with_trees.withColumn("_answers", answers), forest.depth)
 

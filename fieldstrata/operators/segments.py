@@ -80,6 +80,16 @@ def traffic(routed: DataFrame, forest: Forest) -> DataFrame:
     return counted.withColumn("share_of_parent", F.try_divide("n_reached", parent_reached))
 
 
+def question_traffic(routed: DataFrame, forest: Forest) -> DataFrame:
+    """Per form and split variable: the people who are asked it, once each, and those who stop at it."""
+    on_path = "explode(array_distinct(array_compact(path.variable))) AS variable"
+    questions = forest.nodes().selectExpr(*NODE, "variable AS last", on_path)
+    met = questions.join(routed.groupBy(*NODE).agg(F.count("*").alias("n")), list(NODE), "left").fillna({"n": 0})
+    return met.groupBy("form_id", "variable").agg(
+        F.expr("sum(n) AS n_asked"), F.expr("sum(IF(variable = last, n, 0)) AS n_stopped")
+    )
+
+
 def class_distribution(routed: DataFrame, forest: Forest) -> DataFrame:
     """Per final node that assigns anyone and class: its probability and expected number of people."""
     endings = routed.where("segment IS NOT NULL").groupBy(*NODE).agg(F.count("*").alias("n_respondents"))

@@ -110,6 +110,14 @@ def require_version(files: DataFrame, version_name: str | None) -> None:
         raise LookupError(f"the dataset has no version named {version_name!r}")
 
 
+def require_trees(files: DataFrame) -> None:
+    """Refuse files among which there is none, or some form's trees cannot be used."""
+    if files.isEmpty():
+        raise FileNotFoundError("there are no tree files")
+    if failure := version_problems(dataset_versions(files)).first():
+        raise ValueError(f"form {failure.form_id} has {failure.problem.replace('_', ' ')}")
+
+
 def version_problems(
     versions: DataFrame, version_name: str | None = None, *, trees: bool = True, survey: bool = False
 ) -> DataFrame:

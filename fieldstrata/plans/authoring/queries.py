@@ -35,12 +35,22 @@ def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field for each tree node, from the questionnaire that is written for each form."""
     files, config = read_table(spark, data_dir, "dataset_files"), Configuration.read(spark, data_dir)
-    run = authoring.write_questionnaire(files, config, work_folder(spark, "questionnaire"), TOOL_VERSION)
+    folder = work_folder(spark, "questionnaire")
+    run = authoring.write_questionnaire(files, config, folder, TOOL_VERSION, diagrams=False)
     return run.read("fields").select(
         *NODE, "variable", "field_name", "field_type", "label", "required", "same_as_node", "segment", "relevant"
     )
 
 
+def questionnaire_survey_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each form's whole survey sheet in order, with screening, the calculations of its options and all notes."""
+    files, config = read_table(spark, data_dir, "dataset_files"), Configuration.read(spark, data_dir)
+    settings = questionnaire.FormSettings(screening=True, low_confidence_threshold=REPORT_THRESHOLD)
+    folder = work_folder(spark, "questionnaire")
+    run = authoring.write_questionnaire(files, config, folder, TOOL_VERSION, settings=settings)
+    return run.read("survey").drop("type", "labels")
+
+
 def questionnaire_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each configured choice leads at each split, and whether earlier answers rule it out."""
     choices = questionnaire.node_choices(current_forest(spark, data_dir), Configuration.read(spark, data_dir))

@@ -58,6 +58,13 @@ def field_segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return fieldwork.monthly_drift(field, routed_respondents(spark, data_dir, forest))
 
 
+def correct_field_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's true share among live submissions, corrected by the mistakes made on the labelled survey."""
+    forest = current_forest(spark, data_dir)
+    field = route(live_submissions(spark, data_dir), forest, LOCATION)
+    return fieldwork.corrected_prevalence(field, routed_respondents(spark, data_dir, forest))
+
+
 def approx_frequent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupations that are common enough to become choices: one percent of a form's answers."""
     return frequent_answers(live_submissions(spark, data_dir), "form_id", "occupation")

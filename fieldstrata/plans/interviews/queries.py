@@ -29,3 +29,9 @@ def check_available_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated questions merged: each interview's shallowest answer per variable, with contradictions."""
     return interviews.shallowest_answers(read_table(spark, data_dir, "node_answers"))
+
+
+def question_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stable each question's answers are between survey and second interview, and whom the changes move."""
+    answers, respondents = read_table(spark, data_dir, "node_answers"), read_table(spark, data_dir, "respondents")
+    return interviews.answer_reliability(answers, respondents, current_forest(spark, data_dir))

@@ -1,10 +1,17 @@
 """Model files: reading them from a folder, and writing revised trees back in the same JSON form."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldstrata.operators.keyed import stacked
 from fieldstrata.sources import files
 
+# The dataset version that tree files belong to when they are given by their paths.
+LOOSE_VERSION = "loose"
+
 _CATEGORICAL = "filter(nodes, node -> node.sides IS NOT NULL)"
 
 _MODEL = f"""named_struct(
@@ -20,19 +27,45 @@ _MODEL = f"""named_struct(
         'counts', split.counts)))"""
 
 
-def read_model_folder(spark: SparkSession, folder: str, form_id: int | None, version_name: str) -> DataFrame:
-    """The files in a folder as one dataset version, in the shape of ``dataset_files``."""
-    found = spark.read.format("binaryFile").load([folder] if files.exists(spark, folder) else [])
-    return found.where(F.col("path").endswith(".json")).select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(form_id).cast("bigint").alias("form_id"),
+def _as_version(found: DataFrame, form_id: Column, version_name: str, file_name: Column) -> DataFrame:
+    return found.select(
+        F.xxhash64("path", file_name).alias("file_id"),
+        form_id.try_cast("bigint").alias("form_id"),
         F.lit(version_name).alias("version_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("created_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        file_name.alias("file_name"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def read_model_folder(spark: SparkSession, folder: str, form_id: int | None, version_name: str) -> DataFrame:
+    """The files in a folder as one dataset version, in the shape of ``dataset_files``."""
+    found = spark.read.format("binaryFile").load([folder] if files.exists(spark, folder) else [])
+    file_name = F.substring_index("path", "/", -1)
+    return _as_version(found.where(file_name.endswith(".json")), F.lit(form_id), version_name, file_name)
+
+
+def read_tree_files(spark: SparkSession, paths: Mapping[str, str], form_id: int | None = None) -> DataFrame:
+    """Tree files of any name, by their stratum, as one dataset version in the shape of ``dataset_files``.
+
+    They belong to the given form. Without one, each path must hold ``{form_id}`` and stands for a file per form.
+    """
+
+    def read(stratum: str, path: str) -> DataFrame:
+        before, has_form, after = path.partition("{form_id}")
+        if form_id is None and not has_form:
+            raise ValueError(f"name the form that {path} belongs to, or put {{form_id}} in the path")
+        file_name, reader = F.lit(f"cart_{stratum}.json"), spark.read.format("binaryFile")
+        if form_id is not None:
+            found = reader.load(path.replace("{form_id}", str(form_id)))
+            return _as_version(found, F.lit(form_id), LOOSE_VERSION, file_name)
+        form = F.regexp_extract("path", f"/{re.escape(before.rpartition('/')[2])}(-?[0-9]+){re.escape(after)}$", 1)
+        found = reader.load(files.all_matches(spark, f"{before}*{after}"))
+        return _as_version(found.where(form != ""), form, LOOSE_VERSION, file_name)
+
+    return stacked(read(*given) for given in paths.items())
+
+
 def as_dataset_files(nodes: DataFrame, version_suffix: str) -> DataFrame:
     """Gather a table of nodes into one model file per tree, as a new version named after the old one."""
     node = F.struct("node_id", "variable", "cut", "below_left", "sides", "counts")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldstrata.operators.sizing import hold_if_few
-from fieldstrata.operators.versions import VERSION, is_requested
+from fieldstrata.operators.versions import is_requested
 from fieldstrata.sources.runs import version_folder
 from fieldstrata.sources.store import TableStore
 
@@ -29,8 +28,5 @@ def read_survey_version(
     """
     stored = TableStore(spark, root).read("respondents")
     chosen = versions.where(is_requested(version_name) & F.col("has_survey"))
-    chosen = hold_if_few(chosen.select(*VERSION, version_folder()))
-    if not chosen.isLocal():
-        return stored.join(chosen, list(FOLDERS), "left_semi").drop("version")
-    wanted = [f"{row.form_id}/{row.version}" for row in chosen.collect()]
+    wanted = [f"{form_id}/{folder}" for form_id, folder in chosen.select("form_id", version_folder()).collect()]
     return stored.where(F.concat_ws("/", *FOLDERS).isin(wanted)).drop("version")

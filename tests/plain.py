@@ -9,6 +9,7 @@ from collections import defaultdict
 from datetime import datetime
 
 from fieldstrata.sources.tables import STANDARD_COLUMNS
+from fieldstrata.variables import AMOUNTS, CODES, COUNTS, FLAGS
 from tests.support import read_rows, run_sql
 
 csv.field_size_limit(2**30)
@@ -101,6 +102,18 @@ def cleaned_exports(data_dir: str) -> list[dict]:
     return files
 
 
+def hidden_questions(data_dir: str) -> set[tuple[int, str]]:
+    fitting = dict.fromkeys(COUNTS, "[0-9]{1,18}") | dict.fromkeys(AMOUNTS, NUMBER.pattern)
+    fitting |= dict.fromkeys(CODES, "(?s).*[^ ].*") | dict.fromkeys(FLAGS, "true|false")
+    options = [row | (row["config"] or {}) for row in read_rows(data_dir, "config_options")]
+    return {
+        (option["form_id"], option["src_question"])
+        for option in options
+        if option["option_kind"] == "hide" and option.get("src_question") in fitting
+        if re.fullmatch(fitting[option["src_question"]], option["constant"] or "")
+    }
+
+
 class Model:
     """A model file that can walk one person."""
 

@@ -7,13 +7,22 @@ import pytest
 
 from fieldstrata.jobs import authoring, scoring
 from fieldstrata.operators.configuration import Configuration
-from fieldstrata.operators.options import hidden_questions
 from fieldstrata.operators.questionnaire import FormSettings
 from fieldstrata.plans.authoring.queries import build_form_diagram
 from fieldstrata.plans.statements import statements
 from fieldstrata.sources.tables import read_table
 from tests import plain
-from tests.support import assert_same_rows, checks, model_file, numbered, read_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    checks,
+    model_file,
+    numbered,
+    read_rows,
+    rows_of,
+    run_sql,
+    sheet,
+    write_tables,
+)
 
 ENGLISH, FRENCH = "label::English (en)", "label::French (fr)"
 
@@ -44,10 +53,6 @@ URBAN = {
 @pytest.fixture(scope="module")
 def form_dir(tmp_path_factory):
     """One small stratified form, and another that lacks its urban tree."""
-
-    def sheet(columns: str, *rows: tuple) -> list[dict]:
-        return numbered("row_id", [{"form_id": 1} | dict(zip(columns.split(), row)) for row in rows])
-
     person = {"form_id": 1, "version_name": "v1", "strata": "rural"}
     return write_tables(
         tmp_path_factory.mktemp("form"),
@@ -138,7 +143,7 @@ def test_the_form_diagram_counts_everyone_on_every_edge(spark, awkward_dir):
 
 
 @checks("build_questionnaire")
-def test_every_node_gets_its_field(spark, data_dir, current_models, found):
+def test_every_node_gets_its_field(data_dir, current_models, found):
     def last_rows(name: str, *key: str) -> dict:
         rows = sorted(read_rows(data_dir, name), key=lambda row: row["row_id"])
         rows = [row for row in rows if row.get("sheet", "main") == "main" and None not in map(row.get, key)]
@@ -146,7 +151,7 @@ def test_every_node_gets_its_field(spark, data_dir, current_models, found):
 
     questions, segments = last_rows("config_questions", "variable"), last_rows("config_segments", "segment")
     choices = last_rows("config_choices", "variable", "choice")
-    hidden = {tuple(row[:2]) for row in hidden_questions(read_table(spark, data_dir, "config_options")).collect()}
+    hidden = plain.hidden_questions(data_dir)
     expected = []
     for (form_id, role), model in current_models.items():
         for node_id, node in model.nodes.items():
@@ -184,6 +189,7 @@ def test_the_fields_shown_to_a_person_are_those_on_their_path(data_dir, current_
     fields = plain.grouped(found, "form_id")
     for person in read_rows(data_dir, "respondents"):
         person |= {"location": person["strata"], "has_phone": {True: "true", False: "false"}.get(person["has_phone"])}
+        person |= {f"{name}_derived": answer for name, answer in person.items()}
         shown = {
             (field["tree"], field["node_id"])
             for field in fields[person["form_id"],]
@@ -198,21 +204,27 @@ def test_the_default_questionnaire(inputs, tmp_path):
     run = authoring.write_questionnaire(*inputs, str(tmp_path), "2.0")
     assert re.fullmatch(r".*/2\.0/\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d", run.root)
     survey = in_order(run, "survey")
-    assert [(row["type"], row["name"]) for row in survey] == [
-        ("begin_group", "typing"),
-        ("select_one location_m0", "location_m0"),
-        ("select_one livelihood_r1", "livelihood_r1"),
-        *[("note", f"segment_note_r{node_id}") for node_id in (1, 2, 4, 5, 3)],
-        ("calculate", "spend_u1"),
-        *[("note", f"segment_note_u{node_id}") for node_id in (2, 3)],
-        ("end_group", "typing"),
+    assert [(row["kind"], row["type"], row["field_name"]) for row in survey] == [
+        ("begin_group", "begin_group", "typing"),
+        ("location", "select_one location_m0", "location_m0"),
+        ("node", "select_one livelihood_r1", "livelihood_r1"),
+        ("dead_end", "note", "segment_note_r1"),
+        ("node", "calculate", "livelihood_r2"),
+        ("dead_end", "note", "segment_note_r2"),
+        *[("node", "note", f"segment_note_r{node_id}") for node_id in (4, 5, 3)],
+        ("node", "calculate", "spend_u1"),
+        *[("node", "note", f"segment_note_u{node_id}") for node_id in (2, 3)],
+        ("end_group", "end_group", None),
     ]
     assert (dict(survey[0]["labels"]), survey[0]["relevant"]) == ({ENGLISH: "Typing", FRENCH: "Profil"}, None)
-    assert [row["name"] for row in survey if row["required"]] == ["location_m0", "livelihood_r1"]
-    assert survey[3]["relevant"] == "(selected(${location_m0}, 'rural')) and (selected(${livelihood_r1}, 'other'))"
-    assert survey[5]["relevant"].endswith(" and (selected(${livelihood_r1}, 'farming'))")
-    assert survey[9]["relevant"] == "(selected(${location_m0}, 'urban')) and ${spend_u1} >= 20000000"
-    assert survey[8]["calculation"] == "'5'"
+    assert [row["field_name"] for row in survey if row["required"]] == ["location_m0", "livelihood_r1", "livelihood_r2"]
+    assert survey[3]["relevant"] == (
+        "(selected(${location_m0}, 'rural')) and ${livelihood_r1} != '' and not((selected(${livelihood_r1}, 'farming')"
+        " or selected(${livelihood_r1}, 'trade') or selected(${livelihood_r1}, 'salaried')))"
+    )
+    assert survey[6]["relevant"].endswith(" and (selected(${livelihood_r1}, 'farming'))")
+    assert survey[10]["relevant"] == "(selected(${location_m0}, 'urban')) and ${spend_u1} >= 20000000"
+    assert (survey[4]["calculation"], survey[9]["calculation"]) == ("${livelihood_r1}", "'5'")
     assert [row["form_id"] for row in rows_of(run.read("skipped_forms"))] == [2]
     assert_same_rows(rows_of(run.read("config_choices")), rows_of(inputs[1].config_choices))
 
@@ -227,11 +239,13 @@ def test_a_questionnaire_with_every_setting_changed(inputs, tmp_path):
     )
     run = authoring.write_questionnaire(*inputs, str(tmp_path), "2.0", "v1", settings)
     survey = in_order(run, "survey")
-    names = ["area", "typing", "location_m0", "livelihood_r1", "livelihood_r2", "segment_note_r4", "segment_note_r5"]
-    assert [row["name"] for row in survey[:7]] == names
+    names = ["area", "typing", "livelihood_r1", "livelihood_r2", "segment_note_r4", "segment_note_r5"]
+    assert [row["field_name"] for row in survey[:6]] == names
     assert survey[1]["relevant"] == "${age} >= 18 and ${consent} = 'yes'"
-    assert (survey[2]["type"], survey[2]["calculation"]) == ("calculate", "${area}")
-    assert [dict(row["labels"])[ENGLISH] for row in survey[5:7]] == ["Struggling", "Struggling (?)"]
+    assert (survey[2]["relevant"], survey[3]["type"]) == ("(selected(${area}, 'rural'))", "select_one livelihood_r2")
+    assert [dict(row["labels"])[ENGLISH] for row in survey[4:6]] == ["Struggling", "Struggling (?)"]
+    default, detailed = (next(Path(run.root, view).rglob("*.txt")).read_text() for view in authoring.FORM_VIEWS)
+    assert '["Struggling (?)"]' in default and '["Struggling (?)<br/>poor: 50%<br/>rich: 50%"]' in detailed
     assert [(row["list_name"], row["name"]) for row in in_order(run, "choices")] == [
         ("area", "urban"),
         *[("livelihood_r1", code) for code in ("trade", "farming", "salaried", "other")],

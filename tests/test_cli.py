@@ -1,5 +1,8 @@
+import json
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fieldstrata.cli import main
@@ -9,6 +12,7 @@ from fieldstrata.sources.runs import RunArchive
 from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.synced_table import SyncedTable
 from fieldstrata.sources.tables import STANDARD_COLUMNS
+from tests.support import change, delivery, model_file, questions, rows_of, sheet, staircase, write_tables
 
 
 @pytest.fixture
@@ -62,3 +66,71 @@ def test_stream_catches_up_with_its_inbox(spark, run, awkward_dir, tmp_path):
 def test_query_writes_its_result(spark, run, tmp_path):
     run("query", "scan_model_versions")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 13
+
+
+class TestUnfamiliarColumns:
+    @pytest.fixture
+    def run(self, spark, tmp_path):
+        """A form that asks about roofs, and a survey and tree about rooms."""
+        doubled = {"src_question": "rooms", "formula": "rooms * 2"}
+        write_tables(
+            tmp_path,
+            form_fields=questions(1, "age_zz99", "roof_ab12"),
+            dataset_files=[model_file(1, "cart.json", staircase(1, "rooms")), model_file(2, "survey.parquet", None)],
+            config_questions=sheet("sheet variable question_type", ("main", "rooms", "decimal")),
+            config_options=sheet("option_kind config", ("calculate", doubled)),
+        )
+        person = {"form_id": 1, "version_name": "v1", "strata": "rural"}
+        people = [person | {"respondent_id": n, "rooms": rooms} for n, rooms in enumerate([0.25, 0.5, None])]
+        pq.write_table(pa.Table.from_pylist(people), tmp_path / "respondents.parquet")
+        return lambda name, *arguments: main([name, *arguments, f"--data={tmp_path}", f"--output={tmp_path}/{name}"])
+
+    def synced(self, spark, tmp_path) -> list[tuple]:
+        return sorted(map(tuple, SyncedTable(spark, f"{tmp_path}/sync").rows().select("id", "age", "roof").collect()))
+
+    def test_sync_follows_the_columns_of_the_files(self, spark, run, tmp_path):
+        row = change(1, 1, "2024-03-01 10:00:00", age_zz99="41", age_q7d1="20", roof_ab12="metal")
+        pq.write_table(delivery([row]), tmp_path / "submissions.parquet")
+        run("sync")
+        assert self.synced(spark, tmp_path) == [(1, "41", "metal")]
+
+    def test_sync_follows_each_page_and_asks_each_form_from_its_own_cursor(self, spark, run, tmp_path):
+        def answer(request: str, header: str = "", key: int = 0, day: int = 0, cells: str = "") -> None:
+            page = f"{','.join(STANDARD_COLUMNS)},{header}\n{key},,,2024-03-{day} 10:00:00,,,,,,{cells}"
+            (tmp_path / request).write_text(header and page)
+
+        server = f"--server={tmp_path.as_uri()}/{{form_id}}-{{is_deleted}}-{{since}}"
+        answer("1-false-", "age_old,age_q7d1", 1, 10, "11,12")
+        answer("2-false-", "age_q7d1,age_old", 2, 20, "21,22")
+        run("sync", server, "--forms", "1", "2")
+        for request in ("1-false-2024-03-10", "1-true-2024-03-10", "2-true-2024-03-20"):
+            answer(request)
+        answer("2-false-2024-03-20", "roof_ab12,age_old,age_zz99", 3, 21, "metal,,31")
+        answer("3-false-", "roof_cd34", 4, 11, "thatch")
+        run("sync", server, "--forms", "1", "2", "3")
+        expected = [(1, "11", None), (2, "21", None), (3, "31", "metal"), (4, None, "thatch")]
+        assert self.synced(spark, tmp_path) == expected
+
+    def test_a_new_variable_passes_through_template_validation_and_scoring(self, spark, run, tmp_path):
+        run("template")
+        [question] = rows_of(RunArchive(spark, f"{tmp_path}/template").open("latest").read("questions"))
+        assert (question["variable"], question["question_type"], question["n_answered"]) == ("rooms", "decimal", 2)
+        run("validate")
+        run("score", "--tool-version=1")
+        results = RunArchive(spark, f"{tmp_path}/score").open("1").read("results")
+        assert dict(results.select("respondent_id", "segment").collect()) == {0: "b", 1: "a", 2: None}
+
+    def test_two_tree_files_of_any_name_can_be_validated_and_onboarded(self, spark, run, tmp_path):
+        (tmp_path / "village 1.json").write_text(json.dumps(staircase(1, "rooms")))
+        (tmp_path / "town 1.json").write_text(json.dumps(staircase(1, "floors")))
+        (tmp_path / "broken.json").write_text("{")
+        rural, urban = f"--rural={tmp_path}/village {{form_id}}.json", f"--urban={tmp_path}/town {{form_id}}.json"
+        with pytest.raises(SystemExit, match="1 faults"):
+            run("validate", rural, urban, "--form=1")
+        with pytest.raises(ValueError, match="unreadable trees"):
+            run("validate", rural, f"--urban={tmp_path}/broken.json", "--form=1")
+        run("onboard", rural, urban)
+        assert sorted(map(tuple, RunArchive(spark, f"{tmp_path}/onboard").open("loose").read("report").collect())) == [
+            (1, "floors", "text", 0, 0, False, 0, 0, 0),
+            (1, "rooms", "decimal", 2, 2, True, 0, 3, 1),
+        ]

@@ -57,6 +57,37 @@ def test_one_large_export_is_parsed_by_several_tasks(spark, monkeypatch):
     assert max(row["count"] for row in parsed.groupBy("task").count().collect()) < 10_000
 
 
-def test_too_many_names_are_an_error_and_never_cut_off(spark):
-    with pytest.raises(ValueError, match="more than 3"):
-        sizing.distinct_names(spark.range(4), 3, "columns")
+def test_names_are_never_cut_off(spark):
+    assert sizing.distinct_names(spark.range(60_000)) == list(range(60_000))
+
+
+def test_a_held_result_is_broadcast_by_its_own_size_and_not_its_sources(spark, settings):
+    settings({sizing.SMALL_TABLE_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for length, is_broadcast in [(10, True), (100_000, False)]:
+        held = sizing.hold(spark.range(3).selectExpr("id", f"repeat('x', {length}) AS text"))
+        assert ("Broadcast" in plan_of(sizing.lookup(spark.range(9), held, "id"))) == is_broadcast
+
+
+def test_a_dormant_form_does_not_hold_back_the_cursors_of_others(spark, sample_dir):
+    log = read_table(spark, sample_dir, "submissions")
+    marks = "(1L, TIMESTAMP_NTZ '2021-01-01'), (2L, TIMESTAMP_NTZ '2024-06-10')"
+    synced = spark.sql(f"VALUES {marks} t(form_id, updated_at)")
+    plan = plan_of(changes.states_since(log, changes.cursors(synced, synced)))
+    assert "And(EqualTo(form_id,2),GreaterThanOrEqual(date_de_modification,2024-06-10))" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("sync_incremental", "stream_sync_submissions", "stream_interview_outcomes", "scan_csv_exports"),
+        *("validate_config", "build_questionnaire", "build_form_diagram"),
+    ],
+)
+def test_a_stored_result_is_a_plain_scan_and_was_never_collected(spark, awkward_dir, settings, monkeypatch, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame, collected = type(spark.range(0)), set()
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: collected.update(rows.columns) or to_arrow(rows))
+    plan = plan_of(all_queries()[name](spark, awkward_dir))
+    assert "Exchange" not in plan and "Join" not in plan
+    assert not collected & {"rule", "field_name", "caption", "id"}

@@ -9,14 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fieldstrata.jobs import scoring
 from fieldstrata.operators.versions import dataset_versions
 from fieldstrata.sources import files
 from fieldstrata.sources.csv_export import export_csv, read_export
-from fieldstrata.sources.runs import RunArchive
+from fieldstrata.sources.runs import RunArchive, folder_name
 from fieldstrata.sources.store import TableStore
 from fieldstrata.sources.survey_store import read_survey_version, store_surveys
 from fieldstrata.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, forest_of, model_file, rows_of, staircase, table
 
 
 def test_writes_show_only_once_published_and_earlier_readers_keep_their_tables(spark, tmp_path):
@@ -80,7 +81,10 @@ def test_the_archive_keeps_finished_runs_and_ignores_others(spark, tmp_path):
     assert archive.manifest().isEmpty()
     archive.publish(version, "1", {"rows": spark.range(1)}, {"threshold": 0})
     archive.publish(version, "2", {"rows": spark.range(2)}, {"threshold": 57})
-    archive.publish(version, "1", {"rows": spark.range(9)}, {"threshold": 9})
+    archive.publish(version, "1", {"rows": spark.range(1)}, {"threshold": 0})
+    for rows, threshold in [(spark.range(1, 2), 0), (spark.range(1), 9)]:
+        with pytest.raises(FileExistsError, match="different run"):
+            archive.publish(version, "1", {"rows": rows}, {"threshold": threshold})
     with pytest.raises(Exception, match="stopped"):
         archive.publish(version, "3", {"rows": spark.range(3).where(F.raise_error("stopped").isNull())}, {})
 
@@ -102,3 +106,22 @@ def test_reading_a_survey_version_opens_no_other(spark, awkward_dir, tmp_path):
     versions = dataset_versions(read_table(spark, awkward_dir, "dataset_files"))
     found = rows_of(read_survey_version(spark, str(tmp_path), versions, "v9"))
     assert {(row["form_id"], row["version_name"]) for row in found} == {(1, "v9"), (3, "v9"), (6, "v9")}
+
+
+def test_a_survey_version_may_have_any_name(spark, tmp_path):
+    names = dict(enumerate(["", " ", "..", "01", "версия " * 60, "a/b: c", "__HIVE_DEFAULT_PARTITION__"]))
+    people = [{"form_id": form_id, "version_name": name} for form_id, name in names.items()]
+    store_surveys(table(spark, "respondents", people), str(tmp_path))
+    listed = [model_file(form_id, "survey.parquet", None, form_id, name) for form_id, name in names.items()]
+    found = read_survey_version(spark, str(tmp_path), dataset_versions(table(spark, "dataset_files", listed)))
+    assert dict(found.select("form_id", "version_name").collect()) == names
+    assert {path.name for path in tmp_path.rglob("version=*")} == {f"version={folder_name(n)}" for n in names.values()}
+
+
+def test_each_dataset_version_has_its_own_current_run(spark, tmp_path):
+    archive, forest = RunArchive(spark, str(tmp_path)), forest_of(spark, staircase(1))
+    for run_stamp, names in {"1": ["v1", "v2"], "2": ["v2"]}.items():
+        people = table(spark, "respondents", [{"form_id": 1, "version_name": name} for name in names])
+        scoring.write_versioned_scores(people, forest, archive, run_stamp=run_stamp)
+    found = scoring.versioned_score_counts(archive).select("version_name", "run_stamp", "is_current")
+    assert sorted(map(tuple, found.collect())) == [("v1", "1", True), ("v2", "1", False), ("v2", "2", True)]
