@@ -49,7 +49,8 @@ def screen(
 
     statistics = _statistics()
     points = _in_cohorts(measured, least_cohort).withColumn("point", F.array(*statistics))
-    estimates = robust_covariance.estimate(points.select("cohort", "point").dropna(subset="cohort"), len(statistics))
+    in_cohorts = points.select("doc_id", "cohort", "point").dropna(subset="cohort")
+    estimates = robust_covariance.estimate(in_cohorts, len(statistics))
     judged = robust_covariance.with_distances(points, estimates, len(statistics))
 
     is_repetitive = 100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")

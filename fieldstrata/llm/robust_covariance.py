@@ -1,8 +1,9 @@
 """Minimum covariance determinant estimates for many cohorts at once, each from all its rows.
 
-It uses the concentration steps of Rousseeuw and Van Driessen (1999), starting from the medians: keep the rows
-closest to the current estimate and estimate again, which never raises the determinant. A step is one pass.
-Moments are summed by narrow bins of distance before the shuffle, so a huge cohort costs no more than its bins.
+It uses the concentration steps of Rousseeuw and Van Driessen (1999): keep the rows closest to the current
+estimate and estimate again, which never raises the determinant. As in their method, many random starts are
+tried on a few hundred rows, and the best goes on over all rows. A step is then one pass. Moments are summed by
+narrow bins of distance before the shuffle, so a huge cohort costs no more than its bins.
 
 The identity is added to every covariance (Boudt et al., 2020). A statistic that is constant among the closest
 rows, or a large group of copies, then cannot make it singular.
@@ -23,22 +24,23 @@ from fieldstrata.sources.store import set_down
 
 _BINS_PER_DOUBLING = 16
 _REWEIGHTING_LEVEL = 0.975
+_TRIALS, _TRIAL_ROWS, _TRIAL_STEPS = 64, 500, 8
 _ESTIMATE = "cohort string, centre array<double>, whitening array<double>, log_determinant double, gain double"
 
 
 def estimate(
-    points: DataFrame, dimensions: int, support: float = 0.6, tolerance: float = 0.01, most_steps: int = 20
+    points: DataFrame, dimensions: int, support: float = 0.5, tolerance: float = 0.01, most_steps: int = 20
 ) -> DataFrame:
     """The ``centre`` and ``whitening`` matrix of each ``cohort`` of the arrays in ``point``.
 
     ``support`` is the share of a cohort that is trusted to be regular. Steps end when no log determinant falls
     by more than ``tolerance``. A last step takes in all rows that the raw estimate finds ordinary.
     """
-    medians = F.array(*(F.percentile_approx(F.col("point")[axis], 0.5, 1000) for axis in range(dimensions)))
-    start = {"whitening": F.lit(np.eye(dimensions).ravel().tolist()), "log_determinant": F.lit(math.inf)}
-    estimates = set_down(points.groupBy("cohort").agg(medians.alias("centre")).withColumns(start)).rows
-
     cohort = Window.partitionBy("cohort")
+    drawn = points.withColumn("place", F.row_number().over(cohort.orderBy(F.xxhash64(*points.columns))))
+    trial_rows = drawn.where(F.col("place") <= _TRIAL_ROWS).groupBy("cohort").agg(F.collect_list("point").alias("rows"))
+    estimates = set_down(trial_rows.mapInArrow(partial(_start, dimensions, support), _ESTIMATE)).rows
+
     still_wanted = support * F.sum("n").over(cohort) - (F.sum("n").over(cohort.orderBy("bin")) - F.col("n"))
     closest = F.greatest(F.lit(0.0), F.least(F.lit(1.0), still_wanted / F.col("n")))
     for _ in range(most_steps):
@@ -94,24 +96,53 @@ def _step(points: DataFrame, estimates: DataFrame, dimensions: int, bin_weight:
         .groupBy("cohort")
         .agg(weighted_sums.alias("sums"), before)
     )
-    # Cutting off the tails of a normal distribution shrinks its covariance by this factor.
-    shrinkage = chi_square_share(chi_square_quantile(level, dimensions), dimensions + 2) / level
-    return set_down(moments.mapInArrow(partial(_solve, dimensions, shrinkage), _ESTIMATE)).rows
+    return set_down(moments.mapInArrow(partial(_solve, dimensions, level), _ESTIMATE)).rows
+
+
+def _shrinkage(level: float, dimensions: int) -> float:
+    """Keeping only the closest share of a normal distribution shrinks its covariance by this factor."""
+    return chi_square_share(chi_square_quantile(level, dimensions), dimensions + 2) / level
+
+
+def _whiten(covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The whitening matrices and log determinants, from the lower halves of a stack of covariances."""
+    roots = np.linalg.cholesky(covariances + np.eye(covariances.shape[-1]))
+    return np.linalg.inv(roots), 2 * np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1)
+
+
+def _as_estimates(
+    cohorts: pa.Array, centres: np.ndarray, whitenings: np.ndarray, log_determinants: np.ndarray, before: np.ndarray
+) -> pa.RecordBatch:
+    arrays = {"centre": list(centres), "whitening": list(whitenings.reshape(len(cohorts), -1))}
+    progress = {"log_determinant": log_determinants, "gain": before - log_determinants}
+    return pa.record_batch({"cohort": cohorts, **arrays, **progress})
+
+
+def _start(dimensions: int, support: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        best = partial(_best_trial, support, _shrinkage(support, dimensions))
+        found = [best(rows.values.flatten().to_numpy().reshape(-1, dimensions)) for rows in batch["rows"]]
+        yield _as_estimates(batch["cohort"], *map(np.array, zip(*found)), before=np.inf)
+
+
+def _best_trial(support: float, shrinkage: float, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Concentrate many of the smallest possible subsets side by side, and keep the one that ends tightest."""
+    chosen = points[np.random.default_rng(0).integers(len(points), size=(_TRIALS, points.shape[1] + 1))]
+    for _ in range(_TRIAL_STEPS):
+        centres = chosen.mean(axis=1, keepdims=True)
+        whitenings, log_determinants = _whiten((chosen - centres).mT @ (chosen - centres) / chosen.shape[1] / shrinkage)
+        distances = np.square((points - centres) @ whitenings.mT).sum(axis=2)
+        chosen = points[np.argsort(distances, axis=1)[:, : math.ceil(support * len(points))]]
+    best = np.argmin(log_determinants)
+    return centres[best, 0], whitenings[best], log_determinants[best]
 
 
-def _solve(dimensions: int, shrinkage: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve(dimensions: int, level: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, columns = np.tril_indices(dimensions)
     for batch in filter(len, batches):
         sums = batch["sums"].flatten().to_numpy().reshape(len(batch), -1)
         centres, products = np.hsplit(sums[:, 1:] / sums[:, :1], [dimensions])
         lower_half = np.zeros((len(batch), dimensions, dimensions))
-        lower_half[:, rows, columns] = (products - centres[:, rows] * centres[:, columns]) / shrinkage
-        roots = np.linalg.cholesky(lower_half + np.eye(dimensions))
-        log_determinants = 2 * np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1)
-        solved = {
-            "centre": list(centres),
-            "whitening": list(np.linalg.inv(roots).reshape(len(batch), -1)),
-            "log_determinant": log_determinants,
-            "gain": batch["before"].to_numpy() - log_determinants,
-        }
-        yield pa.record_batch({"cohort": batch["cohort"], **solved})
+        lower_half[:, rows, columns] = products - centres[:, rows] * centres[:, columns]
+        whitened = _whiten(lower_half / _shrinkage(level, dimensions))
+        yield _as_estimates(batch["cohort"], centres, *whitened, batch["before"].to_numpy())
