@@ -38,6 +38,7 @@ Columns = dict[str, pa.Array | np.ndarray]
 _MESSAGE = "address bigint not null, sender bigint not null, body binary not null"
 _FIELDS = [("address", pa.int64(), False), ("sender", pa.int64(), False), ("body", pa.binary(), False)]
 _KEYS_AT_ONCE = 400_000
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def _own_hash(keys: pa.Array) -> np.ndarray:
@@ -57,6 +58,18 @@ class Keys(NamedTuple):
     cut_twice: bool = False
 
 
+class _Widths(NamedTuple):
+    n_shards: int
+    n_tasks: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "_Widths":
+        """A vocabulary, and so the number of shards, grows about as the square root of its corpus."""
+        by_size, configured = tasks_for(docs), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_shards = min(2 * by_size, math.ceil(12 * math.sqrt(by_size)))
+        return cls(n_shards, max(n_shards, min(configured, 4 * by_size)))
+
+
 def summarize(
     docs: DataFrame, keys: Keys, counted: Column, summary: Callable[[pa.Array, np.ndarray], Columns], schema: str
 ) -> DataFrame:
@@ -66,9 +79,9 @@ def summarize(
         if table := _tally(body for batch in batches for body in as_bytes(batch["body"])):
             yield pa.record_batch(summary(*table))
 
-    n_shards, _ = _widths(docs)
-    requests = _sent(docs.where(counted), keys, counted, n_shards, wait=False)
-    return requests.repartition(n_shards, "address").mapInArrow(summarize_shard, schema)
+    widths = _Widths.of(docs)
+    requests = _sent(docs.where(counted), keys, counted, widths, wait=False)
+    return _delivered(requests, widths.n_shards).mapInArrow(summarize_shard, schema)
 
 
 def translate(
@@ -84,23 +97,23 @@ def translate(
     ``evaluate(distinct keys, counts)`` sees each key of the corpus once, with its number of occurrences in the
     ``counted`` documents. ``finish`` gets a list of values for each document and returns the columns of ``schema``.
     """
-    n_shards, n_tasks = _widths(docs)
+    n_shards, n_tasks = widths = _Widths.of(docs)
     counted = F.lit(False) if counted is None else counted
-    messages = _sent(docs, keys, counted, n_shards, wait=True).repartition(n_tasks, "address")
+    messages = _delivered(_sent(docs, keys, counted, widths, wait=True), n_tasks)
 
-    # Both branches read the one shuffle. Filters, unlike generators, would be pushed below it and double the scan.
+    # Both branches read the one shuffle. A filter or an unused column would be pushed below it and double the scan.
     is_request = F.col("address") < 0
     requests = messages.withColumn("answering", F.explode(F.when(is_request, F.lit([False, True]))))
-    waiting = messages.select("address", F.inline(F.when(~is_request, F.array(F.struct("sender", "body")))))
+    waiting = messages.select("task", "address", F.inline(F.when(~is_request, F.array(F.struct("sender", "body")))))
 
     answers = (
         requests.sortWithinPartitions("address", "answering")
         .mapInArrow(partial(_answer, evaluate), _MESSAGE)
-        .repartition(n_tasks, "address")
-        .groupBy("address")
+        .transform(_delivered, n_tasks)
+        .groupBy("task", "address")
         .agg(F.sort_array(F.collect_list(F.struct("sender", "body")))["body"].alias("answers"))
     )
-    answered = waiting.join(answers.hint("merge"), "address", "left")
+    answered = waiting.join(answers.hint("merge"), ["task", "address"], "left")
     result = f"doc_id bigint, {schema}, text_hash bigint"
     return answered.mapInArrow(partial(_lay_out, keys, n_shards, finish), result)
 
@@ -110,19 +123,25 @@ def concatenated(lists: pa.ListArray) -> pa.ListArray:
     return lists_of(lists.values.values, lists.values.offsets.to_numpy()[lists.offsets.to_numpy()])
 
 
-def _widths(docs: DataFrame) -> tuple[int, int]:
-    """The numbers of shards and of tasks. A vocabulary grows about as the square root of its corpus."""
-    n_tasks = tasks_for(docs)
-    n_shards = min(2 * n_tasks, math.ceil(12 * math.sqrt(n_tasks)))
-    return n_shards, max(n_shards, n_tasks)
+def _delivered(messages: DataFrame, n_tasks: int) -> DataFrame:
+    """Deal addresses out in turn. By their hashes, some tasks would get several shards and others none."""
+    task = F.pmod("address", F.lit(n_tasks)).cast("int")
+    return messages.withColumn("task", task).repartitionById(n_tasks, "task")
+
+
+def _block_number(block: pa.RecordBatch, ordinal: int, n_tasks: int) -> int:
+    """A hash of a block's place and texts, changed so that the remainders by ``n_tasks`` are spread evenly."""
+    partition = TaskContext.get().partitionId()
+    digest = xxhash.xxh3_64_intdigest(block["text_hash"].to_numpy().tobytes(), partition << 32 | ordinal) >> 2
+    return digest - digest % n_tasks + (partition + round(ordinal * n_tasks * _GOLDEN_SECTION)) % n_tasks
 
 
-def _sent(docs: DataFrame, keys: Keys, counted: Column, n_shards: int, wait: bool) -> DataFrame:
+def _sent(docs: DataFrame, keys: Keys, counted: Column, widths: _Widths, wait: bool) -> DataFrame:
     """The blocks' requests and, if they ``wait`` for answers, the blocks themselves."""
     texts = identified(docs, counted.eqNullSafe(True).alias("counted"))
     # The order makes a retried task cut the same blocks as its first attempt.
     ordered = texts.sortWithinPartitions("doc_id", "text_hash", "counted")
-    return ordered.mapInArrow(partial(_send, keys, n_shards, wait), _MESSAGE)
+    return ordered.mapInArrow(partial(_send, keys, *widths, wait), _MESSAGE)
 
 
 def _messages(rows: Iterable[tuple[int, int, bytes]]) -> Batches:
@@ -138,10 +157,9 @@ def _index(keys: Keys, n_shards: int, texts: pa.Array) -> tuple[pa.Array, pa.Arr
     return coded.dictionary, pa.array(shards), lists_of(coded.indices, in_order.offsets.to_numpy())
 
 
-def _send(keys: Keys, n_shards: int, wait: bool, batches: Batches) -> Batches:
+def _send(keys: Keys, n_shards: int, n_tasks: int, wait: bool, batches: Batches) -> Batches:
     for ordinal, block in enumerate(blocks(batches, "text", keys.block_bytes)):
-        place = TaskContext.get().partitionId() << 32 | ordinal
-        number = xxhash.xxh3_64_intdigest(block["text_hash"].to_numpy().tobytes(), place) >> 1
+        number = _block_number(block, ordinal, n_tasks)
         distinct, shards, positions = _index(keys, n_shards, block["text"])
         is_counted = np.repeat(block["counted"].to_numpy(zero_copy_only=False), positions.value_lengths().to_numpy())
         counts = np.bincount(positions.values.to_numpy()[is_counted], minlength=len(distinct)).astype(np.uint32)

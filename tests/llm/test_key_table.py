@@ -58,4 +58,4 @@ def test_the_corpus_is_read_once_and_nothing_is_broadcast(spark, sample_dir):
     found = translate(docs, Keys(words_of), lambda keys, _: keys, lambda words: {"n": words.value_lengths()}, "n int")
     found.collect()
     plan = plan_of(found, "simple").partition("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1 and "Broadcast" not in plan
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange") == 2 and "Broadcast" not in plan
