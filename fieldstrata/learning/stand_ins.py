@@ -10,7 +10,6 @@ from fieldstrata.functions.values import level_of, number_of
 from fieldstrata.learning.binning import Binning, best_divisions
 from fieldstrata.operators import routing
 from fieldstrata.operators.forest import NODE, TREE, Forest
-from fieldstrata.operators.keyed import latest
 from fieldstrata.operators.segments import along_paths
 from fieldstrata.operators.sizing import lookup
 from fieldstrata.variables import CATEGORICAL, NUMERIC

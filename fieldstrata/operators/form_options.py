@@ -13,8 +13,8 @@ from fieldstrata.variables import Variables
 _SUFFIX = "@}"
 
 
-def reference(field: str) -> str:
-    """SQL for the XLSForm reference to a field."""
+def value_in(field: str) -> str:
+    """SQL for how an XLSForm expression reads a field."""
     return f"concat({text_literal('${')}, {field}, '}}')"
 
 
@@ -65,7 +65,7 @@ def calculation(derivation: str, variable: str, suffix: str) -> Column:
     """
 
     def field(name: str) -> str:
-        return reference(f"concat({name}, {suffix})")
+        return value_in(f"concat({name}, {suffix})")
 
     guards = f"""concat(
         transform({derivation}.operands, operand -> concat({field("operand")}, " != ''")),

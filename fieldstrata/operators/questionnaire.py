@@ -10,7 +10,7 @@ from fieldstrata.functions.values import matches, non_blank
 from fieldstrata.operators import form_options, screening, tree_views
 from fieldstrata.operators.configuration import QUESTION, REQUIRED_TYPES, Configuration, label_in
 from fieldstrata.operators.forest import NODE, Forest
-from fieldstrata.operators.form_options import literal, reference
+from fieldstrata.operators.form_options import literal, value_in
 from fieldstrata.operators.keyed import stacked
 from fieldstrata.operators.options import hidden_questions
 from fieldstrata.operators.sizing import lookup
@@ -69,7 +69,7 @@ def _tested_field(variable: str, node_id: str, is_derived: str) -> str:
 
 def _any_selected(field: str, levels: str) -> str:
     """SQL for the XLSForm condition that a field holds one of some levels."""
-    tests = f"transform({levels}, level -> concat('selected(', {reference(field)}, ', ', {literal('level')}, ')'))"
+    tests = f"transform({levels}, level -> concat('selected(', {value_in(field)}, ', ', {literal('level')}, ')'))"
     return f"IF(size({levels}) = 0, 'false()', concat('(', array_join({tests}, ' or '), ')'))"
 
 
@@ -79,7 +79,7 @@ def _relevance(merge_duplicates: bool) -> Column:
     asked_at = _first_asked(f"{split}.variable") if merge_duplicates else f"{split}.node_id"
     field = _tested_field(f"{split}.variable", asked_at, f"map_contains_key(derivations, {split}.variable)")
     operator = f"IF({tree_views.is_below(split, side)}, ' < ', ' >= ')"
-    by_cut = f"concat({reference(field)}, {operator}, {tree_views.cut_text(split)})"
+    by_cut = f"concat({value_in(field)}, {operator}, {tree_views.cut_text(split)})"
     by_level = _any_selected(field, tree_views.levels_towards(split, side))
     tests = f"transform(turns, turn -> IF({split}.cut IS NULL, {by_level}, {by_cut}))"
     stratum = f"IF(tree = 'single', NULL, {_any_selected('location_field', 'array(tree)')})"
@@ -240,7 +240,7 @@ def _with_warning(labels: Column) -> Column:
 def _node_rows(fields: DataFrame) -> DataFrame:
     """Each node's question or note. A hidden or repeated question is filled in instead of being asked."""
     asked_as = _row_type("field_type", "field_name", fallback="IF(cut IS NULL, 'select_one', 'decimal')")
-    filled_in = f"coalesce({literal('constant')}, {reference(_field_name('variable', 'same_as_node'))})"
+    filled_in = f"coalesce({literal('constant')}, {value_in(_field_name('variable', 'same_as_node'))})"
     return fields.select(
         *_at_node("'1'"),
         F.lit("node").alias("kind"),
@@ -263,7 +263,7 @@ def _option_rows(fields: DataFrame, config: Configuration) -> DataFrame:
         *_at_node("concat('2', variable)"),
         *_question("operand", own_name, "question_type", asked_as),
         "relevant",
-        F.expr(reference(first_name)).alias("calculation"),
+        F.expr(value_in(first_name)).alias("calculation"),
     )
     derived = rows.where("variable = target").select(
         *_at_node("'3'"),
@@ -277,7 +277,7 @@ def _option_rows(fields: DataFrame, config: Configuration) -> DataFrame:
 def _dead_end_rows(fields: DataFrame, config: Configuration) -> DataFrame:
     """The note shown at a split whose question was answered with a level that leads nowhere."""
     tested = _tested_field("variable", "coalesce(same_as_node, node_id)", "derivation IS NOT NULL")
-    stopped = f"""concat({reference(tested)}, " != '' and not(", {_any_selected(tested, "onward_levels")}, ')')"""
+    stopped = f"""concat({value_in(tested)}, " != '' and not(", {_any_selected(tested, "onward_levels")}, ')')"""
     endings = lookup(fields.where("NOT is_leaf AND segment IS NOT NULL"), config.segments(), ["form_id", "segment"])
     return endings.select(
         *_at_node("'4'"),

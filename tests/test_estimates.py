@@ -1,16 +1,18 @@
-"""Sketches and samples, held to their error bounds against exact counts."""
+"""Sketches, samples and statistics, held to their error bounds against exact counts."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import median
 
+import numpy as np
+
 from fieldstrata.operators import profiling
 from fieldstrata.operators.fieldwork import draw_one_in
 from fieldstrata.plans.inputs import routed_respondents
 from fieldstrata.plans.statements import statements
-from fieldstrata.variables import NUMERIC, SURVEY_VARIABLES
-from tests.plain import grouped, is_missing
-from tests.support import checks, read_rows, rows_of, run_sql
+from fieldstrata.variables import CATEGORICAL, NUMERIC, STRATA, SURVEY_VARIABLES
+from tests.plain import NUMBER, grouped, is_missing
+from tests.support import assert_same_rows, checks, read_rows, rows_of, run_sql
 
 
 def answers(rows: list[dict], variable: str) -> list:
@@ -92,3 +94,69 @@ def test_the_draw_is_repeatable_and_even_in_a_large_group(spark):
     sample = draw(rows)
     assert len(sample) == 5_001 and 47_000 < median(sample) < 53_000
     assert draw(rows.repartition(3)) == sample != draw(rows, seed=1)
+
+
+def typed(models: dict, person: dict, stratum: str | None) -> tuple[str | None, str | None]:
+    """A person's tree and segment."""
+    for role in ("single", stratum if stratum in STRATA else None):
+        if model := models.get((person["form_id"], role)):
+            node_id, status = model.walk(person)
+            return role, None if status == "missing_answer" else model.top_class(node_id)
+    return None, None
+
+
+def as_answer(variable: str, text: str | None) -> float | str | None:
+    return (float(text) if NUMBER.fullmatch(text or "") else None) if variable in NUMERIC else text
+
+
+@checks("question_reliability")
+def test_reliability_equals_comparing_pair_by_pair(data_dir, current_models, found):
+    people, pairs = grouped(read_rows(data_dir, "respondents"), "respondent_id", "form_id"), defaultdict(list)
+    for row in run_sql(statements()["first_answers"], data_dir):
+        for person in people[row["respondent_id"], row["form_id"]]:
+            variable, second = row["variable"], as_answer(row["variable"], row["answer"])
+            first = person[variable] if variable in NUMERIC + CATEGORICAL else None
+            if not (is_missing(first) or is_missing(second)):
+                old, new = (typed(current_models, p, p["strata"]) for p in (person, person | {variable: second}))
+                first = str(first).lower() if isinstance(first, bool) else first
+                pairs[row["form_id"], variable].append((first, second, old != new))
+    expected = []
+    for (form_id, variable), compared in pairs.items():
+        firsts, seconds, moves = map(Counter, zip(*compared))
+        n, n_agree = len(compared), sum(first == second for first, second, _ in compared)
+        chance = sum(count * seconds[value] for value, count in firsts.items())
+        counts = {"form_id": form_id, "variable": variable, "n": n, "n_agree": n_agree}
+        kappa = (n * n_agree - chance) / (n * n - chance) if n * n != chance else None
+        expected.append(counts | {"kappa": kappa, "n_segment_changed": moves[True]})
+    assert_same_rows(found, expected)
+
+
+@checks("correct_field_prevalence")
+def test_corrected_shares_equal_iterating_on_matrices(data_dir, current_models, found):
+    confusion, field = defaultdict(Counter), defaultdict(Counter)
+    for person in read_rows(data_dir, "respondents"):
+        tree, segment = typed(current_models, person, person["strata"])
+        if segment is not None and person["known_segment"] is not None:
+            confusion[person["form_id"], tree][person["known_segment"], segment] += 1
+    for state in run_sql(statements()["stream_sync_submissions"], data_dir):
+        answers = {name: as_answer(name, cell) for name, cell in state.items()}
+        tree, segment = typed(current_models, answers, state["location"])
+        field[state["form_id"], tree][segment] += segment is not None
+
+    expected = []
+    for (form_id, tree), counts in confusion.items():
+        seen, truths = field[form_id, tree], sorted({known for known, _ in counts})
+        matched = {segment: seen[segment] for _, segment in counts}
+        if n_field := sum(matched.values()):
+            matrix = np.array([[counts[known, segment] for segment in matched] for known in truths], float)
+            matrix /= matrix.sum(axis=1, keepdims=True)
+            observed, shares = np.array(list(matched.values())) / n_field, np.full(len(truths), 1 / len(truths))
+            matrix, observed = matrix[:, observed > 0], observed[observed > 0]
+            for _ in range(100):
+                shares = shares * (matrix @ (observed / (shares @ matrix)))
+            expected += [
+                {"form_id": form_id, "tree": tree, "segment": known, "raw_share": matched.get(known, 0) / n_field}
+                | {"n_field": n_field, "n_unmatched": seen.total() - n_field, "corrected_share": p * (p >= 1e-9)}
+                for known, p in zip(truths, shares.tolist())
+            ]
+    assert_same_rows(found, expected)
