@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return
-the columns of the documents table and drop any others. An empty table passes through every stage.
+the columns of the documents table. Every stage drops other columns, whatever their names, reads texts whole
+however long they are, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
