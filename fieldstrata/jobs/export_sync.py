@@ -18,10 +18,14 @@ def sync_exports(files: DataFrame, form_fields: DataFrame, target: SyncedTable,
     Rejected files and records are added to ``rejected`` with their reasons. Runs must see the files in
     the order in which they were fetched; how they are divided between runs does not matter.
     """
-    stored = target.rows() if ROWS in target else None
     with cached(exports.clean(files, form_fields)) as cleaned:
         target.append(REJECTED, exports.rejections(cleaned))
-        rows = target.load(exports.apply_records(stored, exports.accepted_records(cleaned)))
+        records = exports.accepted_records(cleaned)
+        if ROWS in target:
+            target.update(records, lambda stored: exports.apply_records(stored, records))
+        else:
+            target.load(exports.apply_records(None, records))
+    rows = target.rows()
     if csv_path:
         export_csv(rows, csv_path)
     target.publish()

@@ -36,18 +36,19 @@ def upsert_rows(batch: DataFrame, target: SyncedTable) -> DataFrame:
 
     Returns the new table with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
     """
-    upserted = target.load(keyed.upsert(target.rows(), batch, changes.SUBMISSION, ["seq"]))
+    parts, _, upserted = target.update(batch, lambda rows: keyed.upsert(rows, batch, changes.SUBMISSION, ["seq"]))
     target.drop_column(ROWS, "action")
     target.publish()
-    return upserted
+    untouched = target.read(ROWS, target.parts(ROWS).keys() - parts)
+    return upserted.unionByName(untouched.selectExpr("*", "'kept' AS action"))
 
 
 def delete_rows(keys: DataFrame, target: SyncedTable) -> Removal:
     """Publish the table without the given submissions. Null, unknown and repeated keys do nothing."""
-    before = target.rows()
-    remaining = keyed.delete_keys(before, keys.select(*changes.SUBMISSION))
-    n_keys, n_before, _ = run_together(target.spark, keys.count, before.count, lambda: load_rows(remaining, target))
-    removal = Removal(n_keys, n_before - target.n_rows(ROWS))
+    _, before, after = target.update(keys, lambda rows: keyed.delete_keys(rows, keys.select(*changes.SUBMISSION)))
+    target.publish()
+    n_keys, n_before, n_after = run_together(target.spark, keys.count, before.count, after.count)
+    removal = Removal(n_keys, n_before - n_after)
     logger.info("received %d keys and removed %d rows", *removal)
     return removal
 

@@ -1,14 +1,14 @@
 """The stored table of submissions, in which a sync reads and writes only the parts that its changes touch."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.names import checked_table_name
 from fieldstrata.operators.changes import SUBMISSION
-from fieldstrata.operators.keyed import apply_states
-from fieldstrata.sources.keyed_table import KeyedTable, form_of
+from fieldstrata.operators.keyed import apply_states, stacked
+from fieldstrata.sources.keyed_table import KeyedTable, Rewrite, form_of
 from fieldstrata.sources.store import PART, TableStore
 
 DEFAULT_TABLE = "form_submissions"
@@ -39,17 +39,27 @@ class SyncedTable(TableStore):
         self.forget(MARKS)
         return _LIVE.rewrite(self, None if is_whole else {p for p in self.parts(ROWS) if form_of(p) in forms}, rows)
 
+    def update(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Rewrite:
+        """Rewrite the parts that hold a batch's submissions with what ``change`` makes of their rows."""
+        parts = _LIVE.parts_of(batch)
+        before = self.read(ROWS, parts)
+        after = _LIVE.rewrite(self, parts, change(before))
+        if MARKS in self:
+            self.replace(MARKS, stacked([_marks_of(after), self.read(MARKS).where(~F.col(PART).isin(parts))]))
+        return Rewrite(parts, before, after)
+
     def apply(self, states: DataFrame) -> None:
         """Upsert and delete, given one row per submission with an ``is_deleted`` flag.
 
         Every column of ``states`` is overwritten, even with null. Those that it lacks keep their values.
         """
-        parts = _LIVE.parts_of(states)
-        touched, other_marks = self.read(ROWS, parts), self.marks().where(~F.col(PART).isin(parts))
-        if lacking := [name for name in touched.columns if name not in states.columns]:
-            states = states.join(touched.select(*SUBMISSION, *lacking), list(SUBMISSION), "left")
-        rewritten = _LIVE.rewrite(self, parts, apply_states(touched, states, SUBMISSION))
-        self.replace(MARKS, _marks_of(rewritten).unionByName(other_marks, allowMissingColumns=True))
+
+        def change(rows: DataFrame) -> DataFrame:
+            lacking = [name for name in rows.columns if name not in states.columns]
+            whole = states.join(rows.select(*SUBMISSION, *lacking), list(SUBMISSION), "left") if lacking else states
+            return apply_states(rows, whole, SUBMISSION)
+
+        self.update(states, change)
 
 
 def _marks_of(rows: DataFrame) -> DataFrame:
