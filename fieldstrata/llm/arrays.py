@@ -17,9 +17,10 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYT
     """Cut batches between rows into even slices that hold about ``size`` bytes of a column, or less."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        shares = np.linspace(0, ends[-1], ends[-1] // size + 2)[1:-1]
+        shares = np.linspace(0, ends[-1], round(ends[-1] / size) + 1)[1:-1]
         for start, stop in pairwise(sorted({0, *np.searchsorted(ends, shares).tolist(), len(batch)})):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fieldstrata.llm.arrays import as_bytes, blocks, hash_each
-from fieldstrata.llm.corpus import bounded_sample, identified, lot, whole_text
+from fieldstrata.llm.corpus import bounded_sample, for_python, identified, lot, whole_text
 from fieldstrata.sources.store import set_down
 
 logger = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ def _views(docs: DataFrame, metadata: Mapping[str, Column]) -> DataFrame:
             yield block.drop_columns("text").append_column("content", content)
 
     texts = identified(docs, F.array(*buckets).cast("array<int>").alias("metadata"))
-    return texts.mapInArrow(describe, texts.drop("text").schema.add("content", "binary"))
+    return for_python(texts).mapInArrow(describe, texts.drop("text").schema.add("content", "binary"))
 
 
 def _content(text: bytes) -> bytes:

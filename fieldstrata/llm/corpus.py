@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldstrata.llm.arrays import BLOCK_BYTES
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -27,6 +30,16 @@ def identified(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), text_hash.alias("text_hash"), whole_text().alias("text"), *more)
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """The same rows, which Spark will hand to Python a block at a time unless the session sets another size.
+
+    Its default batches are eight times as large, and the JVM and the worker each keep buffers to match.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, str(BLOCK_BYTES))
+    return rows
+
+
 def row_key(text_hash: Column | None = None) -> Column:
     """What joins a result to its document. As a struct, it is equal to itself even if the id is null."""
     text_hash = F.col("text_hash") if text_hash is None else text_hash

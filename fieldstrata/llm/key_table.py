@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstrata.llm.arrays import BLOCK_BYTES, as_bytes, blocks, hash_each, lists_of, offsets_of, pack, unpack
-from fieldstrata.llm.corpus import identified
+from fieldstrata.llm.corpus import for_python, identified
 from fieldstrata.operators.sizing import tasks_for
 
 Batches = Iterator[pa.RecordBatch]
@@ -141,7 +141,7 @@ def _sent(docs: DataFrame, keys: Keys, counted: Column, widths: _Widths, wait: b
     texts = identified(docs, counted.eqNullSafe(True).alias("counted"))
     # The order makes a retried task cut the same blocks as its first attempt.
     ordered = texts.sortWithinPartitions("doc_id", "text_hash", "counted")
-    return ordered.mapInArrow(partial(_send, keys, *widths, wait), _MESSAGE)
+    return for_python(ordered).mapInArrow(partial(_send, keys, *widths, wait), _MESSAGE)
 
 
 def _messages(rows: Iterable[tuple[int, int, bytes]]) -> Batches:
@@ -218,7 +218,7 @@ def _answer(evaluate: Callable[[pa.Array, np.ndarray], pa.Array], batches: Batch
 
 
 def _lay_out(keys: Keys, n_shards: int, finish: Callable[[pa.ListArray], Columns], batches: Batches) -> Batches:
-    for batch in batches:
+    for batch in blocks(batches, "body"):
         for body, answers in zip(batch["body"], batch["answers"]):
             identities, layout = pickle.loads(body.as_py())
             layout = list(map(unpack, layout))

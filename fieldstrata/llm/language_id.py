@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.functions.evaluation_order import once
 from fieldstrata.llm.arrays import blocks
-from fieldstrata.llm.corpus import bounded_sample, identified, lot
+from fieldstrata.llm.corpus import bounded_sample, for_python, identified, lot
 
 UNDETERMINED = "und"
 
@@ -59,7 +59,7 @@ def train(docs: DataFrame, most_documents: int = 3000, epochs: int = 3, precisio
     examples, most of them a few words long, are right at least ``precision`` of the time.
     """
     labelled = identified(docs, F.col("lang").cast("string").alias("lang")).where(F.col("lang").isNotNull())
-    sample = bounded_sample(labelled, F.col("lang"), lot("doc_id", "text_hash"), most_documents)
+    sample = bounded_sample(for_python(labelled), F.col("lang"), lot("doc_id", "text_hash"), most_documents)
     examples = sample.mapInArrow(_examples, "lang string, text_hash bigint, buckets array<int>, shares array<float>")
     found = sorted(
         (
@@ -96,7 +96,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.array([local.predict(text.as_py()) for text in texts], kind)
 
     rows = docs.drop(*_PREDICTION).select(F.struct("*").alias("row"), once(predict("text")).alias("prediction"))
-    return rows.select("row.*", "prediction.*")
+    return for_python(rows).select("row.*", "prediction.*")
 
 
 def _words(text: str) -> list[bytes]:

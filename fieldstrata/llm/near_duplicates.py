@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.llm.arrays import as_bytes, blocks, hash_each, lists_of, offsets_of, scramble, sums_between
 from fieldstrata.llm.components import connected_components
-from fieldstrata.llm.corpus import identified, row_key
+from fieldstrata.llm.corpus import for_python, identified, row_key
 from fieldstrata.llm.linking import link_within_groups
 from fieldstrata.sources.store import set_down
 
@@ -132,7 +132,7 @@ def mark_near_copies(docs: DataFrame, method: MinHash = MinHash(), slice_members
     if method.n_hashes % 64 or not 1 <= method.bits <= 8:
         raise ValueError("a sketch needs a multiple of 64 hashes, of 1 to 8 bits each")
     texts = identified(docs)
-    signed = set_down(texts.mapInArrow(method.sign, _SIGNED)).rows
+    signed = set_down(for_python(texts).mapInArrow(method.sign, _SIGNED)).rows
     nodes = set_down(_distinct_sets(signed)).rows
 
     def with_sketches(members: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldstrata.llm import robust_covariance
 from fieldstrata.llm.arrays import as_bytes, blocks
-from fieldstrata.llm.corpus import identified
+from fieldstrata.llm.corpus import for_python, identified
 from fieldstrata.operators.sizing import lookup
 from fieldstrata.sources.store import set_down
 
@@ -45,7 +45,7 @@ def screen(
     """
     texts = identified(docs, *(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     schema = f"{texts.drop('text').schema.toDDL()}, {', '.join(f'{name} bigint' for name in COUNTS)}"
-    measured = set_down(texts.mapInArrow(_measure_all, schema)).rows
+    measured = set_down(for_python(texts).mapInArrow(_measure_all, schema)).rows
 
     statistics = _statistics()
     points = _in_cohorts(measured, least_cohort).withColumn("point", F.array(*statistics))
