@@ -40,10 +40,10 @@ def for_python(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def row_key(text_hash: Column | None = None) -> Column:
+def row_key(text_hash: Column | str = "text_hash") -> Column:
     """What joins a result to its document. As a struct, it is equal to itself even if the id is null."""
-    text_hash = F.col("text_hash") if text_hash is None else text_hash
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash")).alias("row_key")
+    # Keys that differed in nullability would be cast inside a join, whose partitioning could then not be reused.
+    return F.struct("doc_id", text_hash).cast("struct<doc_id: bigint, text_hash: bigint>").alias("row_key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

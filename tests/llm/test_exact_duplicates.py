@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldstrata.llm import exact_duplicates, queries
+from fieldstrata.llm.corpus import keep_marked
 from fieldstrata.llm.exact_duplicates import mark_copies
 from fieldstrata.sources.store import set_down
 from tests.llm import plain
@@ -53,6 +54,13 @@ def test_a_huge_group_is_spread_over_the_ranges_in_one_shuffle_without_python(sp
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_keeping_the_marked_rows_shuffles_each_side_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id % 3) AS text")
+    kept = keep_marked(docs, set_down(mark_copies(docs)).rows)
+    assert plan_of(kept, "simple").count("Exchange") == 2 and cells(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_another_normalisation_can_be_given(spark):
     found = mark_copies(documents(spark, [(2, "Same"), (1, "sAME"), (3, "sa me")]), F.lower)
     assert cells(found, "doc_id", "keep_id") == [(1, 1), (2, 1), (3, 3)]
