@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fieldstrata.llm.arrays import sums_between, words_of
 from fieldstrata.llm.key_table import Columns, Keys, summarize, translate
