@@ -1,11 +1,12 @@
 """Finding what is connected within groups of candidates, without listing their pairs.
 
-A group is cut into slices of bounded weight, and a task only ever compares two slices (a tile). It skips the
+A group is cut into slices of bounded weight, and a task only ever compares a few slices (a tile). It skips the
 pairs that it has already connected and emits a spanning forest, so its output is never longer than its input.
 
 First every slice meets slice 0. Members that reach the largest component of slice 0 are anchored, and as they
 are all connected they need not meet each other: a group of near copies costs one tile for each slice. Then
-the others, the strays, meet every slice, so that no link is lost.
+the others, the strays, meet every slice, so that no link is lost. In a very large group they do so several
+slices at a time, as each member is shuffled once for every tile that it sits in.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -27,6 +28,7 @@ Judge = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 _TILE = ("group", "left_slice", "right_slice")
 _OUTCOME = "group bigint, node bigint, other bigint, is_stray boolean"
 _OUTCOMES_AT_ONCE = 50_000
+_TILES_ACROSS, _MOST_SLICES_AT_ONCE = 8, 8
 
 
 def link_within_groups(
@@ -51,10 +53,13 @@ def link_within_groups(
 
     flagged = set_down(later.join(first.where("is_stray").drop("other"), ["group", "node"], "left")).rows
     stray_sizes = set_down(_slice_counts(flagged.where("is_stray"), slice_weight, "n_stray_slices")).rows
-    unsettled = flagged.join(stray_sizes, "group")
-    lefts = _seated(unsettled.where("is_stray"), _slice_of("n_stray_slices"), later_slices, is_left=True)
-    stray_slices = F.explode(F.sequence(F.lit(0), F.col("n_stray_slices") - 1))
-    rights = _seated(unsettled, stray_slices, F.col("slice"), is_anchored=F.col("is_stray").isNull())
+    width = F.least(F.ceil(last / _TILES_ACROSS), F.lit(_MOST_SLICES_AT_ONCE))
+    unsettled = flagged.join(stray_sizes, "group").withColumns(
+        {"n_lefts": F.ceil(F.col("n_stray_slices") / width), "n_rights": F.ceil(last / width)}
+    )
+    all_lefts, all_rights = (F.explode(F.sequence(F.lit(0), F.col(count) - 1)) for count in ("n_lefts", "n_rights"))
+    lefts = _seated(unsettled.where("is_stray"), _slice_of("n_lefts"), all_rights, is_left=True)
+    rights = _seated(unsettled, all_lefts, _slice_of("n_rights"), is_anchored=F.col("is_stray").isNull())
     second = set_down(_compare(lefts.union(rights), judge, anchoring=False)).rows
     return links.union(second.select("node", "other"))
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldstrata.llm.arrays import as_bytes, blocks, hash_each, lists_of, offsets_of, scramble, sums_between
+from fieldstrata.llm.arrays import as_bytes, blocks, hash_each, lists_of, offsets_of, scramble
 from fieldstrata.llm.components import connected_components
 from fieldstrata.llm.corpus import for_python, identified, row_key
 from fieldstrata.llm.linking import link_within_groups
@@ -95,13 +95,11 @@ class MinHash(NamedTuple):
     def judge_texts(self, texts: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         sets = list(map(self.shingles, texts))
         sizes, least = np.array(list(map(len, sets))), Fraction(self.threshold).limit_denominator(10**6)
-        offsets, (distinct, codes) = offsets_of(sizes), np.unique(np.concatenate(sets), return_inverse=True)
+        differences_from = _differences(sets)
 
         def is_linked(one: int, others: np.ndarray) -> np.ndarray:
-            is_own = np.zeros(len(distinct), bool)
-            is_own[codes[offsets[one] : offsets[one + 1]]] = True
-            shared = sums_between(is_own[codes], offsets)[others]
-            return shared * least.denominator >= (sizes[one] + sizes[others] - shared) * least.numerator
+            both, differing = sizes[one] + sizes[others], differences_from(one)[others]
+            return (both - differing) * least.denominator >= (both + differing) * least.numerator
 
         return is_linked
 
@@ -163,3 +161,30 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), *signed.drop("set_hash").columns))
     sets = signed.where("n_shingles > 0").groupBy("set_hash").agg(first.alias("first")).select("set_hash", "first.*")
     return sets.orderBy("lacks_id", "doc_id", "set_hash").withColumn("node", F.monotonically_increasing_id())
+
+
+def _differences(sets: Sequence[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A function that counts the shingles in which one of the sets differs from each.
+
+    Near copies share most of their shingles, so a set is held as its deviations from what most sets have. Two
+    sets differ by the deviations that they do not share, and an index of the deviations finds those quickly.
+    """
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    usual, is_usual = np.flatnonzero(2 * counts > len(sets)), 2 * counts[codes] > len(sets)
+    lacks = np.ones((len(sets), len(usual)), bool)
+    lacks[owners[is_usual], np.searchsorted(usual, codes[is_usual])] = False
+    lacking, lacked = np.nonzero(lacks)
+    owners, codes = np.concatenate([owners[~is_usual], lacking]), np.concatenate([codes[~is_usual], usual[lacked]])
+
+    n_deviations, n_owners = np.bincount(owners, minlength=len(sets)), np.bincount(codes)
+    by_owner, owner_starts = codes[np.argsort(owners, kind="stable")], offsets_of(n_deviations)
+    by_code, code_starts = owners[np.argsort(codes)], offsets_of(n_owners)
+
+    def differences_from(one: int) -> np.ndarray:
+        own = by_owner[owner_starts[one] : owner_starts[one + 1]]
+        offsets = offsets_of(n_owners[own])
+        sharing = by_code[np.repeat(code_starts[own] - offsets[:-1], n_owners[own]) + np.arange(offsets[-1])]
+        return n_deviations[one] + n_deviations - 2 * np.bincount(sharing, minlength=len(sets))
+
+    return differences_from

@@ -5,6 +5,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from fieldstrata.llm import queries
 from fieldstrata.llm.components import connected_components
@@ -42,6 +44,14 @@ def test_pairs_right_at_the_threshold_share_a_bucket_and_pass_the_sketches(n_own
     assert all(passes(one, np.array([one + 1])) for one in range(0, len(minima), 2))
 
 
+@given(st.lists(st.sets(st.sampled_from("abcdefg"), min_size=1), min_size=1, max_size=8))
+def test_links_are_confirmed_by_the_exact_similarity(sets):
+    is_linked = MinHash(shingle_words=1).judge_texts([" ".join(words).encode() for words in sets])
+    for one, own in enumerate(sets):
+        expected = [5 * len(own & other) >= 4 * len(own | other) for other in sets]
+        assert is_linked(one, np.arange(len(sets))).tolist() == expected
+
+
 def test_the_sample_has_the_components_of_all_pairs(spark, sample_dir, sample_texts):
     assert cells(queries.near_copies(spark, sample_dir), "*") == expected_marks(list(sample_texts.items()), 2)
 
