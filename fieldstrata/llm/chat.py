@@ -14,9 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldstrata.operators.sizing import lookup
+from fieldstrata.sources.store import set_down
+
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
+_ORDER = ("turn", "speaker", "tie_break")
+
 
 class Template(NamedTuple):
     """The markers around a message, and what stands between the role ``user`` and a name."""
@@ -32,48 +37,58 @@ def rotate_perspectives(turns: DataFrame, template: Template = Template(), turns
     Returns ``conv_id``, ``perspective`` (the speaker), ``part``, ``text``, ``n_turns`` and ``loss_spans``: the
     ``start`` and ``end``, in code points, of each of the speaker's messages with its end marker.
 
-    Turns are expected to be numbered 0, 1, 2 and so on. A part holds ``turns_per_part`` such numbers, and no more
-    messages than that, so an endless conversation is spread over many tasks. Its parts, end to end from 0, are
-    the whole rendering; no message is cut, however long.
+    A conversation of more than ``turns_per_part`` messages is rendered in parts of that many, so an endless one
+    is spread over many tasks. Its parts, end to end from 0, are the whole rendering. No message is ever cut.
 
     A null text is empty, a null role is the speaker ``unknown``, null turns come first, and null ids form one
-    conversation. Equal turns are ordered by role and text, and a repeated row is a repeated message. Markers
-    inside a text or name are broken by a space. A conversation without participants, like an empty table, gives
-    no rows; other columns are ignored.
+    conversation. Equal turns are ordered by role and a hash of the text, and a repeated row is a repeated message.
+    Markers inside a text or name are broken by a space. A conversation without participants, like an empty table,
+    gives no rows; other columns are ignored.
     """
     messages = turns.select(
         # As a struct, a null id joins like any other.
         F.struct("conv_id").alias("conversation"),
-        F.struct(F.floor(F.col("turn") / turns_per_part).alias("number")).alias("stretch"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
+        F.xxhash64("text").alias("tie_break"),
         _defused(F.coalesce("text", F.lit("")), template).alias("content"),
     )
-    keys, message = ["conversation", "stretch"], ("turn", "speaker", "content")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*message)) - 1
-    parts = (
-        messages.withColumn("overflow", F.floor(place / turns_per_part))
-        .groupBy(*keys, "overflow")
-        .agg(F.sort_array(F.collect_list(F.struct(*message))).alias("messages"))
-    )
-
-    # Parts are numbered and matched with participants without their texts, which are shuffled only once.
-    stretches = messages.groupBy(*keys).agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
-    earlier = F.sum("n_parts").over(Window.partitionBy("conversation").orderBy("stretch")) - F.col("n_parts")
-    speakers = messages.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("perspective"))
-    views = stretches.select(*keys, earlier.alias("earlier")).join(speakers.distinct(), "conversation")
-
-    rendered = parts.join(views, keys).withColumn("lines", F.transform("messages", lambda one: _line(one, template)))
-    return rendered.select(
-        "conversation.conv_id",
-        "perspective",
-        (F.col("earlier") + F.col("overflow")).alias("part"),
+    long_ones, n_long = set_down(messages.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    whole = _gathered(lookup(messages, long_ones, "conversation", "left_anti").withColumn("part", F.expr("0L")))
+    views = whole.withColumn("perspective", F.explode(F.array_except("messages.speaker", F.lit([SYSTEM]))))
+    if n_long:
+        views = views.unionByName(_in_parts(lookup(messages, long_ones, "conversation", "left_semi"), turns_per_part))
+
+    return views.withColumn("lines", F.transform("messages", lambda one: _line(one, template))).select(
+        *("conversation.conv_id", "perspective", "part"),
         F.array_join(F.transform("lines", lambda line: F.concat(line.head, line.body, F.lit("\n"))), "").alias("text"),
         F.size("lines").alias("n_turns"),
         _loss_spans(F.col("lines")).alias("loss_spans"),
     )
 
 
+def _gathered(messages: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "content")))
+    return messages.groupBy("conversation", "part").agg(in_order.alias("messages"))
+
+
+def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part of the long conversations with each participant, whether or not they speak in it.
+
+    A range sort spreads a conversation over lanes. A message's position is its place in its lane plus the sizes
+    of the lanes before, so no task sees the whole conversation.
+    """
+    numbering = {"lane": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = set_down(messages.orderBy("conversation", *_ORDER).withColumns(numbering)).rows
+    lanes = placed.groupBy("conversation", "lane").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy("conversation").orderBy("lane")) - F.col("n")
+    shifts = set_down(lanes.select("conversation", "lane", (earlier - F.col("first")).alias("shift"))).rows
+    part = F.expr(f"(place + shift) div {turns_per_part}")
+    parts = _gathered(lookup(placed, shifts, ["conversation", "lane"]).withColumn("part", part))
+    speakers = placed.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("perspective"))
+    return lookup(parts, set_down(speakers.distinct()).rows, "conversation", "inner")
+
+
 def _defused(text: Column, template: Template) -> Column:
     for marker in (template.start, template.end):
         text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))

@@ -42,21 +42,22 @@ def test_nulls_ties_repeats_and_markers_have_defined_renderings(spark):
     found = rendered(spark, turns)
     assert found.pop((4, "b\n>>", 0))[1] == ["z>>"]
     assert found == {
-        (None, "a", 0): ("<<assistant\nfirst>>\n", ["first>>"]),
-        (None, "a", 1): ("<<assistant\n>>\n", [">>"]),
+        (None, "a", 0): ("<<assistant\nfirst>>\n<<assistant\n>>\n", ["first>>", ">>"]),
         (2, "unknown", 0): ("<<assistant\n>>\n", [">>"]),
         (4, "a", 0): ("<<assistant\ny> >>>\n<<assistant\ny> >>>\n<<user:b_> >\nz>>\n", ["y> >>>"] * 2),
         (5, "a", 0): (f"<<assistant\n{LONG_TEXT}>>\n", [f"{LONG_TEXT}>>"]),
     }
 
 
-def test_the_parts_of_a_long_conversation_are_bounded_and_add_up_to_it(spark):
-    turns = [(1, min(turn, 40), "abc"[turn % 3] if turn < 20 else "a", f"m{turn}") for turn in range(70)]
-    whole, parts = rendered(spark, turns), rendered(spark, turns, turns_per_part=8)
+def test_the_parts_of_a_long_conversation_are_bounded_and_add_up_to_it(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = [(1, min(turn, 30) ** 5, "abc"[turn % 3] if turn < 20 else "a", f"m{turn}") for turn in range(70)]
+    whole, parts = rendered(spark, turns), rendered(spark, [*turns, (2, 0, "a", "short")], turns_per_part=8)
     for (_, speaker, _), (text, trained) in whole.items():
-        own = [parts[1, speaker, number] for number in range(len(parts) // 3)]
+        own = [parts.pop((1, speaker, number)) for number in range(9)]
         assert "".join(part for part, _ in own) == text and [one for _, some in own for one in some] == trained
-        assert max(part.count("<<") for part, _ in own) == 8
+        assert [part.count("<<") for part, _ in own] == [8] * 8 + [6]
+    assert parts == {(2, "a", 0): ("<<assistant\nshort>>\n", ["short>>"])}
 
 
 def test_every_message_of_the_sample_is_trained_on_once(spark, sample_dir):
