@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldstrata.functions.names import quoted
+from fieldstrata.operators.sizing import tasks_for
 from fieldstrata.session import run_together
 from fieldstrata.sources import files
 
@@ -114,7 +115,7 @@ class TableStore:
 
         The other parts keep their folders, and read as null in any column that only the new rows have.
         """
-        written = self._write(name, rows.withColumn(PART, part).hint("rebalance", PART), "parquet", [PART])
+        written = self._write(name, rows.withColumn(PART, part).repartition(tasks_for(rows), PART), "parquet", [PART])
         [write] = written["writes"]
         folders = files.all_matches(self.spark, f"{self.root}/{name}/{write}/{PART}=*")
         before = self._entry(name)["writes"] if parts is not None and name in self else []
