@@ -7,6 +7,7 @@ only where an interval join finds the complementary part close by in the same sc
 identifier or endpoint, and either of those for a secret. Blank lines and section headers end a scope.
 """
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,9 @@ _ACCOUNT = rf"(?i)(?:{_ACCOUNT_LABEL}){_IS}[A-Za-z0-9@+_.-]{{3,}}"
 _ENDPOINT = rf"""(?i)\b[a-z][a-z0-9+]{{1,15}}://[^\s"'<>]+|(?:host(?:name)?|server){_IS}[a-z0-9-]+\.[a-z0-9.:-]+"""
 _BREAK = r"\n[\x20\t\r]*(?=\n)|\n\[[^\[\]\n]{1,80}\]"
 
+# A position in UTF-8 is found by reading from the start, which is quadratic for a text full of findings.
+_WIDE, _WIDE_BYTES = "UTF-32", 4
+
 _MATCHES = "array<struct<scan: int, kind: string, gap: int, length: int>>"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, linked: boolean>>"
 
@@ -70,14 +74,25 @@ def redact(docs: DataFrame, placeholder: str = "[REDACTED]", reach: int = 200) -
     ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("bigint"))
     starts = F.array_append(spans["start"], F.lit(None))
 
-    def uncovered(end: Column, start: Column) -> Column:
-        between = F.concat(F.substr(text, end + 1, start - end), F.lit(placeholder))
-        return F.when(start.isNull(), F.substr(text, end + 1)).when((start > end) | (end == 0), between)
+    def rewritten(wide: Column) -> Column:
+        def uncovered(end: Column, start: Column) -> Column:
+            between = F.concat(_characters(wide, end, start), F.lit(placeholder))
+            rest = _characters(wide, end, F.length(wide) / _WIDE_BYTES)
+            return F.when(start.isNull(), rest).when((start > end) | (end == 0), between)
+
+        return F.array_join(F.zip_with(ends, starts, uncovered), "")
 
-    redacted = F.when(F.size(spans) > 0, F.array_join(F.zip_with(ends, starts, uncovered), "")).otherwise(text)
+    # As the argument of a lambda, the text is encoded once and not copied for each finding.
+    redacted = F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, _WIDE)), rewritten)[0]).otherwise(text)
     return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
+def _characters(wide: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text in the wide encoding. The added byte order mark keeps one of its own from being dropped."""
+    stretch = F.substring(wide, (start * _WIDE_BYTES + 1).cast("int"), ((end - start) * _WIDE_BYTES).cast("int"))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), stretch), _WIDE)
+
+
 def _assignment_kind(match: Column) -> Column:
     length = F.length(F.regexp_extract(match, _ASSIGN, 2))
     return F.when(length >= 12, "assign").when(length >= 4, "short_secret")

@@ -70,11 +70,18 @@ def test_redaction_replaces_each_covered_stretch_once(spark):
         HEX: "#",
         f'🌧 token = "{HEX}zz" é {HEX}{ACCESS}.': '🌧 #" é #.',
         "user=ana password=short1 end": "# # end",
+        f"\ufeff{HEX}\ufeff\x00\U0010ffff{HEX}\ufffe": "\ufeff#\ufeff\x00\U0010ffff#\ufffe",
     }
     found = credentials.redact(with_clashes(documents(spark, list(enumerate(expected)))), "#")
     assert cells(found, "doc_id", "text") == list(enumerate(expected.values()))
 
 
+def test_a_long_list_of_checksums_is_redacted_whole(spark):
+    listing = "".join(f"{number:032x}  é{number}.txt\n" for number in range(50_000))
+    [(text,)] = cells(credentials.redact(documents(spark, [(1, listing)]), "#"), "text")
+    assert text.splitlines() == [f"#  é{number}.txt" for number in range(50_000)]
+
+
 def test_no_step_runs_python(odd_docs, monkeypatch):
     plans = []
     monkeypatch.setattr(credentials, "set_down", lambda parts: plans.append(plan_of(parts)) or set_down(parts))
