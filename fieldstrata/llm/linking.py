@@ -36,11 +36,12 @@ def link_within_groups(
 ) -> DataFrame:
     """Links (``node``, ``other``) that connect exactly what all linked pairs within the groups would connect.
 
-    ``members`` has ``group``, ``node`` and ``weight``. ``with_items`` adds the binary ``item`` that the judge
-    compares; it only gets the members of groups of two or more.
+    ``members`` has ``group``, ``node``, ``weight`` and ``is_hub``, which puts one member of a group in slice 0.
+    ``with_items`` adds the binary ``item`` that the judge compares; it only gets the members of groups of two or more.
     """
     sizes = set_down(_slice_counts(members, slice_weight, "n_slices").where("n_members > 1").drop("n_members")).rows
-    placed = set_down(with_items(members.join(sizes, "group").withColumn("slice", _slice_of("n_slices")))).rows
+    own_slice = F.when(F.col("is_hub"), 0).otherwise(_slice_of("n_slices"))
+    placed = set_down(with_items(members.join(sizes, "group").withColumn("slice", own_slice))).rows
 
     last = F.col("n_slices") - 1
     later_slices = F.explode(F.sequence(F.least(F.lit(1), last), last))

@@ -5,6 +5,8 @@
 3. Within each bucket, bit counts over the sketches estimate the similarity, corrected for chance collisions.
    Nodes whose estimates come near the threshold form neighbourhoods.
 4. Within each neighbourhood, links are confirmed on the full shingle sets, and connected into components.
+
+Very large buckets and neighbourhoods are first thinned out by an exact filter; see :mod:`fieldstrata.llm.crowds`.
 """
 
 import math
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from fieldstrata.llm.arrays import as_bytes, blocks, hash_each, lists_of, offsets_of, scramble
 from fieldstrata.llm.components import connected_components
 from fieldstrata.llm.corpus import for_python, identified, row_key
+from fieldstrata.llm.crowds import thin_out
 from fieldstrata.llm.linking import link_within_groups
 from fieldstrata.sources.store import set_down
 
@@ -45,6 +48,10 @@ class MinHash(NamedTuple):
     bits: int = 2
     margin: float = 5.0
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The distinct shingles of the words, A-Z lowered, as sorted 64-bit hashes. Too few words make one."""
         words = hash_each(text.lower().split())
@@ -94,7 +101,7 @@ class MinHash(NamedTuple):
 
     def judge_texts(self, texts: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         sets = list(map(self.shingles, texts))
-        sizes, least = np.array(list(map(len, sets))), Fraction(self.threshold).limit_denominator(10**6)
+        sizes, least = np.array(list(map(len, sets))), self.exact_threshold
         differences_from = _differences(sets)
 
         def is_linked(one: int, others: np.ndarray) -> np.ndarray:
@@ -116,6 +123,12 @@ class MinHash(NamedTuple):
             }
             yield pa.record_batch({"doc_id": block["doc_id"], "text_hash": block["text_hash"], **signed})
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "item"):
+            sets = list(map(self.shingles, as_bytes(block["item"])))
+            listed = lists_of(np.concatenate(sets).view(np.int64), offsets_of(np.array(list(map(len, sets)))))
+            yield pa.record_batch({"node": block["node"], "shingles": listed})
+
 
 def mark_near_copies(docs: DataFrame, method: MinHash = MinHash(), slice_members: int = 512) -> DataFrame:
     """Connect the documents whose shingle sets have a Jaccard similarity of at least the threshold.
@@ -138,14 +151,21 @@ def mark_near_copies(docs: DataFrame, method: MinHash = MinHash(), slice_members
 
     def with_texts(members: DataFrame) -> DataFrame:
         items = texts.select(row_key(), F.col("text").cast("binary").alias("item"))
-        return members.hint("shuffle_hash").join(items, "row_key").dropDuplicates(["node"])
+        return members.hint("shuffle_hash").join(items, "row_key").dropDuplicates(members.columns)
+
+    def sets_of(members: DataFrame) -> DataFrame:
+        items = with_texts(members.join(nodes, "node").select("node", row_key())).select("node", "item")
+        return items.mapInArrow(method.list_shingles, "node bigint, shingles array<bigint>")
+
+    def thinned(members: DataFrame) -> DataFrame:
+        return thin_out(members, sets_of, method.exact_threshold, slice_members)
 
-    in_buckets = nodes.select(F.explode("buckets").alias("group"), "node", F.lit(1).alias("weight"))
+    in_buckets = thinned(nodes.select(F.explode("buckets").alias("group"), "node")).withColumn("weight", F.lit(1))
     nearby = connected_components(link_within_groups(in_buckets, with_sketches, method.judge_sketches, slice_members))
 
     with_roots = nearby.union(nearby.select("root", "root").distinct()).toDF("node", "group")
-    weight = 1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER
-    neighbours = with_roots.join(nodes, "node").select("group", "node", weight.alias("weight"), row_key())
+    weight = (1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("weight")
+    neighbours = thinned(with_roots).join(nodes, "node").select("group", "node", "is_hub", weight, row_key())
     roots = connected_components(link_within_groups(neighbours, with_texts, method.judge_texts, slice_members))
 
     root_ids = roots.join(nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("root_id")), "root")

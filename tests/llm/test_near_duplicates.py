@@ -1,6 +1,7 @@
 """b-bit MinHash and connected components, against comparing all pairs."""
 
-from itertools import pairwise
+from fractions import Fraction
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from fieldstrata.llm import queries
 from fieldstrata.llm.components import connected_components
+from fieldstrata.llm.crowds import thin_out
 from fieldstrata.llm.near_duplicates import MinHash, mark_near_copies
 from tests.llm import plain
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, cells, documents, edited, in_order, prose, with_clashes
@@ -70,6 +72,35 @@ def test_groups_of_many_slices_lose_no_link(spark):
     assert cells(found.drop("text_hash"), "*") == expected_marks(rows, 2)
 
 
+def thinned_crowd(spark, sets: list[set[int]], most_holders: int) -> list[dict[int, bool]]:
+    """The groups that one group of all these sets becomes, each as its members and whether they are its hub."""
+    table = spark.createDataFrame(list(enumerate(map(sorted, sets))), "node bigint, shingles array<bigint>")
+    crowd, groups = table.selectExpr("-1L AS group", "node"), {}
+    for row in thin_out(crowd, lambda nodes: table.join(nodes, "node"), Fraction(4, 5), most_holders).collect():
+        groups.setdefault(row.group, {})[row.node] = row.is_hub
+    return sorted(groups.values(), key=sorted)
+
+
+def test_pages_that_share_only_a_template_are_never_compared(spark):
+    template = set(range(80))
+    pages = [template | set(range(100 * number, 100 * number + 21)) for number in range(1, 201)]
+    near_copy, at_threshold = pages[0] | {-2}, template | set(range(-30, -10))
+    groups = thinned_crowd(spark, [*pages, near_copy, template, at_threshold], most_holders=8)
+    assert groups == [{0: True, 200: False}, {201: True, 202: False}]
+
+
+def test_every_linked_pair_of_a_crowd_still_meets(spark):
+    random = Random(9)
+    sets = [
+        {*random.sample(range(14), random.randint(12, 14)), *random.sample(range(20, 70), random.randint(1, 5))}
+        for _ in range(300)
+    ]
+    pairs = combinations(enumerate(sets), 2)
+    linked = {(one, other) for (one, own), (other, theirs) in pairs if 5 * len(own & theirs) >= 4 * len(own | theirs)}
+    meeting = {pair for group in thinned_crowd(spark, sets, 20) for pair in combinations(sorted(group), 2)}
+    assert len(linked) > 500 and linked <= meeting
+
+
 def test_odd_rows_are_linked_by_their_texts(spark):
     more = [(20, edited(Random(6), LONG_TEXT, 500)), (21, LONG_TEXT[:200_000]), (22, "A row WITHOUT an id")]
     roots = {"one two three": 4, "a row without an id": 22, more[0][1]: -8}
