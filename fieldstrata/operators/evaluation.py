@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldstrata.operators.forest import NODE, TREE, Forest
@@ -56,22 +56,30 @@ def backtest(people: DataFrame, all_versions: Forest) -> DataFrame:
     lengths = all_versions.nodes().selectExpr(
         *version_node, "size(array_distinct(array_compact(path.variable))) AS n_questions"
     )
-    typed = (
-        lookup(_scores_by_final_node(route(people, all_versions)).where("segment IS NOT NULL"), lengths, version_node)
+    by_version = (
+        lookup(_scores_by_final_node(route(people, all_versions)), lengths, version_node)
+        .withColumn("n_typed", F.expr("IF(segment IS NULL, 0, n)"))
         .groupBy(*VERSION)
         .agg(
-            F.sum("n").alias("n_typed"),
-            F.sum("n_correct").alias("n_correct"),
-            F.expr("sum(n * n_questions) / sum(n) AS mean_questions"),
+            *(F.sum(count).alias(count) for count in ("n", "n_labelled", "n_typed", "n_correct")),
+            F.expr("try_divide(sum(n_typed * n_questions), sum(n_typed)) AS mean_questions"),
         )
     )
-    forms = people.groupBy("form_id").agg(
-        F.count("*").alias("n_respondents"), F.count("known_segment").alias("n_labelled")
+
+    def everyone(count: str) -> Column:
+        # A version serves all people or both strata, so the widest misses only those whom no version serves.
+        return F.expr(f"max(IF(version_name IS NULL, 0, {count})) + sum(IF(version_name IS NULL, {count}, 0))")
+
+    result = "IF(version_name IS NULL, NULL, struct(version_name, struct(n_typed, n_correct, mean_questions)))"
+    forms = by_version.groupBy("form_id").agg(
+        everyone("n").alias("n_respondents"),
+        everyone("n_labelled").alias("n_labelled"),
+        F.expr(f"map_from_entries(collect_list({result})) AS results"),
     )
     versions = all_versions.trees.select(*VERSION, "version_order").distinct()
     return (
         lookup(forms, versions, "form_id", "inner")
-        .join(typed, list(VERSION), "left")
+        .selectExpr("*", "inline(array(results[version_name]))")
         .fillna(0, ["n_typed", "n_correct"])
         .select(
             *VERSION,

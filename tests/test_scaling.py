@@ -91,3 +91,7 @@ def test_a_stored_result_is_a_plain_scan_and_was_never_collected(spark, awkward_
     plan = plan_of(all_queries()[name](spark, awkward_dir))
     assert "Exchange" not in plan and "Join" not in plan
     assert not collected & {"rule", "field_name", "caption", "id"}
+
+
+def test_a_backtest_reads_the_survey_once(spark, sample_dir):
+    assert plan_of(all_queries()["backtest_model_versions"](spark, sample_dir), "simple").count("FileScan") == 1
