@@ -141,8 +141,8 @@ def _score(spark: SparkSession, given: Arguments) -> object:
 
 def _train(spark: SparkSession, given: Arguments) -> object:
     """Learn new urban and rural trees from the labelled respondents."""
-    store = TableStore(spark, given.output)
-    modelling.train_trees(*_read(spark, given, "respondents"), store, given.max_depth)
+    store, survey = TableStore(spark, given.output), _survey(spark, given)
+    modelling.train_trees(survey, store, given.max_depth, Variables.of(survey))
     return store.info["model_folder"]
 
 
@@ -208,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
             kind = {"action": argparse.BooleanOptionalAction} if setting.type is bool else {"type": setting.type}
             command.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default, **kind)
 
-    add(_train).add_argument("--max-depth", type=int, default=5)
+    add(_train, survey=True).add_argument("--max-depth", type=int, default=5)
 
     command = add(_stream)
     command.add_argument("job", choices=STREAM_INPUTS)

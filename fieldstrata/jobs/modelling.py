@@ -12,7 +12,7 @@ from fieldstrata.operators.versions import readable_models
 from fieldstrata.sources.files import unique_name
 from fieldstrata.sources.model_files import as_dataset_files, read_model_folder
 from fieldstrata.sources.store import TableStore
-from fieldstrata.variables import SURVEY_VARIABLES
+from fieldstrata.variables import SURVEY_VARIABLES, Variables
 
 logger = logging.getLogger(__name__)
 
@@ -26,14 +26,16 @@ def _publish_predictions(predictions: DataFrame, store: TableStore, model_folder
     store.publish(model_folder=model_folder)
 
 
-def train_trees(respondents: DataFrame, store: TableStore, max_depth: int = 5) -> None:
+def train_trees(
+    respondents: DataFrame, store: TableStore, max_depth: int = 5, variables: Variables = Variables()
+) -> None:
     """Learn an urban and a rural tree over all forms, and score everyone from the written model files.
 
     Publishes ``predictions`` and the held-out ``accuracy``; ``store.info`` names the folder of the files.
     """
     people = training.with_held_out(training.in_known_stratum(respondents))
     folder = f"{store.root}/models/{unique_name()}"
-    training.write_stratum_trees(people.where("NOT held_out"), folder, max_depth)
+    training.write_stratum_trees(people.where("NOT held_out"), folder, max_depth, variables)
     forest = Forest.of_models(readable_models(read_model_folder(store.spark, folder, None, "trained")))
     routed = route(people, forest, match=())
     predictions = routed.selectExpr(*LABELLED_RESPONDENT, "node_id", "node.top_class AS predicted")

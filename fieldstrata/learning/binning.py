@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldstrata.functions.evaluation_order import once
+from fieldstrata.functions.names import quoted
 from fieldstrata.functions.values import level_of, number_of, selected_codes
 from fieldstrata.variables import CATEGORICAL, MULTIPLE_CHOICE, NUMERIC
 
@@ -33,12 +34,11 @@ class Binning:
         categorical: Sequence[str] = CATEGORICAL,
     ) -> "Binning":
         """Find the bins of all numeric variables in one pass, with one sketch for each."""
-        answers = people.select(*(number_of(people, name).alias(name) for name in numeric))
-        shares = ", ".join(f"{step / n_bins}D" for step in range(1, n_bins))
-        quantiles = (f"percentile_approx({name}, array({shares}), {20 * n_bins}) AS {name}" for name in numeric)
-        sketches = answers.selectExpr(*quantiles).first()
-        cuts = {name: sorted(set(filter(math.isfinite, sketches[name] or []))) or [0.0] for name in numeric}
-        return cls(cuts, list(categorical))
+        shares = [step / n_bins for step in range(1, n_bins)]
+        quantiles = [F.percentile_approx(number_of(people, name), shares, 20 * n_bins) for name in numeric]
+        sketches = people.select(quantiles).first() if numeric else ()
+        cuts = (sorted(set(filter(math.isfinite, sketch or []))) or [0.0] for sketch in sketches)
+        return cls(dict(zip(numeric, cuts)), list(categorical))
 
     @property
     def variables(self) -> list[str]:
@@ -46,10 +46,10 @@ class Binning:
         return [*self.cuts, *self.categorical]
 
     def with_bins(self, people: DataFrame) -> DataFrame:
-        """Add the arrays ``bins`` of the numeric answers and ``levels`` of the categorical ones."""
+        """Add or replace the arrays ``bins`` of the numeric answers and ``levels`` of the categorical ones."""
         # Adding zero turns -0.0 into 0.0; the bucketizer would otherwise put it below a cut at zero.
-        numbers = {f"_number_{name}": number_of(people, name) + 0.0 for name in self.cuts}
-        buckets = [f"_bucket_{name}" for name in self.cuts]
+        numbers = {f"_number_{slot}": number_of(people, name) + 0.0 for slot, name in enumerate(self.cuts)}
+        buckets = [f"_bucket_{slot}" for slot in range(len(numbers))]
         bucketizer = Bucketizer(
             splitsArray=[[-math.inf, *(cut + 0.0 for cut in cuts), math.inf] for cuts in self.cuts.values()],
             inputCols=list(numbers),
@@ -57,7 +57,8 @@ class Binning:
         )
         bins = once(F.array(*buckets).cast("array<int>")).alias("bins")
         levels = F.array(*(level_of(people, name) for name in self.categorical)).cast("array<string>").alias("levels")
-        return bucketizer.transform(people.withColumns(numbers)).select(*people.columns, bins, levels)
+        bucketed = bucketizer.transform(people.withColumns(numbers)) if numbers else people
+        return bucketed.select(*map(quoted, people.drop("bins", "levels").columns), bins, levels)
 
     def answer_in(self, slot: str) -> tuple[str, str]:
         """SQL for the bin and for the level in a slot. At least one of them is null."""

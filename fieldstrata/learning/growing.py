@@ -22,6 +22,7 @@ from fieldstrata.learning.binning import Binning, best_divisions, total
 from fieldstrata.operators.keyed import latest
 from fieldstrata.operators.sizing import distinct_names, lookup, on_all_cores
 from fieldstrata.session import cached, run_together
+from fieldstrata.variables import Variables
 
 # The deepest tree that a model file may hold.
 MAX_DEPTH = 30
@@ -194,13 +195,17 @@ def _gain(left: str, right: str) -> str:
 
 
 @contextmanager
-def training_data(people: DataFrame, part: Column, label: str = "known_segment") -> Iterator[TrainingData]:
+def training_data(
+    people: DataFrame, part: Column, label: str = "known_segment", variables: Variables = Variables()
+) -> Iterator[TrainingData]:
     """Bin the labelled people and keep them cached while trees are grown. ``part`` is a small whole number.
 
     The bins come from the answers of all ``people``, so no label has a say in them.
     """
     binning, classes = run_together(
-        people.sparkSession, lambda: Binning.fit(people), lambda: distinct_names(people.select(label))
+        people.sparkSession,
+        lambda: Binning.fit(people, numeric=variables.numeric, categorical=variables.categorical),
+        lambda: distinct_names(people.select(label)),
     )
     class_no = F.expr(f"int(array_position({text_array(classes)}, {label})) - 1 AS class_no")
     binned = binning.with_bins(people.dropna(subset=label))

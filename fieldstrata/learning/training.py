@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from fieldstrata.learning.growing import Score, TrainingData, Tree, training_data
 from fieldstrata.sources import files
-from fieldstrata.variables import STRATA
+from fieldstrata.variables import STRATA, Variables
 
 # One respondent in this many is held out of training, by id, so that every run holds out the same ones.
 HELD_OUT_ONE_IN = 5
@@ -39,9 +39,9 @@ def _fold(n_folds: int) -> Column:
     return F.pmod("respondent_id", F.lit(n_folds))
 
 
-def _by_stratum_and_fold(respondents: DataFrame, n_folds: int) -> AbstractContextManager[TrainingData]:
+def _by_stratum_and_fold(people: DataFrame, n_folds: int, variables: Variables) -> AbstractContextManager[TrainingData]:
     stratum_no = F.array_position(F.lit(list(STRATA)), F.col("strata")) - 1
-    return training_data(in_known_stratum(respondents), stratum_no * n_folds + _fold(n_folds))
+    return training_data(in_known_stratum(people), stratum_no * n_folds + _fold(n_folds), variables=variables)
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -53,23 +53,27 @@ def _parts(stratum: str, folds: Sequence[int], n_folds: int) -> list[int]:
     return [STRATA.index(stratum) * n_folds + fold for fold in folds]
 
 
-def write_stratum_trees(training: DataFrame, folder: str, max_depth: int = 5) -> None:
+def write_stratum_trees(
+    training: DataFrame, folder: str, max_depth: int = 5, variables: Variables = Variables()
+) -> None:
     """Learn a tree per stratum and write it as ``cart_<stratum>.json``. A stratum without labels gets none."""
-    with _by_stratum_and_fold(training, 1) as data:
+    with _by_stratum_and_fold(training, 1, variables) as data:
         trees = data.grow([Tree(_parts(stratum, [0], 1)) for stratum in STRATA], max_depth)
     for stratum, tree in zip(STRATA, trees):
         if tree.counts:
             files.create_text(training.sparkSession, f"{folder}/cart_{stratum}.json", json.dumps(data.as_model(tree)))
 
 
-def cross_validate_depths(respondents: DataFrame, depths: Sequence[int], n_folds: int = 3) -> DataFrame:
+def cross_validate_depths(
+    respondents: DataFrame, depths: Sequence[int], n_folds: int = 3, variables: Variables = Variables()
+) -> DataFrame:
     """The accuracy, on each fold, of trees of each depth learnt from the stratum's other folds.
 
     Growing is greedy, so a shallow tree is the top of the deepest one and only that needs to be grown.
     """
     cells = list(product(STRATA, range(n_folds)))
     others = [[other for other in range(n_folds) if other != fold] for fold in range(n_folds)]
-    with _by_stratum_and_fold(respondents, n_folds) as data:
+    with _by_stratum_and_fold(respondents, n_folds, variables) as data:
         trees = data.grow([Tree(_parts(stratum, others[fold], n_folds)) for stratum, fold in cells], max(depths))
         trials = [(*cell, depth, tree.cut_to(depth)) for cell, tree in zip(cells, trees) for depth in depths]
         scores = data.score([(tree, _parts(stratum, [fold], n_folds)) for stratum, fold, _, tree in trials])
@@ -111,7 +115,9 @@ def _try_questions(data: TrainingData, question_sets: Sequence[Sequence[str]], m
     return trials
 
 
-def select_questions(respondents: DataFrame, tolerance: float = 0.02, max_depth: int = 5) -> DataFrame:
+def select_questions(
+    respondents: DataFrame, tolerance: float = 0.02, max_depth: int = 5, variables: Variables = Variables()
+) -> DataFrame:
     """Search for the fewest questions with which both strata's trees stay within ``tolerance`` of all.
 
     Questions are ranked by what they add to the full trees, and the best one, two, three and so on are
@@ -119,7 +125,7 @@ def select_questions(respondents: DataFrame, tolerance: float = 0.02, max_depth:
     can be spared. One row per set tried: ``accuracy`` steers the search, whereas ``held_out_accuracy`` is
     measured on respondents that play no part in it. Exactly one row ``is_chosen``.
     """
-    with _by_stratum_and_fold(respondents, HELD_OUT_ONE_IN) as data:
+    with _by_stratum_and_fold(respondents, HELD_OUT_ONE_IN, variables) as data:
         chosen = full = _try_questions(data, [data.binning.variables], max_depth)[0]
         trials = {full.questions: full}
         candidates = [full.by_gain[:length] for length in range(1, len(full.by_gain))]

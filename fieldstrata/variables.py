@@ -29,13 +29,21 @@ FRAME = ("respondent_id", "form_id", "version_name", "strata", "district", "clus
 
 
 class Variables(NamedTuple):
-    """The variables that options may calculate, recode or hide. By default, those of the standard survey."""
+    """The variables that trees may split and options may change. By default, those of the standard survey."""
 
     counts: tuple[str, ...] = COUNTS
     amounts: tuple[str, ...] = AMOUNTS
     codes: tuple[str, ...] = CODES
     flags: tuple[str, ...] = FLAGS
 
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        return self.counts + self.amounts
+
+    @property
+    def categorical(self) -> tuple[str, ...]:
+        return self.codes + self.flags
+
     @classmethod
     def of(cls, survey: DataFrame) -> "Variables":
         """Those of any survey, by the types of its columns."""

@@ -120,6 +120,17 @@ class TestUnfamiliarColumns:
         results = RunArchive(spark, f"{tmp_path}/score").open("1").read("results")
         assert dict(results.select("respondent_id", "segment").collect()) == {0: "b", 1: "a", 2: None}
 
+    @pytest.mark.parametrize(("name", "answers"), [("no. of rooms", [1, 4]), ("levels", ["one", "several"])])
+    def test_trees_are_learnt_from_the_variables_of_the_survey(self, spark, run, tmp_path, name, answers):
+        people = [
+            {"respondent_id": n, "strata": "rural", name: answers[n % 2], "known_segment": "ab"[n % 2]}
+            for n in range(200)
+        ]
+        pq.write_table(pa.Table.from_pylist(people), tmp_path / "houses.parquet")
+        run("train", f"--survey={tmp_path}/houses.parquet", "--max-depth=1")
+        predictions = TableStore(spark, f"{tmp_path}/train").read("predictions")
+        assert predictions.where("predicted = known_segment").count() == len(people)
+
     def test_two_tree_files_of_any_name_can_be_validated_and_onboarded(self, spark, run, tmp_path):
         (tmp_path / "village 1.json").write_text(json.dumps(staircase(1, "rooms")))
         (tmp_path / "town 1.json").write_text(json.dumps(staircase(1, "floors")))
