@@ -18,32 +18,21 @@ from pyspark.sql import functions as F
 from fieldstrata.operators.sizing import lookup
 from fieldstrata.sources.store import set_down
 
-# A group is a crowd if it has this many times more members than a rare shingle can have holders.
-_CROWD_FACTOR = 4
-
 
 def thin_out(
-    members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: Fraction, most_holders: int
+    crowds: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: Fraction, most_holders: int
 ) -> DataFrame:
-    """Regroup ``members`` (``group``, ``node``) so that any two of a group that reach the threshold still meet.
+    """Regroup ``crowds`` (``group``, ``node``) so that any two of a group that reach the threshold still meet.
 
-    ``sets_of`` turns a table of nodes into ``node`` and ``shingles``; it only gets the members of crowds. A shingle
-    is rare if at most ``most_holders`` of those have it. Groups of one are left out. In each group made from a
-    crowd, ``is_hub`` marks the member that others are likeliest to be linked with.
+    ``sets_of`` turns a table of nodes into ``node`` and ``shingles``. A shingle is rare if at most ``most_holders``
+    members have it. Groups of one are left out, and in each other ``is_hub`` marks the member that the rest are
+    likeliest to be linked with.
     """
-    sizes = set_down(members.groupBy("group").count().where("count > 1")).rows
-    accompanied = set_down(members.join(sizes, "group")).rows
-    is_crowd = F.col("count") > _CROWD_FACTOR * most_holders
-    untouched = accompanied.where(~is_crowd).select("group", "node", F.lit(False).alias("is_hub"))
-    if not sizes.where(is_crowd).count():
-        return untouched
-
-    crowds = accompanied.where(is_crowd)
     texts = set_down(_rare_shingles(set_down(sets_of(crowds.select("node").distinct())).rows, most_holders)).rows
     in_crowds = crowds.join(texts, "node").select("group", "node", "n_shingles", F.col("n_rare").alias("n_before"))
     by_shingle = texts.select("node", "n_shingles", "n_unique", F.posexplode("shared").alias("place", "group"))
     by_shingle = by_shingle.withColumn("n_before", F.col("n_unique") + F.col("place")).select(*in_crowds.columns)
-    return untouched.union(_distinct_groups(set_down(_within_reach(in_crowds.union(by_shingle), threshold)).rows))
+    return _distinct_groups(set_down(_within_reach(in_crowds.union(by_shingle), threshold)).rows)
 
 
 def _rare_shingles(sets: DataFrame, most_holders: int) -> DataFrame:

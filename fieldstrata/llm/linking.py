@@ -6,7 +6,8 @@ pairs that it has already connected and emits a spanning forest, so its output i
 First every slice meets slice 0. Members that reach the largest component of slice 0 are anchored, and as they
 are all connected they need not meet each other: a group of near copies costs one tile for each slice. Then
 the others, the strays, meet every slice, so that no link is lost. In a very large group they do so several
-slices at a time, as each member is shuffled once for every tile that it sits in.
+slices at a time, as each member is shuffled once for every tile that it sits in. A group with very many
+strays, a crowd, would make that quadratic, so the caller may first break it up.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,20 +25,23 @@ from fieldstrata.sources.store import set_down
 
 # Given a tile's items, a function that tells which of some others an item is linked with, all by position.
 Judge = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+Step = Callable[[DataFrame], DataFrame]
 
 _TILE = ("group", "left_slice", "right_slice")
 _OUTCOME = "group bigint, node bigint, other bigint, is_stray boolean"
 _OUTCOMES_AT_ONCE = 50_000
 _TILES_ACROSS, _MOST_SLICES_AT_ONCE = 8, 8
+_SLICES_OF_A_CROWD = 4
 
 
 def link_within_groups(
-    members: DataFrame, with_items: Callable[[DataFrame], DataFrame], judge: Judge, slice_weight: int
+    members: DataFrame, with_items: Step, judge: Judge, slice_weight: int, regroup: Step | None = None
 ) -> DataFrame:
     """Links (``node``, ``other``) that connect exactly what all linked pairs within the groups would connect.
 
     ``members`` has ``group``, ``node``, ``weight`` and ``is_hub``, which puts one member of a group in slice 0.
     ``with_items`` adds the binary ``item`` that the judge compares; it only gets the members of groups of two or more.
+    ``regroup`` turns the ``group`` and ``node`` of crowds into members of new groups, in which linked pairs still meet.
     """
     sizes = set_down(_slice_counts(members, slice_weight, "n_slices").where("n_members > 1").drop("n_members")).rows
     own_slice = F.when(F.col("is_hub"), 0).otherwise(_slice_of("n_slices"))
@@ -54,6 +58,12 @@ def link_within_groups(
 
     flagged = set_down(later.join(first.where("is_stray").drop("other"), ["group", "node"], "left")).rows
     stray_sizes = set_down(_slice_counts(flagged.where("is_stray"), slice_weight, "n_stray_slices")).rows
+    is_crowd = F.col("n_members") > _SLICES_OF_A_CROWD * slice_weight
+    if regroup and stray_sizes.where(is_crowd).count():
+        crowds = set_down(placed.select("group", "node").join(stray_sizes.where(is_crowd), "group", "left_semi")).rows
+        links = links.union(link_within_groups(set_down(regroup(crowds)).rows, with_items, judge, slice_weight))
+        stray_sizes = stray_sizes.where(~is_crowd)
+
     width = F.least(F.ceil(last / _TILES_ACROSS), F.lit(_MOST_SLICES_AT_ONCE))
     unsettled = flagged.join(stray_sizes, "group").withColumns(
         {"n_lefts": F.ceil(F.col("n_stray_slices") / width), "n_rights": F.ceil(last / width)}

@@ -6,7 +6,7 @@
    Nodes whose estimates come near the threshold form neighbourhoods.
 4. Within each neighbourhood, links are confirmed on the full shingle sets, and connected into components.
 
-Very large buckets and neighbourhoods are first thinned out by an exact filter; see :mod:`fieldstrata.llm.crowds`.
+Large groups that turn out to be mostly unlinked are thinned out by an exact filter; see :mod:`fieldstrata.llm.crowds`.
 """
 
 import math
@@ -24,7 +24,7 @@ from fieldstrata.llm.arrays import as_bytes, blocks, hash_each, lists_of, offset
 from fieldstrata.llm.components import connected_components
 from fieldstrata.llm.corpus import for_python, identified, row_key
 from fieldstrata.llm.crowds import thin_out
-from fieldstrata.llm.linking import link_within_groups
+from fieldstrata.llm.linking import Judge, Step, link_within_groups
 from fieldstrata.sources.store import set_down
 
 _SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, set_hash binary, sketch binary, buckets array<bigint>"
@@ -160,13 +160,22 @@ def mark_near_copies(docs: DataFrame, method: MinHash = MinHash(), slice_members
     def thinned(members: DataFrame) -> DataFrame:
         return thin_out(members, sets_of, method.exact_threshold, slice_members)
 
-    in_buckets = thinned(nodes.select(F.explode("buckets").alias("group"), "node")).withColumn("weight", F.lit(1))
-    nearby = connected_components(link_within_groups(in_buckets, with_sketches, method.judge_sketches, slice_members))
+    def connect(groups: DataFrame, weighed: Step, with_items: Step, judge: Judge) -> DataFrame:
+        members = weighed(groups.withColumn("is_hub", F.lit(False)))
+        links = link_within_groups(members, with_items, judge, slice_members, lambda crowds: weighed(thinned(crowds)))
+        return connected_components(links)
 
-    with_roots = nearby.union(nearby.select("root", "root").distinct()).toDF("node", "group")
-    weight = (1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("weight")
-    neighbours = thinned(with_roots).join(nodes, "node").select("group", "node", "is_hub", weight, row_key())
-    roots = connected_components(link_within_groups(neighbours, with_texts, method.judge_texts, slice_members))
+    def weighed_alike(members: DataFrame) -> DataFrame:
+        return members.withColumn("weight", F.lit(1))
+
+    def weighed_by_size(members: DataFrame) -> DataFrame:
+        weight = 1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER
+        return members.join(nodes, "node").select(*members.columns, weight.alias("weight"), row_key())
+
+    in_buckets = nodes.select(F.explode("buckets").alias("group"), "node")
+    nearby = connect(in_buckets, weighed_alike, with_sketches, method.judge_sketches)
+    neighbours = nearby.union(nearby.select("root", "root").distinct()).toDF("node", "group")
+    roots = connect(neighbours, weighed_by_size, with_texts, method.judge_texts)
 
     root_ids = roots.join(nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("root_id")), "root")
     smallest_id = F.coalesce("root_id", "doc_id").alias("smallest_id")

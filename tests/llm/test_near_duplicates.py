@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fieldstrata.llm import queries
+from fieldstrata.llm import near_duplicates, queries
 from fieldstrata.llm.components import connected_components
 from fieldstrata.llm.crowds import thin_out
 from fieldstrata.llm.near_duplicates import MinHash, mark_near_copies
@@ -101,6 +101,16 @@ def test_every_linked_pair_of_a_crowd_still_meets(spark):
     assert len(linked) > 500 and linked <= meeting
 
 
+def test_a_crowd_of_template_pages_has_the_components_of_all_pairs(spark, monkeypatch):
+    random, thinnings = Random(10), []
+    monkeypatch.setattr(near_duplicates, "thin_out", lambda *given: thinnings.append(given) or thin_out(*given))
+    template = prose(random, 100)
+    pages = [f"{template} {prose(random, random.randrange(15, 45), 'south')}" for _ in range(120)]
+    rows = list(enumerate([*pages, *(edited(random, page, 3) for page in pages[:20]), template]))
+    found = mark_near_copies(documents(spark, rows), MinHash(shingle_words=2), slice_members=12)
+    assert thinnings and cells(found.drop("text_hash"), "*") == expected_marks(rows, 2)
+
+
 def test_odd_rows_are_linked_by_their_texts(spark):
     more = [(20, edited(Random(6), LONG_TEXT, 500)), (21, LONG_TEXT[:200_000]), (22, "A row WITHOUT an id")]
     roots = {"one two three": 4, "a row without an id": 22, more[0][1]: -8}
