@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from fieldstrata.functions.names import quoted
 from fieldstrata.operators import changes, cleaning
 from fieldstrata.operators.keyed import delete_keys
-from fieldstrata.session import run_together
+from fieldstrata.operators.sizing import is_small, skip_unused_files, uneven_tasks_for
+from fieldstrata.session import default_settings, run_together
 from fieldstrata.sources.csv_export import export_csv
 from fieldstrata.sources.store import set_down
 from fieldstrata.sources.synced_table import DEFAULT_TABLE, REJECTED, ROWS, RUN_LOG, SyncedTable
@@ -65,16 +67,22 @@ def stage_sync(
     run_no: int | None = None,
 ) -> SyncReport:
     """Write the next state of the target without publishing it. Stopping here leaves the old one."""
-    log = of_forms(log, forms)
+    log = skip_unused_files(of_forms(log, forms))
     if force or ROWS not in target:
-        _load_all(log, target, forms, variables)
+        with _short_scan_tasks(log):
+            _load_all(log, target, forms, variables)
         mode, counts = "full", changes.load_counts(of_forms(target.marks(), forms))
     else:
         cursors = changes.cursors(of_forms(target.marks(), forms), forms_to_sync(log, forms))
-        fetched, n_fetched = set_down(changes.states_since(log, cursors, variables))
+        with _short_scan_tasks(log):
+            (fetched, n_fetched), (invalid, _) = run_together(
+                target.spark,
+                lambda: set_down(changes.states_since(log, cursors, variables)),
+                lambda: set_down(_newly_invalid(log, cursors, target)),
+            )
         if not n_fetched:
             return SyncReport("unchanged")
-        run_together(target.spark, lambda: target.apply(fetched), lambda: _set_aside(log, cursors, target))
+        run_together(target.spark, lambda: target.apply(fetched), lambda: target.append(REJECTED, invalid))
         mode, counts = "incremental", changes.run_counts(cursors, fetched, of_forms(target.marks(), forms))
 
     totals = Observation()
@@ -107,6 +115,12 @@ def forms_to_sync(log: DataFrame, forms: Sequence[int] | None) -> DataFrame:
     return log.sparkSession.range(1).select(F.explode(F.lit(list(forms)).cast("array<bigint>")).alias("form_id"))
 
 
+def _short_scan_tasks(log: DataFrame) -> AbstractContextManager:
+    """Scan a large log in short pieces. A run's rows lie together, and a few long tasks would clean them all."""
+    pieces = {} if is_small(log) else {"spark.sql.files.minPartitionNum": str(uneven_tasks_for(log))}
+    return default_settings(log.sparkSession, pieces)
+
+
 def _load_all(log: DataFrame, target: SyncedTable, forms: Sequence[int] | None, variables: Collection[str]) -> None:
     live, invalid = changes.live_states(log, variables).drop("is_deleted"), cleaning.rejected(log)
     if forms is not None and ROWS in target:
@@ -115,9 +129,9 @@ def _load_all(log: DataFrame, target: SyncedTable, forms: Sequence[int] | None,
     run_together(target.spark, lambda: target.load(live, forms), lambda: target.replace(REJECTED, invalid))
 
 
-def _set_aside(log: DataFrame, cursors: DataFrame, target: SyncedTable) -> None:
-    """Add the invalid rows that are new. Their own dates cannot be trusted, so arrival decides."""
+def _newly_invalid(log: DataFrame, cursors: DataFrame, target: SyncedTable) -> DataFrame:
+    """The invalid rows that are not yet set aside. Their own dates cannot be trusted, so arrival decides."""
     invalid = cleaning.rejected(changes.arrived_since(log, cursors))
     known = changes.arrived_since(target.read(REJECTED), cursors)
     cells = F.struct(*(quoted(name) for name in invalid.columns if name in known.columns)).alias("_cells")
-    target.append(REJECTED, delete_keys(invalid.select("*", cells), known.select(cells)).drop("_cells"))
+    return delete_keys(invalid.select("*", cells), known.select(cells)).drop("_cells")

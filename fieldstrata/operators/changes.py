@@ -15,7 +15,7 @@ from fieldstrata.functions.names import quoted
 from fieldstrata.functions.values import clock_time
 from fieldstrata.operators.cleaning import GPS_COLUMNS, accepted, raw_name
 from fieldstrata.operators.keyed import latest
-from fieldstrata.operators.sizing import hold, hold_if_few, lookup
+from fieldstrata.operators.sizing import hold, hold_if_few, lookup, skip_unused_files
 from fieldstrata.variables import FIELD_VARIABLES
 
 SUBMISSION = ("form_id", "id")
@@ -83,11 +83,13 @@ def states_since(log: DataFrame, form_cursors: DataFrame, variables: Collection[
 
 
 def arrived_since(log: DataFrame, form_cursors: DataFrame) -> DataFrame:
-    """The raw rows that the last sync of their form may not have seen."""
-    return _from_day_on(log, "received_at", form_cursors, "received_through") if "received_at" in log.columns else log
+    """The raw rows that the last sync of their form may not have seen. They lie together in the newest files."""
+    if "received_at" not in log.columns:
+        return log
+    return _from_day_on(log, "received_at", form_cursors, "received_through", by_file=True)
 
 
-def _from_day_on(log: DataFrame, column: str, form_cursors: DataFrame, mark: str) -> DataFrame:
+def _from_day_on(log: DataFrame, column: str, form_cursors: DataFrame, mark: str, by_file: bool = False) -> DataFrame:
     """A form with a null mark keeps all its rows.
 
     The scan gets a bound for each group of forms whose marks are about equally old, so that a dormant form does
@@ -103,7 +105,8 @@ def _from_day_on(log: DataFrame, column: str, form_cursors: DataFrame, mark: str
     for forms in by_age.values():
         may_be_due |= F.col("form_id").isin(list(forms)) & (value >= F.lit(min(forms.values()).isoformat()).cast(kind))
     is_due = F.isnull("_since") | (value >= F.col("_since").cast(kind))
-    return lookup(log.where(may_be_due), days, "form_id").where(is_due).selectExpr(*map(quoted, log.columns))
+    scanned = skip_unused_files(log.where(may_be_due)) if by_file else log.where(may_be_due)
+    return lookup(scanned, days, "form_id").where(is_due).selectExpr(*map(quoted, log.columns))
 
 
 def run_counts(form_cursors: DataFrame, fetched: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables with a key: the winning row per key, upserts, deletes and differences."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -49,13 +49,24 @@ def delete_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
     return target.join(keys.distinct(), keys.columns, "left_anti")
 
 
-def apply_states(target: DataFrame, states: DataFrame, key: Sequence[str]) -> DataFrame:
+def apply_states(
+    target: DataFrame,
+    states: DataFrame,
+    key: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Replace or remove whole rows, given one row per key with an ``is_deleted`` flag.
 
-    Only the keys take part in the join, so the target is not shuffled when the changes are few.
+    Old and new rows meet in one shuffle, however many the changes are. If ``arrange`` partitions them by some of
+    the key's columns, that is the shuffle, and the result keeps its partitions. A key with a null matches nothing.
     """
-    untouched = target.join(states.select(*key), list(key), "left_anti")
-    return untouched.unionByName(states.where("NOT is_deleted").drop("is_deleted"), allowMissingColumns=True)
+    new = states.withColumn("_stays", F.expr("is_deleted IS FALSE")).drop("is_deleted")
+    is_untouched = F.count("_stays").over(Window.partitionBy(*key)) == 0
+    for name in key:
+        is_untouched |= F.isnull(name)
+    rows = arrange(stacked([target, new]))
+    others = [quoted(name) for name in rows.columns if name not in (*key, "_stays")]
+    return rows.withColumn("_stays", F.coalesce("_stays", is_untouched)).where("_stays").select(*key, *others)
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

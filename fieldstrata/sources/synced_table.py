@@ -9,7 +9,7 @@ from fieldstrata.functions.names import checked_table_name
 from fieldstrata.operators.changes import SUBMISSION
 from fieldstrata.operators.keyed import apply_states, stacked
 from fieldstrata.sources.keyed_table import KeyedTable, Rewrite, form_of
-from fieldstrata.sources.store import PART, TableStore
+from fieldstrata.sources.store import PART, TableStore, by_part
 
 DEFAULT_TABLE = "form_submissions"
 
@@ -57,7 +57,8 @@ class SyncedTable(TableStore):
         def change(rows: DataFrame) -> DataFrame:
             lacking = [name for name in rows.columns if name not in states.columns]
             whole = states.join(rows.select(*SUBMISSION, *lacking), list(SUBMISSION), "left") if lacking else states
-            return apply_states(rows, whole, SUBMISSION)
+            old, new = (side.withColumn(PART, _LIVE.part()) for side in (rows, whole))
+            return apply_states(old, new, (PART, *SUBMISSION), by_part)
 
         self.update(states, change)
 
